@@ -1,3 +1,11 @@
 """Turn a land registry's delivery files into a linked, measured model of property sales."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few Python functions that run inside tasks travel with the job, so executors need only
+# NumPy, pandas and Arrow, not a copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

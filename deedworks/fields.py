@@ -79,3 +79,8 @@ UNIT_FIELDS = ("code_type_local", "surface_reelle_bati", "nombre_pieces_principa
 def schema_of(fields: dict[str, str]) -> str:
     """The DDL schema of a field layout."""
     return ", ".join(f"{name} {kind}" for name, kind in fields.items())
+
+
+def staged_fields(*names: str) -> dict[str, str]:
+    """The part of a staged line's layout that holds the named fields."""
+    return {name: STAGED_LINE_FIELDS[name] for name in names}

@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from deedworks.functions.expressions import named
-
 # Overseas departments have a three-character code and two-character commune numbers.
 _OVERSEAS = "(startswith(code_departement, '97') AND length(code_departement) = 3)"
 DEPARTMENT = f"if({_OVERSEAS}, code_departement, lpad(code_departement, 2, '0'))"
@@ -45,18 +43,26 @@ def with_department(lines: DataFrame) -> DataFrame:
     return lines.selectExpr("*", f"{DEPARTMENT} AS coddep")
 
 
-def with_codes(lines: DataFrame) -> DataFrame:
-    """Add commune, parcel and registry unit identifiers to lines that have their ``coddep``."""
-    parts = named(
-        codcomm=padded("code_commune", f"if(coddep IS NULL OR {_OVERSEAS}, 2, 3)"),
-        prefsect=padded("prefixe_de_section", 3),
-        nosect=padded("section", 2),
-        noplan=padded("no_plan", 4),
+def with_parcel_codes(lines: DataFrame) -> DataFrame:
+    """Add the padded parts of the parcel, its commune and its id to lines with a ``coddep``."""
+    parts = lines.selectExpr(
+        "*",
+        f"{padded('code_commune', f'if(coddep IS NULL OR {_OVERSEAS}, 2, 3)')} AS codcomm",
+        f"{padded('prefixe_de_section', 3)} AS prefsect",
+        f"{padded('section', 2)} AS nosect",
+        f"{padded('no_plan', 4)} AS noplan",
+    )
+    return parts.selectExpr(
+        "*",
+        "concat(coddep, codcomm) AS codinsee",
+        "concat(coddep, codcomm, prefsect, nosect, noplan) AS idpar",
     )
-    identifiers = named(
-        codinsee="concat(coddep, codcomm)",
-        idpar="concat(coddep, codcomm, prefsect, nosect, noplan)",
-        codepostal="lpad(code_postal, 5, '0')",
-        idloc_reel=f"concat(coddep, {_UNIT_PLACE}, lpad(identifiant_local, 7, '0'))",
+
+
+def with_codes(lines: DataFrame) -> DataFrame:
+    """As ``with_parcel_codes``, with the padded postcode and the registry's unit identifier."""
+    return with_parcel_codes(lines).selectExpr(
+        "*",
+        "lpad(code_postal, 5, '0') AS codepostal",
+        f"concat(coddep, {_UNIT_PLACE}, lpad(identifiant_local, 7, '0')) AS idloc_reel",
     )
-    return lines.select("*", *parts).select("*", *identifiers)

@@ -41,20 +41,26 @@ def _key_of(fields: tuple[str, ...]) -> str:
     return f"concat_ws('$', {parts})"
 
 
+PRICE = read_decimal("valeur_fonciere")
+ADDRESS_KEY = _key_of(ADDRESS_FIELDS)
+LAND_KEY = _key_of(LAND_FIELDS)
+UNIT_KEY = _key_of(UNIT_FIELDS)
+
+
 def with_values(lines: DataFrame) -> DataFrame:
     """Add the price, lot areas, period, land class and the address, land and unit keys."""
     classes = " ".join(
         f"WHEN nature_culture LIKE '{code}' THEN {number}" for code, number in LAND_CLASSES.items()
     )
     values = named(
-        price=read_decimal("valeur_fonciere"),
+        price=PRICE,
         **{f"area_{slot}": read_decimal(f"carrez_{slot}") for slot in SLOTS},
         anneemut="year(date_mutation)",
         moismut="month(date_mutation)",
         opendata="code_service_ch IS NULL OR reference_document IS NULL",
-        address_key=_key_of(ADDRESS_FIELDS),
-        land_key=_key_of(LAND_FIELDS),
-        unit_key=_key_of(UNIT_FIELDS),
+        address_key=ADDRESS_KEY,
+        land_key=LAND_KEY,
+        unit_key=UNIT_KEY,
         nodcnt=f"CASE {classes} END",
     )
     return lines.select("*", *values)

@@ -16,14 +16,25 @@ from itertools import batched, groupby
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from deedworks.functions.codes import with_codes, with_department
+from deedworks.fields import ADDRESS_FIELDS, LAND_FIELDS, PARCEL_FIELDS, UNIT_FIELDS
+from deedworks.functions.codes import with_department, with_parcel_codes
 from deedworks.functions.expressions import named
-from deedworks.functions.values import with_values
+from deedworks.functions.values import ADDRESS_KEY, LAND_KEY, PRICE, UNIT_KEY
 from deedworks.operators.groups import rows_so_far, window
 from deedworks.operators.staging import stage, stage_and_measure
 
 CHUNK_LINES = 1 << 16
 
+# All that blocks and their fingerprints depend on.
+BLOCK_FIELDS = (
+    *("file_name", "no_ligne"),
+    *("date_mutation", "nature_mutation", "no_disposition", "valeur_fonciere"),
+    *PARCEL_FIELDS,
+    *ADDRESS_FIELDS,
+    *UNIT_FIELDS,
+    *LAND_FIELDS,
+)
+
 _RUN = ("file_name", "coddep")
 _CHUNK = (*_RUN, "chunk")
 _PIECE_COLUMNS = (*_RUN, "piece_start", "block_start", "datemut", "n_lines", "idopendata")
@@ -32,9 +43,9 @@ _TERMS = """struct(
     date_mutation AS day, nature_mutation AS nature, no_disposition AS clause,
     coalesce(price, 0) AS price)"""
 
-_LINE_HASH = """md5(concat(
+_LINE_HASH = f"""md5(concat(
     idpar, string(date_mutation), if(price IS NULL, '0', replace(valeur_fonciere, ',', '.')),
-    string(coalesce(no_disposition, 0)), address_key, unit_key, land_key))"""
+    string(coalesce(no_disposition, 0)), {ADDRESS_KEY}, {UNIT_KEY}, {LAND_KEY}))"""
 
 
 def _continues(before: str, line: str) -> str:
@@ -108,7 +119,7 @@ def _placed(lines: DataFrame) -> DataFrame:
 def _cut_into_pieces(lines: DataFrame, fingerprints: bool, chunk_lines: int) -> DataFrame:
     """The blocks as each chunk sees them; those on its borders keep what stitching needs."""
     chunks = _placed(lines).selectExpr("*", f"no_ligne div {chunk_lines} AS chunk")
-    described = with_values(with_codes(chunks.repartition(*_CHUNK)))
+    described = with_parcel_codes(chunks.repartition(*_CHUNK)).selectExpr("*", f"{PRICE} AS price")
     in_order = window(_CHUNK, "no_ligne")
     opening = f"if({_continues('before', 'terms')}, NULL, no_ligne)"
     marked = (

@@ -19,6 +19,9 @@ from deedworks.operators.joins import absent_from, lookup
 
 FINGERPRINT = ("idopendata", "coddep")
 
+# A registry id always holds an underscore and a fingerprint never does.
+IS_OPEN_DATA_SALE = "NOT contains(idmutinvar, '_')"
+
 
 @dataclass(frozen=True)
 class Selection:

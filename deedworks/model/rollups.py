@@ -39,12 +39,13 @@ class Rollup:
 
 def with_rollups(sales: DataFrame, *rollups: Rollup) -> DataFrame:
     """Add the columns of ``rollups`` to ``sales``; all sides are already partitioned by sale."""
-    defaults = {}
+    columns, defaults = sales.columns, {}
     for rollup in rollups:
         sales = sales.join(rollup.rows, "idmutinvar", "left")
+        columns += rollup.rows.columns[1:]
         defaults |= rollup.defaults
     filled = {name: f"coalesce({name}, {value}) AS {name}" for name, value in defaults.items()}
-    return sales.selectExpr(*(filled.get(name, name) for name in sales.columns))
+    return sales.selectExpr(*(filled.get(name, name) for name in columns))
 
 
 def _per_sale(rows: DataFrame, measures: dict[str, str], **defaults: str) -> Rollup:

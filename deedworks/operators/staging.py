@@ -69,7 +69,7 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
 
 
 def stage_and_measure(
-    rows: DataFrame, label: str, **aggregates: str
+    rows: DataFrame, label: str, /, **aggregates: str
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Stage ``rows`` and compute aggregates over all of them in the same pass."""
     observation = Observation()

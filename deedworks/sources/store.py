@@ -8,7 +8,7 @@ overwritten or deleted.
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +25,7 @@ class TableStore:
     """
 
     def __init__(self, spark: SparkSession, root: str, start_empty: bool = False):
-        self.spark = spark
+        self.spark, self.root = spark, root
         self._folder = Folder(spark, root)
         releases = self._folder.find("_releases/*.json")
         self._number = int(releases[-1].split("/")[1].removesuffix(".json")) if releases else 0
@@ -41,8 +41,10 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
+        if name not in self:
+            raise KeyError(f"{self.root} holds no table {name}")
         if name not in self._scans:
-            self._scans[name] = self._scan(name)
+            self._scans[name] = self._scan(name, self._tables[name])
         return self._scans[name]
 
     def folders(self, name: str) -> list[str]:
@@ -55,21 +57,32 @@ class TableStore:
         found = (f"{self._folder.path}/{name}" for name in self._folder.find("*/write=*"))
         return [folder for folder in found if folder not in used]
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Write ``rows`` as the whole content of a table."""
-        self._set(name, self._write(name, rows, partition_by))
+    def replace(
+        self, name: str, rows: DataFrame, by_department: bool = False, sort_by: Sequence[str] = ()
+    ) -> None:
+        """Write ``rows`` as the whole content of a table.
+
+        ``by_department`` gives each ``coddep`` a subfolder, and ``sort_by`` orders the rows in it so
+        that Parquet statistics let readers skip most of them.
+        """
+        self._set(name, self._write(name, rows, by_department, sort_by))
 
-    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
+    def append(self, name: str, rows: DataFrame, by_department: bool = False) -> None:
         """Write ``rows`` as an addition to a table, which need not exist yet."""
-        addition = self._write(name, rows, partition_by)
+        addition = self._write(name, rows, by_department)
         self._set(name, _combined(self._tables[name], addition) if name in self else addition)
 
+    def last_addition(self, name: str) -> DataFrame:
+        """The rows that the latest ``append`` added to a table."""
+        table = self._tables[name]
+        return self._scan(name, {**table, "writes": dict([*table["writes"].items()][-1:])})
+
     def forget(self, name: str) -> None:
         """Leave a table out of the next release."""
         self._tables.pop(name, None)
         self._scans.pop(name, None)
 
-    def inherit(self, earlier: "TableStore", except_departments: Iterable[str]) -> None:
+    def inherit(self, earlier: "TableStore", except_departments: Iterable[str] = ()) -> None:
         """Take over, without rewriting them, the rows of ``earlier`` outside some departments.
 
         A table without departments is taken over only if this store has none of that name.
@@ -96,25 +109,30 @@ class TableStore:
     def _path(self, name: str, write: str) -> str:
         return f"{self._folder.path}/{name}/write={write}"
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> dict[str, Any]:
+    def _write(
+        self, name: str, rows: DataFrame, by_department: bool, sort_by: Sequence[str] = ()
+    ) -> dict[str, Any]:
         """Write a new folder. Its entry lists the departments of it that readers must skip."""
+        partitions = ["coddep"] if by_department else []
+        if sort_by:
+            rows = rows.orderBy(*partitions, *sort_by)
+        elif by_department:
+            # Rebalancing gives a small department one file and spreads a large one over many tasks.
+            rows = rows.hint("rebalance", "coddep")
         write = uuid.uuid4().hex
-        rows.write.parquet(self._path(name, write), partitionBy=partition_by)
+        rows.write.parquet(self._path(name, write), partitionBy=partitions)
         return {"fields": rows.schema.jsonValue()["fields"], "writes": {write: []}}
 
     def _set(self, name: str, table: dict[str, Any]) -> None:
         self._tables[name] = table
         self._scans.pop(name, None)
 
-    def _scan(self, name: str) -> DataFrame:
-        if name not in self:
-            raise KeyError(f"{self._folder.path} holds no table {name}")
-        table = self._tables[name]
+    def _scan(self, name: str, table: dict[str, Any]) -> DataFrame:
         schema = StructType.fromJson({"fields": table["fields"]})
         columns = schema.fieldNames()
         reader = self.spark.read.schema(schema.add("write", "string"))
         reader = reader.option("basePath", f"{self._folder.path}/{name}")
-        rows = reader.parquet(*map(glob_escaped, self.folders(name)))
+        rows = reader.parquet(*(glob_escaped(self._path(name, write)) for write in table["writes"]))
         for write, hidden in table["writes"].items():
             if hidden:
                 codes = ", ".join(map(literal, hidden))

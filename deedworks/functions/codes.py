@@ -66,3 +66,8 @@ def with_codes(lines: DataFrame) -> DataFrame:
         "lpad(code_postal, 5, '0') AS codepostal",
         f"concat(coddep, {_UNIT_PLACE}, lpad(identifiant_local, 7, '0')) AS idloc_reel",
     )
+
+
+def on_parcels(lines: DataFrame) -> DataFrame:
+    """The staged lines that name a department, with their ``coddep`` and parcel codes."""
+    return with_parcel_codes(with_department(lines.where("code_departement IS NOT NULL")))

@@ -5,6 +5,7 @@ Column operators costs several calls per operator. For tables of sixty measures
 seconds of planning time, so the library writes its columns as text throughout.
 """
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -20,8 +21,8 @@ def named(**expressions: str) -> list[Column]:
 
 
 def literal(text: str) -> str:
-    """``text`` as a string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """``text`` as a string literal; braces are escaped too, or Spark would expand ``${...}``."""
+    return "'" + re.sub(r"([\\'{])", r"\\\1", text) + "'"
 
 
 def literal_array(texts: Iterable[str]) -> str:

@@ -7,6 +7,7 @@ from deedworks.model.rollups import with_rollups
 from deedworks.model.sales_model import SalesModel
 from deedworks.model.typology import IS_BUILT, prefixes_of
 from deedworks.operators.groups import top_rows, window
+from deedworks.operators.joins import lookup
 from deedworks.operators.medians import exact_medians
 from deedworks.operators.staging import stage
 
@@ -86,9 +87,10 @@ def dearest_sales(model: SalesModel, count: int = 10) -> DataFrame:
     priced = stage(priced.select(*_DEPARTMENT_YEAR, "idmutinvar", "valeurfonc"), "priced-sales")
     top = top_rows(priced, _DEPARTMENT_YEAR, "valeurfonc DESC, idmutinvar", count)
     turnover = priced.groupBy(*_DEPARTMENT_YEAR).agg(*named(turnover="double(sum(valeurfonc))"))
-    leaders = top.join(turnover, list(_DEPARTMENT_YEAR))
+    leaders = stage(top.join(turnover, list(_DEPARTMENT_YEAR)), "leaders")
 
-    lines = model.identified_lines.select("idmutinvar", "idpar", "idloc").join(leaders, "idmutinvar")
+    assets = model.identified_lines.select("idmutinvar", "idpar", "idloc")
+    lines = lookup(assets, leaders, ["idmutinvar"], "inner")
     return lines.groupBy(*_DEPARTMENT_YEAR, "place", "idmutinvar", "valeurfonc").agg(
         *named(
             nbpar="count(DISTINCT idpar)",

@@ -15,8 +15,10 @@ from deedworks.model.precedence import rank_files
 from deedworks.model.sales_model import Detail, SalesModel
 from deedworks.model.typology import BUILT_TYPE, IS_BUILT, flatten_hierarchy
 from deedworks.model.units import duplicate_risks
+from deedworks.model.wide import wide_sale_parcels, wide_units
 from deedworks.operators.numbering import with_dense_ids
 from deedworks.operators.staging import stage
+from deedworks.sources.lookups import with_delivered_natures
 from deedworks.sources.tables import read_table
 
 _WITHOUT_SOURCE_FIELDS = f"* EXCEPT ({', '.join(list(STAGED_LINE_FIELDS)[2:])})"
@@ -193,6 +195,24 @@ def sale_unit_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.with_rollups(model.sales.select(*SALE), rollups.unit_rollup(model.rows("local")))
 
 
+def wide_sale_parcel_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sale parcel table with land areas and sale history, without storing a model first."""
+    model = SalesModel.from_folder(spark, data_dir, Detail.LAND)
+    return wide_sale_parcels(lambda name: stage(model.table(name), name))
+
+
+def wide_unit_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unit table with sale history, without storing a model first."""
+    model = SalesModel.from_folder(spark, data_dir, Detail.UNITS)
+    return wide_units(lambda name: stage(model.table(name), name))
+
+
+def extend_sale_natures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The list of sale natures, extended by those that only the deliveries have."""
+    natures = read_table(spark, data_dir, "sale_natures")
+    return with_delivered_natures(natures, read_table(spark, data_dir, "deed_lines"))
+
+
 def typology_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaves of the property type tree, each with its five levels."""
     return flatten_hierarchy(read_table(spark, data_dir, "property_types"))

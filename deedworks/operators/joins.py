@@ -20,14 +20,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined if how in ("semi", "anti") else joined.drop(*other_names.values())
 
 
+def sharing_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose keys occur in ``others``, where a key may be hot on either side."""
+    return lookup(rows, others.selectExpr(*keys).distinct(), keys, "semi")
+
+
 def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose keys a usually far larger ``stored`` table lacks.
 
     An anti join can only broadcast its right side. Narrowing ``stored`` to the keys on offer first
     lets Spark broadcast a small delivery instead of shuffling everything stored.
     """
-    known = lookup(stored.selectExpr(*keys), rows.selectExpr(*keys), keys, "semi")
-    return lookup(rows, known, keys, "anti")
+    return lookup(rows, sharing_keys(stored.selectExpr(*keys), rows, keys).distinct(), keys, "anti")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

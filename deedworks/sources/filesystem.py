@@ -2,9 +2,10 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -13,6 +14,10 @@ def glob_escaped(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def _relative_name(status: JavaObject, pattern: str) -> str:
+    return "/".join(status.getPath().toString().split("/")[-1 - pattern.count("/") :])
+
+
 class Folder:
     """A folder on the Hadoop file system that its path selects; names are relative to it."""
 
@@ -21,15 +26,20 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _at(self, name: str):
+    def _at(self, name: str) -> JavaObject:
         return self._hadoop_path(f"{self.path}/{name}")
 
     def find(self, pattern: str) -> list[str]:
         """The sorted names that match a glob pattern."""
-        depth = pattern.count("/") + 1
-        matches = self._fs.globStatus(self._hadoop_path(f"{glob_escaped(self.path)}/{pattern}"))
-        paths = (status.getPath().toString() for status in matches or ())
-        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+        return [_relative_name(match, pattern) for match in self._matches(pattern)]
+
+    def find_last(self, pattern: str) -> str | None:
+        """The greatest name that matches a glob pattern, without fetching all the others."""
+        matches = self._matches(pattern)
+        return _relative_name(matches[-1], pattern) if matches else None
+
+    def _matches(self, pattern: str) -> Sequence[JavaObject]:
+        return self._fs.globStatus(self._hadoop_path(f"{glob_escaped(self.path)}/{pattern}")) or ()
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

@@ -9,12 +9,14 @@ overwritten or deleted.
 import json
 import uuid
 from collections.abc import Iterable, Sequence
+from pathlib import PurePosixPath
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from deedworks.functions.expressions import literal
+from deedworks.operators.concurrency import for_each
 from deedworks.sources.filesystem import Folder, glob_escaped
 
 
@@ -27,11 +29,11 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str, start_empty: bool = False):
         self.spark, self.root = spark, root
         self._folder = Folder(spark, root)
-        releases = self._folder.find("_releases/*.json")
-        self._number = int(releases[-1].split("/")[1].removesuffix(".json")) if releases else 0
+        latest = self._folder.find_last("_releases/*.json")
+        self._number = int(PurePosixPath(latest).stem) if latest else 0
         release = {"tables": {}, "notes": {}}
-        if releases and not start_empty:
-            release = json.loads(self._folder.read_text(releases[-1]))
+        if latest and not start_empty:
+            release = json.loads(self._folder.read_text(latest))
         self._tables: dict[str, dict[str, Any]] = release["tables"]
         self.notes: dict[str, Any] = release["notes"]
         self._scans: dict[str, DataFrame] = {}
@@ -47,6 +49,10 @@ class TableStore:
             self._scans[name] = self._scan(name, self._tables[name])
         return self._scans[name]
 
+    def read_all(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """Several tables by name, their folders listed side by side."""
+        return for_each(self.spark, names, self.read)
+
     def folders(self, name: str) -> list[str]:
         """The Parquet folders that hold a table's current rows."""
         return [self._path(name, write) for write in self._tables[name]["writes"]]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from deedworks.fields import PARCEL_FIELDS, staged_fields
-from deedworks.functions.codes import with_department, with_parcel_codes
+from deedworks.functions.codes import on_parcels
 from deedworks.functions.expressions import named
 from deedworks.functions.values import read_decimal
 from deedworks.model.rollups import FLAT, HOUSE
@@ -14,10 +14,6 @@ from deedworks.streaming.job import StreamJob
 from deedworks.streaming.upserts import KeyedTable
 
 
-def _on_parcels(lines: DataFrame) -> DataFrame:
-    return with_parcel_codes(with_department(lines.where("code_departement IS NOT NULL")))
-
-
 class MonthlyActivity(StreamJob):
     """Exact monthly counts of lines and of transfers, a transfer being one parcel on one day.
 
@@ -30,7 +26,7 @@ class MonthlyActivity(StreamJob):
     def apply(self, batch: DataFrame, store: TableStore) -> None:
         transfer = ["idpar", "coddep", "date_mutation"]
         has_dwelling = f"count_if(code_type_local IN ({HOUSE}, {FLAT})) > 0"
-        seen = _on_parcels(batch).groupBy(*transfer).agg(*named(n_lines="count(*)", home=has_dwelling))
+        seen = on_parcels(batch).groupBy(*transfer).agg(*named(n_lines="count(*)", home=has_dwelling))
         seen = stage(seen, "transfers")
         facts = seen.selectExpr(*transfer, "explode(array_distinct(array(false, home))) AS of_dwelling")
         if "transfers" in store:
@@ -68,7 +64,7 @@ class ParcelLastSale(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         latest = "max(struct(date_mutation, received_at, file_name, ~no_ligne, valeur_fonciere))"
-        states = _on_parcels(stream).groupBy("idpar").agg(
+        states = on_parcels(stream).groupBy("idpar").agg(
             *named(dates="sort_array(collect_set(date_mutation), false)", latest=latest)
         )
         return states.select(

@@ -6,6 +6,7 @@ from deedworks.fields import INBOX_LINE_FIELDS, staged_fields
 from deedworks.functions.codes import with_department
 from deedworks.functions.expressions import named
 from deedworks.operators.groups import rows_before
+from deedworks.operators.joins import lookup, sharing_keys
 from deedworks.operators.staging import stage
 from deedworks.sources.deliveries import with_fault
 from deedworks.sources.store import TableStore
@@ -13,6 +14,8 @@ from deedworks.streaming.job import StreamJob
 from deedworks.streaming.replay import file_arrivals
 from deedworks.streaming.upserts import KeyedTable
 
+_FILE = ["file_name"]
+
 
 class FileIntake(StreamJob):
     """A running verdict on each delivered file, while its lines arrive in any order.
@@ -22,7 +25,7 @@ class FileIntake(StreamJob):
     """
 
     fields = INBOX_LINE_FIELDS
-    verdicts = KeyedTable("file_verdicts", ["file_name"])
+    verdicts = KeyedTable("file_verdicts", _FILE)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         deliveries = stream.where("endswith(file_name, '.txt')")
@@ -30,17 +33,16 @@ class FileIntake(StreamJob):
 
     def apply(self, batch: DataFrame, store: TableStore) -> None:
         store.append("line_faults", batch)
-        files = store.last_addition("line_faults").select("file_name").distinct()
-        lines = store.read("line_faults").join(files, "file_name", "semi")
+        lines = sharing_keys(store.read("line_faults"), store.last_addition("line_faults"), _FILE)
         headers = lines.groupBy("file_name").agg(*named(header="min(byte_offset)"))
         faults = (
-            lines.where("fault IS NOT NULL")
-            .join(headers, "file_name")
+            lookup(lines.where("fault IS NOT NULL"), headers, _FILE)
             .where("byte_offset > header")
             .groupBy("file_name")
             .agg(*named(n_bad="count(*)", at="min(byte_offset)", reason="min_by(fault, byte_offset)"))
         )
-        judged = lines.join(stage(faults, "faults"), "file_name", "left").groupBy("file_name").agg(
+        files = lookup(lines, stage(faults, "faults"), _FILE).groupBy("file_name")
+        judged = files.agg(
             *named(
                 n_lines="count(*) - 1",
                 n_bad="coalesce(max(n_bad), 0)",

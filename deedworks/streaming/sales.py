@@ -10,7 +10,7 @@ from deedworks.model.entities import SALE_DETAILS, described_sales
 from deedworks.model.kept_lines import FINGERPRINT
 from deedworks.model.precedence import PRECEDENCE, profile_files
 from deedworks.model.tables import TABLES
-from deedworks.operators.joins import absent_from, lookup
+from deedworks.operators.joins import absent_from, lookup, sharing_keys
 from deedworks.operators.staging import stage
 from deedworks.sources.store import TableStore
 from deedworks.streaming.job import StreamJob
@@ -24,7 +24,7 @@ class NewBlocks(StreamJob):
     fields = staged_fields("received_at", *BLOCK_FIELDS)
 
     def apply(self, batch: DataFrame, store: TableStore) -> None:
-        blocks = rebuild_blocks(batch).table().join(file_arrivals(batch), "file_name")
+        blocks = lookup(rebuild_blocks(batch).table(), file_arrivals(batch), ["file_name"])
         if "new_blocks" in store:
             blocks = absent_from(blocks, store.read("new_blocks"), FINGERPRINT)
         earliest = "min(struct(arrival, file_name, block_start, n_lines, datemut))"
@@ -52,16 +52,15 @@ class SaleUpsert(StreamJob):
 
     def apply(self, batch: DataFrame, store: TableStore) -> None:
         store.append("offers", _offers(batch))
-        offers, new_offers = store.read("offers"), store.last_addition("offers")
-        fingerprint = list(FINGERPRINT)
-        concerned = offers.join(new_offers, fingerprint, "semi").select("idmutinvar").distinct()
-        contested = stage(offers.join(concerned, "idmutinvar", "semi"), "contested")
+        offers = store.read("offers")
+        challenged = sharing_keys(offers, store.last_addition("offers"), FINGERPRINT)
+        contested = stage(sharing_keys(offers, challenged, ["idmutinvar"]), "contested")
 
-        rivals = offers.join(contested, fingerprint, "semi")
-        best_files = rivals.groupBy(*fingerprint).agg(*named(best="max(precedence)"))
+        rivals = sharing_keys(offers, contested, FINGERPRINT)
+        best_files = rivals.groupBy(*FINGERPRINT).agg(*named(best="max(precedence)"))
         first_line = f"struct(coddep, no_ligne, {', '.join(SALE_DETAILS)})"
         decided = (
-            lookup(contested, best_files, fingerprint)
+            lookup(contested, best_files, FINGERPRINT)
             .groupBy("idmutinvar", "precedence")
             .agg(*named(line=f"min(if(precedence = best, {first_line}, NULL))"))
             .groupBy("idmutinvar")
@@ -84,4 +83,4 @@ def _offers(files: DataFrame) -> DataFrame:
         *named(line=f"min(struct(no_ligne, {', '.join(SALE_DETAILS)}))")
     )
     standing = profile_files(files).selectExpr("file_name", f"struct({', '.join(PRECEDENCE)}) AS precedence")
-    return firsts.join(standing, "file_name").select("idmutinvar", "coddep", "line.*", "precedence")
+    return lookup(firsts, standing, ["file_name"]).select("idmutinvar", "coddep", "line.*", "precedence")

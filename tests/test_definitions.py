@@ -1,0 +1,45 @@
+"""Every query that SQL can state must return exactly the rows of its SQL definition."""
+
+import importlib
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pytest
+
+from deedworks.sql_definitions import definitions
+from tests.comparison import assert_same_rows, defined_rows
+
+_PACKAGES = ("model", "geo", "quality", "market", "learning", "streaming", "plans")
+
+QUERIES = {
+    name: function
+    for package in _PACKAGES
+    for name, function in vars(importlib.import_module(f"deedworks.{package}.queries")).items()
+    if name in definitions() and function.__module__.endswith(".queries")
+}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected queries' rows. Planning takes most of their time, so several run at once."""
+
+    def run(query: Callable, data_dir: str):
+        return query(spark, data_dir).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(5)
+    yield {
+        (case["name"], case["tables"]): pool.submit(
+            run, QUERIES[case["name"]], request.getfixturevalue(case["tables"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["given_dir", "awkward_dir"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_definition(request, results, name, tables):
+    expected = defined_rows(name, request.getfixturevalue(tables))
+    assert expected.num_rows > 0
+    assert_same_rows(results[name, tables].result(), expected)

@@ -43,6 +43,11 @@ def with_department(lines: DataFrame) -> DataFrame:
     return lines.selectExpr("*", f"{DEPARTMENT} AS coddep")
 
 
+def in_departments(lines: DataFrame) -> DataFrame:
+    """The lines that name a department, the only ones that can be loaded, with their ``coddep``."""
+    return with_department(lines.where("code_departement IS NOT NULL"))
+
+
 def with_parcel_codes(lines: DataFrame) -> DataFrame:
     """Add the padded parts of the parcel, its commune and its id to lines with a ``coddep``."""
     parts = lines.selectExpr(
@@ -66,8 +71,3 @@ def with_codes(lines: DataFrame) -> DataFrame:
         "lpad(code_postal, 5, '0') AS codepostal",
         f"concat(coddep, {_UNIT_PLACE}, lpad(identifiant_local, 7, '0')) AS idloc_reel",
     )
-
-
-def on_parcels(lines: DataFrame) -> DataFrame:
-    """The staged lines that name a department, with their ``coddep`` and parcel codes."""
-    return with_parcel_codes(with_department(lines.where("code_departement IS NOT NULL")))

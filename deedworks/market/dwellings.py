@@ -20,7 +20,7 @@ def dwelling_sales(model: SalesModel, with_land: bool = False) -> DataFrame:
 
     The model needs ``DWELLING_DETAIL``, and ``Detail.LAND`` too if ``land_area`` is wanted.
     """
-    units = rollups.unit_rollup(model.rows("local"), rollups.UNIT_TOTALS | {"dwelling": _DWELLING})
+    units = model.unit_rollup(rollups.UNIT_TOTALS | {"dwelling": _DWELLING})
     by_volume = model.lines.where("no_volume IS NOT NULL").select("idmutinvar").distinct()
     single = (
         units.rows.join(by_volume, "idmutinvar", "anti")

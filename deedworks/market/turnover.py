@@ -24,7 +24,7 @@ def commune_markets(model: SalesModel) -> DataFrame:
     """Sales, turnover, median price and what was sold, per year and first commune of the sale."""
     communes = model.lines.groupBy("idmutinvar").agg(*named(codinsee="min(left(idpar, 5))"))
     sales = with_rollups(
-        model.priced_sales.join(communes, "idmutinvar"), model.unit_totals(), model.land_rollup()
+        model.priced_sales.join(communes, "idmutinvar"), model.unit_rollup(), model.land_rollup()
     )
     market = ("codinsee", "anneemut")
     sold = {"n_houses": "nblocmai", "n_flats": "nblocapt", "built_area": "sbati", "land_area": "sterr"}

@@ -11,24 +11,28 @@ each chunk are compared afterwards to stitch the blocks that a chunk border divi
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched, groupby
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from deedworks.fields import ADDRESS_FIELDS, LAND_FIELDS, PARCEL_FIELDS, UNIT_FIELDS
-from deedworks.functions.codes import with_department, with_parcel_codes
+from deedworks.functions.codes import in_departments, with_parcel_codes
 from deedworks.functions.expressions import named
 from deedworks.functions.values import ADDRESS_KEY, LAND_KEY, PRICE, UNIT_KEY
+from deedworks.operators.concurrency import has_few_splits
 from deedworks.operators.groups import rows_so_far, window
 from deedworks.operators.staging import stage, stage_and_measure
 
 CHUNK_LINES = 1 << 16
 
 # All that blocks and their fingerprints depend on.
+_TERM_FIELDS = ("date_mutation", "nature_mutation", "no_disposition", "valeur_fonciere")
 BLOCK_FIELDS = (
-    *("file_name", "no_ligne"),
-    *("date_mutation", "nature_mutation", "no_disposition", "valeur_fonciere"),
+    "file_name",
+    "no_ligne",
+    *_TERM_FIELDS,
     *PARCEL_FIELDS,
     *ADDRESS_FIELDS,
     *UNIT_FIELDS,
@@ -36,9 +40,12 @@ BLOCK_FIELDS = (
 )
 
 _RUN = ("file_name", "coddep")
-_CHUNK = (*_RUN, "chunk")
+_BLOCK = ["block_start", "file_name"]
 _PIECE_COLUMNS = (*_RUN, "piece_start", "block_start", "datemut", "n_lines", "idopendata")
 
+# The hash leads only because Spark sorts far faster on a number than on similar file names.
+_CHUNK = ("chunk_hash", *_RUN, "chunk")
+
 _TERMS = """struct(
     date_mutation AS day, nature_mutation AS nature, no_disposition AS clause,
     coalesce(price, 0) AS price)"""
@@ -48,15 +55,6 @@ _LINE_HASH = f"""md5(concat(
     string(coalesce(no_disposition, 0)), {ADDRESS_KEY}, {UNIT_KEY}, {LAND_KEY}))"""
 
 
-def _continues(before: str, line: str) -> str:
-    """Whether a line with the terms ``line`` belongs to the block of its predecessor."""
-    return f"""coalesce(
-        {before}.day = {line}.day AND {before}.nature = {line}.nature AND (
-            {before}.clause < {line}.clause
-            OR ({before}.clause = {line}.clause AND {before}.price = {line}.price)),
-        false)"""
-
-
 @dataclass(frozen=True)
 class Blocks:
     """The blocks of some staged lines.
@@ -66,7 +64,6 @@ class Blocks:
     ``idopendata``. ``longest`` is the number of lines of the longest block.
     """
 
-    lines: DataFrame
     pieces: DataFrame
     longest: int
     chunk_lines: int
@@ -75,59 +72,65 @@ class Blocks:
         """One row per block."""
         return self.pieces.where("piece_start = block_start").drop("piece_start")
 
-    def label_lines(self, pieces: DataFrame, *columns: str) -> DataFrame:
-        """The lines that have a department, each with ``columns`` of its row in ``pieces``.
+    def label(self, lines: DataFrame, *columns: str) -> DataFrame:
+        """Add ``columns`` of its piece to each of the blocks' ``lines``, which have their ``coddep``.
 
         Each piece is sorted in just before its first line and its values are carried forward.
         Unlike a join, this needs no key per line and leaves the lines of a sale next to each
         other, so that later aggregations collapse them before shuffling.
         """
-        markers = pieces.selectExpr(
-            *_RUN, "piece_start AS no_ligne", f"struct({', '.join(columns)}) AS _marker"
-        )
-        mixed = _placed(self.lines).unionByName(markers, allowMissingColumns=True)
-        latest = f"last(_marker, true) {rows_so_far(_CHUNK, 'no_ligne, _is_line')} AS _label"
-        labelled = mixed.selectExpr(
-            "*", f"no_ligne div {self.chunk_lines} AS chunk", "_marker IS NULL AS _is_line"
-        ).selectExpr("*", latest)
-        return labelled.where("_is_line").selectExpr(
-            "* EXCEPT (chunk, _marker, _is_line, _label)", "_label.*"
-        )
+        marker = f"struct({', '.join(columns)}) AS _marker"
+        markers = self.pieces.selectExpr(*_RUN, "piece_start AS no_ligne", marker)
+        mixed = _chunked(lines.unionByName(markers, allowMissingColumns=True), self.chunk_lines)
+        latest = f"last(_marker, true) {rows_so_far(_CHUNK, 'no_ligne, _marker IS NULL')} AS _label"
+        labelled = mixed.selectExpr("*", latest).where("_marker IS NULL")
+        return labelled.selectExpr("* EXCEPT (chunk, chunk_hash, _marker, _label)", "_label.*")
 
 
-def rebuild_blocks(
-    lines: DataFrame, fingerprints: bool = True, chunk_lines: int = CHUNK_LINES
-) -> Blocks:
+def rebuild_blocks(lines: DataFrame, fingerprints: bool = True, chunk_lines: int = CHUNK_LINES) -> Blocks:
     """Find the blocks of staged lines. Without ``fingerprints``, ``idopendata`` is left null."""
     pieces, found = stage_and_measure(
-        _cut_into_pieces(lines, fingerprints, chunk_lines),
+        _cut_into_pieces(_chunked(in_departments(lines), chunk_lines), fingerprints),
         "pieces",
-        one_chunk=f"min(piece_start div {chunk_lines}) <=> max(piece_start div {chunk_lines})",
+        one_chunk="min(chunk) <=> max(chunk)",
         longest="coalesce(max(n_lines), 0)",
     )
     if found["one_chunk"]:
-        return Blocks(lines, pieces.selectExpr(*_PIECE_COLUMNS), found["longest"], chunk_lines)
-    inner = pieces.where("NOT on_border").selectExpr(*_PIECE_COLUMNS)
-    stitched, longest = _stitch(pieces.where("on_border"))
-    return Blocks(lines, inner.unionByName(stitched), max(found["longest"], longest), chunk_lines)
+        return Blocks(pieces.selectExpr(*_PIECE_COLUMNS), found["longest"], chunk_lines)
+
+    on_borders = pieces.where("on_border")
+    stitched, joined = stage_and_measure(_stitch(on_borders), "stitched", longest="max(n_lines)")
+    if fingerprints:
+        stitched = _fingerprint_divided(stitched, on_borders, joined["longest"], chunk_lines)
+    inner = pieces.where("NOT on_border")
+    pieces = inner.selectExpr(*_PIECE_COLUMNS).union(stitched.selectExpr(*_PIECE_COLUMNS))
+    return Blocks(pieces, max(found["longest"], joined["longest"]), chunk_lines)
+
+
+def _chunked(lines: DataFrame, chunk_lines: int) -> DataFrame:
+    chunk = f"no_ligne div {chunk_lines}"
+    return lines.selectExpr("*", f"{chunk} AS chunk", f"xxhash64(file_name, coddep, {chunk}) AS chunk_hash")
 
 
-def _placed(lines: DataFrame) -> DataFrame:
-    return with_department(lines.where("code_departement IS NOT NULL"))
+def _start_of_run(before: str, line: str, position: str, keys: tuple[str, ...]) -> str:
+    """The latest ``position`` so far at which the terms ``line`` don't continue the terms ``before``."""
+    continues = f"""{before}.day = {line}.day AND {before}.nature = {line}.nature AND (
+        {before}.clause < {line}.clause
+        OR ({before}.clause = {line}.clause AND {before}.price = {line}.price))"""
+    return f"max(if({continues}, NULL, {position})) {rows_so_far(keys, position)}"
 
 
-def _cut_into_pieces(lines: DataFrame, fingerprints: bool, chunk_lines: int) -> DataFrame:
+def _cut_into_pieces(chunks: DataFrame, fingerprints: bool) -> DataFrame:
     """The blocks as each chunk sees them; those on its borders keep what stitching needs."""
-    chunks = _placed(lines).selectExpr("*", f"no_ligne div {chunk_lines} AS chunk")
-    described = with_parcel_codes(chunks.repartition(*_CHUNK)).selectExpr("*", f"{PRICE} AS price")
+    if has_few_splits(chunks):
+        # Lines are normally hashed before the shuffle, to halve it. Here that would idle most cores.
+        chunks = chunks.repartition("chunk_hash")
+    priced = with_parcel_codes(chunks).selectExpr("*", f"{PRICE} AS price")
     in_order = window(_CHUNK, "no_ligne")
-    opening = f"if({_continues('before', 'terms')}, NULL, no_ligne)"
     marked = (
-        described.selectExpr(*_CHUNK, "no_ligne", f"{_TERMS} AS terms", f"{_LINE_HASH} AS line_hash")
-        .selectExpr(
-            "*", f"lag(terms) {in_order} AS before", f"lead(no_ligne) {in_order} AS next_line"
-        )
-        .selectExpr("*", f"max({opening}) {rows_so_far(_CHUNK, 'no_ligne')} AS piece_start")
+        priced.selectExpr(*_CHUNK, "no_ligne", f"{_TERMS} AS terms", f"{_LINE_HASH} AS line_hash")
+        .selectExpr("*", f"lag(terms) {in_order} AS before", f"lead(no_ligne) {in_order} AS next_line")
+        .selectExpr("*", f"{_start_of_run('before', 'terms', 'no_ligne', _CHUNK)} AS piece_start")
     )
     hashes = "listagg(line_hash, ',') WITHIN GROUP (ORDER BY no_ligne)"
     pieces = marked.groupBy(*_CHUNK, "piece_start").agg(
@@ -141,7 +144,7 @@ def _cut_into_pieces(lines: DataFrame, fingerprints: bool, chunk_lines: int) ->
     )
     on_border = "chunk_head IS NOT NULL OR chunk_tail IS NOT NULL"
     return pieces.selectExpr(
-        "* EXCEPT (chunk, hashes)",
+        "* EXCEPT (chunk_hash, hashes)",
         "piece_start AS block_start",
         "md5(hashes) AS idopendata",
         f"{on_border} AS on_border",
@@ -149,52 +152,49 @@ def _cut_into_pieces(lines: DataFrame, fingerprints: bool, chunk_lines: int) ->
     )
 
 
-def _stitch(border_pieces: DataFrame) -> tuple[DataFrame, int]:
-    """Join pieces across chunk borders; also return the size of the longest resulting block."""
-    opening = f"if({_continues('before', 'chunk_head')}, NULL, piece_start)"
-    starts = border_pieces.selectExpr(
-        "*", f"lag(chunk_tail) {window(_RUN, 'piece_start')} AS before"
-    ).selectExpr(
+def _stitch(on_borders: DataFrame) -> DataFrame:
+    """The border pieces with the start and size of their whole block, and whether it is ``divided``."""
+    compared = on_borders.selectExpr(
+        "* EXCEPT (block_start)", f"lag(chunk_tail) {window(_RUN, 'piece_start')} AS before"
+    )
+    block_start = _start_of_run("before", "chunk_head", "piece_start", _RUN)
+    block = window([*_RUN, "block_start"])
+    return compared.selectExpr("*", f"{block_start} AS block_start").selectExpr(
         *_RUN,
         "piece_start",
+        "block_start",
         "datemut",
-        f"max({opening}) {rows_so_far(_RUN, 'piece_start')} AS block_start",
+        "idopendata",
+        f"sum(n_lines) {block} AS n_lines",
+        f"count(*) {block} > 1 AS divided",
     )
-    starts = stage(starts, "block-starts")
-    parts = (
-        border_pieces.select("file_name", "piece_start", "n_lines", "hashes")
-        .join(starts.drop("coddep", "datemut"), ["piece_start", "file_name"])
-        .repartition("block_start", "file_name")
-        .sortWithinPartitions("block_start", "file_name", "piece_start")
-    )
-    schema = "file_name string, block_start bigint, n_lines bigint, idopendata string"
-    blocks, found = stage_and_measure(
-        parts.mapInArrow(_digest_blocks, schema), "stitched", longest="max(n_lines)"
+
+
+def _fingerprint_divided(stitched: DataFrame, on_borders: DataFrame, longest: int, limit: int) -> DataFrame:
+    """Give divided blocks their fingerprint; only those of up to ``limit`` lines are ever gathered."""
+    hashes = on_borders.select("file_name", "piece_start", "hashes")
+    parts = stitched.where("divided").join(hashes, ["piece_start", "file_name"])
+    whole = "md5(listagg(hashes, ',') WITHIN GROUP (ORDER BY piece_start))"
+    fingerprints = parts.where(f"n_lines <= {limit}").groupBy(*_BLOCK).agg(*named(whole=whole))
+    if longest > limit:
+        giants = parts.where(f"n_lines > {limit}").select(*_BLOCK, "piece_start", "hashes")
+        in_order = giants.repartition(*_BLOCK).sortWithinPartitions(*_BLOCK, "piece_start")
+        fingerprints = fingerprints.union(in_order.mapInArrow(_stream_digests, fingerprints.schema))
+    completed = stitched.join(fingerprints, _BLOCK, "left").selectExpr(
+        "* EXCEPT (idopendata, whole)", "coalesce(whole, idopendata) AS idopendata"
     )
-    stitched = starts.join(blocks, ["block_start", "file_name"])
-    return stitched.selectExpr(*_PIECE_COLUMNS), found["longest"]
+    return stage(completed, "fingerprinted")
 
 
-def _digest_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _stream_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fingerprint blocks from their sorted pieces.
 
-    MD5 can't be computed in parts, so a block's hashes are streamed through it one piece at a time
-    and the longest block needs no more memory than the shortest.
+    MD5 can't be computed in parts, so a block's line hashes are streamed through it one piece at a
+    time, and the longest block needs no more memory than the shortest.
     """
-    schema = pa.schema(
-        {"file_name": "string", "block_start": "int64", "n_lines": "int64", "idopendata": "string"}
-    )
-
-    def blocks() -> Iterator[dict]:
-        pieces = (piece for batch in batches for piece in batch.to_pylist())
-        for key, members in groupby(pieces, lambda piece: (piece["file_name"], piece["block_start"])):
-            digest, separator, n_lines = hashlib.md5(usedforsecurity=False), "", 0
-            for piece in members:
-                n_lines += piece["n_lines"]
-                if piece["hashes"] is not None:
-                    digest.update(f"{separator}{piece['hashes']}".encode())
-                    separator = ","
-            yield dict(zip(schema.names, (*key, n_lines, digest.hexdigest() if separator else None)))
-
-    for rows in batched(blocks(), 10_000):
-        yield pa.RecordBatch.from_pylist(list(rows), schema)
+    pieces = (piece for batch in batches for piece in batch.to_pylist())
+    for (block_start, file_name), members in groupby(pieces, itemgetter(*_BLOCK)):
+        digest = hashlib.md5(next(members)["hashes"].encode(), usedforsecurity=False)
+        for piece in members:
+            digest.update(f",{piece['hashes']}".encode())
+        yield pa.record_batch([[block_start], [file_name], [digest.hexdigest()]], [*_BLOCK, "whole"])

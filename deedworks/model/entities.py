@@ -28,6 +28,16 @@ _SALE_DATES = (
     "month(date_mutation) AS moismut",
 )
 
+# The order of a sale's clauses and parcels; a clause without a number comes last.
+_PLACE = "no_disposition IS NULL, no_disposition, idpar"
+
+_UNIT_TRAITS = {
+    "codtyploc": "code_type_local",
+    "libtyploc": "type_local",
+    "nbpprinc": "nombre_pieces_principales",
+    "sbati": "bigint(surface_reelle_bati)",
+}
+
 
 def first_line(lines: DataFrame, keys: Sequence[str], *columns: str, **aggregates: str) -> DataFrame:
     """Per key, the position and ``columns`` of its earliest line, and any further aggregates."""
@@ -166,22 +176,33 @@ def address_links(lines: DataFrame, owner: Sequence[str]) -> DataFrame:
 
 def units(unit_lines: DataFrame) -> DataFrame:
     """One row per unit of each sale parcel; each trait is the first one given in its first batch."""
-    traits = {
-        "codtyploc": "code_type_local",
-        "libtyploc": "type_local",
-        "nbpprinc": "nombre_pieces_principales",
-        "sbati": "bigint(surface_reelle_bati)",
-    }
-    first_given = {
-        name: f"min_by({field}, struct(file_rank, coddep, {field} IS NULL, no_ligne))"
-        for name, field in traits.items()
-    }
-    heads = first_line(
-        unit_lines, [*UNIT, "idloc_reel"], "file_name", "identifiant_local AS identloc", **first_given
-    )
+    named_by = ("file_name", "identifiant_local AS identloc")
+    heads = first_line(unit_lines, [*UNIT, "idloc_reel"], *named_by, **_first_given_traits())
     return heads.selectExpr("* EXCEPT (file_rank, coddep)", _LOAD_STEP)
 
 
+def units_of_sales(units: DataFrame) -> DataFrame:
+    """One row per sale and unit among ``units``: that of its first clause, then its first parcel."""
+    columns = ", ".join(["idpar", "idloc_reel", *_UNIT_TRAITS])
+    chosen = units.groupBy(*SALE, "idloc").agg(*named(unit=f"min_by(struct({columns}), struct({_PLACE}))"))
+    return chosen.select(*SALE, "idloc", "unit.*")
+
+
+def units_of_sales_from_lines(unit_lines: DataFrame) -> DataFrame:
+    """The same rows as ``units_of_sales(units(unit_lines))``, with one shuffle instead of two."""
+    chosen = named(idpar=f"min(struct({_PLACE})).idpar", **_first_given_traits(_PLACE))
+    return unit_lines.groupBy(*SALE, "idloc", "idloc_reel").agg(*chosen)
+
+
+def _first_given_traits(*preference: str) -> dict[str, str]:
+    """Aggregates for each trait's first non-null value in the first batch of the preferred lines."""
+    batch = ", ".join([*preference, "file_rank", "coddep"])
+    return {
+        name: f"min_by({field}, struct({batch}, {field} IS NULL, no_ligne))"
+        for name, field in _UNIT_TRAITS.items()
+    }
+
+
 def volumes(lines: DataFrame) -> DataFrame:
     """One row per volume of each sale parcel."""
     named_volumes = distinct_rows(lines.where("no_volume IS NOT NULL"), *SALE_PARCEL, "no_volume")
@@ -232,5 +253,5 @@ def _lot_mentions(lines: DataFrame) -> DataFrame:
 
 def _first_batch(collapsed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Of each group's rows, those of its earliest ``load_step``."""
-    ranked = collapsed.selectExpr("*", f"rank() {window(keys, 'load_step')} AS batch_no")
-    return ranked.where("batch_no = 1").drop("batch_no")
+    marked = collapsed.selectExpr("*", f"min(load_step) {window(keys)} AS first_step")
+    return marked.where("load_step = first_step").drop("first_step")

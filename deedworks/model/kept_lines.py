@@ -5,11 +5,11 @@ fingerprint, the blocks of its best file. That takes one pass over all files at
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from deedworks.functions.codes import DEED_ID, with_codes
+from deedworks.functions.codes import DEED_ID, in_departments, with_codes
 from deedworks.functions.expressions import named
 from deedworks.functions.values import with_values
 from deedworks.model.blocks import CHUNK_LINES, rebuild_blocks
@@ -59,14 +59,13 @@ def select_lines(
     pieces = blocks.pieces.join(files.select("file_name", "file_rank"), "file_name")
     offered = pieces if loaded_blocks is None else absent_from(pieces, loaded_blocks, FINGERPRINT)
     best = offered.groupBy(*FINGERPRINT).agg(*named(best_rank="min(file_rank)"))
-    labelled = blocks.label_lines(
-        lookup(pieces, best, FINGERPRINT),
+    labelled = replace(blocks, pieces=lookup(pieces, best, FINGERPRINT)).label(
+        with_codes(in_departments(lines)),
         "file_rank <=> best_rank AS kept",
         "file_rank",
         "block_start",
         "n_lines AS block_lines",
         "idopendata",
     )
-    described = with_values(with_codes(labelled))
-    identified = described.selectExpr("*", f"coalesce({DEED_ID}, idopendata) AS idmutinvar")
+    identified = with_values(labelled).selectExpr("*", f"coalesce({DEED_ID}, idopendata) AS idmutinvar")
     return Selection(identified, files, blocks.longest)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deedworks.fields import STAGED_LINE_FIELDS
-from deedworks.functions.codes import with_codes, with_department
+from deedworks.functions.codes import in_departments, with_codes, with_department
 from deedworks.functions.expressions import named
 from deedworks.functions.values import with_values
 from deedworks.model import rollups
@@ -42,8 +42,9 @@ def line_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sale_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each line with a department, the line that opens its rebuilt sale."""
-    blocks = rebuild_blocks(read_table(spark, data_dir, "deed_lines"), fingerprints=False)
-    return blocks.label_lines(blocks.pieces, "block_start").selectExpr(
+    lines = read_table(spark, data_dir, "deed_lines")
+    labelled = rebuild_blocks(lines, fingerprints=False).label(in_departments(lines), "block_start")
+    return labelled.selectExpr(
         "file_name", "no_ligne", "coddep", "no_ligne = block_start AS opens", "block_start"
     )
 
@@ -192,7 +193,7 @@ def sale_land_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def sale_unit_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale's units and built areas by type and number of rooms."""
     model = SalesModel.from_folder(spark, data_dir, Detail.UNITS)
-    return rollups.with_rollups(model.sales.select(*SALE), rollups.unit_rollup(model.rows("local")))
+    return rollups.with_rollups(model.sales.select(*SALE), model.unit_rollup(rollups.UNIT_MEASURES))
 
 
 def wide_sale_parcel_table(spark: SparkSession, data_dir: str) -> DataFrame:

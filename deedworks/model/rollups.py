@@ -147,14 +147,6 @@ def with_land_surfaces(sale_parcels: DataFrame, land: DataFrame, reweight: bool
     )
 
 
-def counted_units(units: DataFrame) -> DataFrame:
-    """One row per sale and unit; a unit named twice counts by its first clause, then parcel."""
-    earliest = """min(struct(
-        no_disposition IS NULL AS unnumbered, no_disposition, idpar,
-        idloc_reel, codtyploc, nbpprinc, sbati))"""
-    return units.groupBy(*SALE, "idloc").agg(*named(unit=earliest)).select(*SALE, "idloc", "unit.*")
-
-
 def _unit_measures() -> dict[str, str]:
     kinds = {"mai": HOUSE, "apt": FLAT, "dep": OUTBUILDING, "act": BUSINESS}
     of_kind = {kind: f"codtyploc = {code}" for kind, code in kinds.items()}
@@ -185,7 +177,7 @@ UNIT_TOTALS = {
 }
 
 
-def unit_rollup(units: DataFrame, measures: dict[str, str] = UNIT_MEASURES) -> Rollup:
+def unit_rollup(units_of_sales: DataFrame, measures: dict[str, str] = UNIT_MEASURES) -> Rollup:
     """Numbers and built areas of units, by type and by rooms; ``measures`` may name fewer."""
     empty_list = {"l_idlocmut": _NO_TEXTS} if "l_idlocmut" in measures else {}
-    return _per_sale(counted_units(units), measures, **empty_list)
+    return _per_sale(units_of_sales, measures, **empty_list)

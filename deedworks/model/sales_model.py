@@ -175,9 +175,9 @@ class SalesModel:
         """Each sale's land pieces and areas."""
         return rollups.land_rollup(self.lines, self.rows("suf"))
 
-    def unit_totals(self) -> rollups.Rollup:
-        """Each sale's numbers of units by type, and their built area."""
-        return rollups.unit_rollup(self.rows("local"), rollups.UNIT_TOTALS)
+    def unit_rollup(self, measures: dict[str, str] = rollups.UNIT_TOTALS) -> rollups.Rollup:
+        """Measures of each sale's units; by default their numbers by type and their built area."""
+        return rollups.unit_rollup(entities.units_of_sales_from_lines(self.unit_lines), measures)
 
     def sales_with_articles(self) -> DataFrame:
         """The sale table with each sale's tax articles and off-plan flag."""
@@ -187,7 +187,7 @@ class SalesModel:
     def sales_with_buildings(self) -> DataFrame:
         """As ``sales_with_articles``, with the measures that tell built from bare property."""
         volumes = rollups.volume_rollup(self.rows("volume"))
-        return rollups.with_rollups(self.sales_with_articles(), volumes, self.unit_totals())
+        return rollups.with_rollups(self.sales_with_articles(), volumes, self.unit_rollup())
 
     def typed_sales(self) -> DataFrame:
         """As ``sales_with_buildings``, with land measures and the property type ``codtypbien``."""

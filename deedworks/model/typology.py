@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from deedworks.functions.expressions import literal, literal_array
+from deedworks.functions.expressions import literal, literal_array, named
 
 LEVELS = range(1, 6)
 
@@ -12,16 +12,25 @@ SINGLE_HOUSE, SINGLE_FLAT = "111", "121"
 BUILDING_PLOT_NATURE = "Vente terrain à bâtir"
 BUILDING_PLOT_ARTICLES = ("1594D*2", "257-7-1*3", "278 sexies I.1", "691bis", "1594OGA")
 
-
-def _area(*land_classes: int) -> str:
-    return "(" + " + ".join(f"element_at(l_dcnt, {number})" for number in land_classes) + ")"
-
-
 _HOUSES = "nblocmai > 0 AND nblocapt = 0 AND nblocact = 0"
 _FLATS = "nblocapt > 0 AND nblocmai = 0 AND nblocact = 0"
 _OUTBUILDINGS = "nblocdep > 0 AND nblocmai + nblocapt + nblocact = 0"
-_WORKED_GROUND = f"{_area(7, 9, 11, 12, 13)} = sterr"
-_OPEN_COUNTRY = f"{_area(1, 2, 3, 4, 5, 6, 8)} = sterr"
+
+# The land classes that make up each area by which bare land is judged.
+_AREAS = {
+    "plot_area": (10,),
+    "worked_area": (7, 9, 11, 12, 13),
+    "leisure_area": (9, 11),
+    "quarry_area": (7,),
+    "railway_area": (12,),
+    "country_area": (1, 2, 3, 4, 5, 6, 8),
+    "vine_area": (4,),
+    "orchard_area": (3,),
+    "field_area": (1, 2),
+    "farm_area": (1, 2, 3, 4),
+    "wood_area": (5,),
+    "heath_area": (6, 8),
+}
 
 # Type codes of built and of bare property, each with its condition; the first that holds applies.
 _BUILT_TYPES = {
@@ -41,20 +50,20 @@ _BUILT_TYPES = {
     "PROBLEME": "true",
 }
 _LAND_TYPES = {
-    "21": f"""{_area(10)} > 0 OR libnatmut <=> {literal(BUILDING_PLOT_NATURE)}
+    "21": f"""plot_area > 0 OR libnatmut = {literal(BUILDING_PLOT_NATURE)}
         OR arrays_overlap(l_artcgi, {literal_array(BUILDING_PLOT_ARTICLES)})""",
-    "221": f"{_WORKED_GROUND} AND {_area(9, 11)} = sterr",
-    "222": f"{_WORKED_GROUND} AND {_area(7)} = sterr",
-    "223": f"{_WORKED_GROUND} AND {_area(12)} = sterr",
-    "229": _WORKED_GROUND,
-    "2311": f"{_OPEN_COUNTRY} AND {_area(4)} >= 0.25 * sterr",
-    "2312": f"{_OPEN_COUNTRY} AND {_area(3)} >= 0.35 * sterr",
-    "2313": f"{_OPEN_COUNTRY} AND {_area(1, 2)} >= 0.4 * sterr",
-    "2319": f"{_OPEN_COUNTRY} AND {_area(1, 2, 3, 4)} >= 0.4 * sterr",
-    "232": f"{_OPEN_COUNTRY} AND {_area(5)} > 0.6 * sterr",
-    "233": f"{_OPEN_COUNTRY} AND {_area(6, 8)} > 0.6 * sterr",
-    "239": _OPEN_COUNTRY,
-    "20": "true",
+    "221": "worked_area = sterr AND leisure_area = sterr",
+    "222": "worked_area = sterr AND quarry_area = sterr",
+    "223": "worked_area = sterr AND railway_area = sterr",
+    "229": "worked_area = sterr",
+    "20": "country_area != sterr",
+    "2311": "100 * vine_area >= 25 * sterr",
+    "2312": "100 * orchard_area >= 35 * sterr",
+    "2313": "100 * field_area >= 40 * sterr",
+    "2319": "100 * farm_area >= 40 * sterr",
+    "232": "100 * wood_area > 60 * sterr",
+    "233": "100 * heath_area > 60 * sterr",
+    "239": "true",
 }
 
 
@@ -64,12 +73,16 @@ def _first_that_holds(types: dict[str, str]) -> str:
 
 IS_BUILT = "(nblocmut > 0 OR nbvolmut > 0 OR vefa)"
 BUILT_TYPE = _first_that_holds(_BUILT_TYPES)
-LAND_TYPE = _first_that_holds(_LAND_TYPES)
 
 
 def with_property_type(wide_sales: DataFrame) -> DataFrame:
     """Add ``codtypbien`` to sales that carry their article, volume, unit and land measures."""
-    return wide_sales.selectExpr("*", f"if({IS_BUILT}, {BUILT_TYPE}, {LAND_TYPE}) AS codtypbien")
+    areas = {
+        name: " + ".join(f"get(l_dcnt, {number - 1})" for number in classes)
+        for name, classes in _AREAS.items()
+    }
+    code = f"if({IS_BUILT}, {BUILT_TYPE}, {_first_that_holds(_LAND_TYPES)}) AS codtypbien"
+    return wide_sales.select("*", *named(**areas)).selectExpr(f"* EXCEPT ({', '.join(areas)})", code)
 
 
 def prefixes_of(code: str) -> str:

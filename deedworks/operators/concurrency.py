@@ -1,4 +1,4 @@
-"""Submitting independent Spark jobs side by side."""
+"""Keeping the cluster's cores busy."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -7,9 +7,12 @@ from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-_MAX_JOBS = 8
+_MAX_JOBS = 16
+
+# By default Spark gives no task less than this much of a file.
+_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
@@ -24,3 +27,9 @@ def for_each(spark: SparkSession, names: Iterable[str], job: Callable[[str], Any
     """Run ``job`` for all ``names`` side by side and return the results by name."""
     names = list(names)
     return dict(zip(names, side_by_side(spark, *(partial(job, name) for name in names))))
+
+
+def has_few_splits(rows: DataFrame) -> bool:
+    """Whether, by the planner's estimate, ``rows`` are too few for their scan to use every core."""
+    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimated_bytes < _SMALLEST_SPLIT_BYTES * rows.sparkSession.sparkContext.defaultParallelism

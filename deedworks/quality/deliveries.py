@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from deedworks.fields import ARTICLE_FIELDS, REGISTRY_FIELDS
-from deedworks.functions.codes import DEED_ID, with_codes, with_department
+from deedworks.functions.codes import DEED_ID, in_departments, with_codes, with_department
 from deedworks.functions.expressions import named
 from deedworks.functions.values import is_decimal, with_values
 from deedworks.model.blocks import rebuild_blocks
@@ -133,7 +133,7 @@ def deed_versions(lines: DataFrame) -> DataFrame:
 def block_accuracy(lines: DataFrame) -> DataFrame:
     """Per registry extract and department, how many real deeds the rebuilt blocks split or merge."""
     blocks = rebuild_blocks(lines, fingerprints=False)
-    labelled = blocks.label_lines(blocks.pieces, "block_start", "n_lines AS block_lines")
+    labelled = blocks.label(in_departments(lines), "block_start", "n_lines AS block_lines")
     deed = ("file_name", "coddep", *REGISTRY_FIELDS)
     deeds = (
         labelled.where(f"{DEED_ID} IS NOT NULL")

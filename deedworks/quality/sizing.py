@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedworks.functions.codes import on_parcels, with_codes, with_department
+from deedworks.functions.codes import in_departments, with_codes, with_parcel_codes
 from deedworks.functions.expressions import named
 from deedworks.functions.values import with_values
 from deedworks.market.turnover import and_nationally
@@ -24,7 +24,7 @@ def distinct_assets(lines: DataFrame) -> DataFrame:
     line is read and hashed only once.
     """
     sketches = {name: f"hll_sketch_agg({key}, {_LOG_REGISTERS})" for name, key in _ASSETS.items()}
-    described = with_values(with_codes(with_department(lines.where("code_departement IS NOT NULL"))))
+    described = with_values(with_codes(in_departments(lines)))
     finest = described.groupBy("coddep", "anneemut").agg(*named(n_lines="count(*)", **sketches))
     all_levels = and_nationally(finest).selectExpr(
         "* EXCEPT (anneemut)", "explode(array(anneemut, NULL)) AS anneemut"
@@ -41,7 +41,7 @@ def busiest_parcels(lines: DataFrame, share: float = 0.0015) -> DataFrame:
     """
     tracked = round(14 / share)
     partial = (
-        on_parcels(lines)
+        with_parcel_codes(in_departments(lines))
         .groupBy(F.expr(f"spark_partition_id() & {_MERGE_GROUPS - 1}"))
         .agg(*named(n_lines="count(*)", sketch=f"approx_top_k_accumulate(idpar, {tracked})"))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from deedworks.fields import PARCEL_FIELDS, staged_fields
-from deedworks.functions.codes import on_parcels
+from deedworks.functions.codes import in_departments, with_parcel_codes
 from deedworks.functions.expressions import named
 from deedworks.functions.values import read_decimal
 from deedworks.model.rollups import FLAT, HOUSE
@@ -26,8 +26,8 @@ class MonthlyActivity(StreamJob):
     def apply(self, batch: DataFrame, store: TableStore) -> None:
         transfer = ["idpar", "coddep", "date_mutation"]
         has_dwelling = f"count_if(code_type_local IN ({HOUSE}, {FLAT})) > 0"
-        seen = on_parcels(batch).groupBy(*transfer).agg(*named(n_lines="count(*)", home=has_dwelling))
-        seen = stage(seen, "transfers")
+        transfers = with_parcel_codes(in_departments(batch)).groupBy(*transfer)
+        seen = stage(transfers.agg(*named(n_lines="count(*)", home=has_dwelling)), "transfers")
         facts = seen.selectExpr(*transfer, "explode(array_distinct(array(false, home))) AS of_dwelling")
         if "transfers" in store:
             facts = absent_from(facts, store.read("transfers"), facts.columns)
@@ -64,9 +64,8 @@ class ParcelLastSale(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         latest = "max(struct(date_mutation, received_at, file_name, ~no_ligne, valeur_fonciere))"
-        states = on_parcels(stream).groupBy("idpar").agg(
-            *named(dates="sort_array(collect_set(date_mutation), false)", latest=latest)
-        )
+        parcels = with_parcel_codes(in_departments(stream)).groupBy("idpar")
+        states = parcels.agg(*named(dates="sort_array(collect_set(date_mutation), false)", latest=latest))
         return states.select(
             "idpar",
             *named(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deedworks.fields import REGISTRY_FIELDS, staged_fields
-from deedworks.functions.codes import DEED_ID
+from deedworks.functions.codes import DEED_ID, in_departments
 from deedworks.functions.expressions import named
 from deedworks.model.blocks import BLOCK_FIELDS, rebuild_blocks
 from deedworks.model.entities import SALE_DETAILS, described_sales
@@ -76,8 +76,7 @@ class SaleUpsert(StreamJob):
 
 
 def _offers(files: DataFrame) -> DataFrame:
-    blocks = rebuild_blocks(files)
-    lines = blocks.label_lines(blocks.pieces, "idopendata")
+    lines = rebuild_blocks(files).label(in_departments(files), "idopendata")
     lines = lines.selectExpr("*", f"coalesce({DEED_ID}, idopendata) AS idmutinvar")
     firsts = lines.groupBy("idmutinvar", "file_name", *FINGERPRINT).agg(
         *named(line=f"min(struct(no_ligne, {', '.join(SALE_DETAILS)}))")

@@ -5,6 +5,7 @@ from hashlib import md5
 
 import pytest
 
+from deedworks.functions.codes import in_departments
 from deedworks.model.blocks import rebuild_blocks
 from deedworks.model.history import HISTORY_COLUMNS, with_sale_history
 from deedworks.model.kept_lines import select_lines
@@ -33,7 +34,7 @@ def test_lines_continue_a_block_by_clause_and_price(spark, chunk_lines):
     ]
     lines, starts = zip(*lines_and_starts)
     blocks = rebuild_blocks(staged(spark, lines), chunk_lines=chunk_lines)
-    labelled = blocks.label_lines(blocks.pieces, "block_start")
+    labelled = blocks.label(in_departments(staged(spark, lines)), "block_start")
     assert rows_of(labelled, "no_ligne", "block_start") == list(enumerate(starts, 1))
     assert blocks.longest == 4
 

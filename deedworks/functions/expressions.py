@@ -7,6 +7,7 @@ seconds of planning time, so the library writes its columns as text throughout.
 
 import re
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +31,11 @@ def literal_array(texts: Iterable[str]) -> str:
     return f"CAST(array({', '.join(map(literal, texts))}) AS array<string>)"
 
 
+def between_days(column: str, first: date | None, last: date | None) -> str:
+    """Whether a date lies in a period; the period of no rows at all has None for its ends."""
+    return f"{column} BETWEEN DATE '{first}' AND DATE '{last}'" if first and last else "false"
+
+
 def gcd_of(numbers: str) -> str:
     """The greatest common divisor of an array of positive bigints."""
     euclid = f"""aggregate(

@@ -1,8 +1,6 @@
 """Clustering communes into kinds of housing market."""
 
-from itertools import count
-
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +8,16 @@ from pyspark.sql import functions as F
 from deedworks.operators.medians import exact_medians
 from deedworks.operators.staging import stage, stage_and_measure
 
+_PROFILE = ("codinsee", "n_sales", "median_price_m2", "flat_share")
+
 # Price comes first, so that ordering the centres numbers the segments from cheap to dear.
 _AXES = {"price": "ln(median_price_m2)", "activity": "ln(n_sales)", "flats": "flat_share"}
 
-# k-means|| draws its seeds per partition. A fixed layout makes the draw the same on any cluster.
+# k-means|| draws its first centres per partition. A fixed layout makes the draw the same anywhere.
 _PARTITIONS = 4
 
+_ATTEMPTS = 20
+
 
 def market_segments(dwellings: DataFrame, segments: int = 5, min_sales: int = 5) -> DataFrame:
     """Each commune with enough sales, in one of ``segments`` by price, activity and share of flats."""
@@ -27,27 +29,35 @@ def market_segments(dwellings: DataFrame, segments: int = 5, min_sales: int = 5)
         n_sales="count(*)",
         flat_share="count_if(kind = 'flat') / count(*)",
     )
-    columns = ("codinsee", "n_sales", "median_price_m2", "flat_share")
-    communes, scales = stage_and_measure(
-        profiles.where(f"n_sales >= {min_sales}").select(*columns),
-        "communes",
-        **{name: f"array(round(avg({x}), 12), round(stddev_pop({x}), 12))" for name, x in _AXES.items()},
-    )
-    segments = communes.select(*columns[1:]).distinct().limit(segments).count()
+    points = _standardised(profiles.where(f"n_sales >= {min_sales}"))
+    segments = points.select("features").distinct().limit(segments).count()
     if segments < 2:
-        return communes.selectExpr("*", "1 AS segment")
-
-    scaled = (
-        (F.expr(_AXES[name]) - mean) / spread if spread else F.lit(0.0)
-        for name, (mean, spread) in ((name, scales[name]) for name in _AXES)
-    )
-    points = communes.repartition(_PARTITIONS, "codinsee").sortWithinPartitions("codinsee")
-    points = points.withColumn("features", array_to_vector(F.array(*scaled)))
-    for seed in count():
-        model = KMeans(k=segments, seed=seed, initSteps=3, maxIter=100).fit(points)
-        sizes = model.summary.clusterSizes
-        if len(model.clusterCenters()) == segments and all(sizes):
-            break
+        return points.selectExpr(*_PROFILE, "1 AS segment")
+    model = _cluster(points, segments)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = ", ".join(str(sorted(centres).index(centre) + 1) for centre in centres)
-    return model.transform(points).selectExpr(*columns, f"array({numbers})[prediction] AS segment")
+    return model.transform(points).selectExpr(*_PROFILE, f"array({numbers})[prediction] AS segment")
+
+
+def _standardised(communes: DataFrame) -> DataFrame:
+    """Add ``features``: each axis scaled to mean 0 and deviation 1, or 0 where it is constant.
+
+    The scales are rounded so that they don't depend on the order in which tasks finish.
+    """
+    moments = {name: f"array(round(avg({x}), 12), round(stddev_pop({x}), 12))" for name, x in _AXES.items()}
+    communes, scales = stage_and_measure(communes, "communes", **moments)
+    coordinates = []
+    for name, axis in _AXES.items():
+        mean, deviation = scales[name]
+        coordinates.append((F.expr(axis) - mean) / deviation if deviation else F.lit(0.0))
+    return communes.withColumn("features", array_to_vector(F.array(*coordinates)))
+
+
+def _cluster(points: DataFrame, count: int) -> KMeansModel:
+    """Run k-means until it settles, starting afresh whenever a cluster ends up empty."""
+    points = points.repartition(_PARTITIONS, "codinsee").sortWithinPartitions("codinsee")
+    for attempt in range(_ATTEMPTS):
+        model = KMeans(k=count, seed=attempt, initSteps=3 + attempt, maxIter=200).fit(points)
+        if all(model.summary.clusterSizes):
+            return model
+    raise RuntimeError(f"k-means found no {count} non-empty clusters in {_ATTEMPTS} attempts")

@@ -25,7 +25,7 @@ from deedworks.operators.concurrency import has_few_splits
 from deedworks.operators.groups import rows_so_far, window
 from deedworks.operators.staging import stage, stage_and_measure
 
-CHUNK_LINES = 1 << 16
+CHUNK_LINES = 1 << 14
 
 # All that blocks and their fingerprints depend on.
 _TERM_FIELDS = ("date_mutation", "nature_mutation", "no_disposition", "valeur_fonciere")

@@ -53,7 +53,7 @@ def distinct_rows(lines: DataFrame, *columns: str) -> DataFrame:
 
 def sales(lines: DataFrame) -> DataFrame:
     """One row per sale with its department and date."""
-    return first_line(lines, SALE, "date_mutation").selectExpr(*SALE, "coddep", *_SALE_DATES)
+    return first_line(lines, SALE, "date_mutation").selectExpr(*SALE, "coddep", *_SALE_DATES, _LOAD_STEP)
 
 
 def priced_sales(lines: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ def for_each(spark: SparkSession, names: Iterable[str], job: Callable[[str], Any
 
 
 def has_few_splits(rows: DataFrame) -> bool:
-    """Whether, by the planner's estimate, ``rows`` are too few for their scan to use every core."""
-    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimated_bytes < _SMALLEST_SPLIT_BYTES * rows.sparkSession.sparkContext.defaultParallelism
+    """Whether the files behind ``rows`` are together too small for a scan to use every core."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(sources.apply(index).computeStats().sizeInBytes() for index in range(sources.size()))
+    return size < _SMALLEST_SPLIT_BYTES * rows.sparkSession.sparkContext.defaultParallelism

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from deedworks.functions.codes import DEED_ID, department_of, padded, with_codes, with_department
 from deedworks.functions.delimited import field_at, join_fields
-from deedworks.functions.expressions import literal, literal_array, named
+from deedworks.functions.expressions import between_days, literal, literal_array, named
 from deedworks.model.blocks import CHUNK_LINES
 from deedworks.operators.groups import LargeGroups
 from deedworks.operators.joins import absent_from
@@ -77,7 +77,5 @@ def store_commune_sales(store: TableStore, typed_sales: DataFrame, parcels_of_sa
 def sales_in_commune(store: TableStore, codinsee: str, first: date, last: date) -> DataFrame:
     """The published sales that touch a commune between two dates, both included."""
     commune = literal(codinsee)
-    return store.read(COMMUNE_SALES).where(
-        f"coddep = {department_of(commune)} AND codinsee = {commune}"
-        f" AND datemut BETWEEN DATE '{first}' AND DATE '{last}'"
-    )
+    in_commune = f"coddep = {department_of(commune)} AND codinsee = {commune}"
+    return store.read(COMMUNE_SALES).where(in_commune).where(between_days("datemut", first, last))

@@ -143,8 +143,9 @@ def load_base_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows before, inserted and after, for every table, file and department of a first load."""
-    model = SalesModel.from_folder(spark, data_dir, Detail.ALL)
-    return _written(LOAD_LOG, load_log(model.files, for_each(spark, TABLES, model.rows)))
+    model = SalesModel.from_folder(spark, data_dir, Detail.ALL & ~Detail.NATURES)
+    inserted = for_each(spark, TABLES, lambda name: model.sales if name == "mutation" else model.rows(name))
+    return _written(LOAD_LOG, load_log(model.files, inserted))
 
 
 def derive_wide_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,7 @@ def build_in_groups(
     A sale may span departments, so all rows are first worked out together and saved. Each group of
     departments is then written and published in one release, which also records it as finished.
     Half-written output belongs to no release: a restart ignores it and writes that group anew.
+    A finished build is left as it is.
 
     ``may_write`` is asked before each write, so that a caller can end the run early, at the close
     of a maintenance window for example. The effect is the same as that of a crash at that point.

@@ -13,7 +13,8 @@ from deedworks.sources.tables import read_table, read_tables
 def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Natural keys whose lines disagree and would break the model's unique constraints."""
     detail = Detail.NATURES | Detail.ADDRESSES | Detail.UNITS | Detail.ARTICLES
-    return conflicts.conflicting_keys(SalesModel.from_folder(spark, data_dir, detail).lines)
+    model = SalesModel(read_table(spark, data_dir, "deed_lines"), detail=detail)
+    return conflicts.conflicting_keys(model.lines)
 
 
 def ambiguous_prices(spark: SparkSession, data_dir: str) -> DataFrame:

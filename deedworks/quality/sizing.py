@@ -45,10 +45,11 @@ def busiest_parcels(lines: DataFrame, share: float = 0.0015) -> DataFrame:
         .groupBy(F.expr(f"spark_partition_id() & {_MERGE_GROUPS - 1}"))
         .agg(*named(n_lines="count(*)", sketch=f"approx_top_k_accumulate(idpar, {tracked})"))
     )
-    merged = partial.agg(
+    # Unlike a global aggregate, one with a constant key is never evaluated on no sketches at all.
+    merged = partial.groupBy(F.lit(True)).agg(
         *named(total_lines="sum(n_lines)", sketch=f"approx_top_k_combine(sketch, {tracked})")
     )
-    frequent = merged.where("total_lines > 0").selectExpr(
+    frequent = merged.selectExpr(
         f"inline(approx_top_k_estimate(sketch, {tracked})) AS (idpar, n_lines)", "total_lines"
     )
     return frequent.where(f"n_lines > {share} * total_lines")

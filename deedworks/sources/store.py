@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from deedworks.functions.expressions import literal
-from deedworks.operators.concurrency import for_each
+from deedworks.operators.concurrency import for_each, has_few_splits
 from deedworks.sources.filesystem import Folder, glob_escaped
 
 
@@ -122,6 +122,8 @@ class TableStore:
         partitions = ["coddep"] if by_department else []
         if sort_by:
             rows = rows.orderBy(*partitions, *sort_by)
+        elif by_department and has_few_splits(rows):
+            rows = rows.repartition("coddep")
         elif by_department:
             # Rebalancing gives a small department one file and spreads a large one over many tasks.
             rows = rows.hint("rebalance", "coddep")

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 
 from deedworks.fields import PARCEL_FIELDS, staged_fields
 from deedworks.functions.codes import in_departments, with_parcel_codes
-from deedworks.functions.expressions import named
+from deedworks.functions.expressions import between_days, named
 from deedworks.functions.values import read_decimal
 from deedworks.model.rollups import FLAT, HOUSE
 from deedworks.operators.joins import absent_from
-from deedworks.operators.staging import stage
+from deedworks.operators.staging import stage_and_measure
 from deedworks.sources.store import TableStore
 from deedworks.streaming.job import StreamJob
 from deedworks.streaming.upserts import KeyedTable
@@ -27,10 +27,16 @@ class MonthlyActivity(StreamJob):
         transfer = ["idpar", "coddep", "date_mutation"]
         has_dwelling = f"count_if(code_type_local IN ({HOUSE}, {FLAT})) > 0"
         transfers = with_parcel_codes(in_departments(batch)).groupBy(*transfer)
-        seen = stage(transfers.agg(*named(n_lines="count(*)", home=has_dwelling)), "transfers")
+        seen, period = stage_and_measure(
+            transfers.agg(*named(n_lines="count(*)", home=has_dwelling)),
+            "transfers",
+            first="min(date_mutation)",
+            last="max(date_mutation)",
+        )
         facts = seen.selectExpr(*transfer, "explode(array_distinct(array(false, home))) AS of_dwelling")
         if "transfers" in store:
-            facts = absent_from(facts, store.read("transfers"), facts.columns)
+            recorded = store.read("transfers").where(between_days("date_mutation", **period))
+            facts = absent_from(facts, recorded, facts.columns)
         store.append("transfers", facts)
         new_facts = store.last_addition("transfers")
 

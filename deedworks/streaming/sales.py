@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedworks.fields import REGISTRY_FIELDS, staged_fields
 from deedworks.functions.codes import DEED_ID, in_departments
-from deedworks.functions.expressions import named
+from deedworks.functions.expressions import between_days, named
 from deedworks.model.blocks import BLOCK_FIELDS, rebuild_blocks
 from deedworks.model.entities import SALE_DETAILS, described_sales
 from deedworks.model.kept_lines import FINGERPRINT
 from deedworks.model.precedence import PRECEDENCE, profile_files
 from deedworks.model.tables import TABLES
 from deedworks.operators.joins import absent_from, lookup, sharing_keys
-from deedworks.operators.staging import stage
+from deedworks.operators.staging import stage, stage_and_measure
 from deedworks.sources.store import TableStore
 from deedworks.streaming.job import StreamJob
 from deedworks.streaming.replay import file_arrivals
@@ -25,11 +25,15 @@ class NewBlocks(StreamJob):
 
     def apply(self, batch: DataFrame, store: TableStore) -> None:
         blocks = lookup(rebuild_blocks(batch).table(), file_arrivals(batch), ["file_name"])
-        if "new_blocks" in store:
-            blocks = absent_from(blocks, store.read("new_blocks"), FINGERPRINT)
         earliest = "min(struct(arrival, file_name, block_start, n_lines, datemut))"
         firsts = blocks.groupBy(*FINGERPRINT).agg(*named(block=earliest))
-        store.append("new_blocks", firsts.select("coddep", "idopendata", "block.*").drop("arrival"))
+        unseen = firsts.select("coddep", "idopendata", "block.*").drop("arrival")
+        if "new_blocks" in store:
+            # Equal fingerprints mean equal dates, so only the batch's own period of the feed is read.
+            unseen, period = stage_and_measure(unseen, "blocks", first="min(datemut)", last="max(datemut)")
+            emitted = store.read("new_blocks").where(between_days("datemut", **period))
+            unseen = absent_from(unseen, emitted, FINGERPRINT)
+        store.append("new_blocks", unseen)
 
     def result(self, store: TableStore) -> DataFrame:
         return store.read("new_blocks")

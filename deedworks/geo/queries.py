@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deedworks.functions.codes import in_departments, with_parcel_codes
 from deedworks.geo import shapes
 from deedworks.geo.comparables import ComparableSearch
 from deedworks.geo.footprints import dissolved_outlines, sales_per_tile, with_footprints
@@ -27,8 +28,12 @@ def parcel_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def communes_to_locate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The communes with sold parcels, and for how many of those the cadastre has shapes."""
-    parcels = SalesModel.from_folder(spark, data_dir).rows("parcelle")
+    """The communes with sold parcels, and for how many of those the cadastre has shapes.
+
+    Superseded lines name no parcel that kept lines don't, so no sale has to be rebuilt for this.
+    """
+    lines = with_parcel_codes(in_departments(read_table(spark, data_dir, "deed_lines")))
+    parcels = lines.select("idpar").distinct()
     return shapes.coverage_by_commune(parcels, _geometries(spark, data_dir))
 
 
@@ -41,7 +46,8 @@ def locate_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def locate_sale_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each parcel of each clause, with its locator point, outline and area."""
-    parcels = SalesModel.from_folder(spark, data_dir).rows("disposition_parcelle").select(*SALE_PARCEL)
+    model = SalesModel.from_folder(spark, data_dir, read_once=True)
+    parcels = model.rows("disposition_parcelle").select(*SALE_PARCEL)
     return shapes.locate(parcels, _geometries(spark, data_dir), "geomloc", "geompar", "area")
 
 
@@ -60,10 +66,8 @@ def dissolved_sale_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def projection_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The projections in which each department's shapes come, and the sales that each touches."""
-    model = SalesModel.from_folder(spark, data_dir)
-    return shapes.projections_in_use(
-        read_table(spark, data_dir, "parcel_shapes"), model.parcels_of_sales
-    )
+    model = SalesModel.from_folder(spark, data_dir, read_once=True)
+    return shapes.projections_in_use(read_table(spark, data_dir, "parcel_shapes"), model.parcels_of_sales)
 
 
 def sales_by_map_tile(spark: SparkSession, data_dir: str) -> DataFrame:

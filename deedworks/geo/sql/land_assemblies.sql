@@ -1,21 +1,25 @@
 -- Lesser parcel ids spread between neighbours sold in the same year.
 WITH RECURSIVE sold AS (
     SELECT DISTINCT idmutinvar, idpar, anneemut FROM land_table JOIN sale_heads USING (idmutinvar)
+), calendars AS (
+    SELECT idpar, list(DISTINCT anneemut) AS years FROM sold GROUP BY idpar
 ), links AS (
-    SELECT DISTINCT a.anneemut, unnest([idpar_a, idpar_b]) AS idpar,
-        unnest([idpar_b, idpar_a]) AS neighbour
-    FROM parcel_adjacency
-    JOIN sold a ON a.idpar = idpar_a
-    JOIN sold b ON b.idpar = idpar_b AND b.anneemut = a.anneemut
-), reached AS (
-    SELECT anneemut, idpar, idpar AS origin FROM links
-    UNION
-    SELECT anneemut, neighbour, origin
-    FROM reached
+    SELECT anneemut, unnest([idpar_a, idpar_b]) AS idpar, unnest([idpar_b, idpar_a]) AS neighbour
+    FROM (
+        SELECT idpar_a, idpar_b, unnest(list_intersect(a.years, b.years)) AS anneemut
+        FROM parcel_adjacency
+        JOIN calendars a ON a.idpar = idpar_a
+        JOIN calendars b ON b.idpar = idpar_b
+    )
+), labelled (anneemut, idpar, stretch_id) USING KEY (anneemut, idpar) AS (
+    SELECT DISTINCT anneemut, idpar, idpar FROM links
+    UNION ALL
+    SELECT known.anneemut, known.idpar, min(changed.stretch_id)
+    FROM labelled changed
     JOIN links USING (anneemut, idpar)
-    WHERE origin < neighbour
-), labelled AS (
-    SELECT anneemut, idpar, min(origin) AS stretch_id FROM reached GROUP BY ALL
+    JOIN recurring.labelled known ON known.anneemut = links.anneemut AND known.idpar = neighbour
+    WHERE changed.stretch_id < known.stretch_id
+    GROUP BY ALL
 ), measured AS (
     SELECT labelled.*, sum(area) OVER (PARTITION BY anneemut, stretch_id) AS area
     FROM labelled

@@ -8,9 +8,10 @@ WITH sales AS (
     SELECT 'points' AS part, idmutinvar, idpar FROM unit_table
     UNION SELECT 'all', idmutinvar, idpar FROM sale_parcel_table
     UNION SELECT 'sold', idmutinvar, idpar FROM land_table
+), projected AS MATERIALIZED (
+    SELECT * FROM wanted JOIN sales USING (idmutinvar)
 ), shapes AS (
-    SELECT *, hex(geompar) AS h FROM wanted JOIN sales USING (idmutinvar)
-    JOIN parcel_geometry USING (idpar, srid)
+    SELECT *, hex(geompar) AS h FROM projected JOIN parcel_geometry USING (idpar, srid)
 ), members AS (
     SELECT DISTINCT part, idmutinvar, x, y, NULL AS idpar, NULL AS area, 1 AS size,
         hex(geomloc) AS bytes

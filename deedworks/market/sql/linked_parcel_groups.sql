@@ -3,12 +3,15 @@ WITH RECURSIVE links AS (
     SELECT DISTINCT one.idpar AS source, other.idpar AS target
     FROM sale_parcel_table one
     JOIN sale_parcel_table other USING (idmutinvar)
-), reached AS (
-    SELECT source AS idpar, source AS origin FROM links
-    UNION
-    SELECT target, origin FROM reached JOIN links ON source = idpar WHERE origin < target
-), labelled AS (
-    SELECT idpar, min(origin) AS group_id FROM reached GROUP BY idpar
+), labelled (idpar, group_id) USING KEY (idpar) AS (
+    SELECT DISTINCT source, source FROM links
+    UNION ALL
+    SELECT target, min(changed.group_id)
+    FROM labelled changed
+    JOIN links ON source = changed.idpar
+    JOIN recurring.labelled known ON known.idpar = target
+    WHERE changed.group_id < known.group_id
+    GROUP BY target
 ), sizes AS (
     SELECT group_id, count(DISTINCT idpar) AS n_parcels, count(DISTINCT idmutinvar) AS n_sales
     FROM labelled

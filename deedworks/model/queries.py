@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deedworks.fields import STAGED_LINE_FIELDS
-from deedworks.functions.codes import in_departments, with_codes, with_department
+from deedworks.functions.codes import in_departments, with_codes, with_department, with_parcel_codes
 from deedworks.functions.expressions import named
 from deedworks.functions.values import with_values
-from deedworks.model import rollups
+from deedworks.model import entities, rollups
 from deedworks.model.blocks import rebuild_blocks
 from deedworks.model.entities import DISPOSITION, SALE, SALE_PARCEL
 from deedworks.model.history import with_sale_history
 from deedworks.model.kept_lines import select_lines
 from deedworks.model.precedence import rank_files
 from deedworks.model.sales_model import Detail, SalesModel
+from deedworks.model.tables import TABLES
 from deedworks.model.typology import BUILT_TYPE, IS_BUILT, flatten_hierarchy
 from deedworks.model.units import duplicate_risks
 from deedworks.model.wide import wide_sale_parcels, wide_units
@@ -76,7 +77,7 @@ def duplicate_unit_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sale_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per sale, described by its first line."""
-    return SalesModel.from_folder(spark, data_dir, Detail.NATURES).table("mutation")
+    return SalesModel.from_folder(spark, data_dir, Detail.NATURES, read_once=True).table("mutation")
 
 
 def sale_article_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +91,14 @@ def disposition_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parcel_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The register of all parcels that sales name."""
-    return SalesModel.from_folder(spark, data_dir).table("parcelle")
+    """The register of all parcels that sales name.
+
+    No sale has to be rebuilt for it. A block is only superseded by an earlier one with the same
+    parcels, so the first of all lines to name a parcel is always kept.
+    """
+    lines = read_table(spark, data_dir, "deed_lines")
+    ranked = with_parcel_codes(in_departments(lines)).join(rank_files(lines), "file_name")
+    return entities.parcels(ranked).selectExpr(*TABLES["parcelle"].columns)
 
 
 def sale_parcel_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +108,7 @@ def sale_parcel_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def address_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct addresses, exactly as spelled."""
-    return SalesModel.from_folder(spark, data_dir, Detail.ADDRESSES).table("adresse")
+    return SalesModel.from_folder(spark, data_dir, Detail.ADDRESSES, read_once=True).table("adresse")
 
 
 def unit_table(spark: SparkSession, data_dir: str) -> DataFrame:

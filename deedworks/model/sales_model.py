@@ -80,7 +80,9 @@ class SalesModel:
     """Entities, base tables and sale measures derived from staged lines.
 
     Creating a model rebuilds and deduplicates the sales once, and stages the kept lines with just
-    the columns that ``detail`` calls for. Everything else is a lazy plan over those lines.
+    the columns that ``detail`` calls for. Everything else is a lazy plan over those lines. A job
+    that goes over them only once can pass ``read_once`` to skip the staging.
+
     ``lookups`` must hold ``sale_natures`` for natures and ``tax_articles`` for articles.
     ``loaded_blocks`` and ``first_rank`` continue an earlier load, as in ``select_lines``.
     """
@@ -90,13 +92,16 @@ class SalesModel:
         staged_lines: DataFrame,
         lookups: Mapping[str, DataFrame] | None = None,
         detail: Detail = Detail.ALL,
+        *,
+        read_once: bool = False,
         loaded_blocks: DataFrame | None = None,
         first_rank: int = 1,
         chunk_lines: int = CHUNK_LINES,
     ):
         selection = select_lines(staged_lines, loaded_blocks, first_rank, chunk_lines)
         wanted = (column for part in detail for column in _COLUMNS[part])
-        self.lines = stage(selection.kept(list(dict.fromkeys([*_ALWAYS, *wanted]))), "kept-lines")
+        lines = selection.kept(list(dict.fromkeys([*_ALWAYS, *wanted])))
+        self.lines = lines if read_once else stage(lines, "kept-lines")
         self.files = selection.files
         self.lookups = lookups or {}
         self._longest_block = selection.longest_block
@@ -104,11 +109,11 @@ class SalesModel:
 
     @classmethod
     def from_folder(
-        cls, spark: SparkSession, data_dir: str, detail: Detail = Detail.NONE
+        cls, spark: SparkSession, data_dir: str, detail: Detail = Detail.NONE, *, read_once: bool = False
     ) -> "SalesModel":
         """The model of the ``deed_lines`` table in a folder of input tables."""
         lookups = read_tables(spark, data_dir, *(_LOOKUPS[p] for p in detail if p in _LOOKUPS))
-        return cls(read_table(spark, data_dir, "deed_lines"), lookups, detail)
+        return cls(read_table(spark, data_dir, "deed_lines"), lookups, detail, read_once=read_once)
 
     @cached_property
     def unnumbered_unit_lines(self) -> DataFrame:

@@ -18,7 +18,7 @@ from deedworks.operators.joins import union_all
 from deedworks.operators.staging import scratch_path
 from deedworks.plans import build, extracts, resumable
 from deedworks.plans.complement import complement
-from deedworks.plans.load import LOADED_BLOCKS, load_lines
+from deedworks.plans.load import FIRST_NEW_RANK, LOADED_BLOCKS, REFRESHED_DEPARTMENTS, load_lines
 from deedworks.plans.load_log import LOAD_LOG, load_log
 from deedworks.plans.widen import widen_model
 from deedworks.quality.integrity import constraint_violations, require_none
@@ -194,7 +194,7 @@ def refresh_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     store = build.build_model(
         spark, inbox, first.root, _sale_lookups(spark, data_dir), keep_other_departments=True
     )
-    refreshed = literal_array(store.notes["refreshed_departments"])
+    refreshed = literal_array(store.notes[REFRESHED_DEPARTMENTS])
     return store.read("mutation").selectExpr(
         "coddep",
         "idmutinvar",
@@ -212,8 +212,8 @@ def append_new_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     store = build.append_deliveries(spark, inbox, first.root)
     status = f"""CASE
-        WHEN max(file_rank) < {store.notes["first_new_rank"]} THEN 'stored'
-        WHEN min(file_rank) < {store.notes["first_new_rank"]} THEN 'revisited'
+        WHEN max(file_rank) < {store.notes[FIRST_NEW_RANK]} THEN 'stored'
+        WHEN min(file_rank) < {store.notes[FIRST_NEW_RANK]} THEN 'revisited'
         ELSE 'new'
     END"""
     measures = {

@@ -22,6 +22,7 @@ class MonthlyActivity(StreamJob):
     """
 
     fields = staged_fields("date_mutation", "code_type_local", *PARCEL_FIELDS)
+    growing_tables = {"transfers": "date_mutation"}
 
     def apply(self, batch: DataFrame, store: TableStore) -> None:
         transfer = ["idpar", "coddep", "date_mutation"]

@@ -25,6 +25,7 @@ class FileIntake(StreamJob):
     """
 
     fields = INBOX_LINE_FIELDS
+    growing_tables = {"line_faults": "file_name"}
     verdicts = KeyedTable("file_verdicts", _FILE)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -64,6 +65,7 @@ class LateLines(StreamJob):
     """
 
     fields = staged_fields("file_name", "received_at", "code_departement", "date_mutation")
+    growing_tables = {"late_lines": "arrival"}
     grace_days = 180
 
     def apply(self, batch: DataFrame, store: TableStore) -> None:

@@ -25,6 +25,11 @@ class StreamJob(ABC):
     fields: ClassVar[dict[str, str]]
     output_mode: ClassVar[str] = "append"
 
+    #: The tables that every batch appends to, each with the column by which it is looked up. Once
+    #: one has ``max_folders`` it is rewritten in that order, so that lookups can skip most of it.
+    growing_tables: ClassVar[dict[str, str]] = {}
+    max_folders = 256
+
     def __init__(self, spark: SparkSession, landing: str, target: str):
         self.spark, self.landing, self.target = spark, landing, target
 
@@ -69,4 +74,7 @@ class StreamJob(ABC):
             return
         with scratch_scope(store.spark):
             self.apply(batch, store)
+        for name, column in self.growing_tables.items():
+            if len(store.folders(name)) >= self.max_folders:
+                store.replace(name, store.read(name), sort_by=[column])
         store.publish(batch_id=batch_id)

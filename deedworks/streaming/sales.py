@@ -22,6 +22,7 @@ class NewBlocks(StreamJob):
     """A feed that gets each rebuilt sale once, from the first file to deliver it."""
 
     fields = staged_fields("received_at", *BLOCK_FIELDS)
+    growing_tables = {"new_blocks": "datemut"}
 
     def apply(self, batch: DataFrame, store: TableStore) -> None:
         blocks = lookup(rebuild_blocks(batch).table(), file_arrivals(batch), ["file_name"])
@@ -48,6 +49,7 @@ class SaleUpsert(StreamJob):
     """
 
     fields = staged_fields(*BLOCK_FIELDS, *REGISTRY_FIELDS)
+    growing_tables = {"offers": "date_mutation"}
     sales = KeyedTable("mutation", ["idmutinvar"])
 
     def __init__(self, spark: SparkSession, landing: str, target: str, sale_natures: DataFrame):

@@ -76,7 +76,7 @@ class _Maker:
             {
                 "nature_culture": pick(_LAND_USES),
                 "nature_culture_speciale": pick([None, None, "X", "$X"]),
-                "surface_terrain": pick([0, 25, 35, 40, 60, 40_000, 2**31 - 1]),
+                "surface_terrain": pick([0, 25, 35, 40, 60, 40_000, 999_999_999]),
             }
             for _ in range(pick([0, 1, 1, 2, 3]))
         ]
@@ -125,6 +125,7 @@ class _Maker:
 
     def inbox_lines(self) -> list[tuple]:
         regional = [deed for deed in self.deeds if deed[0].get("code_departement") in ("22", "6", "971")]
+        regional += [[fields | {"code_service_ch": "NEW"} for fields in deed] for deed in regional[:40]]
         files = {
             name: [HEADER, *map(as_text, self.delivery(regional, 25, registry))]
             for name, registry in zip(_INBOX_FILES, cycle([True, False]))

@@ -26,7 +26,11 @@ _ARROW_TYPES = {
 HEADER = "|".join(SOURCE_FIELDS)
 
 CODE_LISTS = {
-    "sale_natures": [(1, "Vente"), (2, "Vente en l'état futur d'achèvement"), (4, "Vente terrain à bâtir")],
+    "sale_natures": [
+        (1, "Vente"),
+        (2, "Vente en l'état futur d'achèvement"),
+        (4, "Vente terrain à bâtir"),
+    ],
     "tax_articles": [("a", "lower"), ("A", None), ("691bis", "plot"), ("257-7-1*2", "off-plan")],
     "land_uses": [("T", "arable"), ("S", None)],
     "special_land_uses": [("X", "special")],

@@ -12,7 +12,7 @@ from deedworks.sql_definitions import statement
 
 def defined_rows(name: str, data_dir: str) -> pa.Table:
     """The rows of a SQL definition over the input tables in ``data_dir``."""
-    with duckdb.connect() as database:
+    with duckdb.connect(config={"memory_limit": "6GB", "temp_directory": ""}) as database:
         for table in SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
             if path.exists():

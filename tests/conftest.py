@@ -1,7 +1,8 @@
-"""The Spark session and the two sets of input tables that the tests share."""
+"""The Spark session, the input tables and the query results that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -42,3 +43,24 @@ def larger_dir() -> str:
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Made-up tables in which nearly every key collides and nearly every field is odd."""
     return awkward_tables.write(tmp_path_factory.mktemp("awkward"), seed=1)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def query_results(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[tuple, Future]]:
+    """The rows of each ``query`` on its ``tables``, for all selected tests with those parameters.
+
+    On tiny tables a query spends most of its time planning on one core. So these are computed in
+    the background, several at once and in a session of their own, while the other tests run.
+    """
+    session = spark.newSession()
+
+    def run(query: Callable, data_dir: str):
+        return query(session, data_dir).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if "query" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (query, tables): pool.submit(run, query, request.getfixturevalue(tables))
+        for query, tables in ((case["query"], case["tables"]) for case in cases)
+    }
+    pool.shutdown(cancel_futures=True)

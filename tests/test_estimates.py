@@ -61,7 +61,8 @@ def test_distinct_counts_are_within_five_percent(spark, larger_dir, placed_lines
 def test_busiest_parcels_are_found_and_counted(spark, larger_dir, placed_lines):
     exact, total = placed_lines.idpar.value_counts(), len(placed_lines)
     found = _pandas(approx_busiest_parcels(spark, larger_dir)).set_index("idpar")
-    assert set(exact[exact > 0.002 * total].index) <= set(found.index) <= set(exact[exact >= 0.001 * total].index)
+    required, allowed = exact[exact > 0.002 * total], exact[exact >= 0.001 * total]
+    assert set() < set(required.index) <= set(found.index) <= set(allowed.index)
     assert ((found.n_lines - exact[found.index]).abs() <= 0.001 * total).all()
     assert set(found.total_lines) == {total}
 
@@ -96,14 +97,17 @@ def test_the_index_equals_least_squares_over_all_pairs(dwellings):
 
 def test_valuation_beats_the_baseline_without_seeing_test_prices(dwellings, tmp_path):
     scored = _pandas(value_latest_year(dwellings, str(tmp_path / "first"))).sort_values("idmutinvar")
-    errors = {name: np.median(np.abs(np.log(scored[name] / scored.price.astype(float)))) for name in ("baseline", "estimate")}
+    price = scored.price.astype(float)
+    errors = {name: np.median(np.abs(np.log(scored[name] / price))) for name in ("baseline", "estimate")}
     assert errors["estimate"] <= 0.75 * errors["baseline"]
     reported = pd.read_parquet(tmp_path / "first" / "errors")
     assert dict(zip(reported.method, reported.error)) == pytest.approx(errors)
 
     is_test = f"anneemut = {scored.anneemut.max()}"
     blinded = dwellings.repartition(3).selectExpr(
-        "* EXCEPT (price, price_m2)", f"if({is_test}, 1, price) AS price", f"if({is_test}, 1, price_m2) AS price_m2"
+        "* EXCEPT (price, price_m2)",
+        f"if({is_test}, 1, price) AS price",
+        f"if({is_test}, 1, price_m2) AS price_m2",
     )
     again = value_latest_year(blinded, str(tmp_path / "second"))
     assert rows_of(again, "idmutinvar", "estimate") == list(zip(scored.idmutinvar, scored.estimate))
@@ -131,7 +135,9 @@ def test_segments_are_tight_and_repeatable(dwellings):
 
 
 def test_two_distinct_markets_give_two_segments(spark):
-    sales = spark.range(30).selectExpr("string(id % 3) AS codinsee", "'flat' AS kind", "1D + sign(id % 3) AS price_m2")
+    sales = spark.range(30).selectExpr(
+        "string(id % 3) AS codinsee", "'flat' AS kind", "1D + sign(id % 3) AS price_m2"
+    )
     assert rows_of(market_segments(sales), "codinsee", "segment") == [("0", 1), ("1", 2), ("2", 2)]
 
 

@@ -43,9 +43,8 @@ def test_any_name_and_size_survives_writing_and_reading(spark, tmp_path):
 
 def test_extracts_keep_header_order_and_quoting_and_never_replace_a_file(spark, tmp_path):
     wanted = [line(voie='DU "PRÉ"|BAS'), line(code_departement="29", voie="B"), line(voie="A")]
-    source = write_deliveries(
-        tmp_path / "in", a=[wanted[0], line(code_departement="2"), *wanted[1:]], b=[line(code_departement="1")]
-    )
+    elsewhere = line(code_departement="2")
+    source = write_deliveries(tmp_path / "in", a=[wanted[0], elsewhere, *wanted[1:]], b=[elsewhere])
     checked, target = check_folder(spark, source), tmp_path / "out"
     write_regional_extracts(checked, ["22", "29"], str(target))
     assert {file.name: file.read_text("utf-8").splitlines() for file in target.glob("[!.]*")} == {
@@ -57,7 +56,7 @@ def test_extracts_keep_header_order_and_quoting_and_never_replace_a_file(spark,
 
 
 def test_dictionary_order_and_notes_reach_the_parquet_files(spark, tmp_path):
-    entries = [("voie", 2, "varchar(1)", "Street"), ("carrez_1", 1, "numeric", None), ("other", 0, "date", "")]
+    entries = [("voie", 2, "varchar(1)", "Street"), ("carrez_1", 1, "numeric", None), ("x", 0, "date", "")]
     lines = staged(spark, [line(voie="LONG", carrez_1="1,5")])
     store = TableStore(spark, str(tmp_path))
     store.replace("lines", conform_to_dictionary(lines, frame(spark, "field_dictionary", entries)))

@@ -20,13 +20,17 @@ def _signed_area(ring):
 
 
 def _covers(rings, x, y):
-    edges = (edge for ring in rings for edge in pairwise(ring))
-    crossings = [a[0] + (y - a[1]) * (b[0] - a[0]) / (b[1] - a[1]) for a, b in edges if (a[1] > y) != (b[1] > y)]
+    edges = ((a, b) for ring in rings for a, b in pairwise(ring) if (a[1] > y) != (b[1] > y))
+    crossings = [a[0] + (y - a[1]) * (b[0] - a[0]) / (b[1] - a[1]) for a, b in edges]
     return sum(crossing > x for crossing in crossings) % 2 == 1
 
 
 def _dissolve(spark, sales: list[list[bytes]]) -> list:
-    shapes = [(f"22-{sale}-{n}", 2154, None, wkb) for sale, wkbs in enumerate(sales) for n, wkb in enumerate(wkbs)]
+    shapes = [
+        (f"22-{sale}-{number}", 2154, None, outline)
+        for sale, outlines in enumerate(sales)
+        for number, outline in enumerate(outlines)
+    ]
     rows = frame(spark, "parcel_shapes", shapes)
     links = rows.selectExpr("int(split(idpar, '-')[1]) AS idmutinvar", "idpar")
     heads = links.selectExpr("idmutinvar", "'22' AS coddep").distinct()
@@ -35,15 +39,16 @@ def _dissolve(spark, sales: list[list[bytes]]) -> list:
 
 def test_measures_subtract_holes_whichever_way_rings_turn(spark):
     far = 6_000_000.125
-    outline = multipolygon(polygon(box(far, 0, 4, 4)[::-1], box(far + 1, 1)[::-1]), polygon(), polygon(box(-2, -3)))
+    clockwise = polygon(box(far, 0, 4, 4)[::-1], box(far + 1, 1)[::-1])
+    outline = multipolygon(clockwise, polygon(), polygon(box(-2, -3)))
     rows = frame(spark, "parcel_shapes", [("22a", 2154, point(1.5, -2), outline)])
     measures = rows_of(parcel_geometries(rows), "x", "y", "area", "perimeter", "xmin", "ymin", "xmax", "ymax")
     assert measures == [(1.5, -2, 16, 24, -2, -3, far + 4, 4)]
 
 
 def test_empty_and_unreadable_shapes_give_null(spark):
-    # All but the last of these shapes are deliberately corrupted or empty.
     square = polygon(box(0, 0))
+    # These shapes are deliberately corrupted or empty, made up for the test.
     broken = [
         *(square[:size] for size in (0, 1, 8, 9, 12, 50)),
         *(polygon(), polygon([]), multipolygon(), multipolygon(polygon()), multipolygon(point(0, 0))),
@@ -51,7 +56,8 @@ def test_empty_and_unreadable_shapes_give_null(spark):
         *(struct.pack("<BII", 1, kind, 2**32 - 1) + square for kind in (3, 6)),
         *(point(math.nan, math.nan), None),
     ]
-    rows = [(f"22{n:02d}", 2154, wkb, wkb) for n, wkb in enumerate(broken)] + [("22z", 2154, point(0, 0), square)]
+    rows = [(f"22{n:02d}", 2154, wkb, wkb) for n, wkb in enumerate(broken)]
+    rows.append(("22z", 2154, point(0, 0), square))
     found = rows_of(parcel_geometries(frame(spark, "parcel_shapes", rows)), "geomloc", "x", "geompar", "area")
     assert found == [(None,) * 4] * len(broken) + [(point(0, 0), 0, multipolygon(square), 1)]
 
@@ -75,7 +81,8 @@ def test_dissolving_known_figures(spark):
         ([frame_ring, polygon(box(1.5, 1.5, 2, 2), box(2, 2))], [2, 2], 19, 44),
         ([polygon(box(0, 0, 3, 1)), polygon([(0, 0), (3, 0), (1, 3), (0, 0)])], [1], 5, None),
     ]
-    for row, (_, ring_counts, area, perimeter) in zip(_dissolve(spark, [f[0] for f in figures]), figures, strict=True):
+    dissolved = _dissolve(spark, [outlines for outlines, *_ in figures])
+    for row, (_, ring_counts, area, perimeter) in zip(dissolved, figures, strict=True):
         assert [len(rings) for rings in polygons_in(row.geompar)] == ring_counts
         assert (row.n_polygons, row.area) == (len(ring_counts), pytest.approx(area))
         assert perimeter is None or row.perimeter == pytest.approx(perimeter)
@@ -132,9 +139,10 @@ def test_every_sale_with_an_outline_is_dissolved_to_no_more_than_its_parts(spark
 def test_comparables_agree_with_comparing_all_pairs(spark, crowded_sites):
     draw = random.Random(5)
     sites = [(0, 0)] * 150 + [(500, 0), (-300, -400), (0, 501)] * 4
-    sites += [(draw.randrange(-reach, reach, 10), draw.randrange(-reach, reach, 10)) for reach in [90, 1200] * 90]
+    sites += [draw.choices(range(-reach, reach, 10), k=2) for reach in [90, 1200] * 90]
+    days = [date(2018, 1, 1) + timedelta(73 * step) for step in range(25)]
     sales = [
-        (f"s{n}", draw.choice("hhhf"), 2154, float(x), float(y), date(2018, 1, 1) + timedelta(73 * draw.randrange(25)))
+        (f"s{n}", draw.choice("hhhf"), 2154, float(x), float(y), draw.choice(days))
         for n, (x, y) in enumerate(sites)
     ]
     expected = []

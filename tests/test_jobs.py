@@ -5,6 +5,7 @@ from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from deedworks.__main__ import main
 from deedworks.model.sales_model import SalesModel
@@ -55,7 +56,8 @@ def test_merging_gives_the_tables_of_one_load_and_keeps_stored_ids(spark, merged
     def check(name):
         table = TABLES[name]
         assert rows_of(second.read(name), *table.columns) == rows_of(whole.table(name)), name
-        before, after = (rows_of(store.read(name), *table.id_columns, *table.key) for store in (first, second))
+        keys = (*table.id_columns, *table.key)
+        before, after = rows_of(first.read(name), *keys), rows_of(second.read(name), *keys)
         assert set(before) < set(after), name
         assert not table.id or [row[0] for row in after] == list(range(1, len(after) + 1)), name
         return len(after)
@@ -69,8 +71,8 @@ def test_each_kind_of_damage_to_a_model_is_reported(spark, merged):
     store = TableStore(spark, merged[1].root)
     volumes, land, clauses = map(store.read, ("volume", "suf", "disposition"))
     store.replace("volume", volumes.union(volumes.where("iddispovol = 1")))
-    store.replace("suf", land.selectExpr("* EXCEPT (iddispopar)", "if(iddisposuf = 1, NULL, iddispopar) AS iddispopar"))
-    store.replace("disposition", clauses.selectExpr("* EXCEPT (coddep)", "if(iddispo = 1, '99', coddep) AS coddep"))
+    store.replace("suf", land.withColumn("iddispopar", F.expr("if(iddisposuf = 1, NULL, iddispopar)")))
+    store.replace("disposition", clauses.withColumn("coddep", F.expr("if(iddispo = 1, '99', coddep)")))
     violations = constraint_violations(store)
     assert rows_of(violations) == [
         ("broken_link", "iddispopar", 1),
@@ -95,7 +97,11 @@ def test_a_complete_model_is_built_refreshed_and_extended(spark, tmp_path):
     def sales(store):
         return rows_of(store.read("mutation"), "idmutation", "refdoc", "coddep", "codtypbien", "n_points")
 
-    first_lines = [line(**deed("1"), **house, art_cgi_2="new"), line(**deed("2"), code_departement="6", no_volume="1")]
+    first_lines = [
+        line(**deed("1"), **house, art_cgi_2="new"),
+        line(**deed("1"), voie="SHARED"),
+        line(**deed("2"), code_departement="6", no_volume="1"),
+    ]
     built = run("build", "first", first_lines, "--geometry")
     assert sales(built) == [(1, "1", "22", "111", 1), (2, "2", "06", "102", 0)]
     assert dict(built.read("ann_cgi").collect()).items() >= {("new", "added"), ("a", "lower")}
@@ -104,18 +110,22 @@ def test_a_complete_model_is_built_refreshed_and_extended(spark, tmp_path):
         files = spark.read.parquet(*map(str, Path(folder).glob("coddep=*/*.parquet")))
         assert all(field.metadata["comment"] for field in files.schema), name
 
-    refresh = [line(**deed("3"), code_departement="06")]
+    refresh = [line(**deed("3"), code_departement="06", voie=street) for street in (None, "SHARED")]
     refreshed = run("build", "second", refresh, "--geometry", "--keep-other-departments")
     assert sales(refreshed) == [(1, "1", "22", "111", 1), (2, "3", "06", "221", 0)]
     assert refreshed.read("volume").isEmpty()
+    addresses = rows_of(refreshed.read("adresse"), "idadresse", "voie", "coddep")
+    assert addresses == [(1, None, "06"), (2, "SHARED", "22"), (3, "SHARED", "06")]
     assert set(built.folders("mutation")) < set(refreshed.folders("mutation"))
 
-    resale = line(**deed("4"), **house, date_mutation=date(2022, 1, 1))
+    resale = line(**deed("4"), **house, date_mutation=date(2022, 1, 1), voie="SHARED")
     amendment = line(**deed("1"), art_cgi_1="new")
-    extended = run("append", "third", [first_lines[0], resale, amendment])
+    extended = run("append", "third", [*first_lines[:2], resale, amendment])
     assert sales(extended) == [*sales(refreshed), (3, "4", "22", "111", 1)]
     assert rows_of(extended.read("local"), "idmutation", "l_idmutsui") == [(1, ["OFFICE_4"]), (3, None)]
     assert rows_of(extended.read("mutation_article_cgi"), "artcgi", "ordarticgi") == [("new", 1)]
+    links = rows_of(extended.read("adresse_dispoparc"), "idmutation", "idadresse")
+    assert links == [(1, 1), (1, 2), (2, 1), (2, 3), (3, 2)]
 
 
 def test_merging_a_folder_again_inserts_nothing(spark, tmp_path):
@@ -133,7 +143,8 @@ def test_a_folder_without_a_valid_file_fails_in_the_read_phase(spark, tmp_path):
 
 
 def test_a_stopped_build_resumes_without_rewriting_finished_departments(spark, tmp_path):
-    lines = staged(spark, [line(**deed("1"), **unit(1), code_departement=code) for code in ("22", "29")] + [line(code_departement="35")])
+    across_departments = [line(**deed("1"), **unit(1), code_departement=code) for code in ("22", "29")]
+    lines = staged(spark, [*across_departments, line(code_departement="35")])
     run, writes = (lines, code_lists(spark)["sale_natures"], str(tmp_path)), count()
     assert not build_in_groups(*run, may_write=lambda: next(writes) < 6)
     stopped = TableStore(spark, str(tmp_path))

@@ -69,7 +69,8 @@ def test_components_follow_long_chains_and_hubs(spark, finishing_edges):
     spokes = [f"s{n}" for n in range(60)]
     edges = [*zip(chain, chain[1:]), *(("hub", s) for s in spokes), ("x", "y"), ("y", "x"), ("z", "z")]
     found = defaultdict(set)
-    for node, label in connected_components(spark.createDataFrame(edges, ["a", "b"]), finishing_edges).collect():
+    graph = spark.createDataFrame(edges, ["a", "b"])
+    for node, label in connected_components(graph, finishing_edges).collect():
         found[label].add(node)
     assert sorted(found.values(), key=len) == [{"x", "y"}, {"hub", *spokes}, set(chain)]
 

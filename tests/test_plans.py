@@ -17,11 +17,11 @@ from tests.comparison import assert_same_rows, defined_rows
 @pytest.fixture(scope="module")
 def skewed(spark, tmp_path_factory):
     """One long block, one much-copied block, one much-sold parcel and one huge deed; and their model."""
-    house, size = {**unit(1), "lot_1": "1"}, range(120)
+    house, start, size = {**unit(1), "lot_1": "1"}, date(2018, 1, 1), range(120)
     lines = [
         *(line(**house, **piece("S", n % 3), no_plan="1") for n in size),
         *(line(**house, no_plan="2", no_disposition=1 + n % 2, valeur_fonciere="5") for n in size),
-        *(line(**house, **piece("S"), no_plan="3", date_mutation=date(2018, 1, 1) + timedelta(n)) for n in size),
+        *(line(**house, **piece("S"), no_plan="3", date_mutation=start + timedelta(n)) for n in size),
         *(line(**house, **deed("1"), no_plan=str(n), no_disposition=n % 7) for n in size),
     ]
     data_dir = write_tables(tmp_path_factory.mktemp("skewed"), deed_lines=numbered(lines))

@@ -63,6 +63,7 @@ def test_better_files_delete_and_update_sales_while_worse_ones_only_add(spark, t
 
 def test_a_late_header_turns_the_supposed_one_into_a_bad_line(spark, tmp_path):
     job = FileIntake(spark, "", str(tmp_path))
+    job.max_folders = 2
     arrivals_and_verdicts = [
         ({50: "a line deliberately cut short", 70: as_text(line())}, (1, None, True)),
         ({0: HEADER}, (2, 1, False)),

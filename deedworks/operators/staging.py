@@ -6,6 +6,7 @@ Parquet, lets each later reader prune columns and lets the planner see its true
 
 import tempfile
 import threading
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from deedworks.functions.expressions import named
 from deedworks.sources.filesystem import Folder, glob_escaped
 
+_OBSERVATION_SECONDS = 1.0
+
 _run_folders: dict[str, str] = {}
 _run_folders_lock = threading.Lock()
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -71,6 +74,16 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
 def stage_and_measure(
     rows: DataFrame, label: str, /, **aggregates: str
 ) -> tuple[DataFrame, dict[str, Any]]:
-    """Stage ``rows`` and compute aggregates over all of them in the same pass."""
-    observation = Observation()
-    return stage(rows.observe(observation, *named(**aggregates)), label), observation.get
+    """Stage ``rows`` and compute aggregates over all of them in the same pass.
+
+    Observed values come over Spark's listener bus, which can lag or lose events on a busy cluster.
+    Rather than wait for them without end, they are then computed from the staged rows.
+    """
+    observation, measures = Observation(), named(**aggregates)
+    staged = stage(rows.observe(observation, *measures), label)
+    deadline = time.monotonic() + _OBSERVATION_SECONDS
+    while time.monotonic() < deadline:
+        if observation._jo.future().isCompleted():
+            return staged, observation.get
+        time.sleep(0.005)
+    return staged, staged.agg(*measures).first().asDict()

@@ -158,19 +158,8 @@ def complement_model(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _wide_model(spark, data_dir)
     complement(store, *read_tables(spark, data_dir, "property_types", "parcel_shapes").values())
     store.publish()
-    return store.read("mutation").selectExpr(
-        "idmutinvar",
-        "coddep",
-        "codtypbien",
-        "libtypbien",
-        "srid",
-        "n_points",
-        "geomlocmut",
-        "n_outlines",
-        "geompar",
-        "n_sold_outlines",
-        "geomparmut",
-    )
+    shapes = ("srid", "n_points", "geomlocmut", "n_outlines", "geompar", "n_sold_outlines", "geomparmut")
+    return store.read("mutation").selectExpr("idmutinvar", "coddep", "codtypbien", "libtypbien", *shapes)
 
 
 def build_model_from_folder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,19 +167,16 @@ def build_model_from_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = read_tables(spark, data_dir, *LOOKUPS, "property_types", "parcel_shapes")
     target = scratch_path(spark, "model")
     store = build.build_model(spark, _inbox(spark, data_dir), target, inputs, geometry=True)
-    return store.read("mutation").selectExpr(
-        *("idmutinvar", "idopendata", "coddep", "datemut", "libnatmut"),
-        *("valeurfonc", "nbdispo", "nblot", "vefa"),
-        *("l_codinsee", "nbpar", "nbparmut", "nbvolmut", "sterr", "nblocmut", "sbati"),
-        *("codtypbien", "libtypbien", "n_points", "n_outlines"),
-    )
+    sale = ("idmutinvar", "idopendata", "coddep", "datemut", "libnatmut")
+    terms = ("valeurfonc", "nbdispo", "nblot", "vefa")
+    assets = ("l_codinsee", "nbpar", "nbparmut", "nbvolmut", "sterr", "nblocmut", "sbati")
+    added = ("codtypbien", "libtypbien", "n_points", "n_outlines")
+    return store.read("mutation").selectExpr(*sale, *terms, *assets, *added)
 
 
 def refresh_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the departments that the new files cover; return each sale as kept or refreshed."""
-    first, inbox = side_by_side(
-        spark, lambda: _wide_model(spark, data_dir), lambda: _inbox(spark, data_dir)
-    )
+    first, inbox = side_by_side(spark, lambda: _wide_model(spark, data_dir), lambda: _inbox(spark, data_dir))
     store = build.build_model(
         spark, inbox, first.root, _sale_lookups(spark, data_dir), keep_other_departments=True
     )
@@ -207,9 +193,7 @@ def refresh_departments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_new_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the new files into the stored model; return each sale as stored, new or revisited."""
-    first, inbox = side_by_side(
-        spark, lambda: _base_model(spark, data_dir), lambda: _inbox(spark, data_dir)
-    )
+    first, inbox = side_by_side(spark, lambda: _base_model(spark, data_dir), lambda: _inbox(spark, data_dir))
     store = build.append_deliveries(spark, inbox, first.root)
     status = f"""CASE
         WHEN max(file_rank) < {store.notes[FIRST_NEW_RANK]} THEN 'stored'

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Mapping
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
@@ -14,7 +15,7 @@ from deedworks.model.kept_lines import select_lines
 from deedworks.operators.groups import window
 from deedworks.operators.joins import lookup, union_all
 from deedworks.operators.staging import stage
-from deedworks.sources.dictionary import read_dictionary
+from deedworks.sources.dictionary import DeclaredField, read_dictionary
 
 # For each lookup: its column of known codes, and the source fields that should hold one of them.
 _CODED_FIELDS = {
@@ -28,6 +29,9 @@ _CODED_FIELDS = {
 # What makes two lines of a deed the same, whatever their spelling.
 _CONTENT = ("date_mutation", "no_disposition", "idpar", "price", "unit_key", "land_key")
 
+# Spark compiles an aggregation only up to 100 values. Each pass reads just its own columns.
+_FIELDS_PER_PASS = 22
+
 
 def line_outcomes(lines: DataFrame) -> DataFrame:
     """Per file and department, the lines loaded at home or elsewhere, superseded, or unplaced."""
@@ -53,22 +57,24 @@ def line_outcomes(lines: DataFrame) -> DataFrame:
 def field_profile(lines: DataFrame, field_dictionary: DataFrame) -> DataFrame:
     """Per file and source field: nulls, and values too long or unreadable for the declared type.
 
-    All fields are measured in one aggregation; only its one row per file is unpivoted.
+    Fields are measured side by side in wide aggregations; only their one row per file is unpivoted.
     """
-    profiles = []
-    for field in read_dictionary(field_dictionary):
-        text, is_bad, longest = f"string({field.name})", "false", "int(NULL)"
-        if limit := re.fullmatch(r"varchar\((\d+)\)", field.declared_type):
-            is_bad, longest = f"length({text}) > {limit[1]}", f"max(length({text}))"
-        elif field.declared_type == "numeric":
-            is_bad = f"NOT {is_decimal(text)}"
-        profiles.append(
-            f"struct('{field.name}', count(*), count(*) - count({field.name}),"
-            f" count_if({is_bad}), {longest})"
-        )
     layout = "field_name string, n_lines bigint, n_null bigint, n_bad bigint, max_length int"
-    fields = f"CAST(array({', '.join(profiles)}) AS array<struct<{layout}>>)"
-    return lines.groupBy("file_name").agg(*named(fields=fields)).selectExpr("file_name", "inline(fields)")
+    measures = [_field_measures(field) for field in read_dictionary(field_dictionary)]
+    profiles = union_all(
+        lines.groupBy("file_name").agg(*named(fields=f"array({', '.join(some)})::array<struct<{layout}>>"))
+        for some in list(batched(measures, _FIELDS_PER_PASS)) or [()]
+    )
+    return profiles.selectExpr("file_name", "inline(fields)")
+
+
+def _field_measures(field: DeclaredField) -> str:
+    text, is_bad, longest = f"string({field.name})", "false", "int(NULL)"
+    if limit := re.fullmatch(r"varchar\((\d+)\)", field.declared_type):
+        is_bad, longest = f"length({text}) > {limit[1]}", f"max(length({text}))"
+    elif field.declared_type == "numeric":
+        is_bad = f"NOT {is_decimal(text)}"
+    return f"struct('{field.name}', count(*), count(*) - count({field.name}), count_if({is_bad}), {longest})"
 
 
 def codes_not_in(lines: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:

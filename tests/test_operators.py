@@ -15,7 +15,7 @@ from deedworks.operators.groups import LargeGroups, SmallGroups, top_rows
 from deedworks.operators.joins import absent_from, lookup
 from deedworks.operators.medians import exact_medians
 from deedworks.operators.numbering import number_rows
-from deedworks.operators.staging import scratch_path, scratch_scope, stage
+from deedworks.operators.staging import scratch_path, scratch_scope, stage, stage_and_measure
 from tests.builders import executed_plan, rows_of, settings
 
 
@@ -107,6 +107,13 @@ def test_staging_uses_the_configured_shared_folder(spark, tmp_path):
     assert all(str(tmp_path) in file for file in stage(session.range(3), "rows").inputFiles())
 
 
+@pytest.mark.parametrize("seconds", [0, 60])
+def test_measures_are_the_same_whether_or_not_the_observation_arrives(spark, monkeypatch, seconds):
+    monkeypatch.setattr("deedworks.operators.staging._OBSERVATION_SECONDS", seconds)
+    _, found = stage_and_measure(spark.range(5), "rows", rows="count(*)", top="max(id)")
+    assert found == {"rows": 5, "top": 4}
+
+
 def test_a_scope_frees_only_what_was_staged_inside_it(spark):
     outside = stage(spark.range(3), "outside")
     with scratch_scope(spark):

@@ -40,6 +40,13 @@ _PRIOR_SALES = 1.0
 # While fitting, a price counts as at most this far (in logarithms) from its commune's median.
 _MAX_DEVIATION = 1.0
 
+# An estimate lies at most this far from the national level, so that extrapolation stays finite.
+_MAX_PREMIUM = 7.0
+
+
+def _within(value: str, bound: float) -> str:
+    return f"least(greatest({value}, -{bound}), {bound})"
+
 
 def _with_features(sales: DataFrame, traits: list[str]) -> DataFrame:
     return sales.withColumn("features", array_to_vector(F.expr(f"array({', '.join(traits)})")))
@@ -57,7 +64,7 @@ class Valuation:
         """Fit to staged dwelling sales with their land area; there must be at least one."""
         means = {f"mean_{name}": f"avg({trait})" for name, trait in _TRAITS.items()}
         communes = exact_medians(sales, ["codinsee"], _LOG_PRICE, "typical", **means)
-        deviation = f"least(greatest({_LOG_PRICE} - typical, -{_MAX_DEVIATION}), {_MAX_DEVIATION})"
+        deviation = _within(f"{_LOG_PRICE} - typical", _MAX_DEVIATION)
         centred = _with_features(
             lookup(sales, stage(communes, "communes"), ["codinsee"]),
             [f"round({trait} - mean_{name}, 9)" for name, trait in _TRAITS.items()],
@@ -90,8 +97,8 @@ class Valuation:
     def estimate(self, dwellings: DataFrame) -> DataFrame:
         """Add each dwelling's ``estimate``, in whole cents; its own price is never looked at."""
         rows = self.regression.transform(_with_features(dwellings, list(_TRAITS.values())))
-        national = self.levels.where("scope = 'nation'").first().median
-        rows = rows.selectExpr("*", f"double('{national!r}') AS level")
+        national = F.lit(self.levels.where("scope = 'nation'").first().median)
+        rows = rows.withColumns({"national": national, "level": national})
         blend = f"(n_sales * median + {_PRIOR_SALES} * level) / (n_sales + {_PRIOR_SALES})"
         for scope, code in _PLACES.items():
             levels = self.levels.where(f"scope = '{scope}'").drop("scope")
@@ -99,7 +106,8 @@ class Valuation:
             rows = placed.selectExpr(
                 "* EXCEPT (place, n_sales, median, level)", f"coalesce({blend}, level) AS level"
             )
-        estimate = "greatest(round(area * exp(level + prediction), 2), 0.01D) AS estimate"
+        log_price = f"national + {_within('level + prediction - national', _MAX_PREMIUM)}"
+        estimate = f"greatest(round(area * exp({log_price}), 2), 0.01D) AS estimate"
         return rows.selectExpr(*dwellings.columns, estimate)
 
 
@@ -122,12 +130,11 @@ def value_latest_year(dwellings: DataFrame, model_path: str) -> DataFrame:
 
     The errors of the estimates and of the baseline are logged and saved beside the model.
     """
-    sales, years = stage_and_measure(
-        dwellings, "dwellings", first="min(anneemut)", last="max(anneemut)"
-    )
+    sales, years = stage_and_measure(dwellings, "dwellings", first="min(anneemut)", last="max(anneemut)")
     if years["first"] == years["last"]:
         return sales.selectExpr("*", "double(NULL) AS baseline", "double(NULL) AS estimate")
-    training, test = (sales.where(f"anneemut {side} {years['last']}") for side in "<=")
+    training = sales.where(f"anneemut < {years['last']}")
+    test = sales.where(f"anneemut = {years['last']}")
     Valuation.fit(training).save(model_path)
     reloaded = Valuation.load(sales.sparkSession, model_path)
     scored = stage(reloaded.estimate(with_baseline(test, training)), "estimates")

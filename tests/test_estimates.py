@@ -9,15 +9,16 @@ import pytest
 from deedworks.learning.price_index import repeat_sales_index
 from deedworks.learning.queries import unit_type_model
 from deedworks.learning.segments import market_segments
+from deedworks.learning.unit_types import predict_types
 from deedworks.learning.valuation import value_latest_year
-from deedworks.market.dwellings import read_dwellings, resales
+from deedworks.market.dwellings import dwelling_sales, read_dwellings, resales
 from deedworks.market.price_levels import price_quantiles
 from deedworks.model.sales_model import Detail, SalesModel
 from deedworks.operators.staging import stage
 from deedworks.quality.addresses import sales_by_place
 from deedworks.quality.queries import approx_busiest_parcels, approx_distinct_assets
 from deedworks.quality.sizing import busiest_parcels
-from tests.builders import line, rows_of, staged
+from tests.builders import line, rows_of, staged, unit
 from tests.comparison import defined_rows
 
 
@@ -122,6 +123,19 @@ def test_unit_types_are_mostly_right_on_the_held_out_year(spark, larger_dir):
     assert not units[units.role == "fill"].codtyploc.between(1, 4).any()
 
 
+@pytest.mark.parametrize("n_training", [0, 1, 2])
+def test_models_cope_with_next_to_no_training_rows(spark, tmp_path, n_training):
+    earlier = [
+        line(**unit(1), date_mutation=date(2001, 1, day), valeur_fonciere=str(1000**day))
+        for day in range(1, n_training + 1)
+    ]
+    model = SalesModel(staged(spark, [*earlier, line(**unit(2), code_departement="29")]))
+    (valued,) = value_latest_year(dwelling_sales(model, with_land=True), str(tmp_path)).collect()
+    assert valued.baseline is None
+    assert 0 < valued.estimate < np.inf if n_training else valued.estimate is None
+    assert rows_of(predict_types(model), "role", "predicted") == [("test", 1 if n_training else None)]
+
+
 def test_segments_are_tight_and_repeatable(dwellings):
     communes = _pandas(market_segments(dwellings)).sort_values("codinsee")
     points = np.c_[np.log(communes[["n_sales", "median_price_m2"]]), communes.flat_share]

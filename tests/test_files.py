@@ -41,6 +41,14 @@ def test_any_name_and_size_survives_writing_and_reading(spark, tmp_path):
     assert rows_of(number_lines(read_text_files(spark, folder, "*.txt"))) == sorted(lines)
 
 
+def test_a_file_in_parts_is_read_as_one_and_other_subfolders_are_ignored(spark, tmp_path):
+    write_deliveries(tmp_path / "archive", old=[line()])
+    (tmp_path / "big.txt").mkdir()
+    for index, text in enumerate([HEADER, as_text(line())]):
+        (tmp_path / "big.txt" / f"part-{index:09d}").write_text(text)
+    assert rows_of(check_folder(spark, str(tmp_path)).verdicts) == [("big.txt", 1, 0, None, None, True)]
+
+
 def test_extracts_keep_header_order_and_quoting_and_never_replace_a_file(spark, tmp_path):
     wanted = [line(voie='DU "PRÉ"|BAS'), line(code_departement="29", voie="B"), line(voie="A")]
     elsewhere = line(code_departement="2")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from deedworks.operators.concurrency import side_by_side
 from deedworks.operators.joins import lookup
 from deedworks.operators.medians import exact_medians
+from deedworks.operators.sizes import broadcast_if_small
 from deedworks.operators.staging import stage, stage_and_measure
 
 logger = logging.getLogger(__name__)
@@ -66,7 +67,7 @@ class Valuation:
         communes = exact_medians(sales, ["codinsee"], _LOG_PRICE, "typical", **means)
         deviation = _within(f"{_LOG_PRICE} - typical", _MAX_DEVIATION)
         centred = _with_features(
-            lookup(sales, stage(communes, "communes"), ["codinsee"]),
+            lookup(sales, broadcast_if_small(stage(communes, "communes")), ["codinsee"]),
             [f"round({trait} - mean_{name}, 9)" for name, trait in _TRAITS.items()],
         )
         regression = LinearRegression(solver="normal", regParam=1e-3).fit(
@@ -101,7 +102,7 @@ class Valuation:
         rows = rows.withColumns({"national": national, "level": national})
         blend = f"(n_sales * median + {_PRIOR_SALES} * level) / (n_sales + {_PRIOR_SALES})"
         for scope, code in _PLACES.items():
-            levels = self.levels.where(f"scope = '{scope}'").drop("scope")
+            levels = broadcast_if_small(self.levels.where(f"scope = '{scope}'").drop("scope"))
             placed = lookup(rows.selectExpr("*", f"{code} AS place"), levels, ["place"])
             rows = placed.selectExpr(
                 "* EXCEPT (place, n_sales, median, level)", f"coalesce({blend}, level) AS level"

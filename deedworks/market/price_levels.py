@@ -9,6 +9,7 @@ from deedworks.market.turnover import and_nationally
 from deedworks.operators.groups import window
 from deedworks.operators.joins import lookup, union_all
 from deedworks.operators.medians import exact_medians
+from deedworks.operators.sizes import broadcast_if_small
 from deedworks.operators.staging import stage, stage_and_measure
 
 _SERIES = ("coddep", "kind")
@@ -88,7 +89,7 @@ def trimmed_levels(dwellings: DataFrame, deviations: float = 3.0) -> DataFrame:
         if not found["unsettled"]:
             break
         bounds = markets.where("NOT settled").drop("n_kept")
-        remaining = sales.join(bounds, list(_MARKET)).where(
+        remaining = sales.join(broadcast_if_small(bounds), list(_MARKET)).where(
             "level BETWEEN lowest AND highest AND abs(level - mean) <= reach"
         )
         summary = remaining.groupBy(*_MARKET, "n_sales").agg(*moments)

@@ -9,6 +9,7 @@ from deedworks.model.typology import IS_BUILT, prefixes_of
 from deedworks.operators.groups import top_rows, window
 from deedworks.operators.joins import lookup
 from deedworks.operators.medians import exact_medians
+from deedworks.operators.sizes import broadcast_if_small
 from deedworks.operators.staging import stage
 
 _DEPARTMENT_YEAR = ("coddep", "anneemut")
@@ -53,7 +54,7 @@ def totals_by_type(typed_sales: DataFrame, property_types: DataFrame) -> DataFra
         and_nationally(leaves)
         .selectExpr("*", f"sum(n_sales) {window(_DEPARTMENT_YEAR)} AS all_sales")
         .selectExpr("* EXCEPT (codtypbien)", f"explode({prefixes_of('codtypbien')}) AS codtypbien")
-        .join(property_types, "codtypbien")
+        .join(broadcast_if_small(property_types), "codtypbien")
     )
     return nodes.groupBy(*_DEPARTMENT_YEAR, "codtypbien", "libtypbien").agg(
         *named(
@@ -90,7 +91,7 @@ def dearest_sales(model: SalesModel, count: int = 10) -> DataFrame:
     leaders = stage(top.join(turnover, list(_DEPARTMENT_YEAR)), "leaders")
 
     assets = model.identified_lines.select("idmutinvar", "idpar", "idloc")
-    lines = lookup(assets, leaders, ["idmutinvar"], "inner")
+    lines = lookup(assets, broadcast_if_small(leaders), ["idmutinvar"], "inner")
     return lines.groupBy(*_DEPARTMENT_YEAR, "place", "idmutinvar", "valeurfonc").agg(
         *named(
             nbpar="count(DISTINCT idpar)",

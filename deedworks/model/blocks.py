@@ -21,8 +21,8 @@ from deedworks.fields import ADDRESS_FIELDS, LAND_FIELDS, PARCEL_FIELDS, UNIT_FI
 from deedworks.functions.codes import in_departments, with_parcel_codes
 from deedworks.functions.expressions import named
 from deedworks.functions.values import ADDRESS_KEY, LAND_KEY, PRICE, UNIT_KEY
-from deedworks.operators.concurrency import has_few_splits
 from deedworks.operators.groups import rows_so_far, window
+from deedworks.operators.sizes import has_few_splits
 from deedworks.operators.staging import stage, stage_and_measure
 
 CHUNK_LINES = 1 << 14

@@ -9,16 +9,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from deedworks.fields import ARTICLE_FIELDS, LOT_FIELDS, SLOTS
+from deedworks.fields import ARTICLE_FIELDS, LOT_FIELDS, REGISTRY_FIELDS, SLOTS
 from deedworks.functions.expressions import gcd_of, named
 from deedworks.operators.groups import window
 from deedworks.operators.joins import lookup
+from deedworks.operators.sizes import broadcast_if_small
 
 SALE = ("idmutinvar",)
 DISPOSITION = (*SALE, "no_disposition")
 SALE_PARCEL = (*DISPOSITION, "idpar")
 UNIT = (*SALE_PARCEL, "idloc")
 
+# What a sale takes from its first line, besides the department.
+SALE_DETAILS = ("idopendata", "date_mutation", "nature_mutation", *REGISTRY_FIELDS)
+
 _LOAD_ORDER = "file_rank, coddep, no_ligne"
 _STEP = "struct(file_rank, coddep)"
 _LOAD_STEP = f"{_STEP} AS load_step"
@@ -68,19 +72,10 @@ def total_price(clause_price: str) -> str:
     return f"CAST(sum({clause_price}) AS decimal(18, 2))"
 
 
-SALE_DETAILS = (
-    "idopendata",
-    "date_mutation",
-    "nature_mutation",
-    "code_service_ch",
-    "reference_document",
-)
-
-
 def described_sales(first_lines: DataFrame, sale_natures: DataFrame) -> DataFrame:
     """Sale rows from each sale's first line; a nature that the lookup lacks is left null."""
     natures = sale_natures.selectExpr("idnatmut", "libnatmut", "libnatmut AS nature_mutation")
-    return first_lines.join(natures, "nature_mutation", "left").selectExpr(
+    return first_lines.join(broadcast_if_small(natures), "nature_mutation", "left").selectExpr(
         "*", "code_service_ch AS codservch", "reference_document AS refdoc", *_SALE_DATES
     )
 
@@ -102,7 +97,7 @@ def citations(lines: DataFrame) -> DataFrame:
 def articles(cited: DataFrame, tax_articles: DataFrame) -> DataFrame:
     """One row per sale and known article among ``citations``, at its smallest position."""
     earliest = named(ordarticgi="min(ordarticgi)", load_step="min(load_step)")
-    return cited.groupBy(*SALE, "artcgi").agg(*earliest).join(tax_articles, "artcgi")
+    return cited.groupBy(*SALE, "artcgi").agg(*earliest).join(broadcast_if_small(tax_articles), "artcgi")
 
 
 def dispositions(lines: DataFrame) -> DataFrame:

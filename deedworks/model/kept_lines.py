@@ -16,6 +16,7 @@ from deedworks.model.blocks import CHUNK_LINES, rebuild_blocks
 from deedworks.model.precedence import rank_files
 from deedworks.operators.concurrency import side_by_side
 from deedworks.operators.joins import absent_from, lookup
+from deedworks.operators.sizes import broadcast_if_small
 
 FINGERPRINT = ("idopendata", "coddep")
 
@@ -56,7 +57,7 @@ def select_lines(
         lambda: rank_files(lines, first_rank),
         lambda: rebuild_blocks(lines, chunk_lines=chunk_lines),
     )
-    pieces = blocks.pieces.join(files.select("file_name", "file_rank"), "file_name")
+    pieces = blocks.pieces.join(broadcast_if_small(files.select("file_name", "file_rank")), "file_name")
     offered = pieces if loaded_blocks is None else absent_from(pieces, loaded_blocks, FINGERPRINT)
     best = offered.groupBy(*FINGERPRINT).agg(*named(best_rank="min(file_rank)"))
     labelled = replace(blocks, pieces=lookup(pieces, best, FINGERPRINT)).label(

@@ -18,6 +18,7 @@ from deedworks.model.typology import BUILT_TYPE, IS_BUILT, flatten_hierarchy
 from deedworks.model.units import duplicate_risks
 from deedworks.model.wide import wide_sale_parcels, wide_units
 from deedworks.operators.numbering import with_dense_ids
+from deedworks.operators.sizes import broadcast_if_small
 from deedworks.operators.staging import stage
 from deedworks.sources.lookups import with_delivered_natures
 from deedworks.sources.tables import read_table
@@ -97,7 +98,7 @@ def parcel_table(spark: SparkSession, data_dir: str) -> DataFrame:
     parcels, so the first of all lines to name a parcel is always kept.
     """
     lines = read_table(spark, data_dir, "deed_lines")
-    ranked = with_parcel_codes(in_departments(lines)).join(rank_files(lines), "file_name")
+    ranked = with_parcel_codes(in_departments(lines)).join(broadcast_if_small(rank_files(lines)), "file_name")
     return entities.parcels(ranked).selectExpr(*TABLES["parcelle"].columns)
 
 

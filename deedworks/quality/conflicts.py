@@ -9,6 +9,7 @@ from deedworks.model.entities import DISPOSITION, SALE_PARCEL, first_line
 from deedworks.model.kept_lines import IS_OPEN_DATA_SALE
 from deedworks.model.sales_model import SalesModel
 from deedworks.operators.joins import lookup, union_all
+from deedworks.operators.sizes import broadcast_if_small
 from deedworks.operators.staging import stage
 
 
@@ -88,7 +89,7 @@ def likely_doubles(model: SalesModel) -> DataFrame:
         count(*) AS size, min(idpar) AS least, max(idpar) AS greatest,
         bit_xor(xxhash64(1, idpar)) AS check_1, bit_xor(xxhash64(2, idpar)) AS check_2)"""
     parcels = model.parcels_of_sales.groupBy("idmutinvar").agg(*named(parcel_set=parcel_set))
-    files = model.files.select("file_rank", "file_name")
+    files = broadcast_if_small(model.files.select("file_rank", "file_name"))
     sales = stage(model.priced_sales.join(parcels, "idmutinvar").join(files, "file_rank"), "sales")
     alike = ["datemut", "parcel_set"]
     originals = first_line(

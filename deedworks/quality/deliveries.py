@@ -14,6 +14,7 @@ from deedworks.model.blocks import rebuild_blocks
 from deedworks.model.kept_lines import select_lines
 from deedworks.operators.groups import window
 from deedworks.operators.joins import lookup, union_all
+from deedworks.operators.sizes import broadcast_if_small
 from deedworks.operators.staging import stage
 from deedworks.sources.dictionary import DeclaredField, read_dictionary
 
@@ -92,7 +93,7 @@ def codes_not_in(lines: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFram
     used = lines.selectExpr(
         "file_name", "date_mutation", f"stack({len(mentions)}, {', '.join(mentions)}) AS (lookup, code)"
     )
-    unknown = used.where("code IS NOT NULL").join(known, ["lookup", "code"], "anti")
+    unknown = used.where("code IS NOT NULL").join(broadcast_if_small(known), ["lookup", "code"], "anti")
     return unknown.groupBy("lookup", "code").agg(
         *named(
             n_lines="count(*)",

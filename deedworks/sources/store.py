@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from deedworks.functions.expressions import literal
-from deedworks.operators.concurrency import for_each, has_few_splits
+from deedworks.operators.concurrency import for_each
+from deedworks.operators.sizes import has_few_splits
 from deedworks.sources.filesystem import Folder, glob_escaped
 
 

@@ -7,6 +7,7 @@ from deedworks.functions.codes import with_department
 from deedworks.functions.expressions import named
 from deedworks.operators.groups import rows_before
 from deedworks.operators.joins import lookup, sharing_keys
+from deedworks.operators.sizes import broadcast_if_small
 from deedworks.operators.staging import stage
 from deedworks.sources.deliveries import with_fault
 from deedworks.sources.store import TableStore
@@ -42,7 +43,7 @@ class FileIntake(StreamJob):
             .groupBy("file_name")
             .agg(*named(n_bad="count(*)", at="min(byte_offset)", reason="min_by(fault, byte_offset)"))
         )
-        files = lookup(lines, stage(faults, "faults"), _FILE).groupBy("file_name")
+        files = lookup(lines, broadcast_if_small(stage(faults, "faults")), _FILE).groupBy("file_name")
         judged = files.agg(
             *named(
                 n_lines="count(*) - 1",

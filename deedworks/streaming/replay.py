@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from deedworks.functions.expressions import named
+from deedworks.operators.sizes import broadcast_if_small
 from deedworks.operators.staging import scratch_path, stage_and_measure
 from deedworks.sources.filesystem import Folder
 from deedworks.streaming.job import StreamJob
@@ -24,7 +25,7 @@ def in_order_of_arrival(lines: DataFrame, drops: int = DROPS) -> DataFrame:
         moments, "arrivals", start="coalesce(min(moment), 0)", end="coalesce(max(moment), 0) + 1"
     )
     drop_no = f"(moment - ({span['start']})) * {drops} div {span['end'] - span['start']} AS drop_no"
-    return lines.join(moments.selectExpr("file_name", drop_no), "file_name")
+    return lines.join(broadcast_if_small(moments.selectExpr("file_name", drop_no)), "file_name")
 
 
 def scattered(lines: DataFrame, drops: int = DROPS) -> DataFrame:

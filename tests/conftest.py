@@ -14,8 +14,9 @@ _SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "6g",
     "spark.ui.showConsoleProgress": "false",
-    # The tables are tiny, so the JVM's optimising compiler would cost more than it saves.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+    # The tables are tiny, so clearing a full-sized memory page would take most of each task.
+    "spark.buffer.pageSize": "1m",
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g",
 }
 
 

@@ -42,7 +42,7 @@ def test_any_name_and_size_survives_writing_and_reading(spark, tmp_path):
 
 
 def test_a_file_in_parts_is_read_as_one_and_other_subfolders_are_ignored(spark, tmp_path):
-    write_deliveries(tmp_path / "archive", old=[line()])
+    write_deliveries(tmp_path / "year=2001", old=[line()])
     (tmp_path / "big.txt").mkdir()
     for index, text in enumerate([HEADER, as_text(line())]):
         (tmp_path / "big.txt" / f"part-{index:09d}").write_text(text)

@@ -15,6 +15,7 @@ from deedworks.operators.groups import LargeGroups, SmallGroups, top_rows
 from deedworks.operators.joins import absent_from, lookup
 from deedworks.operators.medians import exact_medians
 from deedworks.operators.numbering import number_rows
+from deedworks.operators.sizes import broadcast_if_small
 from deedworks.operators.staging import scratch_path, scratch_scope, stage, stage_and_measure
 from tests.builders import executed_plan, rows_of, settings
 
@@ -94,6 +95,14 @@ def test_joining_an_aggregate_back_splits_a_hot_key(spark):
         assert "skew=true" in executed_plan(lookup(rows, rows.groupBy("key").count(), ["key"]))
 
 
+@pytest.mark.parametrize(("bound", "join"), [(1 << 20, "BroadcastHashJoin"), (10, "SortMergeJoin")])
+def test_a_table_is_broadcast_only_within_the_size_bound(spark, monkeypatch, bound, join):
+    monkeypatch.setattr("deedworks.operators.sizes.BROADCAST_BYTES", bound)
+    table = stage(spark.range(5), "table")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert join in executed_plan(spark.range(9).join(broadcast_if_small(table), "id"))
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark):
     top = top_rows(spark.range(100).selectExpr("id % 2 AS key", "id"), ["key"], "id DESC", 2)
     assert Counter(row.id for row in top.collect()) == Counter([96, 97, 98, 99])

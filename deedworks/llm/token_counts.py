@@ -49,7 +49,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_dir: str) -> DataFr
         distinct.join(_stored_counts(spark, cache), "digest", "anti"), "misses", misses="count(*)"
     )
     if found["misses"]:
-        missing = texts.join(misses, "row_key").select("digest", "text")
+        missing = texts.join(misses, "row_key").dropDuplicates(["row_key"]).select("digest", "text")
         count = partial(_count_partition, spark.sparkContext.broadcast(definition))
         missing.mapInArrow(count, _COUNTS).write.parquet(cache, mode="append")
 

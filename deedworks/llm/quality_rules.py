@@ -22,6 +22,8 @@ RULES = {
     "word_length": ("word_chars NOT BETWEEN 3 * n_words AND 10 * n_words", "word_chars <= 7 * n_words"),
     "symbols": ("n_symbols > 0.1 * n_words", "n_symbols < 0.02 * n_words"),
     "letters": ("n_letters < 0.75 * word_chars", "n_letters > 0.9 * word_chars"),
+    "alphabetic_words": ("n_letterless > 0.2 * n_words", "n_letterless < 0.05 * n_words"),
+    "function_words": ("n_short_words < 0.08 * n_words", "n_short_words > 0.15 * n_words"),
     "capitals": ("n_capitals > 0.4 * n_letters", "n_capitals < 0.1 * n_letters"),
     "sentences": ("n_words NOT BETWEEN 3 * n_stops AND 100 * (n_stops + 1)", "n_words < 40 * n_stops"),
     "repeated_lines": ("n_dup_lines > 0.35 * n_lines", "n_dup_lines = 0 AND n_lines >= 3"),
@@ -76,23 +78,26 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     """Counts within each text, computed in its own row without a shuffle.
 
     ``n_dup_lines`` counts lines with a word that equal an earlier line, ``n_repeat_words`` the words
-    in three-word windows that occur twice or more, and ``n_stops`` the marks that end sentences.
+    in three-word windows that occur twice or more, ``n_stops`` the marks that end sentences, and
+    ``n_short_words`` the words of at most three letters, which in prose are mostly function words.
     """
     word = literal(f"[^{BLANKS}]+")
     split = whole_texts(docs).selectExpr(
         "*",
         f"regexp_extract_all(text, {word}, 0) AS words",
         f"filter(split(text, '\\n'), line -> line RLIKE {word}) AS lines",
-    )
+    ).selectExpr("*", "concat(' ', array_join(words, ' '), ' ') AS spaced")
     counts = {
         "n_words": "size(words)",
-        "word_chars": "length(array_join(words, ''))",
+        "word_chars": "length(spaced) - greatest(size(words), 1) - 1",
         "n_symbols": _occurrences("[#*$%&|<>]"),
         "n_dup_lines": "size(lines) - size(array_distinct(lines))",
         "n_repeat_words": f"if(size(words) < 4, 0, {_repeated_words()})",
         "n_lines": "size(lines)",
         "n_capitals": _occurrences(r"\p{Lu}"),
         "n_stops": _occurrences("[.!?]"),
+        "n_letterless": _words_like(rf"[^\p{{L}}{BLANKS}]++"),
+        "n_short_words": _words_like(r"\p{L}{1,3}+"),
         "n_others": _occurrences(rf"[^\p{{L}}{BLANKS}\p{{M}}]"),
     }
     counted = split.select("doc_id", *named(**{name: f"bigint({sql})" for name, sql in counts.items()}))
@@ -103,6 +108,10 @@ def _occurrences(pattern: str) -> str:
     return f"regexp_count(text, {literal(pattern)})"
 
 
+def _words_like(pattern: str) -> str:
+    return f"regexp_count(spaced, {literal(f' {pattern}(?= )')})"
+
+
 def _repeated_words() -> str:
     """Sorting hashes finds the few windows that may repeat; only those are compared by their words."""
     return let(

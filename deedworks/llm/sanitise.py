@@ -7,7 +7,8 @@ information that t discloses is
 
     PMI(c; t) / IC(c)  =  log(p(c | t) / p(c)) / -log p(c)
 
-with probabilities counted over all documents. It is 1 when t never occurs away from c.
+with probabilities counted over all documents. It nears 1 when t is often seen with c and never away
+from it. Half a sighting away from c is assumed, so that thin evidence counts for less.
 """
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,9 @@ from deedworks.llm.workspace import phased
 from deedworks.operators.joins import lookup
 from deedworks.operators.staging import stage
 
+GENERALISE_AT, REMOVE_AT = 0.9, 0.97
+CONTEXT = 80
+
 _DIGITS = "regexp_replace(span.value, '[^0-9]', '')"
 _LUHN_SUM = """aggregate(sequence(1, length(digits)), 0, (total, place) -> total + if(
     place % 2 = 1,
@@ -67,16 +71,15 @@ END"""
 
 
 def sanitise(
-    docs: DataFrame, generalise_at: float = 0.9, remove_at: float = 1.0, context: int = 400
+    docs: DataFrame, generalise_at: float = GENERALISE_AT, remove_at: float = REMOVE_AT, context: int = CONTEXT
 ) -> DataFrame:
     """Per input row: ``doc_id``, the ``spans`` of personal data, and the ``sanitised`` text.
 
     A span has ``kind``, ``start``, ``end`` (code points, end exclusive) and ``value``. Spans are listed
     by kind (email, ip, card, phone, term), then by start. A term counts as occurring with an
-    identifier within ``context`` code points of it, and only if it does so in two different texts;
-    one text and its copies are no evidence. Where it discloses ``generalise_at`` or more, it gives way
-    to its class ([NAME], [NUMBER], [WORD]) throughout that document, and from ``remove_at`` on to
-    [REMOVED]. Overlapping spans share the placeholder of the first, or on a tie the longest.
+    identifier within ``context`` code points of it. Where it discloses ``generalise_at`` or more, it
+    gives way to its class ([NAME], [NUMBER], [WORD]) throughout that document, and from ``remove_at``
+    on to [REMOVED]. Overlapping spans share the placeholder of the first, or on a tie the longest.
 
     Documents without identifiers stay as they are. Null ids are kept, and repeated rows each count
     as a document and get the same result.
@@ -86,7 +89,7 @@ def sanitise(
 
 
 def sanitise_documents(
-    docs: DataFrame, generalise_at: float = 0.9, remove_at: float = 1.0, context: int = 400
+    docs: DataFrame, generalise_at: float = GENERALISE_AT, remove_at: float = REMOVE_AT, context: int = CONTEXT
 ) -> DataFrame:
     """All rows and columns of ``docs``, with ``text`` as ``sanitise`` leaves it; null texts stay null."""
     rows = docs.selectExpr(
@@ -125,11 +128,9 @@ def _revealing_terms(texts: DataFrame, threshold: float, context: int) -> DataFr
     terms = texts.selectExpr(f"explode({vocabulary}) AS term").groupBy("term").agg(*named(term_docs="count(*)"))
 
     near = mentions.selectExpr("* EXCEPT (terms)", "explode(terms) AS term")
-    pairs = near.groupBy("entity", "term").agg(
-        *named(together="count(DISTINCT row_no)", attested="min(text_hash) != max(text_hash)")
-    )
-    counted = lookup(lookup(pairs.where("attested"), entities, ["entity"]), terms, ["term"], "inner")
-    disclosure = f"1 + try_divide(ln(together / term_docs), ln({texts.count()} / entity_docs))"
+    pairs = near.groupBy("entity", "term").agg(*named(together="count(DISTINCT row_no)"))
+    counted = lookup(lookup(pairs, entities, ["entity"]), terms, ["term"], "inner")
+    disclosure = f"1 + try_divide(ln(together / (term_docs + 0.5D)), ln({texts.count()} / entity_docs))"
     risky = counted.selectExpr("entity", "term", f"{disclosure} AS disclosure")
     found = lookup(near, risky.where(F.col("disclosure") >= threshold), ["entity", "term"], "inner")
     worst = found.groupBy("row_hash", "term").agg(*named(disclosure="max(disclosure)"))
@@ -147,11 +148,9 @@ def _mentions(texts: DataFrame, context: int) -> DataFrame:
     each = let(
         f"transform(identifiers, span -> {mention})", wide=f"encode(concat(' ', {_blanked()}, ' '), 'UTF-32')"
     )
-    rows = texts.selectExpr(
-        "text", "monotonically_increasing_id() AS row_no", f"{_ROW_HASH} AS row_hash", "xxhash64(text) AS text_hash"
-    )
+    rows = texts.selectExpr("text", "monotonically_increasing_id() AS row_no", f"{_ROW_HASH} AS row_hash")
     found = let(f"if(size(identifiers) = 0, NULL, {each})", identifiers=_identifiers())
-    return rows.selectExpr("row_no", "row_hash", "text_hash", f"inline({found})")
+    return rows.selectExpr("row_no", "row_hash", f"inline({found})")
 
 
 def _identifiers() -> str:

@@ -30,22 +30,22 @@ def test_overlapping_identifiers_share_one_placeholder(spark):
 
 
 def test_terms_are_masked_by_how_much_they_disclose(spark):
-    rows = [(number, f"write to the office {prose(number, 8)}") for number in range(10, 210)] + [
+    rows = [(number, f"only write to the office of {prose(number, 8)}") for number in range(10, 610)] + [
         (1, "write to Zelvora of Quimbleton at zq@example.org"),
         (2, "zq@example.org the office zelvora Quimbleton"),
         (3, "Zelvora, Quimbleton: zq@example.org " + "the office " * 60 + "Zelvora"),
         (4, "Quimbleton is a village"),
-        (5, "only Brannock uses b@example.org"),
-        (6, "only Brannock uses b@example.org"),
+        (5, "only 4471 to b@example.org"),
+        (6, "only 4471 to b@example.org"),
     ]
     masked = dict(sanitise(frame(spark, rows)).select("doc_id", "sanitised").collect())
-    # Quimbleton discloses 1 + ln(3/4) / ln(206/3) = 0.93; Zelvora never occurs without the address.
+    # Zelvora discloses 1 + ln(3 / 3.5) / ln(606 / 3) = 0.971, Quimbleton 0.92, and 4471 0.96.
     assert masked == dict(rows) | {
         1: "write to [REMOVED] of [NAME] at [EMAIL]",
         2: "[EMAIL] the office [REMOVED] [NAME]",
         3: "[REMOVED], [NAME]: [EMAIL] " + "the office " * 60 + "[REMOVED]",
-        5: "only Brannock uses [EMAIL]",
-        6: "only Brannock uses [EMAIL]",
+        5: "only [NUMBER] to [EMAIL]",
+        6: "only [NUMBER] to [EMAIL]",
     }
     stricter = sanitise(frame(spark, rows), generalise_at=0.95).where("doc_id = 1").first()
     assert [tuple(span)[:3] for span in stricter.spans] == [("email", 34, 48), ("term", 9, 16)]

@@ -30,7 +30,7 @@ def test_overlapping_identifiers_share_one_placeholder(spark):
 
 
 def test_terms_are_masked_by_how_much_they_disclose(spark):
-    rows = [(number, f"only write to the office of {prose(number, 8)}") for number in range(10, 610)] + [
+    rows = [(number, f"only write to the office at the end of {prose(number, 8)}") for number in range(10, 610)] + [
         (1, "write to Zelvora of Quimbleton at zq@example.org"),
         (2, "zq@example.org the office zelvora Quimbleton"),
         (3, "Zelvora, Quimbleton: zq@example.org " + "the office " * 60 + "Zelvora"),

@@ -27,7 +27,8 @@ from deedworks.sources.filesystem import Folder, glob_escaped
 
 KEYS_PER_FILTER = 1 << 19
 
-_ENTRIES = "digest binary, content binary, copies bigint, best struct<rank: int, no_id: boolean, doc_id: bigint, row_key: string>"
+_ENTRIES = """digest binary, content binary, copies bigint,
+    best struct<rank: int, no_id: boolean, doc_id: bigint, row_key: string>"""
 _FILTERS = "shard int, seed int, segment_length int, cells binary"
 _MANIFEST = "snapshot.json"
 

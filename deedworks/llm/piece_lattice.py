@@ -31,6 +31,7 @@ MAX_WORD_BYTES = 96
 FREQUENT_WORDS = 1 << 19
 
 _WORDS_PER_TASK = 16_384
+_ROWS_PER_DECODING = 256
 _SLICE_BYTES = 4 << 20
 _ID_BYTES = 4
 
@@ -69,10 +70,14 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
 
     @F.arrow_udf("string")
     def spell(ids: pa.Array) -> pa.Array:
-        data, bounds = flat_bytes(surfaces.take(ids.flatten()))
-        lengths = pc.list_value_length(ids).fill_null(0).to_numpy()
-        texts = (text.decode(errors="replace") for text in binaries(data, bounds[bounds_of(lengths)]).to_pylist())
-        return pa.array([text.removeprefix(" " * adds_space) for text in texts], pa.string())
+        texts = []
+        for start in range(0, len(ids), _ROWS_PER_DECODING):
+            lists = ids[start : start + _ROWS_PER_DECODING]
+            data, bounds = flat_bytes(surfaces.take(lists.flatten()))
+            lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
+            for text in binaries(data, bounds[bounds_of(lengths)]).to_pylist():
+                texts.append(text.decode(errors="replace").removeprefix(" " * adds_space))
+        return pa.array(texts, pa.string())
 
     return encoded.withColumn("text", spell("ids"))
 

@@ -88,13 +88,9 @@ class PieceModel:
             ranks = {text: order[score] for text, score in scores.items()}
             scores = {text: _merge_scores(text, ranks) for text in ranks}
         usable = [text for text, score in scores.items() if score is not None]
-        return pa.table(
-            {
-                "piece": usable,
-                "id": pa.array([self.pieces[text][0] for text in usable], pa.int32()),
-                "score": pa.array([scores[text] for text in usable], pa.list_(pa.int64()) if self.is_bpe else pa.float32()),
-            }
-        )
+        types = {"piece": pa.string(), "id": pa.int32(), "score": pa.list_(pa.int64()) if self.is_bpe else pa.float32()}
+        columns = [usable, [self.pieces[text][0] for text in usable], [scores[text] for text in usable]]
+        return pa.table(columns, schema=pa.schema(types))
 
 
 def _merge_scores(piece: str, ranks: dict[str, int]) -> list[int] | None:

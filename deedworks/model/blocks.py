@@ -22,7 +22,6 @@ from deedworks.functions.codes import in_departments, with_parcel_codes
 from deedworks.functions.expressions import named
 from deedworks.functions.values import ADDRESS_KEY, LAND_KEY, PRICE, UNIT_KEY
 from deedworks.operators.groups import rows_so_far, window
-from deedworks.operators.sizes import has_few_splits
 from deedworks.operators.staging import stage, stage_and_measure
 
 CHUNK_LINES = 1 << 14
@@ -122,9 +121,6 @@ def _start_of_run(before: str, line: str, position: str, keys: tuple[str, ...])
 
 def _cut_into_pieces(chunks: DataFrame, fingerprints: bool) -> DataFrame:
     """The blocks as each chunk sees them; those on its borders keep what stitching needs."""
-    if has_few_splits(chunks):
-        # Lines are normally hashed before the shuffle, to halve it. Here that would idle most cores.
-        chunks = chunks.repartition("chunk_hash")
     priced = with_parcel_codes(chunks).selectExpr("*", f"{PRICE} AS price")
     in_order = window(_CHUNK, "no_ligne")
     marked = (

@@ -18,12 +18,12 @@ from deedworks.operators.staging import stage, stage_and_measure
 FINISHING_EDGES = 100_000
 
 
-def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame, finishing_edges: int | None = None) -> DataFrame:
     """Label the ends ``a`` and ``b`` of text edges: equal ``component`` means connected ``node``.
 
     A label is one of the component's nodes. Nodes linked only to themselves get no row.
     """
-    return _contract(edges, finishing_edges, seed=0)
+    return _contract(edges, FINISHING_EDGES if finishing_edges is None else finishing_edges, seed=0)
 
 
 def _contract(edges: DataFrame, finishing_edges: int, seed: int) -> DataFrame:

@@ -5,9 +5,6 @@ from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 8 << 20
 
-# By default Spark gives no task less than this much of a file.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-
 
 def source_bytes(rows: DataFrame) -> int:
     """The total size of what ``rows`` are read from; a source of unknown size counts as huge."""
@@ -15,11 +12,6 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(sources.apply(index).computeStats().sizeInBytes() for index in range(sources.size()))
 
 
-def has_few_splits(rows: DataFrame) -> bool:
-    """Whether the files behind ``rows`` are together too small for a scan to use every core."""
-    return source_bytes(rows) < _SMALLEST_SPLIT_BYTES * rows.sparkSession.sparkContext.defaultParallelism
-
-
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a stored or staged table for broadcast if its files are small; else it is shuffled.
 

@@ -4,6 +4,7 @@ A staged result survives the loss of any executor, cuts the lineage of long plan
 Parquet, lets each later reader prune columns and lets the planner see its true size.
 """
 
+import re
 import tempfile
 import threading
 import time
@@ -31,10 +32,9 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="deedworks-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def _run_folder(spark: SparkSession) -> str:

@@ -26,6 +26,7 @@ def write_regional_extracts(
     """For each valid delivery, write its header and its lines of ``departments``, in order.
 
     Codes are compared as delivered, without padding. ``a.txt`` cut to 22 and 29 is ``a_d22-29.txt``.
+    An extract is always one file; ``part_lines`` only divides the work of writing it.
     """
     wanted = f"array_contains({literal_array(departments)}, {field_at('fields', 'code_departement')})"
     ending = literal(f"_d{'-'.join(departments)}.txt")
@@ -34,7 +35,7 @@ def write_regional_extracts(
         "no_ligne",
         f"if(no_ligne = 0, line_text, {join_fields('fields')}) AS line_text",
     )
-    write_text_files(extracts, folder, "no_ligne", part_lines)
+    write_text_files(extracts, folder, "no_ligne", part_lines, deliveries.encoded_names)
 
 
 def lines_of_new_deeds(staged_lines: DataFrame, stored_sales: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def store_commune_sales(store: TableStore, typed_sales: DataFrame, parcels_of_sa
         "shared",
         f"{department_of('codinsee')} AS coddep",
     )
-    store.replace(COMMUNE_SALES, rows, by_department=True, sort_by=["codinsee", "datemut"])
+    store.replace(COMMUNE_SALES, rows, divide_by="coddep", sort_by=["codinsee", "datemut"])
 
 
 def sales_in_commune(store: TableStore, codinsee: str, first: date, last: date) -> DataFrame:

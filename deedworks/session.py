@@ -1,5 +1,8 @@
 """A Spark session with the settings that suit this library."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # Every job also runs on a plain session; these settings only make it faster.
@@ -21,3 +24,19 @@ def tuned_session(master: str | None = None, settings: dict[str, str] | None = N
     """Start or join a session; under ``spark-submit``, leave ``master`` to the command line."""
     builder = SparkSession.builder.appName("deedworks").config(map=TUNING | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -4,8 +4,10 @@ import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
 
@@ -26,6 +28,22 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def absolute_path(self) -> str:
+        """The folder's path from the root of its file system."""
+        return self._uri().getPath()
+
+    def for_tasks(self) -> tuple[FileSystem, str]:
+        """The folder as an Arrow file system and a path in it, which Python tasks can use."""
+        uri = self._uri()
+        scheme = {"s3a": "s3", "s3n": "s3"}.get(uri.getScheme(), uri.getScheme())
+        if scheme == "file":
+            return LocalFileSystem(), uri.getPath()
+        return FileSystem.from_uri(f"{scheme}://{uri.getAuthority() or ''}{quote(uri.getPath())}")
+
+    def _uri(self) -> JavaObject:
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toUri()
+
     def _at(self, name: str) -> JavaObject:
         return self._hadoop_path(f"{self.path}/{name}")
 

@@ -2,8 +2,8 @@
 
 import io
 import struct
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -63,6 +63,17 @@ def deed(number: str) -> dict:
     return {"code_service_ch": "OFFICE", "reference_document": number}
 
 
+def sale(number: int, price: int | str | None = 1000, **fields) -> dict:
+    """A line of the registry deed ``number``, by default on the parcel of that number."""
+    own = {"no_plan": str(number), "valeur_fonciere": None if price is None else str(price)}
+    return line(**deed(str(number)) | own | fields)
+
+
+def parcel(number: int) -> str:
+    """The id of a parcel on the map sheet that ``line`` uses."""
+    return f"220070000A{number:04d}"
+
+
 def unit(kind: int | None, area: int | None = 50, rooms: int | None = 2) -> dict:
     """The fields that describe a building unit."""
     return {"code_type_local": kind, "surface_reelle_bati": area, "nombre_pieces_principales": rooms}
@@ -109,6 +120,17 @@ def write_tables(folder: Path, **tables: Iterable[dict | tuple]) -> str:
     return str(folder)
 
 
+class Example:
+    """Input tables for one test, given as rows."""
+
+    def __init__(self, lines: Iterable[dict], **tables: Iterable[dict | tuple]):
+        self._tables = {"deed_lines": numbered(lines), **tables}
+
+    def write(self, folder: Path) -> str:
+        """Write them as ``write_tables`` does."""
+        return write_tables(folder, **self._tables)
+
+
 def as_text(fields: dict) -> str:
     """A line as it stands in a delivered file."""
 
@@ -142,19 +164,6 @@ def executed_plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def box(x: float, y: float, width: float = 1, height: float = 1) -> Ring:
     """A counter-clockwise rectangle."""
     return [(x, y), (x + width, y), (x + width, y + height), (x, y + height), (x, y)]

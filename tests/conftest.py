@@ -3,12 +3,14 @@
 import os
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import suppress
 
 import pytest
 from pyspark.sql import SparkSession
 
 from deedworks.session import tuned_session
 from tests import awkward_tables
+from tests.builders import Example
 
 _SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
@@ -21,23 +23,30 @@ _SETTINGS = {
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
-    session = tuned_session("local[*]", _SETTINGS)
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    warehouse = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
+    session = tuned_session("local[*]", _SETTINGS | warehouse)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
 
+def _given_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def given_dir() -> str:
     """The smallest set of given tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_dir() -> str:
     """Given tables with enough rows to train and to estimate on."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -50,6 +59,8 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def query_results(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[tuple, Future]]:
     """The rows of each ``query`` on its ``tables``, for all selected tests with those parameters.
 
+    ``tables`` is an Example, or the name of a fixture that gives a folder.
+
     On tiny tables a query spends most of its time planning on one core. So these are computed in
     the background, several at once and in a session of their own, while the other tests run.
     """
@@ -58,10 +69,16 @@ def query_results(request: pytest.FixtureRequest, spark: SparkSession) -> Iterat
     def run(query: Callable, data_dir: str):
         return query(session, data_dir).toArrow()
 
+    def folder_of(tables: Example | str) -> str:
+        if isinstance(tables, Example):
+            return tables.write(request.getfixturevalue("tmp_path_factory").mktemp("example"))
+        return request.getfixturevalue(tables)
+
     cases = [item.callspec.params for item in request.session.items if "query" in item.fixturenames]
-    pool = ThreadPoolExecutor(4)
-    yield {
-        (query, tables): pool.submit(run, query, request.getfixturevalue(tables))
-        for query, tables in ((case["query"], case["tables"]) for case in cases)
-    }
+    pool, results = ThreadPoolExecutor(4), {}
+    for query, tables in ((case["query"], case["tables"]) for case in cases):
+        # A test whose tables are missing skips itself when it asks for them.
+        with suppress(pytest.skip.Exception):
+            results[query, tables] = pool.submit(run, query, folder_of(tables))
+    yield results
     pool.shutdown(cancel_futures=True)

@@ -5,19 +5,21 @@ from pathlib import Path
 
 import pytest
 
+from deedworks.plans.build import import_folder, intake_summary
 from deedworks.plans.extracts import write_regional_extracts
+from deedworks.session import changed_settings
 from deedworks.sources.deliveries import check_folder
 from deedworks.sources.dictionary import conform_to_dictionary
 from deedworks.sources.store import TableStore
-from deedworks.sources.text_files import number_lines, read_text_files, write_text_files
-from tests.builders import HEADER, as_text, frame, line, rows_of, settings, staged, write_deliveries
+from deedworks.sources.text_files import TextFiles, write_text_files
+from tests.builders import HEADER, as_text, frame, line, rows_of, staged, write_deliveries
 
 
 def test_lines_keep_their_position_when_many_tasks_read_a_file(spark, tmp_path):
     long = [line(no_voie=number) for number in range(1, 501)]
     # The second file is deliberately corrupted: its 301st line is blank.
     folder = write_deliveries(tmp_path, good=long, bad=[*long[:300], "", *long[300:], "short"])
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
         checked = check_folder(spark, folder)
     assert rows_of(checked.verdicts) == [
         ("bad.txt", 502, 2, 301, "field_count", False),
@@ -37,27 +39,47 @@ def test_any_name_and_size_survives_writing_and_reading(spark, tmp_path):
     lines = [(name, n, f"{-n} é") for size, name in enumerate(names) for n in range(1 + 40 * size)]
     rows = spark.createDataFrame(lines, "file_name string, at bigint, line_text string").repartition(5)
     folder = str(tmp_path / "odd [folder]")
-    write_text_files(rows, folder, "at", part_span=12)
-    assert rows_of(number_lines(read_text_files(spark, folder, "*.txt"))) == sorted(lines)
-
-
-def test_a_file_in_parts_is_read_as_one_and_other_subfolders_are_ignored(spark, tmp_path):
-    write_deliveries(tmp_path / "year=2001", old=[line()])
-    (tmp_path / "big.txt").mkdir()
-    for index, text in enumerate([HEADER, as_text(line())]):
-        (tmp_path / "big.txt" / f"part-{index:09d}").write_text(text)
-    assert rows_of(check_folder(spark, str(tmp_path)).verdicts) == [("big.txt", 1, 0, None, None, True)]
+    write_text_files(rows, folder, "at", part_span=12, encode_names=True)
+    assert rows_of(TextFiles(spark, folder, "*.txt").numbered_lines()) == sorted(lines)
+
+
+def test_every_file_of_a_real_folder_is_judged_under_its_own_name(spark, tmp_path):
+    names = ["_2023", ".late", "a b", "a%20b", "vf%202022", "a+b", "at 10:30", "_year=2020"]
+    write_deliveries(tmp_path, **{name: [line(voie=name)] * size for size, name in enumerate(names, 1)})
+    (tmp_path / "empty.txt").touch()
+    for subfolder in ("year=2001", "folder.txt"):
+        write_deliveries(tmp_path / subfolder, **{"a b": [line()]})
+    checked = check_folder(spark, str(tmp_path))
+    verdicts = [(f"{name}.txt", size, None) for size, name in enumerate(names, 1)] + [("empty.txt", 0, "empty")]
+    assert rows_of(checked.verdicts, "file_name", "n_lines", "reason") == sorted(verdicts)
+    assert set(rows_of(checked.staged_lines(), "file_name", "voie")) == {(f"{name}.txt", name) for name in names}
+
+
+def test_text_in_another_encoding_is_refused_whole(spark, tmp_path):
+    text = "\n".join([HEADER, as_text(line()), as_text(line(nature_mutation="Vente terrain à bâtir"))])
+    # The first two files are deliberately written in the wrong encoding.
+    files = {
+        "header.txt": f"é{HEADER}\nshort".encode("latin-1"),
+        "latin.txt": text.encode("latin-1"),
+        "sound.txt": text.replace("à", "\ufffd").encode(),
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    store = TableStore(spark, str(tmp_path / "model"))
+    import_folder(store, str(tmp_path))
+    outcomes = [(1, 0, "bad_encoding", 0), (1, 2, "bad_encoding", 0), (0, None, "accepted", 2)]
+    assert rows_of(intake_summary(store)) == [(name, len(files[name]), *rest) for name, rest in zip(files, outcomes)]
 
 
-def test_extracts_keep_header_order_and_quoting_and_never_replace_a_file(spark, tmp_path):
+def test_an_extract_is_one_ordered_file_across_part_borders_and_never_replaces_another(spark, tmp_path):
     wanted = [line(voie='DU "PRÉ"|BAS'), line(code_departement="29", voie="B"), line(voie="A")]
     elsewhere = line(code_departement="2")
-    source = write_deliveries(tmp_path / "in", a=[wanted[0], elsewhere, *wanted[1:]], b=[elsewhere])
+    source = write_deliveries(tmp_path / "in", a=[wanted[0], elsewhere, *wanted[1:]], _b=[elsewhere])
     checked, target = check_folder(spark, source), tmp_path / "out"
-    write_regional_extracts(checked, ["22", "29"], str(target))
+    write_regional_extracts(checked, ["22", "29"], str(target), part_lines=2)
     assert {file.name: file.read_text("utf-8").splitlines() for file in target.glob("[!.]*")} == {
         "a_d22-29.txt": [HEADER, *map(as_text, wanted)],
-        "b_d22-29.txt": [HEADER],
+        "_b_d22-29.txt": [HEADER],
     }
     with pytest.raises(FileExistsError):
         write_regional_extracts(checked, ["22", "29"], str(target))
@@ -82,7 +104,7 @@ def _rows(spark, *rows):
 
 def test_changes_show_only_once_published_and_a_rival_writer_is_refused(spark, tmp_path):
     store, rival = TableStore(spark, str(tmp_path)), TableStore(spark, str(tmp_path))
-    store.replace("sales", _rows(spark, ("06", 1), ("971", 2)), by_department=True)
+    store.replace("sales", _rows(spark, ("06", 1), ("971", 2)), divide_by="coddep")
     assert "sales" not in TableStore(spark, str(tmp_path))
     store.publish(note=1)
     reopened = TableStore(spark, str(tmp_path))
@@ -93,11 +115,11 @@ def test_changes_show_only_once_published_and_a_rival_writer_is_refused(spark, t
 
 def test_replacing_departments_empties_those_without_new_rows_and_deletes_nothing(spark, tmp_path):
     first = TableStore(spark, str(tmp_path))
-    first.replace("sales", _rows(spark, ("06", 1), ("22", 2), ("29", 3)), by_department=True)
+    first.replace("sales", _rows(spark, ("06", 1), ("22", 2), ("29", 3)), divide_by="coddep")
     first.replace("list", spark.range(1))
     first.publish()
     second = TableStore(spark, str(tmp_path), start_empty=True)
-    second.replace("sales", _rows(spark, ("22", 20)).selectExpr("*", "true AS extra"), by_department=True)
+    second.replace("sales", _rows(spark, ("22", 20)).selectExpr("*", "true AS extra"), divide_by="coddep")
     second.replace("list", spark.range(2))
     second.inherit(first, except_departments=["22", "29"])
     assert rows_of(second.read("sales")) == [("06", 1, None), ("22", 20, True)]

@@ -17,7 +17,8 @@ from deedworks.operators.medians import exact_medians
 from deedworks.operators.numbering import number_rows
 from deedworks.operators.sizes import broadcast_if_small
 from deedworks.operators.staging import scratch_path, scratch_scope, stage, stage_and_measure
-from tests.builders import executed_plan, rows_of, settings
+from deedworks.session import changed_settings
+from tests.builders import executed_plan, rows_of
 
 
 def test_gcd_matches_the_standard_library(spark):
@@ -36,7 +37,7 @@ def test_a_literal_reads_back_as_its_text(spark, text):
 
 def test_row_numbers_are_gapless_across_ranges_whatever_the_input_order(spark):
     rows = spark.range(1000).selectExpr("if(id = 500, NULL, id * 3) AS key")
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         first, second = (rows_of(number_rows(rows.repartition(n), ["key"], "no", 11)) for n in (3, 7))
     assert first == second
     assert [number for _, number in first] == list(range(11, 1011))
@@ -90,7 +91,7 @@ def test_joining_an_aggregate_back_splits_a_hot_key(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
-    with settings(spark, cluster_sized):
+    with changed_settings(spark, cluster_sized):
         rows = stage(rows.toDF("key", "payload"), "skewed")
         assert "skew=true" in executed_plan(lookup(rows, rows.groupBy("key").count(), ["key"]))
 
@@ -99,7 +100,7 @@ def test_joining_an_aggregate_back_splits_a_hot_key(spark):
 def test_a_table_is_broadcast_only_within_the_size_bound(spark, monkeypatch, bound, join):
     monkeypatch.setattr("deedworks.operators.sizes.BROADCAST_BYTES", bound)
     table = stage(spark.range(5), "table")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert join in executed_plan(spark.range(9).join(broadcast_if_small(table), "id"))
 
 

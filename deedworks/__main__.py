@@ -1,4 +1,4 @@
-"""The command line: build a model, merge deliveries into it, or cut regional extracts."""
+"""The command line: build a model, merge deliveries into it, publish it, or cut regional extracts."""
 
 import argparse
 import logging
@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedworks.plans.build import BuildError, append_deliveries, build_model
 from deedworks.plans.extracts import write_regional_extracts
+from deedworks.plans.publish import publish_tables
 from deedworks.session import tuned_session
 from deedworks.sources.deliveries import check_folder
 from deedworks.sources.filesystem import Folder
 from deedworks.sources.lookups import LOOKUPS, initial_lookups, with_editions
+from deedworks.sources.store import TableStore
 from deedworks.sources.tables import read_tables
 
 _INPUTS_HELP = (
@@ -46,6 +48,9 @@ def _parser() -> argparse.ArgumentParser:
         "--keep-other-departments", action="store_true", help="replace only the delivered departments"
     )
     split.add_argument("departments", nargs="+", help="department codes, spelled as delivered")
+    publish = commands.add_parser("publish", help="publish a stored model as plain Parquet tables")
+    publish.add_argument("source", help="folder of a stored model")
+    publish.add_argument("target", help="folder that gets one subfolder per table")
     return parser
 
 
@@ -57,6 +62,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "split":
         write_regional_extracts(check_folder(spark, options.source), options.departments, options.target)
         return
+    if options.command == "publish":
+        publish_tables(TableStore(spark, options.source), options.target)
+        return
     run = (spark, options.source, options.target, read_inputs(spark, options.inputs))
     try:
         if options.command == "build":

@@ -60,10 +60,12 @@ def sales(lines: DataFrame) -> DataFrame:
     return first_line(lines, SALE, "date_mutation").selectExpr(*SALE, "coddep", *_SALE_DATES, _LOAD_STEP)
 
 
-def priced_sales(lines: DataFrame) -> DataFrame:
-    """As ``sales``, with the position of the first line and the total price of the clauses."""
-    clauses = first_line(lines, DISPOSITION, "date_mutation", "price")
-    heads = first_line(clauses, SALE, "date_mutation", valeurfonc=total_price("price"))
+def priced_sales(lines: DataFrame, **least: str) -> DataFrame:
+    """As ``sales``, with the first line's position, the total price, and the least of each keyword's SQL."""
+    of_lines = {name: f"min({value})" for name, value in least.items()}
+    of_clauses = {name: f"min({name})" for name in least}
+    clauses = first_line(lines, DISPOSITION, "date_mutation", "price", **of_lines)
+    heads = first_line(clauses, SALE, "date_mutation", valeurfonc=total_price("price"), **of_clauses)
     return heads.selectExpr("* EXCEPT (date_mutation)", *_SALE_DATES)
 
 

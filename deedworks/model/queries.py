@@ -235,5 +235,5 @@ def built_sale_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_sale_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The property type of each sale of bare land."""
-    sales = SalesModel.from_folder(spark, data_dir, Detail.TYPES).typed_sales()
-    return sales.where(f"NOT {IS_BUILT}").select(*SALE, "codtypbien")
+    model = SalesModel.from_folder(spark, data_dir, Detail.TYPES & ~Detail.UNITS)
+    return model.bare_land_sales().select(*SALE, "codtypbien")

@@ -138,7 +138,8 @@ def with_land_surfaces(sale_parcels: DataFrame, land: DataFrame, reweight: bool
         name: " + ".join(classes[number] for number in members)
         for name, members in _LAND_GROUPS.items()
     }
-    joined = lookup(sale_parcels, land.groupBy(*SALE_PARCEL).agg(*named(**areas)), SALE_PARCEL)
+    key = ["iddispopar"] if "iddispopar" in land.columns else SALE_PARCEL
+    joined = lookup(sale_parcels, land.groupBy(*key).agg(*named(**areas)), key)
     return joined.selectExpr(
         *sale_parcels.columns,
         "dcnt01 IS NOT NULL AS parcvendue",

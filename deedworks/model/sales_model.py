@@ -12,9 +12,10 @@ from deedworks.model.blocks import CHUNK_LINES
 from deedworks.model.entities import SALE, SALE_DETAILS, SALE_PARCEL, UNIT
 from deedworks.model.kept_lines import select_lines
 from deedworks.model.tables import TABLES, link_to_parents
-from deedworks.model.typology import with_property_type
+from deedworks.model.typology import LAND_TYPE, with_property_type
 from deedworks.model.units import resolve_unnumbered, with_unit_ids
 from deedworks.operators.joins import lookup
+from deedworks.operators.sizes import broadcast_if_small
 from deedworks.operators.staging import stage
 from deedworks.sources.tables import read_table, read_tables
 
@@ -120,6 +121,11 @@ class SalesModel:
         """The lines whose unit has no registry number, with how its identity was resolved."""
         return resolve_unnumbered(self.lines, self._longest_block, self._chunk_lines)
 
+    def resolve_units_once(self) -> None:
+        """Stage the resolved unit lines; for jobs that go on to derive several tables from them."""
+        resolved = self.unnumbered_unit_lines.selectExpr(*self.lines.columns, "unit_line")
+        self.unnumbered_unit_lines = stage(resolved, "unit-lines")
+
     @cached_property
     def identified_lines(self) -> DataFrame:
         """All kept lines, with the ``idloc`` of the unit that each describes."""
@@ -198,6 +204,20 @@ class SalesModel:
         """As ``sales_with_buildings``, with land measures and the property type ``codtypbien``."""
         return with_property_type(rollups.with_rollups(self.sales_with_buildings(), self.land_rollup()))
 
+    def bare_land_sales(self) -> DataFrame:
+        """The sales that neither include nor promise a building, with land measures and ``codtypbien``.
+
+        One unit or volume on any line rules a sale out, so no unit has to be resolved for this.
+        """
+        heads = entities.first_line(self.lines, SALE, *SALE_DETAILS, built="bool_or(has_unit OR no_volume IS NOT NULL)")
+        sales = entities.described_sales(heads.where("NOT built"), self.lookups["sale_natures"])
+        sales = sales.select(*SALE, "coddep", "anneemut", "libnatmut")
+        cited = rollups.with_rollups(sales, rollups.article_rollup(self.rows("mutation_article_cgi")))
+        bare = stage(rollups.with_off_plan(cited).where("NOT vefa"), "bare-sales")
+        lines = lookup(self.lines, broadcast_if_small(bare.select(*SALE)), SALE, "semi")
+        land = rollups.land_rollup(lines, entities.land(lines))
+        return with_property_type(rollups.with_rollups(bare, land), LAND_TYPE)
+
     def with_sale(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add ``columns`` of ``sales`` to rows that each belong to a sale."""
         return lookup(rows, self.sales.select(*SALE, *columns), SALE)

@@ -39,6 +39,11 @@ class Table:
         own = [self.id] if self.id else []
         return own + [TABLES[link.parent].id for link in self.links]
 
+    @property
+    def carrier(self) -> str | None:
+        """The first parent, if any, that is itself stored and dated with the sale."""
+        return next((link.parent for link in self.links if _DATED_WITH_SALE in TABLES[link.parent].links), None)
+
 
 _PERIOD = ("datemut", "anneemut", "moismut")
 _PARCEL_PARTS = ("codcomm", "prefsect", "nosect", "noplan")
@@ -136,10 +141,16 @@ TABLES = {
 def link_to_parents(
     rows: DataFrame, table: Table, rows_of: Callable[[str], DataFrame], with_ids: bool
 ) -> DataFrame:
-    """Give a table's ``rows`` what they take from their parents, and optionally the parents' ids."""
-    for link in table.links:
-        parent = TABLES[link.parent]
-        taken = [*link.takes, parent.id] if with_ids else link.takes
-        if taken:
-            rows = lookup(rows, rows_of(link.parent).selectExpr(*parent.key, *taken), parent.key)
+    """Give a table's ``rows`` what they take from their parents, and optionally the parents' ids.
+
+    Where ids are wanted, a table's ``carrier`` must be linked already. It passes on what it has from
+    the sale, which saves a join.
+    """
+    taken = {link.parent: [*link.takes, *[TABLES[link.parent].id] * with_ids] for link in table.links}
+    if with_ids and table.carrier:
+        taken[table.carrier] += taken.pop("mutation")
+    for parent, columns in taken.items():
+        if columns:
+            key = TABLES[parent].key
+            rows = lookup(rows, rows_of(parent).selectExpr(*key, *columns), key)
     return rows

@@ -73,15 +73,17 @@ def _first_that_holds(types: dict[str, str]) -> str:
 
 IS_BUILT = "(nblocmut > 0 OR nbvolmut > 0 OR vefa)"
 BUILT_TYPE = _first_that_holds(_BUILT_TYPES)
+LAND_TYPE = _first_that_holds(_LAND_TYPES)
+_ANY_TYPE = f"if({IS_BUILT}, {BUILT_TYPE}, {LAND_TYPE})"
 
 
-def with_property_type(wide_sales: DataFrame) -> DataFrame:
+def with_property_type(wide_sales: DataFrame, rule: str = _ANY_TYPE) -> DataFrame:
     """Add ``codtypbien`` to sales that carry their article, volume, unit and land measures."""
     areas = {
         name: " + ".join(f"get(l_dcnt, {number - 1})" for number in classes)
         for name, classes in _AREAS.items()
     }
-    code = f"if({IS_BUILT}, {BUILT_TYPE}, {_first_that_holds(_LAND_TYPES)}) AS codtypbien"
+    code = f"{rule} AS codtypbien"
     return wide_sales.select("*", *named(**areas)).selectExpr(f"* EXCEPT ({', '.join(areas)})", code)
 
 

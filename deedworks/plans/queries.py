@@ -20,14 +20,17 @@ from deedworks.plans import build, extracts, resumable
 from deedworks.plans.complement import complement
 from deedworks.plans.load import FIRST_NEW_RANK, LOADED_BLOCKS, REFRESHED_DEPARTMENTS, load_lines
 from deedworks.plans.load_log import LOAD_LOG, load_log
+from deedworks.plans.publish import publish_tables
+from deedworks.plans.update import CHANGES
 from deedworks.plans.widen import widen_model
 from deedworks.quality.integrity import constraint_violations, require_none
 from deedworks.sources.deliveries import check_folder, restore_inbox
 from deedworks.sources.dictionary import conform_to_dictionary
+from deedworks.sources.filesystem import glob_escaped
 from deedworks.sources.lookups import LOOKUPS, store_lookups, stored_lookups, with_editions
 from deedworks.sources.store import TableStore
 from deedworks.sources.tables import read_table, read_tables
-from deedworks.sources.text_files import number_lines, read_text_files, write_text_files
+from deedworks.sources.text_files import TextFiles, write_text_files
 
 # The departments of Brittany, for which regional extracts are cut.
 _REGION = ("22", "29", "35", "56")
@@ -66,6 +69,19 @@ def _wide_model(spark: SparkSession, data_dir: str) -> TableStore:
     return store
 
 
+def _complete_model(spark: SparkSession, data_dir: str) -> TableStore:
+    store = _wide_model(spark, data_dir)
+    complement(store, *read_tables(spark, data_dir, "property_types", "parcel_shapes").values())
+    store.publish()
+    return store
+
+
+def _refreshed_model(spark: SparkSession, data_dir: str) -> TableStore:
+    first, inbox = side_by_side(spark, lambda: _wide_model(spark, data_dir), lambda: _inbox(spark, data_dir))
+    lookups = _sale_lookups(spark, data_dir)
+    return build.build_model(spark, inbox, first.root, lookups, keep_other_departments=True)
+
+
 def validate_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on each delivered file, naming the first bad line of those that are rejected."""
     return check_folder(spark, _inbox(spark, data_dir)).verdicts
@@ -83,7 +99,7 @@ def split_files_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the regional extracts cut from the delivered files, read back from them."""
     folder = scratch_path(spark, "extracts")
     extracts.write_regional_extracts(check_folder(spark, _inbox(spark, data_dir)), _REGION, folder)
-    written = number_lines(read_text_files(spark, folder, "*.txt")).where("no_ligne > 0")
+    written = TextFiles(spark, folder, "*.txt").numbered_lines().where("no_ligne > 0")
     return written.select(
         *named(out_file="file_name", out_line="no_ligne", fields=split_fields("line_text"))
     )
@@ -92,7 +108,8 @@ def split_files_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_lookup_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every code of the five lookups after new editions are loaded, and whether it was added."""
     folder = scratch_path(spark, "editions")
-    write_text_files(read_table(spark, data_dir, "lookup_lines"), folder, position="0", part_span=1)
+    editions = read_table(spark, data_dir, "lookup_lines")
+    write_text_files(editions, folder, position="0", part_span=1, encode_names=True)
     before = read_tables(spark, data_dir, *LOOKUPS)
     store = _new_store(spark)
     store_lookups(store, with_editions(before, folder))
@@ -100,7 +117,7 @@ def load_lookup_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def entries(lookups: dict[str, DataFrame]) -> DataFrame:
         return union_all(
-            table.toDF("code", "label").selectExpr(f"'{name}' AS lookup", "string(code)", "label")
+            table.select(*named(lookup=f"'{name}'", code=f"string({table.columns[0]})", label=table.columns[1]))
             for name, table in lookups.items()
         )
 
@@ -155,9 +172,7 @@ def derive_wide_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complement_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add geometry and property types to the stored wide model; return them per sale."""
-    store = _wide_model(spark, data_dir)
-    complement(store, *read_tables(spark, data_dir, "property_types", "parcel_shapes").values())
-    store.publish()
+    store = _complete_model(spark, data_dir)
     shapes = ("srid", "n_points", "geomlocmut", "n_outlines", "geompar", "n_sold_outlines", "geomparmut")
     return store.read("mutation").selectExpr("idmutinvar", "coddep", "codtypbien", "libtypbien", *shapes)
 
@@ -176,10 +191,7 @@ def build_model_from_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the departments that the new files cover; return each sale as kept or refreshed."""
-    first, inbox = side_by_side(spark, lambda: _wide_model(spark, data_dir), lambda: _inbox(spark, data_dir))
-    store = build.build_model(
-        spark, inbox, first.root, _sale_lookups(spark, data_dir), keep_other_departments=True
-    )
+    store = _refreshed_model(spark, data_dir)
     refreshed = literal_array(store.notes[REFRESHED_DEPARTMENTS])
     return store.read("mutation").selectExpr(
         "coddep",
@@ -211,6 +223,41 @@ def append_new_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales
 
 
+def update_wide_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the new files into the finished model; return the wide rows that are new or changed, and how."""
+    first, inbox = side_by_side(spark, lambda: _complete_model(spark, data_dir), lambda: _inbox(spark, data_dir))
+    shapes = read_tables(spark, data_dir, "parcel_shapes")
+    return build.append_deliveries(spark, inbox, first.root, shapes).read(CHANGES)
+
+
+def model_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repeated keys, broken links and misplaced rows that replacing some departments leaves behind."""
+    return _refreshed_model(spark, data_dir).read(build.CONSTRAINT_REPORT)
+
+
+def publish_current_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the model, refresh it and publish again; return what a plain Parquet reader then finds.
+
+    Rows are counted per table and department, sales also per type and their articles per code.
+    """
+    lookups, folder = read_tables(spark, data_dir, *LOOKUPS), scratch_path(spark, "published")
+    store = build.build_from_lines(_new_store(spark), read_table(spark, data_dir, "deed_lines"), lookups)
+    _, inbox = side_by_side(spark, lambda: publish_tables(store, folder), lambda: _inbox(spark, data_dir))
+    refreshed = build.build_model(spark, inbox, store.root, lookups, keep_other_departments=True)
+    names = publish_tables(refreshed, folder)
+
+    found = for_each(spark, names, lambda name: spark.read.parquet(glob_escaped(f"{folder}/{name}")))
+    articles = found["tax_articles"].selectExpr("idartcgi", "artcgi AS code")
+    found["mutation_article_cgi"] = found["mutation_article_cgi"].join(articles, "idartcgi", "left")
+    found["mutation"] = found["mutation"].withColumnRenamed("codtypbien", "code")
+
+    def keys(name: str) -> DataFrame:
+        columns = {key: key if key in found[name].columns else "string(NULL)" for key in ("coddep", "code")}
+        return found[name].select(*named(table_name=f"'{name}'", **columns))
+
+    return union_all(map(keys, names)).groupBy("table_name", "coddep", "code").agg(*named(n_rows="count(*)"))
+
+
 def resume_interrupted_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a grouped build inside its second group, finish it, and total what is stored."""
     target = scratch_path(spark, "model")

@@ -44,7 +44,7 @@ def build_in_groups(
             if not may_write():
                 return False
             rows = store.read(f"prepared_{name}").where(f"coddep IN ({', '.join(map(literal, group))})")
-            store.append(name, rows, by_department=True)
+            store.append(name, rows, divide_by="coddep")
             if not later:
                 store.forget(f"prepared_{name}")
         store.publish(pending=later, finished=store.notes["finished"] + group)

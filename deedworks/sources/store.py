@@ -17,7 +17,6 @@ from pyspark.sql.types import StructType
 
 from deedworks.functions.expressions import literal
 from deedworks.operators.concurrency import for_each
-from deedworks.operators.sizes import has_few_splits
 from deedworks.sources.filesystem import Folder, glob_escaped
 
 
@@ -65,20 +64,25 @@ class TableStore:
         return [folder for folder in found if folder not in used]
 
     def replace(
-        self, name: str, rows: DataFrame, by_department: bool = False, sort_by: Sequence[str] = ()
+        self, name: str, rows: DataFrame, divide_by: str | None = None, sort_by: Sequence[str] = ()
     ) -> None:
         """Write ``rows`` as the whole content of a table.
 
-        ``by_department`` gives each ``coddep`` a subfolder, and ``sort_by`` orders the rows in it so
-        that Parquet statistics let readers skip most of them.
+        Each value of the column ``divide_by`` gets a subfolder, and ``sort_by`` orders the rows in it
+        so that Parquet statistics let readers skip most of them.
         """
-        self._set(name, self._write(name, rows, by_department, sort_by))
+        self._set(name, self._write(name, rows, divide_by, sort_by))
 
-    def append(self, name: str, rows: DataFrame, by_department: bool = False) -> None:
+    def append(self, name: str, rows: DataFrame, divide_by: str | None = None) -> None:
         """Write ``rows`` as an addition to a table, which need not exist yet."""
-        addition = self._write(name, rows, by_department)
+        addition = self._write(name, rows, divide_by)
         self._set(name, _combined(self._tables[name], addition) if name in self else addition)
 
+    def replace_departments(self, name: str, rows: DataFrame, departments: Sequence[str]) -> None:
+        """Give some departments of a table their share of ``rows``, and leave the others unwritten."""
+        addition = self._write(name, rows.where(rows.coddep.isin(*departments)), "coddep")
+        self._set(name, _combined(_without(self._tables[name], departments), addition))
+
     def last_addition(self, name: str) -> DataFrame:
         """The rows that the latest ``append`` added to a table."""
         table = self._tables[name]
@@ -97,8 +101,7 @@ class TableStore:
         dropped = set(except_departments)
         for name, table in earlier._tables.items():
             if any(field["name"] == "coddep" for field in table["fields"]):
-                writes = {key: sorted({*hidden, *dropped}) for key, hidden in table["writes"].items()}
-                rest = {**table, "writes": writes}
+                rest = _without(table, dropped)
                 self._set(name, _combined(self._tables[name], rest) if name in self else rest)
             elif name not in self:
                 self._set(name, table)
@@ -117,17 +120,15 @@ class TableStore:
         return f"{self._folder.path}/{name}/write={write}"
 
     def _write(
-        self, name: str, rows: DataFrame, by_department: bool, sort_by: Sequence[str] = ()
+        self, name: str, rows: DataFrame, divide_by: str | None, sort_by: Sequence[str] = ()
     ) -> dict[str, Any]:
         """Write a new folder. Its entry lists the departments of it that readers must skip."""
-        partitions = ["coddep"] if by_department else []
+        partitions = [divide_by] if divide_by else []
         if sort_by:
             rows = rows.orderBy(*partitions, *sort_by)
-        elif by_department and has_few_splits(rows):
-            rows = rows.repartition("coddep")
-        elif by_department:
+        elif divide_by:
             # Rebalancing gives a small department one file and spreads a large one over many tasks.
-            rows = rows.hint("rebalance", "coddep")
+            rows = rows.hint("rebalance", divide_by)
         write = uuid.uuid4().hex
         rows.write.parquet(self._path(name, write), partitionBy=partitions)
         return {"fields": rows.schema.jsonValue()["fields"], "writes": {write: []}}
@@ -149,6 +150,10 @@ class TableStore:
         return rows.selectExpr(*columns)
 
 
+def _without(table: dict[str, Any], departments: Iterable[str]) -> dict[str, Any]:
+    return {**table, "writes": {key: sorted({*hidden, *departments}) for key, hidden in table["writes"].items()}}
+
+
 def _combined(table: dict[str, Any], addition: dict[str, Any]) -> dict[str, Any]:
     """Both sets of folders; a column that only one side has reads as null in the other."""
     known = {field["name"] for field in table["fields"]}

@@ -16,7 +16,7 @@ from deedworks.plans.extracts import sales_in_commune, store_commune_sales
 from deedworks.plans.load import load_lines
 from deedworks.plans.load_log import LOAD_LOG
 from deedworks.plans.resumable import build_in_groups, department_totals
-from deedworks.quality.integrity import IntegrityError, constraint_violations, require_none
+from deedworks.quality.integrity import IntegrityError, constraint_report, constraint_violations, require_none
 from deedworks.sources.store import TableStore
 from deedworks.sources.tables import read_table
 from tests.builders import (
@@ -82,6 +82,11 @@ def test_each_kind_of_damage_to_a_model_is_reported(spark, merged):
     ]
     with pytest.raises(IntegrityError, match="broken_link in iddispopar"):
         require_none(violations)
+    assert rows_of(constraint_report(store), "rule", "table_name", "n_rows") == [
+        ("misplaced", "disposition", 1),
+        ("repeated_id", "volume", 2),
+        ("repeated_key", "volume", 2),
+    ]
 
 
 def test_a_complete_model_is_built_refreshed_and_extended(spark, tmp_path):
@@ -104,7 +109,7 @@ def test_a_complete_model_is_built_refreshed_and_extended(spark, tmp_path):
     ]
     built = run("build", "first", first_lines, "--geometry")
     assert sales(built) == [(1, "1", "22", "111", 1), (2, "2", "06", "102", 0)]
-    assert dict(built.read("ann_cgi").collect()).items() >= {("new", "added"), ("a", "lower")}
+    assert set(rows_of(built.read("ann_cgi"), "artcgi", "libartcgi")) >= {("new", "added"), ("a", "lower")}
     for name in TABLES:
         (folder,) = built.folders(name)
         files = spark.read.parquet(*map(str, Path(folder).glob("coddep=*/*.parquet")))
@@ -120,10 +125,12 @@ def test_a_complete_model_is_built_refreshed_and_extended(spark, tmp_path):
 
     resale = line(**deed("4"), **house, date_mutation=date(2022, 1, 1), voie="SHARED")
     amendment = line(**deed("1"), art_cgi_1="new")
+    (tmp_path / "tax_articles.csv").write_text("0|sorts first\n")
     extended = run("append", "third", [*first_lines[:2], resale, amendment])
     assert sales(extended) == [*sales(refreshed), (3, "4", "22", "111", 1)]
     assert rows_of(extended.read("local"), "idmutation", "l_idmutsui") == [(1, ["OFFICE_4"]), (3, None)]
     assert rows_of(extended.read("mutation_article_cgi"), "artcgi", "ordarticgi") == [("new", 1)]
+    assert rows_of(extended.read("ann_cgi")) == [("0", "sorts first", 6), *rows_of(built.read("ann_cgi"))]
     links = rows_of(extended.read("adresse_dispoparc"), "idmutation", "idadresse")
     assert links == [(1, 1), (1, 2), (2, 1), (2, 3), (3, 2)]
 

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 
 from deedworks.fields import PARCEL_FIELDS, staged_fields
 from deedworks.functions.codes import in_departments, with_parcel_codes
-from deedworks.functions.expressions import between_days, named
+from deedworks.functions.expressions import named
 from deedworks.functions.values import read_decimal
 from deedworks.model.rollups import FLAT, HOUSE
 from deedworks.operators.joins import absent_from
-from deedworks.operators.staging import stage_and_measure
+from deedworks.operators.staging import stage
 from deedworks.sources.store import TableStore
+from deedworks.streaming.history import History, department_year
 from deedworks.streaming.job import StreamJob
 from deedworks.streaming.upserts import KeyedTable
 
@@ -22,24 +23,18 @@ class MonthlyActivity(StreamJob):
     """
 
     fields = staged_fields("date_mutation", "code_type_local", *PARCEL_FIELDS)
-    growing_tables = {"transfers": "date_mutation"}
+    transfers = History("transfers", department_year("date_mutation"), "date_mutation")
+    histories = (transfers,)
 
     def apply(self, batch: DataFrame, store: TableStore) -> None:
         transfer = ["idpar", "coddep", "date_mutation"]
         has_dwelling = f"count_if(code_type_local IN ({HOUSE}, {FLAT})) > 0"
         transfers = with_parcel_codes(in_departments(batch)).groupBy(*transfer)
-        seen, period = stage_and_measure(
-            transfers.agg(*named(n_lines="count(*)", home=has_dwelling)),
-            "transfers",
-            first="min(date_mutation)",
-            last="max(date_mutation)",
-        )
+        seen = stage(transfers.agg(*named(n_lines="count(*)", home=has_dwelling)), "transfers")
         facts = seen.selectExpr(*transfer, "explode(array_distinct(array(false, home))) AS of_dwelling")
-        if "transfers" in store:
-            recorded = store.read("transfers").where(between_days("date_mutation", **period))
-            facts = absent_from(facts, recorded, facts.columns)
-        store.append("transfers", facts)
-        new_facts = store.last_addition("transfers")
+        if self.transfers.name in store:
+            facts = absent_from(facts, self.transfers.near(store, seen), facts.columns)
+        new_facts = self.transfers.add(store, facts)
 
         month = ("coddep", "trunc(date_mutation, 'MM') AS month_start")
         counts = ("n_lines", "n_transfers", "n_dwelling_transfers")
@@ -60,13 +55,19 @@ class ParcelLastSale(StreamJob):
     """Each parcel's last and previous day of sale and its last price.
 
     This is a streaming aggregation: a parcel's state is its set of dates, which the calendar bounds,
-    and a batch passes on only the parcels that it changed.
+    and a batch passes on only the parcels that it changed. The state lies in RocksDB, off the heap.
     """
 
     fields = staged_fields(
         "file_name", "no_ligne", "received_at", "date_mutation", "valeur_fonciere", *PARCEL_FIELDS
     )
     output_mode = "update"
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
     parcels = KeyedTable("parcel_last_sale", ["idpar"])
 
     def transform(self, stream: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from deedworks.operators.sizes import broadcast_if_small
 from deedworks.operators.staging import stage
 from deedworks.sources.deliveries import with_fault
 from deedworks.sources.store import TableStore
+from deedworks.streaming.history import History, key_bucket
 from deedworks.streaming.job import StreamJob
 from deedworks.streaming.replay import file_arrivals
 from deedworks.streaming.upserts import KeyedTable
@@ -26,7 +27,8 @@ class FileIntake(StreamJob):
     """
 
     fields = INBOX_LINE_FIELDS
-    growing_tables = {"line_faults": "file_name"}
+    line_faults = History("line_faults", key_bucket("file_name"), "file_name")
+    histories = (line_faults,)
     verdicts = KeyedTable("file_verdicts", _FILE)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -34,8 +36,10 @@ class FileIntake(StreamJob):
         return with_fault(deliveries).select("file_name", "byte_offset", "fault")
 
     def apply(self, batch: DataFrame, store: TableStore) -> None:
-        store.append("line_faults", batch)
-        lines = sharing_keys(store.read("line_faults"), store.last_addition("line_faults"), _FILE)
+        batch = stage(batch, "new-lines")
+        earlier = sharing_keys(self.line_faults.near(store, batch), batch, _FILE)
+        lines = batch.union(stage(earlier, "earlier-lines"))
+        self.line_faults.add(store, batch)
         headers = lines.groupBy("file_name").agg(*named(header="min(byte_offset)"))
         faults = (
             lookup(lines.where("fault IS NOT NULL"), headers, _FILE)
@@ -66,7 +70,8 @@ class LateLines(StreamJob):
     """
 
     fields = staged_fields("file_name", "received_at", "code_departement", "date_mutation")
-    growing_tables = {"late_lines": "arrival"}
+    late_lines = History("late_lines", "left(coddep, 1)", "coddep")
+    histories = (late_lines,)
     grace_days = 180
 
     def apply(self, batch: DataFrame, store: TableStore) -> None:
@@ -76,8 +81,8 @@ class LateLines(StreamJob):
 
         moment = ["coddep", "arrival"]
         reached = days.selectExpr(*moment, "date_mutation AS newest_date")
-        if "late_lines" in store:
-            reached = reached.union(store.read("late_lines").select(*reached.columns))
+        if self.late_lines.name in store:
+            reached = reached.union(self.late_lines.near(store, days).select(*reached.columns))
         frontiers = (
             reached.groupBy(*moment)
             .agg(*named(newest="max(newest_date)"))
@@ -91,7 +96,7 @@ class LateLines(StreamJob):
                 newest_date="max(date_mutation)",
             )
         )
-        store.append("late_lines", report)
+        self.late_lines.add(store, report)
 
     def result(self, store: TableStore) -> DataFrame:
-        return store.read("late_lines").drop("arrival", "newest_date")
+        return store.read(self.late_lines.name).drop("arrival", "newest_date", "shard")

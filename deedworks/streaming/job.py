@@ -8,8 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from deedworks.fields import schema_of
 from deedworks.operators.staging import scratch_scope
+from deedworks.session import changed_settings
 from deedworks.sources.filesystem import glob_escaped
 from deedworks.sources.store import TableStore
+from deedworks.streaming.history import History
 
 
 class StreamJob(ABC):
@@ -25,10 +27,12 @@ class StreamJob(ABC):
     fields: ClassVar[dict[str, str]]
     output_mode: ClassVar[str] = "append"
 
-    #: The tables that every batch appends to, each with the column by which it is looked up. Once
-    #: one has ``max_folders`` it is rewritten in that order, so that lookups can skip most of it.
-    growing_tables: ClassVar[dict[str, str]] = {}
-    max_folders = 256
+    #: Session settings that the query starts with and keeps.
+    settings: ClassVar[dict[str, str]] = {}
+
+    #: The tables that every batch appends to; each is compacted once it has ``max_folders``.
+    histories: ClassVar[tuple[History, ...]] = ()
+    max_folders = 64
 
     def __init__(self, spark: SparkSession, landing: str, target: str):
         self.spark, self.landing, self.target = spark, landing, target
@@ -52,14 +56,15 @@ class StreamJob(ABC):
     def start(self, **trigger: Any) -> StreamingQuery:
         """Start, or resume, the stream with a trigger such as ``processingTime="1 minute"``."""
         stream = self.spark.readStream.schema(schema_of(self.fields))
-        return (
+        writer = (
             self.transform(stream.parquet(f"{glob_escaped(self.landing)}/*"))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.target}/_checkpoint")
             .foreachBatch(self.handle_batch)
             .trigger(**trigger)
-            .start()
         )
+        with changed_settings(self.spark, self.settings):
+            return writer.start()
 
     def catch_up(self) -> None:
         """Process everything that has landed, then stop."""
@@ -74,7 +79,7 @@ class StreamJob(ABC):
             return
         with scratch_scope(store.spark):
             self.apply(batch, store)
-        for name, column in self.growing_tables.items():
-            if len(store.folders(name)) >= self.max_folders:
-                store.replace(name, store.read(name), sort_by=[column])
+        for history in self.histories:
+            if len(store.folders(history.name)) >= self.max_folders:
+                history.compact(store)
         store.publish(batch_id=batch_id)

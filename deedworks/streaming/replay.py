@@ -5,8 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from deedworks.functions.expressions import named
+from deedworks.operators.numbering import number_rows
 from deedworks.operators.sizes import broadcast_if_small
-from deedworks.operators.staging import scratch_path, stage_and_measure
+from deedworks.operators.staging import scratch_path
 from deedworks.sources.filesystem import Folder
 from deedworks.streaming.job import StreamJob
 
@@ -19,13 +20,10 @@ def file_arrivals(lines: DataFrame) -> DataFrame:
 
 
 def in_order_of_arrival(lines: DataFrame, drops: int = DROPS) -> DataFrame:
-    """Add a ``drop_no`` that keeps files whole and cuts the time of their arrivals into equal spans."""
-    moments = file_arrivals(lines).selectExpr("file_name", "unix_seconds(arrival) AS moment")
-    moments, span = stage_and_measure(
-        moments, "arrivals", start="coalesce(min(moment), 0)", end="coalesce(max(moment), 0) + 1"
-    )
-    drop_no = f"(moment - ({span['start']})) * {drops} div {span['end'] - span['start']} AS drop_no"
-    return lines.join(broadcast_if_small(moments.selectExpr("file_name", drop_no)), "file_name")
+    """Add a ``drop_no`` that deals whole files, by arrival and then by name, into drops of equal count."""
+    files = number_rows(file_arrivals(lines), ["arrival", "file_name"], "place", first=0)
+    drop_no = f"place * {drops} div {max(files.count(), 1)} AS drop_no"
+    return lines.join(broadcast_if_small(files.selectExpr("file_name", drop_no)), "file_name")
 
 
 def scattered(lines: DataFrame, drops: int = DROPS) -> DataFrame:

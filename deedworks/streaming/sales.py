@@ -4,52 +4,57 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedworks.fields import REGISTRY_FIELDS, staged_fields
 from deedworks.functions.codes import DEED_ID, in_departments
-from deedworks.functions.expressions import between_days, named
+from deedworks.functions.expressions import named
 from deedworks.model.blocks import BLOCK_FIELDS, rebuild_blocks
 from deedworks.model.entities import SALE_DETAILS, described_sales
-from deedworks.model.kept_lines import FINGERPRINT
+from deedworks.model.kept_lines import FINGERPRINT, IS_OPEN_DATA_SALE
 from deedworks.model.precedence import PRECEDENCE, profile_files
 from deedworks.model.tables import TABLES
 from deedworks.operators.joins import absent_from, lookup, sharing_keys
-from deedworks.operators.staging import stage, stage_and_measure
+from deedworks.operators.staging import stage
 from deedworks.sources.store import TableStore
+from deedworks.streaming.history import History, department_year, key_bucket
 from deedworks.streaming.job import StreamJob
 from deedworks.streaming.replay import file_arrivals
 from deedworks.streaming.upserts import KeyedTable
 
+# An open-data sale has one department and date. A registry deed may have any, but only one office.
+_OFFICE = key_bucket("substring_index(idmutinvar, '_', 1)")
+_SALE_SHARD = f"if({IS_OPEN_DATA_SALE}, {department_year('date_mutation')}, {_OFFICE})"
+
 
 class NewBlocks(StreamJob):
     """A feed that gets each rebuilt sale once, from the first file to deliver it."""
 
     fields = staged_fields("received_at", *BLOCK_FIELDS)
-    growing_tables = {"new_blocks": "datemut"}
+    # Equal fingerprints mean equal dates.
+    feed = History("new_blocks", department_year("datemut"), "datemut")
+    histories = (feed,)
 
     def apply(self, batch: DataFrame, store: TableStore) -> None:
         blocks = lookup(rebuild_blocks(batch).table(), file_arrivals(batch), ["file_name"])
         earliest = "min(struct(arrival, file_name, block_start, n_lines, datemut))"
         firsts = blocks.groupBy(*FINGERPRINT).agg(*named(block=earliest))
-        unseen = firsts.select("coddep", "idopendata", "block.*").drop("arrival")
-        if "new_blocks" in store:
-            # Equal fingerprints mean equal dates, so only the batch's own period of the feed is read.
-            unseen, period = stage_and_measure(unseen, "blocks", first="min(datemut)", last="max(datemut)")
-            emitted = store.read("new_blocks").where(between_days("datemut", **period))
-            unseen = absent_from(unseen, emitted, FINGERPRINT)
-        store.append("new_blocks", unseen)
+        offered = stage(firsts.select("coddep", "idopendata", "block.*").drop("arrival"), "blocks")
+        self.feed.add(store, absent_from(offered, self.feed.near(store, offered), FINGERPRINT))
 
     def result(self, store: TableStore) -> DataFrame:
-        return store.read("new_blocks")
+        return store.read(self.feed.name).drop("shard")
 
 
 class SaleUpsert(StreamJob):
     """The sale table of all files seen so far, whatever the order in which they came.
 
-    Each file's first line per block fingerprint and sale is kept as an offer. A new file can only
-    matter to the sales that have an offer with one of its fingerprints, so only those are decided
-    again: they take their best offer that no better file supersedes, or are deleted if none is left.
+    Each file's first line per block fingerprint and sale is an offer, which stands until a better file
+    has that fingerprint. Only the sales with an offer that rises or falls in a batch are decided again:
+    they take their best standing offer, or are deleted if none is left. Offers are remembered twice,
+    by block and by sale, so that each lookup reads a few shards of its table once.
     """
 
     fields = staged_fields(*BLOCK_FIELDS, *REGISTRY_FIELDS)
-    growing_tables = {"offers": "date_mutation"}
+    by_block = History("offers_by_block", department_year("date_mutation"), "date_mutation")
+    by_sale = History("offers_by_sale", _SALE_SHARD, "idmutinvar")
+    histories = (by_block, by_sale)
     sales = KeyedTable("mutation", ["idmutinvar"])
 
     def __init__(self, spark: SparkSession, landing: str, target: str, sale_natures: DataFrame):
@@ -57,18 +62,23 @@ class SaleUpsert(StreamJob):
         self.sale_natures = sale_natures
 
     def apply(self, batch: DataFrame, store: TableStore) -> None:
-        store.append("offers", _offers(batch))
-        offers = store.read("offers")
-        challenged = sharing_keys(offers, store.last_addition("offers"), FINGERPRINT)
-        contested = stage(sharing_keys(offers, challenged, ["idmutinvar"]), "contested")
-
-        rivals = sharing_keys(offers, contested, FINGERPRINT)
+        offered = stage(_offers(batch), "offers")
+        earlier = sharing_keys(self.by_block.near(store, offered), offered, FINGERPRINT)
+        rivals = offered.selectExpr("*", "true AS stands").union(stage(earlier, "rivals").selectExpr("*", "false"))
         best_files = rivals.groupBy(*FINGERPRINT).agg(*named(best="max(precedence)"))
+        # What changes are the new offers that win and the earlier ones that lose.
+        moves = lookup(rivals, best_files, FINGERPRINT).where("stands = (precedence = best)")
+        moves = stage(moves.drop("best"), "moves")
+        contested = sharing_keys(self.by_sale.near(store, moves), moves, ["idmutinvar"]).union(moves)
+        self.by_block.add(store, moves.where("stands").drop("stands"))
+        self.by_sale.add(store, moves)
+
         first_line = f"struct(coddep, no_ligne, {', '.join(SALE_DETAILS)})"
         decided = (
-            lookup(contested, best_files, FINGERPRINT)
+            contested.groupBy("idmutinvar", "precedence", *FINGERPRINT)
+            .agg(*named(line=f"if(bool_and(stands), min({first_line}), NULL)"))
             .groupBy("idmutinvar", "precedence")
-            .agg(*named(line=f"min(if(precedence = best, {first_line}, NULL))"))
+            .agg(*named(line="min(line)"))
             .groupBy("idmutinvar")
             .agg(*named(line="max_by(line, if(line IS NULL, NULL, precedence))"))
         )

@@ -5,14 +5,15 @@ from datetime import UTC, date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from deedworks.session import changed_settings
 from deedworks.sources.store import TableStore
 from deedworks.sources.tables import read_table
 from deedworks.streaming.activity import MonthlyActivity, ParcelLastSale
 from deedworks.streaming.intake import FileIntake, LateLines
-from deedworks.streaming.replay import replay, scattered
+from deedworks.streaming.replay import in_order_of_arrival, replay, scattered
 from deedworks.streaming.sales import SaleUpsert
 from deedworks.streaming.upserts import KeyedTable
-from tests.builders import HEADER, as_text, code_lists, deed, frame, line, rows_of, staged
+from tests.builders import HEADER, as_text, code_lists, deed, executed_plan, frame, line, rows_of, staged
 from tests.comparison import assert_same_rows, defined_rows
 
 
@@ -98,3 +99,35 @@ def test_folding_a_keyed_table_keeps_its_rows(spark, tmp_path):
         table.merge(store, spark.createDataFrame(changes, "key int, value string"), "value IS NULL")
     assert rows_of(table.read(store)) == [(1, "A"), (2, "B")]
     assert len(store.folders("rows")) == 2
+
+
+def test_a_batch_reads_only_its_own_department_and_dates_of_the_history(spark, tmp_path):
+    def lines(departments, days):
+        return staged(spark, [line(code_departement=code, date_mutation=day) for code in departments for day in days])
+
+    job, days = MonthlyActivity(spark, "", str(tmp_path)), [date(2019, 6, 1), date(2020, 5, 1), date(2020, 6, 1)]
+    job.handle_batch(lines(["22", "29"], days), 0)
+    # All other shards are deliberately corrupted, so opening one would fail the batch.
+    for file in tmp_path.glob("transfers/*/shard=*/*.parquet"):
+        if file.parent.name != "shard=22-2020":
+            file.write_bytes(b"not Parquet")
+    batch = lines(["22"], [days[2], date(2020, 6, 2)])
+    job.handle_batch(batch, 1)
+    june = job.current().where("coddep = '22' AND month_start = '2020-06-01'")
+    assert rows_of(june, "n_lines", "n_transfers") == [(3, 2)]
+    near = job.transfers.near(TableStore(spark, str(tmp_path)), batch.selectExpr("*", "'22' AS coddep"))
+    with changed_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "GreaterThanOrEqual(date_mutation,2020-06-01)" in executed_plan(near)
+
+
+def test_parcel_state_is_kept_off_the_heap(spark, tmp_path):
+    staged(spark, [line()]).write.parquet(f"{tmp_path}/landing/drop")
+    stream = ParcelLastSale(spark, f"{tmp_path}/landing", f"{tmp_path}/target").start(availableNow=True)
+    stream.awaitTermination()
+    assert "rocksdbPutCount" in stream.lastProgress.stateOperators[0].customMetrics
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_files_that_arrive_together_are_still_replayed_in_several_drops(spark):
+    drops = in_order_of_arrival(staged(spark, [line(file_name=name) for name in "cabb"]))
+    assert rows_of(drops, "file_name", "drop_no") == [("a", 0), ("b", 1), ("b", 1), ("c", 2)]

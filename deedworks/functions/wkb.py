@@ -4,9 +4,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from deedworks.functions.projections import to_degrees
+
 # WKB type codes.
 POINT, POLYGON, MULTIPOINT, MULTIPOLYGON = 1, 3, 4, 6
 
@@ -57,6 +60,11 @@ def outline_segments(column: str) -> Column:
     return F.arrow_udf(_list_segments, f"array<{element}>")(column)
 
 
+def geojson_coordinates(outline: str, srid: str) -> Column:
+    """A multipolygon's coordinates as GeoJSON text, in degrees; shells turn left and holes right."""
+    return F.arrow_udf(_write_coordinates, "string")(outline, srid)
+
+
 class _Bytes:
     """A batch of binary values, with numbers readable at any byte position."""
 
@@ -192,6 +200,26 @@ def _list_segments(outlines: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), segments)
 
 
+def _write_coordinates(outlines: pa.Array, srids: pa.Array) -> pa.Array:
+    shapes = _read_outlines(outlines)
+    ring, vertex = shapes.vertex_ring, np.arange(len(shapes.x))
+    ring_bounds = np.searchsorted(ring, np.arange(len(shapes.ring_sign) + 1))
+    backwards = (shapes.ring_sign * shapes.ring_area < 0)[ring]
+    vertex = np.where(backwards, ring_bounds[ring] + ring_bounds[ring + 1] - 1 - vertex, vertex)
+    degrees = to_degrees(srids.to_numpy()[shapes.ring_outline[ring]], shapes.x[vertex], shapes.y[vertex])
+    texts = pa.array(np.column_stack(degrees).ravel().round(9)).cast(pa.string())
+    shells = np.flatnonzero(shapes.ring_sign > 0)
+    for bounds in (
+        np.arange(0, len(texts) + 1, 2),
+        ring_bounds,
+        np.append(shells, len(shapes.ring_sign)),
+        np.searchsorted(shapes.ring_outline[shells], np.arange(len(outlines) + 1)),
+    ):
+        listed = pc.binary_join(pa.ListArray.from_arrays(bounds.astype(np.int32), texts), ",")
+        texts = pc.binary_join_element_wise("[", listed, "]", "")
+    return texts
+
+
 def _totals(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     return np.bincount(groups, values, count).astype(float)
 

@@ -3,31 +3,39 @@
 Two reductions keep busy places from pairing every sale with every other. Sales at one site on one
 day ask the same question, so it is asked once. And a sale stops being on offer as soon as enough
 later sales at its own site outrank it, so each site answers a question with only a handful of rows.
-Where sites lie densely, a smaller radius is tried first and settles most questions there.
+
+A question meets cells before it meets offers. It drops those with nothing on offer that day, and
+those farther away than enough offers are known to be. A cell with many sites is never searched, only
+divided into smaller ones, which are judged in the same way.
 """
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from deedworks.operators.groups import top_rows, window
-from deedworks.operators.joins import lookup
+from deedworks.functions.expressions import named
+from deedworks.operators.groups import rows_so_far, top_rows, window
+from deedworks.operators.joins import lookup, sharing_keys, union_all
 from deedworks.operators.staging import stage, stage_and_measure
 
 _SITE = ("x", "y", "kind", "srid")
 _QUESTION = (*_SITE, "day")
 _CELL = ["cell_x", "cell_y", "kind", "srid"]
 
-_SMALLEST_RADIUS = 0.01
+_DIVISIONS = 4
+_SMALLEST_SIDE = 0.01
 _PERIOD_DAYS = 365
 
+# Bounds on distances are widened by this many metres, so that rounding loses no offer.
+_MARGIN = 1e-4
+
 
 @dataclass(frozen=True)
 class ComparableSearch:
     """Up to ``count`` sales within ``metres`` and the ``days`` before.
 
-    A grid cell with more than ``crowded_sites`` sites is searched with a smaller radius first; that
-    changes the work done, never the result.
+    A grid cell with more than ``crowded_sites`` sites is divided; that changes the work done, never
+    the result.
     """
 
     count: int = 5
@@ -39,9 +47,8 @@ class ComparableSearch:
         """Comparables by distance, then later date, then id, for sales with ``srid``, ``x``, ``y``."""
         sales = located_sales.selectExpr("idmutinvar", "price_m2", *_SITE, "unix_date(datemut) AS day")
         sales = stage(sales, "located-sales").where("x IS NOT NULL")
-        questions = sales.select(*_QUESTION).distinct()
-        sites = sales.select(*_SITE).distinct()
-        answers = self._answer(questions, self._offers(sales), sites, self.metres)
+        within_reach = self._descend(sales.select(*_QUESTION).distinct(), self._offers(sales))
+        answers = top_rows(within_reach, _QUESTION, "distance, first_day DESC, comparable", self.count)
         return lookup(sales.drop("price_m2"), answers, _QUESTION, "inner").select(
             "idmutinvar", "place", "comparable", "distance", "price_m2"
         )
@@ -59,58 +66,67 @@ class ComparableSearch:
         )
         return offers.where("first_day <= last_day")
 
-    def _answer(
-        self, questions: DataFrame, offers: DataFrame, sites: DataFrame, radius: float
-    ) -> DataFrame:
-        """The best offers within ``radius``, looking closer by first in crowded cells."""
-        counts = _in_cells(sites, radius).groupBy(*_CELL).count()
-        crowded, found = stage_and_measure(
-            counts.where(f"count > {self.crowded_sites}").drop("count"), "crowded", cells="count(*)"
+    def _descend(self, questions: DataFrame, offers: DataFrame) -> DataFrame:
+        """Each question with the offers in reach that may be among its best, from ever finer grids."""
+        side, found = self.metres * 1.001, []
+        asked = _spread(_in_cells(questions, side), "sequence({cell} - 1, {cell} + 1)")
+        while True:
+            offers = stage(_in_cells(offers.drop("cell_x", "cell_y"), side), "offers")
+            asked, seen = stage_and_measure(self._promising(asked, offers, side), "cells", any="bool_or(crowded)")
+            found.append(self._search(asked.where("NOT crowded"), offers))
+            if not seen["any"]:
+                return union_all(found)
+            asked = asked.where("crowded").drop("crowded")
+            offers, side = sharing_keys(offers, asked, _CELL), side / _DIVISIONS
+            asked = _spread(asked, f"sequence({{cell}} * {_DIVISIONS}, ({{cell}} + 1) * {_DIVISIONS} - 1)")
+
+    def _promising(self, asked: DataFrame, offers: DataFrame, side: float) -> DataFrame:
+        """The cells that each question can't rule out, and whether they are too ``crowded`` to search."""
+        from_centre = [f"abs({axis} - (cell_{axis} + 0.5D) * {side}D)" for axis in "xy"]
+        nearest = ", ".join(f"greatest({gap} - {side / 2}D, 0)" for gap in from_centre)
+        farthest = ", ".join(f"{gap} + {side / 2}D" for gap in from_centre)
+        stocked = lookup(asked, _stock(asked, offers), [*_CELL, "day"], "inner").selectExpr(
+            "*", f"hypot({nearest}) AS nearest", f"hypot({farthest}) AS farthest"
         )
-        if not found["cells"] or radius < _SMALLEST_RADIUS:
-            return self._search(questions, offers, radius)
-
-        def inside(rows: DataFrame, cells: DataFrame) -> DataFrame:
-            return _in_cells(rows, radius).join(cells, _CELL, "semi").drop("cell_x", "cell_y")
-
-        offers = stage(offers, "offers")
-        close = self._answer(
-            inside(questions, crowded),
-            inside(offers, _and_adjacent(crowded).distinct()),
-            inside(sites, crowded),
-            radius / 4,
-        )
-        close = stage(close, "close-answers")
-        settled = close.where(f"place = {self.count}").select(*_QUESTION)
-        rest = self._search(questions.join(settled, list(_QUESTION), "anti"), offers, radius)
-        return close.join(settled, list(_QUESTION), "semi").unionByName(rest)
+        enough = f"sum(on_offer) {rows_so_far(_QUESTION, 'farthest')} >= {self.count} AS enough"
+        reach = f"least(min(if(enough, farthest, NULL)) {window(_QUESTION)}, {self.metres}D) AS reach"
+        crowded = f"sites > {self.crowded_sites} AND {side > _SMALLEST_SIDE} AS crowded"
+        bounded = stocked.selectExpr("*", enough).selectExpr("*", reach)
+        return bounded.where(f"nearest <= reach + {_MARGIN}D").selectExpr(*asked.columns, crowded)
 
-    def _search(self, questions: DataFrame, offers: DataFrame, radius: float) -> DataFrame:
+    def _search(self, asked: DataFrame, offers: DataFrame) -> DataFrame:
         periods = f"sequence(first_day div {_PERIOD_DAYS}, last_day div {_PERIOD_DAYS})"
-        offered = _in_cells(offers, radius).selectExpr(
+        offered = offers.selectExpr(
             "* EXCEPT (x, y)", "x AS offer_x", "y AS offer_y", f"explode({periods}) AS period"
         )
-        asked = _and_adjacent(_in_cells(questions, radius)).selectExpr(
-            "*", f"day div {_PERIOD_DAYS} AS period"
-        )
         distance = "sqrt((x - offer_x) * (x - offer_x) + (y - offer_y) * (y - offer_y))"
-        within_reach = (
-            asked.join(offered, [*_CELL, "period"])
-            .where(f"day BETWEEN first_day AND last_day AND {distance} <= {radius}D")
+        return (
+            asked.selectExpr("*", f"day div {_PERIOD_DAYS} AS period")
+            .join(offered, [*_CELL, "period"])
+            .where(f"day BETWEEN first_day AND last_day AND {distance} <= {self.metres}D")
             .selectExpr(*_QUESTION, "comparable", "price_m2", "first_day", f"{distance} AS distance")
         )
-        return top_rows(within_reach, _QUESTION, "distance, first_day DESC, comparable", self.count)
 
 
-def _in_cells(rows: DataFrame, radius: float) -> DataFrame:
-    """Add the grid cell of each row; cells exceed ``radius`` slightly, so rounding loses no pair."""
-    side = radius * 1.001
+def _stock(asked: DataFrame, offers: DataFrame) -> DataFrame:
+    """For each cell and day asked about that has offers: how many, and the cell's number of ``sites``.
+
+    This is a running total over one row per cell and day, which the calendar bounds.
+    """
+    changes = offers.selectExpr(*_CELL, "inline(array((first_day, 1, false), (last_day + 1 AS first_day, -1, false)))")
+    events = asked.selectExpr(*_CELL, "day", "0 AS change", "true AS is_asked").union(changes)
+    days = events.groupBy(*_CELL, "day").agg(*named(change="sum(change)", is_asked="bool_or(is_asked)"))
+    running = days.selectExpr("*", f"sum(change) {rows_so_far(_CELL, 'day')} AS on_offer")
+    sites = offers.groupBy(*_CELL).agg(*named(sites="count(DISTINCT x, y)"))
+    return running.where("is_asked AND on_offer > 0").drop("change", "is_asked").join(sites, _CELL)
+
+
+def _in_cells(rows: DataFrame, side: float) -> DataFrame:
     return rows.selectExpr("*", f"floor(x / {side}D) AS cell_x", f"floor(y / {side}D) AS cell_y")
 
 
-def _and_adjacent(rows: DataFrame) -> DataFrame:
-    """Each row once for its own cell and once for each of the eight around it."""
+def _spread(rows: DataFrame, cells: str) -> DataFrame:
+    """Each row once for every combination of the ``cells`` that its own gives along each axis."""
     for axis in ("cell_x", "cell_y"):
-        around = f"explode(array({axis} - 1, {axis}, {axis} + 1)) AS {axis}"
-        rows = rows.selectExpr(f"* EXCEPT ({axis})", around)
+        rows = rows.selectExpr(f"* EXCEPT ({axis})", f"explode({cells.format(cell=axis)}) AS {axis}")
     return rows

@@ -3,20 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deedworks.functions.codes import in_departments, with_parcel_codes
-from deedworks.geo import shapes
+from deedworks.geo import sales_map, shapes
 from deedworks.geo.comparables import ComparableSearch
 from deedworks.geo.footprints import dissolved_outlines, sales_per_tile, with_footprints
 from deedworks.geo.neighbours import adjacent_parcels, assembled_stretches
 from deedworks.market.dwellings import read_dwellings
 from deedworks.model.entities import SALE_PARCEL
 from deedworks.model.sales_model import Detail, SalesModel
-from deedworks.operators.staging import scratch_path
+from deedworks.operators.staging import scratch_path, stage
 from deedworks.sources.store import TableStore
 from deedworks.sources.tables import read_table
 
 
-def _geometries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return shapes.parcel_geometries(read_table(spark, data_dir, "parcel_shapes"))
+def _geometries(wanted: DataFrame, data_dir: str) -> DataFrame:
+    return shapes.parcel_geometries(read_table(wanted.sparkSession, data_dir, "parcel_shapes"), wanted)
 
 
 def parcel_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,34 +34,34 @@ def communes_to_locate(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = with_parcel_codes(in_departments(read_table(spark, data_dir, "deed_lines")))
     parcels = lines.select("idpar").distinct()
-    return shapes.coverage_by_commune(parcels, _geometries(spark, data_dir))
+    return shapes.coverage_by_commune(parcels, _geometries(parcels, data_dir))
 
 
 def locate_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unit sold, at its parcel's locator point."""
-    units = SalesModel.from_folder(spark, data_dir, Detail.UNITS).rows("local")
-    named_units = units.select("file_name", "no_ligne", "idmutinvar", "idpar")
-    return shapes.locate(named_units, _geometries(spark, data_dir), "geomloc", "x", "y")
+    model = SalesModel.from_folder(spark, data_dir, Detail.UNITS)
+    named_units = model.rows("local").select("file_name", "no_ligne", "idmutinvar", "idpar")
+    return shapes.locate(named_units, _geometries(model.lines, data_dir), "geomloc", "x", "y")
 
 
 def locate_sale_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each parcel of each clause, with its locator point, outline and area."""
-    model = SalesModel.from_folder(spark, data_dir, read_once=True)
+    model = SalesModel.from_folder(spark, data_dir)
     parcels = model.rows("disposition_parcelle").select(*SALE_PARCEL)
-    return shapes.locate(parcels, _geometries(spark, data_dir), "geomloc", "geompar", "area")
+    return shapes.locate(parcels, _geometries(model.lines, data_dir), "geomloc", "geompar", "area")
 
 
 def sale_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three geometries per sale: its units' points, all its parcels, and its sold parcels."""
     model = SalesModel.from_folder(spark, data_dir)
     sales = model.sales.select("idmutinvar", "coddep")
-    return with_footprints(sales, model.parcels_of_sales, _geometries(spark, data_dir)).drop("coddep")
+    return with_footprints(sales, model.parcels_of_sales, _geometries(model.lines, data_dir)).drop("coddep")
 
 
 def dissolved_sale_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale's parcel outlines merged into their true union, without inner borders."""
     model = SalesModel.from_folder(spark, data_dir)
-    return dissolved_outlines(model.sales, model.parcels_of_sales, _geometries(spark, data_dir))
+    return dissolved_outlines(model.sales, model.parcels_of_sales, _geometries(model.lines, data_dir))
 
 
 def projection_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def sales_by_map_tile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and sold parcels per 500-metre map tile."""
     model = SalesModel.from_folder(spark, data_dir)
     dated = model.with_sale(model.parcels_of_sales, "datemut")
-    return sales_per_tile(dated, _geometries(spark, data_dir))
+    return sales_per_tile(dated, _geometries(model.lines, data_dir))
 
 
 def parcel_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,12 +84,21 @@ def parcel_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearby_comparables(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each dwelling sale, the five nearest of its kind within 500 metres and two years before."""
-    dwellings = read_dwellings(spark, data_dir)
-    return ComparableSearch().run(shapes.locate(dwellings, _geometries(spark, data_dir), "x", "y"))
+    dwellings = stage(read_dwellings(spark, data_dir), "dwellings")
+    return ComparableSearch().run(shapes.locate(dwellings, _geometries(dwellings, data_dir), "x", "y"))
 
 
 def land_assemblies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of adjoining parcels that changed hands through several sales in one year."""
     model = SalesModel.from_folder(spark, data_dir)
     sold = model.with_sale(model.parcels_of_sales.where("sold"), "anneemut")
-    return assembled_stretches(sold, _geometries(spark, data_dir))
+    return assembled_stretches(sold, _geometries(model.lines, data_dir))
+
+
+def export_sales_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each sale's outline as GeoJSON in degrees; return its properties and extent as read back."""
+    model = SalesModel.from_folder(spark, data_dir, Detail.TYPES | Detail.PRICES)
+    sales = model.with_price(model.typed_sales())
+    folder = scratch_path(spark, "map")
+    sales_map.write_features(with_footprints(sales, model.parcels_of_sales, _geometries(model.lines, data_dir)), folder)
+    return sales_map.read_extents(spark, folder)

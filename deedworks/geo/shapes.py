@@ -9,6 +9,8 @@ from deedworks.operators.concurrency import side_by_side
 from deedworks.operators.joins import lookup
 from deedworks.sources.store import TableStore
 
+SET_ASIDE = "shapes_set_aside"
+
 _DEPARTMENT = department_of("idpar")
 _CONFORMS = f"(idpar IS NOT NULL AND srid <=> {projection_of(_DEPARTMENT)})"
 
@@ -29,8 +31,13 @@ def chosen_shapes(shapes: DataFrame) -> DataFrame:
     )
 
 
-def parcel_geometries(shapes: DataFrame) -> DataFrame:
-    """Each parcel's locator and multipolygon outline with their measures; null where unreadable."""
+def parcel_geometries(shapes: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """Each parcel's locator and multipolygon outline with their measures; null where unreadable.
+
+    Most of a cadastre is never sold. Given ``wanted`` rows, only the shapes of their ``idpar`` are decoded.
+    """
+    if wanted is not None:
+        shapes = shapes.join(wanted.select("idpar").distinct(), "idpar", "semi")
     read = chosen_shapes(shapes).select(
         "*", read_point("geomloc").alias("locator"), measure_outline("geompar").alias("outline")
     )
@@ -49,8 +56,8 @@ def store_shapes(store: TableStore, shapes: DataFrame) -> None:
     """Write ``parcel_geometry`` by department, and the unusable rows as ``shapes_set_aside``."""
     side_by_side(
         store.spark,
-        lambda: store.replace("parcel_geometry", parcel_geometries(shapes), by_department=True),
-        lambda: store.replace("shapes_set_aside", shapes_set_aside(shapes)),
+        lambda: store.replace("parcel_geometry", parcel_geometries(shapes), divide_by="coddep"),
+        lambda: store.replace(SET_ASIDE, shapes_set_aside(shapes)),
     )
 
 

@@ -122,11 +122,19 @@ def test_dissolving_crossing_triangles_covers_exactly_what_they_cover(spark):
     dissolved = _dissolve(spark, [[polygon(ring) for ring in sale] for sale in sales])
     for row, sale in zip(dissolved, sales, strict=True):
         polygons = polygons_in(row.geompar)
-        assert row.area == pytest.approx(sum(_signed_area(ring) for rings in polygons for ring in rings))
+        areas = [[abs(_signed_area(ring)) for ring in rings] for rings in polygons]
+        assert row.area == pytest.approx(sum(shell - sum(holes) for shell, *holes in areas))
         for x, y in ((draw.uniform(0, 6), draw.uniform(0, 6)) for _ in range(150)):
             assert sum(_covers(rings, x, y) for rings in polygons) == any(_covers([t], x, y) for t in sale)
 
 
+def test_dissolving_thousands_of_parcels_in_a_north_south_line(spark):
+    apart = [polygon(box(0, 2 * step)) for step in range(3000)]
+    ladder = [polygon(box(step % 2, 3 * step, 4, 3), box(2, 3 * step + 1)) for step in range(3000)]
+    found = [(row.n_polygons, row.area, row.perimeter) for row in _dissolve(spark, [apart, ladder])]
+    assert found == [(3000, 3000, 12_000), (1, 33_000, 3000 * 18 - 2999 * 6)]
+
+
 def test_every_sale_with_an_outline_is_dissolved_to_no_more_than_its_parts(spark, awkward_dir):
     footprints = queries.sale_footprints(spark, awkward_dir).where("n_outlines > 0")
     gathered = dict(rows_of(footprints, "idmutinvar", "area"))

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedworks.learning import price_index
 from deedworks.learning.segments import market_segments
-from deedworks.learning.unit_types import log_accuracy, predict_types
+from deedworks.learning.unit_types import predict_types, store_predictions
 from deedworks.learning.valuation import value_latest_year
 from deedworks.market.dwellings import read_dwellings, resales
 from deedworks.model.sales_model import Detail, SalesModel
 from deedworks.operators.staging import scratch_path
+from deedworks.sources.store import TableStore
 
 
 def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,8 +27,7 @@ def dwelling_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def unit_type_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted types for untyped units, and for the last year's typed ones as a test."""
     predictions = predict_types(SalesModel.from_folder(spark, data_dir, Detail.UNITS | Detail.LOTS))
-    log_accuracy(predictions)
-    return predictions
+    return store_predictions(TableStore(spark, scratch_path(spark, "unit-types")), predictions)
 
 
 def commune_market_segments(spark: SparkSession, data_dir: str) -> DataFrame:

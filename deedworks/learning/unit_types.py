@@ -1,7 +1,5 @@
 """Learning a unit's type from its size and surroundings, to type the units that come without one."""
 
-import logging
-
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -12,8 +10,9 @@ from deedworks.model.entities import SALE_PARCEL
 from deedworks.model.sales_model import SalesModel
 from deedworks.operators.joins import lookup
 from deedworks.operators.staging import stage, stage_and_measure
+from deedworks.sources.store import TableStore
 
-logger = logging.getLogger(__name__)
+ACCURACY = "unit_type_accuracy"
 
 _LABELLED = "coalesce(codtyploc BETWEEN 1 AND 4, false)"
 
@@ -70,7 +69,10 @@ def accuracy_by_type(predictions: DataFrame) -> DataFrame:
     return tested.agg(*named(n_units="count(*)", accuracy="count_if(predicted = codtyploc) / count(*)"))
 
 
-def log_accuracy(predictions: DataFrame) -> None:
-    """Log the test accuracy of each type."""
-    for code, n_units, accuracy in sorted(accuracy_by_type(predictions).collect()):
-        logger.info("type %d: %.1f%% of %d test units right", code, 100 * accuracy, n_units)
+def store_predictions(store: TableStore, predictions: DataFrame) -> DataFrame:
+    """Publish the predictions together with the table ``unit_type_accuracy``; return them as stored."""
+    store.replace("unit_type_predictions", predictions)
+    stored = store.read("unit_type_predictions")
+    store.replace(ACCURACY, accuracy_by_type(stored))
+    store.publish()
+    return stored

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedworks.market import parcels, price_levels, turnover
+from deedworks.market import parcels, price_levels, tracing, turnover
 from deedworks.market.dwellings import read_dwellings, resales
 from deedworks.model.sales_model import Detail, SalesModel
+from deedworks.operators.staging import scratch_path
+from deedworks.sources.store import TableStore
 from deedworks.sources.tables import read_table
 
 
@@ -47,7 +49,8 @@ def land_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bare_land_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices per square metre of each type of bare land, by department and year."""
-    return turnover.land_prices(_priced_types(spark, data_dir))
+    model = SalesModel.from_folder(spark, data_dir, Detail.PRICES | Detail.TYPES & ~Detail.UNITS)
+    return turnover.land_prices(model.with_price(model.bare_land_sales()))
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,3 +76,9 @@ def trimmed_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distributions of the price per square metre, by department and nationally."""
     return price_levels.price_quantiles(read_dwellings(spark, data_dir))
+
+
+def trace_dwellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each house or flat sold, recognised across sales without the registry's unit number."""
+    model = SalesModel.from_folder(spark, data_dir, Detail.UNITS | Detail.LOTS)
+    return tracing.store_traces(TableStore(spark, scratch_path(spark, "traces")), model).drop("codtyploc")

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 
 from deedworks.functions.expressions import named
+from deedworks.model.entities import priced_sales
 from deedworks.model.rollups import with_rollups
 from deedworks.model.sales_model import SalesModel
-from deedworks.model.typology import IS_BUILT, prefixes_of
+from deedworks.model.typology import prefixes_of
 from deedworks.operators.groups import top_rows, window
 from deedworks.operators.joins import lookup
 from deedworks.operators.medians import exact_medians
@@ -23,10 +24,8 @@ def and_nationally(rows: DataFrame) -> DataFrame:
 
 def commune_markets(model: SalesModel) -> DataFrame:
     """Sales, turnover, median price and what was sold, per year and first commune of the sale."""
-    communes = model.lines.groupBy("idmutinvar").agg(*named(codinsee="min(left(idpar, 5))"))
-    sales = with_rollups(
-        model.priced_sales.join(communes, "idmutinvar"), model.unit_rollup(), model.land_rollup()
-    )
+    priced = priced_sales(model.lines, codinsee="left(idpar, 5)")
+    sales = with_rollups(priced, model.unit_rollup(), model.land_rollup())
     market = ("codinsee", "anneemut")
     sold = {"n_houses": "nblocmai", "n_flats": "nblocapt", "built_area": "sbati", "land_area": "sterr"}
     markets = exact_medians(
@@ -66,10 +65,10 @@ def totals_by_type(typed_sales: DataFrame, property_types: DataFrame) -> DataFra
     )
 
 
-def land_prices(typed_sales: DataFrame) -> DataFrame:
+def land_prices(bare_land_sales: DataFrame) -> DataFrame:
     """Mean and exact median price per square metre of bare land, by department, year and type."""
     market = (*_DEPARTMENT_YEAR, "codtypbien")
-    bare = typed_sales.where(f"NOT {IS_BUILT} AND valeurfonc > 0 AND sterr > 0")
+    bare = bare_land_sales.where("valeurfonc > 0 AND sterr > 0")
     return exact_medians(
         stage(bare.select(*market, "valeurfonc", "sterr"), "land-sales"),
         market,

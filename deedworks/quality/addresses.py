@@ -1,9 +1,9 @@
 """Grouping the spellings of an address, so that sales can be followed by place.
 
-Spellings mean one place if they share commune, street code, house number and letter, and their
-street names are alike. Each is compared only with the most used spelling of its group, never with
-all the others. A spelling without a street code borrows that of the commune's only street of its
-name. One that names no street at all says nothing about a place and stays alone.
+Spellings mean one place if they share commune, street code, kind of street, house number and letter,
+and their street names are alike. Each is compared only with the most used spelling of its group, never
+with all the others. A spelling that lacks the kind or the code borrows it, if the commune leaves only
+one choice. One that names no street at all says nothing about a place and stays alone.
 """
 
 from pyspark.sql import DataFrame
@@ -18,10 +18,23 @@ from deedworks.operators.staging import stage
 _ACCENTED = "ÀÁÂÃÄÅÇÈÉÊËÌÍÎÏÑÒÓÔÕÖÙÚÛÜÝŸ"
 _UNACCENTED = "AAAAAACEEEEIIIINOOOOOUUUUYY"
 
-# Two names are alike if, letters added to the shorter one aside, at most this many differ.
-_TYPING_ERRORS = 2
+# Two names are alike if at most two letters and a fifth of them differ, or if one only adds words at its end.
+_ALIKE = """
+    levenshtein(street, usual) <= least(2, greatest(length(street), length(usual)) div 5)
+    OR startswith(street, usual || ' ') OR startswith(usual, street || ' ')"""
 
-_DOOR = ("codinsee", "street_id", "no_voie", "letter")
+# Kinds of street that deliveries also spell out, with the registry's abbreviations.
+_STREET_KINDS = {
+    "ALLEE": "ALL",
+    "AVENUE": "AV",
+    "BOULEVARD": "BD",
+    "CHEMIN": "CHE",
+    "IMPASSE": "IMP",
+    "PLACE": "PL",
+    "ROUTE": "RTE",
+}
+
+_DOOR = ("codinsee", "street_id", "kind", "no_voie", "letter")
 
 
 def plain_text(text: str) -> str:
@@ -32,7 +45,7 @@ def plain_text(text: str) -> str:
 
 def places_of_addresses(lines: DataFrame) -> DataFrame:
     """For each ``address_key`` of kept lines, ``place_id``: the key of its most used spelling."""
-    parts = ("left(idpar, 5) AS codinsee", "no_voie", "b_t_q", "code_voie", "voie")
+    parts = ("left(idpar, 5) AS codinsee", "no_voie", "b_t_q", "type_de_voie", "code_voie", "voie")
     spellings = first_line(lines, ["address_key"], *parts, n_lines="count(*)").select(
         "address_key",
         "codinsee",
@@ -40,23 +53,21 @@ def places_of_addresses(lines: DataFrame) -> DataFrame:
         *named(
             letter=plain_text("b_t_q"),
             code=f"lpad({plain_text('code_voie')}, greatest(4, length(trim(code_voie))), '0')",
+            kind=plain_text("type_de_voie"),
             street=plain_text("voie"),
             preference="struct(voie IS NULL AS unnamed, -n_lines AS rarity, address_key)",
         ),
     )
-    spellings = stage(spellings, "spellings")
-
-    by_name = ["codinsee", "street"]
-    only_code = "if(min(code) = max(code), min(code), NULL)"
-    streets = spellings.where("street IS NOT NULL").groupBy(*by_name).agg(*named(only_code=only_code))
-    street_id = "coalesce(code, only_code, concat('name:', street), concat('key:', address_key))"
-    doors = lookup(spellings, streets, by_name).selectExpr("*", f"{street_id} AS street_id")
-    doors = stage(doors, "doors")
+    spellings = stage(spellings.replace(_STREET_KINDS, subset="kind"), "spellings")
+    spellings = _borrowed(spellings, "kind", ["codinsee", "code"])
+    spellings = _borrowed(spellings, "kind", ["codinsee", "street"])
+    spellings = _borrowed(spellings, "code", ["codinsee", "kind", "street"])
+    street_id = "coalesce(code, concat('name:', street), concat('key:', address_key)) AS street_id"
+    doors = spellings.selectExpr("*", street_id)
 
     usual = doors.groupBy(*_DOOR).agg(*named(usual="min_by(street, preference)"))
-    errors = "levenshtein(street, usual) - abs(length(street) - length(usual))"
     named_doors = lookup(doors, usual, _DOOR).selectExpr(
-        *_DOOR, "address_key", "preference", f"if({errors} > {_TYPING_ERRORS}, street, usual) AS street"
+        *_DOOR, "address_key", "preference", f"if(street IS NULL OR {_ALIKE}, usual, street) AS street"
     )
     named_doors = stage(named_doors, "places")
     place = [*_DOOR, "street"]
@@ -68,6 +79,14 @@ def places_of_addresses(lines: DataFrame) -> DataFrame:
     )
 
 
+def _borrowed(spellings: DataFrame, part: str, keys: list[str]) -> DataFrame:
+    """Fill in a missing ``part`` where all spellings with the same ``keys``, the last one given, agree on it."""
+    agreed = named(agreed=f"if(min({part}) = max({part}), min({part}), NULL)")
+    lenders = spellings.where(f"{keys[-1]} IS NOT NULL").groupBy(*keys).agg(*agreed)
+    filled = f"* EXCEPT ({part}, agreed)", f"coalesce({part}, agreed) AS {part}"
+    return stage(lookup(spellings, lenders, keys).selectExpr(*filled), "spellings")
+
+
 def sales_by_place(model: SalesModel) -> DataFrame:
     """Each spelling with its place, and that place's number of sales and first and last date."""
     places = stage(places_of_addresses(model.lines), "addresses")

@@ -84,6 +84,7 @@ def likely_doubles(model: SalesModel) -> DataFrame:
 
     A correction changes a block's fingerprint, so the load takes it for a new sale. Sets of parcels
     are compared by their size, ends and a 128-bit checksum, so that none has to be gathered.
+    The few that match are then compared parcel by parcel.
     """
     parcel_set = """struct(
         count(*) AS size, min(idpar) AS least, max(idpar) AS greatest,
@@ -99,9 +100,14 @@ def likely_doubles(model: SalesModel) -> DataFrame:
         *alike, "idmutinvar AS original", "file_name AS original_file", "valeurfonc AS original_price"
     )
     doubles = lookup(sales.where(IS_OPEN_DATA_SALE), repeated, alike, "inner")
-    return doubles.where("file_name != original_file").selectExpr(
+    doubles = doubles.where("file_name != original_file").selectExpr(
         "idmutinvar", "original", "file_name", "original_file", "valeurfonc AS price", "original_price"
     )
+    doubles, named_parcels = stage(doubles, "doubles"), model.parcels_of_sales.select("idmutinvar", "idpar")
+    # Both sets have the same size, so they are equal unless the original lacks one of the double's parcels.
+    claimed = lookup(named_parcels, doubles.select("idmutinvar", "original"), ["idmutinvar"], "inner")
+    lacking = lookup(claimed, named_parcels.toDF("original", "idpar"), ["original", "idpar"], "anti")
+    return lookup(doubles, lacking.select("idmutinvar"), ["idmutinvar"], "anti")
 
 
 def area_mismatches(land: DataFrame, geometries: DataFrame, tolerance: float = 0.25) -> DataFrame:

@@ -56,8 +56,9 @@ def suspected_double_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def declared_area_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sold parcels whose declared land area is more than a quarter off the drawn outline's."""
-    land = SalesModel.from_folder(spark, data_dir, Detail.LAND, read_once=True).rows("suf")
-    return conflicts.area_mismatches(land, parcel_geometries(read_table(spark, data_dir, "parcel_shapes")))
+    model = SalesModel.from_folder(spark, data_dir, Detail.LAND)
+    geometries = parcel_geometries(read_table(spark, data_dir, "parcel_shapes"), model.lines.where("has_land"))
+    return conflicts.area_mismatches(model.rows("suf"), geometries)
 
 
 def merge_address_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,15 +9,17 @@ import pytest
 from deedworks.learning.price_index import repeat_sales_index
 from deedworks.learning.queries import unit_type_model
 from deedworks.learning.segments import market_segments
-from deedworks.learning.unit_types import predict_types
+from deedworks.learning.unit_types import ACCURACY, predict_types, store_predictions
 from deedworks.learning.valuation import value_latest_year
 from deedworks.market.dwellings import dwelling_sales, read_dwellings, resales
 from deedworks.market.price_levels import price_quantiles
+from deedworks.market.tracing import SCORES, store_traces
 from deedworks.model.sales_model import Detail, SalesModel
 from deedworks.operators.staging import stage
 from deedworks.quality.addresses import sales_by_place
 from deedworks.quality.queries import approx_busiest_parcels, approx_distinct_assets
 from deedworks.quality.sizing import busiest_parcels
+from deedworks.sources.store import TableStore
 from tests.builders import line, rows_of, staged, unit
 from tests.comparison import defined_rows
 
@@ -123,6 +125,22 @@ def test_unit_types_are_mostly_right_on_the_held_out_year(spark, larger_dir):
     assert not units[units.role == "fill"].codtyploc.between(1, 4).any()
 
 
+def test_the_accuracy_of_each_unit_type_is_published(spark, tmp_path):
+    rows = [("test", 1, 1), ("test", 1, 2), ("test", 2, 2), ("fill", None, 1)]
+    store_predictions(TableStore(spark, str(tmp_path)), spark.createDataFrame(rows, ["role", "codtyploc", "predicted"]))
+    assert rows_of(TableStore(spark, str(tmp_path)).read(ACCURACY)) == [(1, 2, 0.5), (2, 1, 1)]
+
+
+def test_traced_dwellings_mostly_agree_with_the_registry_numbers(spark, larger_dir, tmp_path):
+    model = SalesModel.from_folder(spark, larger_dir, Detail.UNITS | Detail.LOTS)
+    units = _pandas(store_traces(TableStore(spark, str(tmp_path)), model)).dropna(subset="idloc_reel")
+    pairs = units.merge(units, on=["idpar", "codtyploc"]).query("idmutinvar_x < idmutinvar_y")
+    true, found = pairs.idloc_reel_x == pairs.idloc_reel_y, pairs.dwelling_x == pairs.dwelling_y
+    scores = TableStore(spark, str(tmp_path)).read(SCORES).first()
+    assert (scores.recall, scores.precision) == pytest.approx((found[true].mean(), true[found].mean()))
+    assert scores.n_true >= 500 and scores.recall >= 0.8 and scores.precision >= 0.9
+
+
 @pytest.mark.parametrize("n_training", [0, 1, 2])
 def test_models_cope_with_next_to_no_training_rows(spark, tmp_path, n_training):
     earlier = [

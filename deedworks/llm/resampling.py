@@ -74,8 +74,7 @@ def resample(
     if not 0 < share <= 1:
         raise ValueError("share must be above 0 and at most 1")
     texts = whole_texts(docs)
-    ids = target_ids.selectExpr("bigint(doc_id) AS doc_id", "true AS is_target").distinct()
-    sample = ids.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(max_target_docs)
+    sample = _sampled(target_ids, max_target_docs, seed).withColumn("is_target", F.lit(True))
     raw, target = _count_grams(texts.join(F.broadcast(sample), "doc_id", "left"), buckets)
     expected = raw * (target.sum() / max(raw.sum(), 1))
     ratios = docs.sparkSession.sparkContext.broadcast(np.log((target + _SMOOTHING) / (expected + _SMOOTHING)))
@@ -104,6 +103,13 @@ def resample(
     return Resampling(keyed.withColumn("kept", kept), F.coalesce(weight + noise >= cut, F.lit(False)))
 
 
+def _sampled(rows: DataFrame, size: int, seed: int) -> DataFrame:
+    """The ``size`` distinct ids with the least hashes; only about twice as many are brought together."""
+    ids = rows.selectExpr("bigint(doc_id) AS doc_id").distinct()
+    draw = F.expr(f"shiftrightunsigned(xxhash64({seed}, doc_id), 12) / {1 << 52}")
+    return ids.where(draw * ids.count() < 2 * size + 64).orderBy(draw, "doc_id").limit(size)
+
+
 def _count_grams(texts: DataFrame, buckets: int) -> np.ndarray:
     """The raw and the target count of each bucket; one row per bucket is gathered."""
     partial_counts = texts.selectExpr("text", "is_target IS NOT NULL AS is_target").mapInArrow(

@@ -8,13 +8,13 @@ product. Every candidate pair meets in exactly one task, and no bucket is capped
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 
 from deedworks.functions.expressions import named
 from deedworks.llm.batches import GOLDEN, Words, expand, mix, slices
@@ -23,9 +23,13 @@ from deedworks.llm.documents import ROW_KEY, salted_lookup, whole_texts
 from deedworks.llm.workspace import phased
 from deedworks.operators.components import connected_components
 from deedworks.operators.joins import lookup
-from deedworks.operators.staging import stage
+from deedworks.operators.staging import stage, stage_and_measure
 
 _MATRIX_CELLS = 1 << 22
+_SUMMARY = "text_no bigint, links bigint, root bigint"
+
+# From this many blocks on, a family is worth a pass that may spare comparing them with each other.
+_SCOUTED_BLOCKS = 12
 
 
 @dataclass(frozen=True)
@@ -55,7 +59,7 @@ class Similarity:
 
 
 @phased
-def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = True) -> DataFrame:
     """Per input row: ``doc_id``, ``class_id``, ``n_links``, ``class_size``, ``kept`` and ``row_key``.
 
     ``n_links`` counts the other rows that are similar to this one, its exact copies included. A class
@@ -63,14 +67,16 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     shorter than an n-gram is one n-gram, so texts without words form one class. Null ids count as the
     largest, different texts under one id are ordered by their SHA-256, and repeated rows are linked
     to each other and share one verdict.
+
+    Without ``count_links`` the classes are the same, but ``n_links`` is left out. Texts known to be
+    connected then need no comparing, so even a huge family costs only in proportion to its size.
     """
     corpus = DistinctTexts(docs)
-
-    def summarise(meeting: pa.Table) -> pa.Table:
-        return _summary(meeting, similarity)
-
-    meetings = _meetings(corpus, similarity)
-    found = stage(meetings.applyInArrow(summarise, "text_no bigint, links bigint, root bigint"), "links")
+    blocks = _Blocks(corpus, similarity)
+    scouted = None if count_links else blocks.connect_large_families()
+    found = stage(blocks.compare(_summary, _SUMMARY), "links")
+    if scouted is not None:
+        found = found.union(scouted)
     linked = stage(found.groupBy("text_no").agg(*named(links="sum(links)", node="string(min(root))")), "linked")
     # Each task has already merged what it saw, so only texts that met in several leave edges.
     edges = found.join(linked, "text_no").selectExpr("string(root) AS a", "node AS b")
@@ -87,7 +93,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     verdicts = salted_lookup(texts.select("digest", "n_links", "class"), classes, ["class"], "digest")
     rows = whole_texts(docs).selectExpr("doc_id", f"{ROW_KEY} AS row_key", f"{TEXT_DIGEST} AS digest")
     return salted_lookup(stage(rows, "digests"), verdicts, ["digest"], "row_key").selectExpr(
-        "doc_id", "class_id", "n_links", "class_size", "row_key = kept_key AS kept", "row_key"
+        "doc_id", "class_id", *["n_links"] * count_links, "class_size", "row_key = kept_key AS kept", "row_key"
     )
 
 
@@ -98,58 +104,92 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     A text is named by the smallest id among its copies. The result grows with the square of a
     family of near copies, which ``similarity_classes`` avoids.
     """
-
-    def list_links(meeting: pa.Table) -> pa.Table:
-        one, other, jaccard = _links(meeting, similarity)
-        ends = np.sort(meeting["text_no"].to_numpy()[np.stack([one, other])], axis=0)
-        return pa.table({"left_no": ends[0], "right_no": ends[1], "jaccard": jaccard})
-
     corpus = DistinctTexts(docs)
-    pairs = _meetings(corpus, similarity).applyInArrow(list_links, "left_no bigint, right_no bigint, jaccard double")
+    pairs = _Blocks(corpus, similarity).compare(_pairs, "left_no bigint, right_no bigint, jaccard double")
     for side in ("left", "right"):
         pairs = lookup(pairs, corpus.index.selectExpr(f"text_no AS {side}_no", f"doc_id AS {side}_id"), [f"{side}_no"])
     return pairs.select("left_id", "right_id", "jaccard")
 
 
-def _meetings(corpus: DistinctTexts, similarity: Similarity) -> GroupedData:
-    return corpus.texts(_seats(corpus.texts(), similarity)).groupBy("block", "party")
-
-
-@phased
-def _seats(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Where each ``text_no`` is compared: in which ``block``, with which ``party``, and if as ``resident``."""
-    signed = texts.mapInArrow(partial(_sign_partition, similarity), "text_no bigint, grams bigint, bands array<bigint>")
-    least_weight = math.ceil(similarity.block_grams / similarity.block_texts)
-    banded = stage(signed, "signatures").selectExpr(
-        "text_no", f"greatest(grams, {least_weight}) AS weight", "explode(bands) AS band"
-    )
-    buckets = banded.groupBy("band").agg(*named(leader="min(text_no)", texts="count(*)")).where("texts > 1")
-    members = stage(lookup(banded, buckets.drop("texts"), ["band"], "inner"), "members")
+class _Blocks:
+    """The texts that share a band with another, each with its ``home`` block.
 
-    def share(load: str, seed: int) -> str:
-        return f"pmod(xxhash64({seed}, text_no), ceil({load} / {similarity.block_grams}))"
+    A text follows the first text of all its buckets, its ``leader``, and the followers of one leader
+    are a family. A negative leader marks a family whose texts are known to be connected.
+    """
 
-    followers = stage(members.groupBy("text_no", "weight").agg(*named(leader="min(leader)")), "followers")
-    families = followers.groupBy("leader").agg(*named(load="sum(weight)"))
-    homes = salted_lookup(followers, families, ["leader"], "text_no").selectExpr(
-        "text_no", "weight", f"struct(load, xxhash64(leader, {share('load', 0)}) AS block) AS home"
-    )
-    homes = stage(homes, "homes")
-
-    # The text of the smaller family travels, so that a stray candidate never moves a large one.
-    housed = members.select("text_no", "band").join(homes, "text_no")
-    hosts = housed.selectExpr("band", "home AS host").distinct()
-    visits = lookup(housed, hosts, ["band"], "inner").where("host > home")
-    visits = stage(visits.select("text_no", "weight", "host.block").distinct(), "visits")
-    crowds = visits.groupBy("block").agg(*named(crowd="sum(weight)"))
-    visitors = lookup(visits, crowds, ["block"]).selectExpr(
-        "text_no", "block", f"{share('crowd', 1)} AS party", "false AS resident"
-    )
-    parties = f"sequence(0L, ceil(coalesce(crowd, 1) / {similarity.block_grams}) - 1)"
-    residents = lookup(homes.select("text_no", "home.block"), crowds, ["block"]).selectExpr(
-        "text_no", "block", f"explode({parties}) AS party", "true AS resident"
-    )
-    return residents.unionByName(visitors)
+    def __init__(self, corpus: DistinctTexts, similarity: Similarity):
+        self._corpus, self._similarity = corpus, similarity
+        signed = corpus.texts().mapInArrow(
+            partial(_sign_partition, similarity), "text_no bigint, grams bigint, bands array<bigint>"
+        )
+        least_weight = math.ceil(similarity.block_grams / similarity.block_texts)
+        banded = stage(signed, "signatures").selectExpr(
+            "text_no", f"greatest(grams, {least_weight}) AS weight", "explode(bands) AS band"
+        )
+        buckets = banded.groupBy("band").agg(*named(leader="min(text_no)", texts="count(*)")).where("texts > 1")
+        self._members = stage(lookup(banded, buckets.drop("texts"), ["band"], "inner"), "members")
+        self._any_connected = False
+        self._settle(self._members.groupBy("text_no", "weight").agg(*named(leader="min(leader)")))
+
+    def connect_large_families(self) -> DataFrame | None:
+        """Send each large family's leader to its blocks; return the summaries, if there is such a family."""
+        large_load = _SCOUTED_BLOCKS * self._similarity.block_grams
+        if self._largest_load < large_load:
+            return None
+        large = self._homes.where(f"home.load >= {large_load}")
+        residents = large.selectExpr("text_no", "home.block", "0L AS party", "true AS resident")
+        leaders = large.selectExpr("leader", "home.block", "0L", "false").distinct()
+        found = stage(self._meet(residents.union(leaders), _summary, _SUMMARY), "scouted")
+        reached = found.selectExpr("text_no", "root AS leader", "-root AS connected").distinct()
+        marked = self._homes.join(reached, ["text_no", "leader"], "left")
+        self._any_connected = True
+        self._settle(marked.selectExpr("text_no", "weight", "coalesce(connected, leader) AS leader"))
+        return found
+
+    def compare(self, judge: Callable[[pa.Table, Similarity], pa.Table], schema: str) -> DataFrame:
+        """What ``judge`` makes of every meeting of a block with a party of its visitors."""
+        visits = stage(self._visits(), "visits")
+        crowds = visits.groupBy("block").agg(*named(crowd="sum(weight)"))
+        visitors = lookup(visits, crowds, ["block"]).selectExpr(
+            "text_no", "block", f"pmod(xxhash64(1, text_no), {self._parts('crowd')}) AS party", "false AS resident"
+        )
+        parties = f"sequence(0L, {self._parts('coalesce(crowd, 1)')} - 1)"
+        residents = lookup(self._homes.select("text_no", "home.block"), crowds, ["block"]).selectExpr(
+            "text_no", "block", f"explode({parties}) AS party", "true AS resident"
+        )
+        return self._meet(residents.union(visitors), judge, schema)
+
+    def _settle(self, followers: DataFrame) -> None:
+        followers = stage(followers, "followers")
+        families = followers.groupBy("leader").agg(*named(load="sum(weight)"))
+        block = f"xxhash64(leader, pmod(xxhash64(0, text_no), {self._parts('load')}))"
+        homes = salted_lookup(followers, families, ["leader"], "text_no").selectExpr(
+            "text_no", "weight", "leader", f"struct(load, {block} AS block) AS home"
+        )
+        self._homes, found = stage_and_measure(homes, "homes", largest="coalesce(max(home.load), 0)")
+        self._largest_load = found["largest"]
+
+    def _visits(self) -> DataFrame:
+        """The text of the smaller family travels, so that a stray candidate never moves a large one."""
+        housed = self._members.select("text_no", "band").join(self._homes, "text_no")
+        hosts, keys = housed.selectExpr("band", "leader AS host_leader", "home AS host").distinct(), ["band"]
+        if self._any_connected:
+            hosts = lookup(housed.select("band", "leader").distinct(), hosts, keys, "inner")
+            hosts, keys = hosts.where("leader > 0 OR leader != host_leader"), ["band", "leader"]
+        visits = lookup(housed, hosts, keys, "inner").where("host > home")
+        return visits.select("text_no", "weight", "host.block").distinct()
+
+    def _meet(self, seats: DataFrame, judge: Callable[[pa.Table, Similarity], pa.Table], schema: str) -> DataFrame:
+        similarity = self._similarity
+
+        def hold(meeting: pa.Table) -> pa.Table:
+            return judge(meeting, similarity)
+
+        return self._corpus.texts(seats).groupBy("block", "party").applyInArrow(hold, schema)
+
+    def _parts(self, load: str) -> str:
+        return f"ceil({load} / {self._similarity.block_grams})"
 
 
 def _grams(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -180,11 +220,12 @@ def _links(meeting: pa.Table, similarity: Similarity) -> tuple[np.ndarray, np.nd
     size = len(meeting)
     is_resident = meeting["resident"].to_numpy()
     residents = np.flatnonzero(is_resident)
-    rows, sets = [], []
+    rows, sets, done = [], [], 0
     for batch in slices(meeting.to_batches()):
         row, grams = _grams(batch["text"], similarity.words)
-        rows.append(row + sum(each[-1] + 1 for each in rows[-1:]))
+        rows.append(done + row)
         sets.append(grams)
+        done += len(batch)
     codes = pa.array(np.concatenate(sets)).dictionary_encode().indices.to_numpy().astype(np.int64)
     entries = np.sort(codes * size + np.concatenate(rows))
     gram, row = np.divmod(entries[np.diff(entries, prepend=-1) != 0], size)
@@ -207,6 +248,12 @@ def _links(meeting: pa.Table, similarity: Similarity) -> tuple[np.ndarray, np.nd
     return residents[one], other, jaccard[one, other]
 
 
+def _pairs(meeting: pa.Table, similarity: Similarity) -> pa.Table:
+    one, other, jaccard = _links(meeting, similarity)
+    ends = np.sort(meeting["text_no"].to_numpy()[np.stack([one, other])], axis=0)
+    return pa.table({"left_no": ends[0], "right_no": ends[1], "jaccard": jaccard})
+
+
 def _summary(meeting: pa.Table, similarity: Similarity) -> pa.Table:
     """Per linked text: how many rows it is linked to here, and the first text that these links reach."""
     meeting = meeting.sort_by("text_no")

@@ -123,9 +123,10 @@ def similarity_classes(rows: Rows) -> list[tuple]:
     links = similar_rows(rows)
     classes = [{place} for place in range(len(rows))]
     for one, other in links:
-        merged = classes[one] | classes[other]
-        for place in merged:
-            classes[place] = merged
+        if other not in classes[one]:
+            merged = classes[one] | classes[other]
+            for place in merged:
+                classes[place] = merged
     degree = Counter(place for pair in links for place in pair)
     firsts = [min((rows[place] for place in members), key=lambda row: seniority(*row)) for members in classes]
     return [

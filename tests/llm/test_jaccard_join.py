@@ -2,6 +2,7 @@
 
 import pytest
 
+from deedworks.llm import jaccard_join
 from deedworks.llm.jaccard_join import Similarity, similar_pairs, similarity_classes
 from deedworks.llm.queries import near_duplicates
 from tests.llm import brute_force
@@ -35,6 +36,21 @@ def test_classes_and_links_equal_brute_force_however_families_are_split(spark, s
     assert_rows(found.drop("row_key"), brute_force.similarity_classes(rows))
 
 
+def test_classes_alone_are_the_same_without_comparing_all_of_a_large_family(spark, monkeypatch):
+    family = [(number, f"{prose(23, 60)} {number}") for number in range(1000, 1400)]
+    rows, seats, summary = families() + family, spark.sparkContext.accumulator(0), jaccard_join._summary
+
+    def counting(meeting, similarity):
+        seats.add(len(meeting))
+        return summary(meeting, similarity)
+
+    monkeypatch.setattr(jaccard_join, "_summary", counting)
+    found = similarity_classes(frame(spark, rows), TINY_BLOCKS, count_links=False)
+    assert_rows(found.drop("row_key"), (row[:2] + row[3:] for row in brute_force.similarity_classes(rows)))
+    # Comparing the family's fifty blocks with each other would take 20,000 seats.
+    assert 0 < seats.value < 4000
+
+
 def test_pairs_equal_brute_force_and_include_the_threshold(spark):
     words = prose(40, 14).split()
     rows = [(size, " ".join(words[:size])) for size in (11, 12, 14)] + families()

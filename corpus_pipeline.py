@@ -32,7 +32,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of similar texts, keep one row: that with the smallest id."""
-    return keep_rows(docs, similarity_classes(docs).where("kept"))
+    return keep_rows(docs, similarity_classes(docs, count_links=False).where("kept"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

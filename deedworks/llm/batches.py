@@ -20,10 +20,16 @@ _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 _ROW_BYTES = 256
 
 
-def slices(batches: Iterable[pa.RecordBatch], text_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into parts of about ``text_bytes``, which bounds a task's arrays."""
+def slices(
+    batches: Iterable[pa.RecordBatch], text_bytes: int = 1 << 20, size: str | None = None
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows into parts of about ``text_bytes``, which bounds a task's arrays.
+
+    A row weighs as much as its ``text``, or as the column ``size`` says.
+    """
     for batch in batches:
-        filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES, dtype=np.int64)
+        sizes = batch[size] if size else pc.binary_length(batch["text"])
+        filled = np.cumsum(sizes.to_numpy() + _ROW_BYTES, dtype=np.int64)
         cuts = np.flatnonzero(np.diff(filled // text_bytes, prepend=-1))
         for start, end in pairwise([*cuts, len(batch)]):
             yield batch.slice(start, end - start)

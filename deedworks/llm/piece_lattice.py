@@ -4,6 +4,9 @@ The corpus is reduced to its distinct words. Their substrings are joined to the
 matching edges are grouped by word, and a higher-order aggregate folds Viterbi over them. The results
 return to the texts in two ways: a bounded number of the most frequent words, which would be hot join
 keys, are broadcast, and all others are joined to the documents that hold them.
+
+Two rare kinds of word are given to the SentencePiece library instead, which returns the same ids: very
+long ones, such as rules of dashes, and those in which BPE merges tie, such as runs of spaces.
 """
 
 import math
@@ -18,31 +21,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedworks.functions.expressions import named
-from deedworks.llm.batches import binaries, bounds_of, flat_bytes, slices
+from deedworks.llm.batches import binaries, slices
 from deedworks.llm.documents import ROW_KEY, whole_texts
-from deedworks.llm.piece_model import POSITION_STEP, PieceModel
+from deedworks.llm.piece_model import PieceModel
 from deedworks.llm.workspace import phased
 from deedworks.operators.joins import lookup
 from deedworks.operators.staging import stage_and_measure
 
-# The fold copies its paths at each step, so its cost grows with the square of a word's length.
-# Longer words, such as rules of dashes, are given to the library, which returns the same ids.
+# The fold copies its state at each step, so its cost grows with the square of a word's length.
 MAX_WORD_BYTES = 96
 FREQUENT_WORDS = 1 << 19
 
 _WORDS_PER_TASK = 16_384
-_ROWS_PER_DECODING = 256
 _SLICE_BYTES = 4 << 20
 _ID_BYTES = 4
 
 
-def encode_pieces(docs: DataFrame, model_path: str, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model_path: str, frequent_words: int = FREQUENT_WORDS, decode: bool = False
+) -> DataFrame:
     """Per input row: ``doc_id``, ``row_key`` and the piece ``ids`` that the SentencePiece library gives.
 
     No begin or end id is added, so an empty text has none. Characters outside the vocabulary become
     byte pieces. Of BPE merges that tie the leftmost comes first; of unigram paths that tie, the one
-    with the greater ids wins. Null ids are kept, and repeated rows each get their ids. At most
-    ``frequent_words`` words are broadcast.
+    with the longer last piece wins. Null ids are kept, and repeated rows each get their ids.
+    At most ``frequent_words`` words are broadcast. ``decode`` adds the ``text`` of ``decode_pieces``
+    in the same pass, for checking the round trip.
     """
     context, model = docs.sparkSession.sparkContext, PieceModel(model_path)
     texts = whole_texts(docs).selectExpr("*", f"{ROW_KEY} AS row_key").withColumn("row_hash", F.xxhash64("row_key"))
@@ -53,10 +57,11 @@ def encode_pieces(docs: DataFrame, model_path: str, frequent_words: int = FREQUE
     wanted = texts.select("row_hash", "text").mapInArrow(
         partial(_list_rare_words, model, frequent), "row_hash bigint, word binary"
     )
-    supplied = texts.join(_words_by_row(wanted, lexicon.where(~is_frequent)), "row_hash", "left")
-    return supplied.drop("row_hash").mapInArrow(
-        partial(_assemble, model, frequent), "doc_id bigint, row_key string, ids array<int>"
-    )
+    # Prose shuffles a third smaller under zstd than under Spark's own codec.
+    packed = texts.mapInArrow(_pack_texts, "doc_id bigint, row_key string, row_hash bigint, text binary, size int")
+    supplied = packed.join(_words_by_row(wanted, lexicon.where(~is_frequent)), "row_hash", "left")
+    columns = "doc_id bigint, row_key string, ids array<int>" + ", text string" * decode
+    return supplied.drop("row_hash").mapInArrow(partial(_assemble, model, frequent, decode), columns)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -66,24 +71,16 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     returns the normalised text, except that SentencePiece's own mark U+2581 comes back as a space.
     """
     model = PieceModel(model_path)
-    surfaces, adds_space = pa.array(model.surfaces, pa.binary()), model.adds_space
 
     @F.arrow_udf("string")
     def spell(ids: pa.Array) -> pa.Array:
-        texts = []
-        for start in range(0, len(ids), _ROWS_PER_DECODING):
-            lists = ids[start : start + _ROWS_PER_DECODING]
-            data, bounds = flat_bytes(surfaces.take(lists.flatten()))
-            lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-            for text in binaries(data, bounds[bounds_of(lengths)]).to_pylist():
-                texts.append(text.decode(errors="replace").removeprefix(" " * adds_space))
-        return pa.array(texts, pa.string())
+        return model.spell(ids)
 
     return encoded.withColumn("text", spell("ids"))
 
 
 def best_paths(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Add the ``ids`` of its best segmentation to each distinct, non-empty ``word``."""
+    """Add the ``ids`` of its best segmentation to each distinct, non-empty ``word`` without tied merges."""
     # The piece table is as large as the model file, whatever the corpus.
     pieces = F.broadcast(words.sparkSession.createDataFrame(model.table()))
     longest = max(map(len, model.pieces))
@@ -93,29 +90,37 @@ def best_paths(words: DataFrame, model: PieceModel) -> DataFrame:
         .selectExpr("*", "substring(word, start + 1, stop - start) AS piece")
     )
     if model.is_bpe:
-        nothing = unknown = "CAST(array() AS array<bigint>)"
-        merges = f"transform(edge.score, merge -> merge - edge.start * {POSITION_STEP}L)"
-        total = f"sort_array(concat(best[edge.start].score, {merges}), false)"
-        total = f"if(stop - edge.start = 1, best[edge.start].score, {total})"
+        unknown = {"score": "-1", "tail": "1", "low": "-1", "high": str(len(model.pieces))}
+        score = "edge.score"
+        admitted = "best[edge.stop - edge.tail].score BETWEEN edge.low AND edge.high"
+        origin, decidable = "-1", "NOT array_contains(edges.tail, 0)"
     else:
         # The library's penalty for a character without a piece.
-        nothing, unknown = "float(0)", f"float({min(score for _, score in model.pieces.values()) - 10})"
-        total = "best[edge.start].score + edge.score"
+        unknown = {"score": f"float({min(score for _, score in model.pieces.values()) - 10})"}
+        score = "best[edge.start].score + edge.score"
+        origin, admitted, decidable = "float(0)", "true", "true"
 
     # A character without a piece is an edge too; its id is its negated position until the end.
     edges = substrings.join(pieces, "piece", "left").where("id IS NOT NULL OR stop - start = 1")
-    edge = f"struct(start, stop, coalesce(id, -stop) AS id, coalesce(score, {unknown}) AS score)"
-    lattices = edges.selectExpr(*words.columns, f"{edge} AS edge").groupBy(*words.columns)
+    details = (f"coalesce({name}, {value}) AS {name}" for name, value in {"id": "-stop", **unknown}.items())
+    grouped = edges.selectExpr(*words.columns, f"struct(stop, start, {', '.join(details)}) AS edge")
+    lattices = grouped.groupBy(*words.columns).agg(*named(edges="sort_array(collect_list(edge))"))
+
+    # best[i] is the last step of the best path to position i.
+    step = f"array(named_struct('score', {score}, 'start', edge.start, 'id', edge.id))"
     viterbi = f"""aggregate(
-        sequence(1, length(word)),
-        array(named_struct('score', {nothing}, 'ids', CAST(array() AS array<int>))),
-        (best, stop) -> concat(best, array(array_max(transform(
-            filter(edges, edge -> edge.stop = stop),
-            edge -> named_struct('score', {total}, 'ids', concat(best[edge.start].ids, array(edge.id))))))),
-        best -> element_at(best, -1).ids)"""
+        edges,
+        array(named_struct('score', {origin}, 'start', 0, 'id', 0)),
+        (best, edge) -> CASE
+            WHEN edge.stop = size(best) THEN if({admitted}, concat(best, {step}), best)
+            WHEN {score} > best[edge.stop].score AND {admitted} THEN concat(slice(best, 1, edge.stop), {step})
+            ELSE best
+        END,
+        best -> aggregate(best, array(element_at(best, -1)),
+            (path, unused) -> if(path[0].start = 0, path, concat(array(best[path[0].start]), path))).id)"""
     fallback = f"""transform(regexp_extract_all(hex(substring(word, -id, 1)), '..', 0),
         byte -> array({", ".join(map(str, model.byte_ids))})[int(conv(byte, 16, 10))])"""
-    return lattices.agg(*named(edges="collect_list(edge)")).selectExpr(
+    return lattices.where(decidable).selectExpr(
         *words.columns, f"flatten(transform({viterbi}, id -> if(id >= 0, array(id), {fallback}))) AS ids"
     )
 
@@ -160,20 +165,41 @@ def _list_rare_words(
         yield pa.record_batch({"row_hash": batch["row_hash"].take(row), "word": words.distinct.take(code)})
 
 
-def _assemble(model: PieceModel, frequent: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    codec = pa.Codec("zstd")
+    for batch in slices(batches):
+        packed = pa.array([codec.compress(text.as_buffer(), asbytes=True) for text in batch["text"]])
+        yield batch.drop_columns("text").append_column("text", packed).append_column(
+            "size", pc.binary_length(batch["text"])
+        )
+
+
+def _unpack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    codec = pa.Codec("zstd")
+    for batch in slices(batches, _SLICE_BYTES, size="size"):
+        packed = zip(batch["text"].to_pylist(), batch["size"].to_pylist())
+        texts = pa.array([codec.decompress(text, size, asbytes=True) for text, size in packed])
+        yield batch.drop_columns("text").append_column("text", texts.view(pa.string()))
+
+
+def _assemble(
+    model: PieceModel, frequent: Broadcast, decode: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     schema = frequent.value.schema
-    for batch in slices(batches, _SLICE_BYTES):
+    for batch in _unpack_texts(batches):
         words = model.words(batch["text"])
-        sources = [frequent.value, pa.Table.from_struct_array(batch["rare"].flatten()).cast(schema)]
-        overlong = words.distinct.filter(pc.greater(pc.binary_length(words.distinct), MAX_WORD_BYTES))
-        if len(overlong):
-            sources.append(pa.table([overlong, model.encode_directly(overlong.to_pylist())], schema=schema))
-        known = pa.concat_tables(sources)
-        ids = known["ids"].take(_places(words.distinct, known["word"])).combine_chunks()
+        known = pa.concat_tables([frequent.value, pa.Table.from_struct_array(batch["rare"].flatten()).cast(schema)])
+        places = _places(words.distinct, known["word"])
+        if len(others := words.distinct.filter(places < 0)):
+            places[places < 0] = len(known) + np.arange(len(others))
+            encoded = pa.table([others, model.encode_directly(others.to_pylist())], schema=schema)
+            known = pa.concat_tables([known, encoded])
+        ids = known["ids"].take(places).combine_chunks()
         packed = binaries(ids.flatten().to_numpy().view(np.uint8), ids.offsets.to_numpy() * _ID_BYTES)
         data, bounds = words.substitute(packed)
         lists = pa.ListArray.from_arrays((bounds // _ID_BYTES).astype(np.int32), data.view(np.int32))
-        yield pa.record_batch({"doc_id": batch["doc_id"], "row_key": batch["row_key"], "ids": lists})
+        result = batch.select(["doc_id", "row_key"]).append_column("ids", lists)
+        yield result.append_column("text", model.spell(lists)) if decode else result
 
 
 def _places(words: pa.Array, known: pa.ChunkedArray) -> np.ndarray:

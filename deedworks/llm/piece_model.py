@@ -1,5 +1,7 @@
 """A SentencePiece model as a table of scored pieces, and its rules for cutting text into words."""
 
+from collections import Counter, defaultdict
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -8,14 +10,11 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as formats
 
-from deedworks.llm.batches import Fragments, flat_bytes
+from deedworks.llm.batches import Fragments, binaries, bounds_of, flat_bytes
 
 SPACE_MARK = "▁"
 
-# A merge is keyed by its rank, then its position. Keys hold two such fields and a count between them.
-POSITION_BITS = 7
-_FIELD_BITS, _COUNT_BITS = 27, 5
-POSITION_STEP = (1 << (_FIELD_BITS + _COUNT_BITS)) + 1
+_ROWS_PER_DECODING = 256
 
 
 class PieceModel:
@@ -33,11 +32,11 @@ class PieceModel:
         ):
             raise ValueError("need a unigram or BPE model with byte fallback and only ordinary pieces")
         self.is_bpe = training.model_type == training.BPE
-        self.adds_space = normaliser.add_dummy_prefix
+        self._adds_space = normaliser.add_dummy_prefix
         self._rewrites = bool(normaliser.precompiled_charsmap) or normaliser.remove_extra_whitespaces
         self.pieces: dict[str, tuple[int, float]] = {}
         self.byte_ids = [0] * 256
-        self.surfaces: list[bytes] = []
+        surfaces = []
         for number, piece in enumerate(proto.pieces):
             text = piece.piece.replace(SPACE_MARK, " ")
             surface = {kinds.NORMAL: text, kinds.UNKNOWN: training.unk_surface}.get(piece.type, "").encode()
@@ -46,7 +45,8 @@ class PieceModel:
             elif piece.type == kinds.BYTE:
                 surface = bytes([int(text[1:-1], 16)])
                 self.byte_ids[surface[0]] = number
-            self.surfaces.append(surface)
+            surfaces.append(surface)
+        self._surfaces = pa.array(surfaces, pa.binary())
 
         # A word may end between two bytes if the second opens a character and no piece has the pair.
         self._may_cut = np.ones((256, 256), bool)
@@ -63,7 +63,7 @@ class PieceModel:
         if self._rewrites:
             processor = SentencePieceProcessor(model_proto=self._serialised)
             texts = pa.array([processor.normalize(text) for text in texts.to_pylist()], pa.string())
-        elif self.adds_space:
+        elif self._adds_space:
             texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
         data, bounds = flat_bytes(pc.replace_substring(texts, SPACE_MARK, " "))
         cut_before = np.zeros(len(data), bool)
@@ -74,39 +74,77 @@ class PieceModel:
         """The library's ids for normalised words."""
         return SentencePieceProcessor(model_proto=self._serialised_bare).encode(words, num_threads=1)
 
-    def table(self) -> pa.Table:
-        """``piece``, ``id`` and ``score``; the model's segmentation is the path with the best total score.
+    def spell(self, ids: pa.Array) -> pa.Array:
+        """The text of each list of ids."""
+        texts = []
+        for start in range(0, len(ids), _ROWS_PER_DECODING):
+            lists = ids[start : start + _ROWS_PER_DECODING]
+            data, bounds = flat_bytes(self._surfaces.take(lists.flatten()))
+            lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
+            for text in binaries(data, bounds[bounds_of(lengths)]).to_pylist():
+                texts.append(text.decode(errors="replace").removeprefix(" " * self._adds_space))
+        return pa.array(texts, pa.string())
 
-        Unigram scores are log probabilities. BPE scores only order the merges, so their sum means
-        nothing. But BPE always makes the best merge on offer, so of all segmentations its own has the
-        best first merge, then the best second, and so on. A piece is therefore scored by the list
-        of the merges that build it; lists add up by merging in order, and compare item by item.
-        """
+    def table(self) -> pa.Table:
+        """Each ``piece`` with its ``id`` and ``score``: a log probability, or as ``_merge_table`` has it."""
         scores = {text: score for text, (_, score) in self.pieces.items()}
         if self.is_bpe:
-            order = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
-            ranks = {text: order[score] for text, score in scores.items()}
-            scores = {text: _merge_scores(text, ranks) for text in ranks}
-        usable = [text for text, score in scores.items() if score is not None]
-        types = {"piece": pa.string(), "id": pa.int32(), "score": pa.list_(pa.int64()) if self.is_bpe else pa.float32()}
-        columns = [usable, [self.pieces[text][0] for text in usable], [scores[text] for text in usable]]
-        return pa.table(columns, schema=pa.schema(types))
+            table = _merge_table(scores)
+        else:
+            table = pa.table({"piece": list(scores), "score": pa.array(scores.values(), pa.float32())})
+        ids = [self.pieces[text][0] for text in table["piece"].to_pylist()]
+        return table.append_column("id", pa.array(ids, pa.int32()))
+
 
+def _merge_table(priorities: dict[str, float]) -> pa.Table:
+    """BPE pieces, scored so that a forward pass over a lattice finds the pieces that merging would.
 
-def _merge_scores(piece: str, ranks: dict[str, int]) -> list[int] | None:
-    """The negated keys of the merges that build ``piece``, or None if BPE never arrives at it.
+    A model's own scores only order its merges, so their sum means nothing. But a piece a + b forms at
+    the end of a text exactly if, when its turn comes, the text before b ends in the piece a. That is
+    so if the last piece of that shorter text is a, or grew leftwards out of a by later merges only.
+    Pieces are numbered in a walk of the tree of such growth, latest merges first. Those that admit
+    a + b then have a ``score`` from ``low`` to ``high``, ``tail`` is the length of b, and of all pieces
+    that form at one place the survivor has the highest score.
 
-    A merge that outranks the one which made it possible follows that one at once, so it is keyed by
-    that merge first and by itself last.
+    This needs every merge to come strictly after those of its parts. Pieces for which it doesn't, such
+    as runs of spaces with equal scores, get a ``tail`` of 0. Those that never form are left out.
     """
-    symbols, scores, slowest, waited = list(piece), [], -1, 0
-    while len(symbols) > 1:
-        offers = [(ranks[a + b], at) for at, (a, b) in enumerate(zip(symbols, symbols[1:])) if a + b in ranks]
+    parts = {text: pair for text in priorities if (pair := _last_merge(text, priorities))}
+    grown = defaultdict(list)
+    for text in sorted(parts, key=priorities.get):
+        grown[parts[text][1]].append(text)
+    first, last = {}, {}
+
+    def number(text: str) -> None:
+        first[text] = len(first)
+        for longer in grown[text]:
+            number(longer)
+        last[text] = len(first) - 1
+
+    for text in priorities:
+        if len(text) == 1:
+            number(text)
+    rows = [(text, first[text], 1, -1, len(first)) for text in priorities if len(text) == 1]
+    tied = Counter(priorities[text] for text in parts)
+    for text, (a, b) in parts.items():
+        own = priorities[text]
+        in_turn = tied[own] == 1 and all(len(part) == 1 or priorities[part] > own for part in (a, b))
+        if in_turn and a in first and b in first:
+            high = max((last[longer] for longer in grown[a] if priorities[longer] < own), default=first[a])
+            rows.append((text, first[text], len(b), first[a], high))
+        else:
+            rows.append((text, -1, 0, 0, -1))
+    schema = pa.schema({"piece": pa.string()} | dict.fromkeys(["score", "tail", "low", "high"], pa.int32()))
+    return pa.table(list(zip(*rows)), schema=schema)
+
+
+def _last_merge(piece: str, priorities: dict[str, float]) -> list[str] | None:
+    """The two parts from which BPE builds ``piece``, or None if it never does."""
+    symbols = list(piece)
+    while len(symbols) > 2:
+        offers = [(-priorities[a + b], at) for at, (a, b) in enumerate(pairwise(symbols)) if a + b in priorities]
         if not offers:
             return None
-        rank, at = min(offers)
-        own = rank << POSITION_BITS | sum(map(len, symbols[:at]))
-        slowest, waited = (own, 0) if own > slowest else (slowest, waited + 1)
-        scores.append(-((slowest << _COUNT_BITS | waited) << _FIELD_BITS | own))
+        _, at = min(offers)
         symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-    return scores
+    return symbols if len(symbols) == 2 else None

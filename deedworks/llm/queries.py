@@ -64,8 +64,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its SentencePiece ids, the digest of what they decode to, and whether that is its text."""
-    model = vocabulary_path(PIECE_MODEL)
-    return decode_pieces(encode_pieces(read_documents(spark, data_dir), model), model).selectExpr(
+    return encode_pieces(read_documents(spark, data_dir), vocabulary_path(PIECE_MODEL), decode=True).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "ids",

@@ -14,7 +14,8 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from tokenizers import Tokenizer
 
 from deedworks.llm import queries
-from deedworks.llm.piece_lattice import decode_pieces, encode_pieces
+from deedworks.llm.piece_lattice import best_paths, decode_pieces, encode_pieces
+from deedworks.llm.piece_model import PieceModel
 from deedworks.llm.token_counts import count_tokens
 from deedworks.llm.tokenizing import Encoder, vocabulary_path
 from tests.llm.corpora import assert_rows, frame, odd_rows, stored_rows
@@ -99,6 +100,15 @@ def test_viterbi_gives_the_pieces_of_a_bpe_model_and_they_decode(spark, frequent
     assert_rows(found.select("doc_id", "ids", "text"), expected)
 
 
+def test_the_lattice_itself_decides_every_word_without_a_run_of_spaces(spark):
+    draw, model = random.Random(7), PieceModel(vocabulary_path(queries.PIECE_MODEL))
+    vocabulary = [*model.pieces, "\n", "\U0001f9ff"]
+    words = {"".join(draw.choices(source, k=draw.randint(1, 6))) for source in [vocabulary, "aen ", "-=\n"] * 3000}
+    decided = sorted(word for word in words if "  " not in word)
+    found = best_paths(spark.createDataFrame(pa.table({"word": list(words)})), model)
+    assert_rows(found, zip(decided, map(tuple, model.encode_directly([word.encode() for word in decided]))))
+
+
 def test_viterbi_gives_the_pieces_of_a_unigram_model(spark, tmp_path, given_dir):
     # The given vocabulary with made-up log probabilities.
     draw, model = random.Random(6), ModelProto.FromString(Path(vocabulary_path(queries.PIECE_MODEL)).read_bytes())

@@ -1,7 +1,7 @@
 """Submitting independent Spark jobs side by side."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
 from functools import partial
 from typing import Any
@@ -24,3 +24,18 @@ def for_each(spark: SparkSession, names: Iterable[str], job: Callable[[str], Any
     """Run ``job`` for all ``names`` side by side and return the results by name."""
     names = list(names)
     return dict(zip(names, side_by_side(spark, *(partial(job, name) for name in names))))
+
+
+def after_parents(spark: SparkSession, steps: Mapping[str, tuple[Sequence[str], Callable[[dict], Any]]]) -> None:
+    """Run each step once the earlier steps that it names have ended, and give it their results by name."""
+    inherit = inheritable_thread_target(spark)
+    futures: dict[str, Future] = {}
+
+    def run(parents: Sequence[str], job: Callable[[dict], Any]) -> Any:
+        return job({parent: futures[parent].result() for parent in parents})
+
+    with ThreadPoolExecutor(len(steps)) as pool:
+        for name, step in steps.items():
+            futures[name] = pool.submit(copy_context().run, inherit(partial(run, *step)))
+    for future in futures.values():
+        future.result()

@@ -73,9 +73,12 @@ class TableStore:
         """
         self._set(name, self._write(name, rows, divide_by, sort_by))
 
-    def append(self, name: str, rows: DataFrame, divide_by: str | None = None) -> None:
-        """Write ``rows`` as an addition to a table, which need not exist yet."""
-        addition = self._write(name, rows, divide_by)
+    def append(self, name: str, rows: DataFrame, divide_by: str | None = None, gathered: bool = False) -> None:
+        """Write ``rows`` as an addition to a table, which need not exist yet.
+
+        Rows that are already ``gathered`` by ``divide_by`` are written without a shuffle.
+        """
+        addition = self._write(name, rows, divide_by, gathered=gathered)
         self._set(name, _combined(self._tables[name], addition) if name in self else addition)
 
     def replace_departments(self, name: str, rows: DataFrame, departments: Sequence[str]) -> None:
@@ -120,13 +123,13 @@ class TableStore:
         return f"{self._folder.path}/{name}/write={write}"
 
     def _write(
-        self, name: str, rows: DataFrame, divide_by: str | None, sort_by: Sequence[str] = ()
+        self, name: str, rows: DataFrame, divide_by: str | None, sort_by: Sequence[str] = (), gathered: bool = False
     ) -> dict[str, Any]:
         """Write a new folder. Its entry lists the departments of it that readers must skip."""
         partitions = [divide_by] if divide_by else []
         if sort_by:
             rows = rows.orderBy(*partitions, *sort_by)
-        elif divide_by:
+        elif divide_by and not gathered:
             # Rebalancing gives a small department one file and spreads a large one over many tasks.
             rows = rows.hint("rebalance", divide_by)
         write = uuid.uuid4().hex

@@ -108,7 +108,7 @@ def test_a_complete_model_is_built_refreshed_and_extended(spark, tmp_path):
         line(**deed("2"), code_departement="6", no_volume="1"),
     ]
     built = run("build", "first", first_lines, "--geometry")
-    assert sales(built) == [(1, "1", "22", "111", 1), (2, "2", "06", "102", 0)]
+    assert sales(built) == [(1, "2", "06", "102", 0), (2, "1", "22", "111", 1)]
     assert set(rows_of(built.read("ann_cgi"), "artcgi", "libartcgi")) >= {("new", "added"), ("a", "lower")}
     for name in TABLES:
         (folder,) = built.folders(name)
@@ -117,7 +117,7 @@ def test_a_complete_model_is_built_refreshed_and_extended(spark, tmp_path):
 
     refresh = [line(**deed("3"), code_departement="06", voie=street) for street in (None, "SHARED")]
     refreshed = run("build", "second", refresh, "--geometry", "--keep-other-departments")
-    assert sales(refreshed) == [(1, "1", "22", "111", 1), (2, "3", "06", "221", 0)]
+    assert sales(refreshed) == [(2, "1", "22", "111", 1), (3, "3", "06", "221", 0)]
     assert refreshed.read("volume").isEmpty()
     addresses = rows_of(refreshed.read("adresse"), "idadresse", "voie", "coddep")
     assert addresses == [(1, None, "06"), (2, "SHARED", "22"), (3, "SHARED", "06")]
@@ -127,12 +127,12 @@ def test_a_complete_model_is_built_refreshed_and_extended(spark, tmp_path):
     amendment = line(**deed("1"), art_cgi_1="new")
     (tmp_path / "tax_articles.csv").write_text("0|sorts first\n")
     extended = run("append", "third", [*first_lines[:2], resale, amendment])
-    assert sales(extended) == [*sales(refreshed), (3, "4", "22", "111", 1)]
-    assert rows_of(extended.read("local"), "idmutation", "l_idmutsui") == [(1, ["OFFICE_4"]), (3, None)]
+    assert sales(extended) == [*sales(refreshed), (4, "4", "22", "111", 1)]
+    assert rows_of(extended.read("local"), "idmutation", "l_idmutsui") == [(2, ["OFFICE_4"]), (4, None)]
     assert rows_of(extended.read("mutation_article_cgi"), "artcgi", "ordarticgi") == [("new", 1)]
     assert rows_of(extended.read("ann_cgi")) == [("0", "sorts first", 6), *rows_of(built.read("ann_cgi"))]
     links = rows_of(extended.read("adresse_dispoparc"), "idmutation", "idadresse")
-    assert links == [(1, 1), (1, 2), (2, 1), (2, 3), (3, 2)]
+    assert links == [(2, 1), (2, 2), (3, 1), (3, 3), (4, 2)]
 
 
 def test_merging_a_folder_again_inserts_nothing(spark, tmp_path):

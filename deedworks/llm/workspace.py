@@ -28,11 +28,11 @@ def phased(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """
 
     @wraps(operator)
-    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
-        spark = rows.sparkSession
+    def run(*args, **kwargs) -> DataFrame:
+        spark = next(value for value in (*args, *kwargs.values()) if isinstance(value, DataFrame)).sparkSession
         path = scratch_path(spark, "result")
         with scratch_scope(spark), _shuffles_released(spark):
-            result = operator(rows, *args, **kwargs)
+            result = operator(*args, **kwargs)
             result.write.parquet(path, compression="zstd")
         return spark.read.schema(result.schema).parquet(glob_escaped(path))
 

@@ -27,6 +27,7 @@ from deedworks.llm.piece_model import PieceModel
 from deedworks.llm.workspace import phased
 from deedworks.operators.joins import lookup
 from deedworks.operators.staging import stage_and_measure
+from deedworks.session import changed_settings
 
 # The fold copies its state at each step, so its cost grows with the square of a word's length.
 MAX_WORD_BYTES = 96
@@ -36,6 +37,12 @@ _WORDS_PER_TASK = 16_384
 _SLICE_BYTES = 4 << 20
 _ID_BYTES = 4
 
+# A step of a path is one integer: from the top, the path's score, the inverted start, and the id.
+_ID_BITS, _START_BITS = 21, 7
+_SCORE_UNIT = 1 << (_ID_BITS + _START_BITS)
+_LAST_START = (1 << _START_BITS) - 1
+_STEPS_PER_NAT = 1 << 21
+
 
 def encode_pieces(
     docs: DataFrame, model_path: str, frequent_words: int = FREQUENT_WORDS, decode: bool = False
@@ -51,7 +58,10 @@ def encode_pieces(
     context, model = docs.sparkSession.sparkContext, PieceModel(model_path)
     texts = whole_texts(docs).selectExpr("*", f"{ROW_KEY} AS row_key").withColumn("row_hash", F.xxhash64("row_key"))
     counted = texts.select("text").mapInArrow(partial(_count_words, model), "word binary, uses bigint")
-    lexicon = _lexicon(counted, model)
+    # A task's words are few enough for their edges to be grouped in memory, without sorting.
+    in_memory = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(2 * _WORDS_PER_TASK)}
+    with changed_settings(docs.sparkSession, in_memory):
+        lexicon = _lexicon(counted, model)
     is_frequent = F.col("uses") >= _least_uses(lexicon, frequent_words)
     frequent = context.broadcast(lexicon.where(is_frequent).select("word", "ids").toArrow().combine_chunks())
     wanted = texts.select("row_hash", "text").mapInArrow(
@@ -80,7 +90,10 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
 
 
 def best_paths(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Add the ``ids`` of its best segmentation to each distinct, non-empty ``word`` without tied merges."""
+    """Add the ``ids`` of its best segmentation to each distinct ``word`` of 1 to ``MAX_WORD_BYTES`` bytes.
+
+    Words in which BPE merges tie get no row.
+    """
     # The piece table is as large as the model file, whatever the corpus.
     pieces = F.broadcast(words.sparkSession.createDataFrame(model.table()))
     longest = max(map(len, model.pieces))
@@ -90,39 +103,42 @@ def best_paths(words: DataFrame, model: PieceModel) -> DataFrame:
         .selectExpr("*", "substring(word, start + 1, stop - start) AS piece")
     )
     if model.is_bpe:
-        unknown = {"score": "-1", "tail": "1", "low": "-1", "high": str(len(model.pieces))}
-        score = "edge.score"
-        admitted = "best[edge.stop - edge.tail].score BETWEEN edge.low AND edge.high"
-        origin, decidable = "-1", "NOT array_contains(edges.tail, 0)"
+        score, total, decidable = "coalesce(score, -1)", "edge.step", "NOT array_contains(edges.back, -1)"
+        admitted = "best[edge.back] >= edge.low AND best[edge.back] < edge.high"
+        details = f""", if(tail = 0, -1, stop - coalesce(tail, 1)) AS back,
+            coalesce(low, -1) * {_SCORE_UNIT}L AS low,
+            (coalesce(high, {model.size}) + 1) * {_SCORE_UNIT}L AS high"""
     else:
         # The library's penalty for a character without a piece.
-        unknown = {"score": f"float({min(score for _, score in model.pieces.values()) - 10})"}
-        score = "best[edge.start].score + edge.score"
-        origin, admitted, decidable = "float(0)", "true", "true"
+        unknown = min(score for _, score in model.pieces.values()) - 10
+        score = f"bigint(coalesce(score, {unknown}D) * {_STEPS_PER_NAT})"
+        total = f"(best[edge.start] & {-_SCORE_UNIT}L) + edge.step"
+        admitted, decidable, details = "true", "true", ""
 
-    # A character without a piece is an edge too; its id is its negated position until the end.
+    # A character without a piece is an edge too. Until the end, its id says where it stands.
     edges = substrings.join(pieces, "piece", "left").where("id IS NOT NULL OR stop - start = 1")
-    details = (f"coalesce({name}, {value}) AS {name}" for name, value in {"id": "-stop", **unknown}.items())
-    grouped = edges.selectExpr(*words.columns, f"struct(stop, start, {', '.join(details)}) AS edge")
+    step = f"""{score} * {_SCORE_UNIT}L + shiftleft({_LAST_START} - start, {_ID_BITS})
+        + coalesce(id, {model.size} + start)"""
+    grouped = edges.selectExpr(*words.columns, f"struct(stop, start, {step} AS step{details}) AS edge")
     lattices = grouped.groupBy(*words.columns).agg(*named(edges="sort_array(collect_list(edge))"))
 
-    # best[i] is the last step of the best path to position i.
-    step = f"array(named_struct('score', {score}, 'start', edge.start, 'id', edge.id))"
+    # best[i] is the last step of the best path to position i; the path is then read backwards.
+    start = f"int(shiftright(~path[0], {_ID_BITS}) & {_LAST_START})"
     viterbi = f"""aggregate(
         edges,
-        array(named_struct('score', {origin}, 'start', 0, 'id', 0)),
+        array(0L),
         (best, edge) -> CASE
-            WHEN edge.stop = size(best) THEN if({admitted}, concat(best, {step}), best)
-            WHEN {score} > best[edge.stop].score AND {admitted} THEN concat(slice(best, 1, edge.stop), {step})
+            WHEN edge.stop = size(best) THEN if({admitted}, concat(best, array({total})), best)
+            WHEN {total} > best[edge.stop] AND {admitted} THEN concat(slice(best, 1, edge.stop), array({total}))
             ELSE best
         END,
-        best -> aggregate(best, array(element_at(best, -1)),
-            (path, unused) -> if(path[0].start = 0, path, concat(array(best[path[0].start]), path))).id)"""
-    fallback = f"""transform(regexp_extract_all(hex(substring(word, -id, 1)), '..', 0),
+        best -> aggregate(best, slice(best, -1, 1),
+            (path, unused) -> if({start} = 0, path, concat(array(best[{start}]), path))))"""
+    number = f"int(step & {(1 << _ID_BITS) - 1})"
+    as_bytes = f"""transform(regexp_extract_all(hex(substring(word, {number} - {model.size} + 1, 1)), '..', 0),
         byte -> array({", ".join(map(str, model.byte_ids))})[int(conv(byte, 16, 10))])"""
-    return lattices.where(decidable).selectExpr(
-        *words.columns, f"flatten(transform({viterbi}, id -> if(id >= 0, array(id), {fallback}))) AS ids"
-    )
+    ids = f"flatten(transform({viterbi}, step -> if({number} < {model.size}, array({number}), {as_bytes})))"
+    return lattices.where(decidable).selectExpr(*words.columns, f"{ids} AS ids")
 
 
 @phased

@@ -34,6 +34,7 @@ class PieceModel:
         self.is_bpe = training.model_type == training.BPE
         self._adds_space = normaliser.add_dummy_prefix
         self._rewrites = bool(normaliser.precompiled_charsmap) or normaliser.remove_extra_whitespaces
+        self.size = len(proto.pieces)
         self.pieces: dict[str, tuple[int, float]] = {}
         self.byte_ids = [0] * 256
         surfaces = []

@@ -8,7 +8,7 @@ from deedworks.llm.exact_dedup import find_exact_duplicates
 from deedworks.llm.jaccard_join import similarity_classes
 from deedworks.llm.packing import cut_documents, pack_pieces
 from deedworks.llm.passage_dedup import remove_repeated_passages
-from deedworks.llm.piece_lattice import decode_pieces, encode_pieces
+from deedworks.llm.piece_lattice import encode_pieces
 from deedworks.llm.quality_rules import judge_quality
 from deedworks.llm.resampling import resample_by_labels
 from deedworks.llm.sanitise import IDENTIFIERS, sanitise

@@ -1,7 +1,7 @@
 """Masking personal data, and the words that would give it away, in Spark SQL alone.
 
 Identifiers (email, IP, card, phone) are found by pattern; each distinct one is a protected entity c.
-Hiding c is futile if a term t beside it occurs hardly anywhere else. Following Sánchez and Batet
+Hiding c is futile if a term t in its documents occurs hardly anywhere else. Following Sánchez and Batet
 ("C-sanitized: a privacy model for document redaction and sanitization", 2016), the share of c's
 information that t discloses is
 
@@ -18,10 +18,11 @@ from deedworks.functions.expressions import literal, named
 from deedworks.llm.documents import let, whole_texts
 from deedworks.llm.workspace import phased
 from deedworks.operators.joins import lookup
-from deedworks.operators.staging import stage
+from deedworks.operators.staging import stage, stage_and_measure
 
 GENERALISE_AT, REMOVE_AT = 0.9, 0.97
-CONTEXT = 80
+
+_ENTITIES_PER_SALT = 32
 
 _DIGITS = "regexp_replace(span.value, '[^0-9]', '')"
 _LUHN_SUM = """aggregate(sequence(1, length(digits)), 0, (total, place) -> total + if(
@@ -54,9 +55,7 @@ IDENTIFIERS = {
     ),
 }
 
-_TERM_CHARACTERS = r"a-z\p{L}\p{M}\p{N}"
-_TERM = f"[{_TERM_CHARACTERS}]++"
-_ENCLOSED_TERM = f"(?<=[^{_TERM_CHARACTERS}]){_TERM}(?=[^{_TERM_CHARACTERS}])"
+_TERM = r"[a-z\p{L}\p{M}\p{N}]++"
 _NO_SPANS = "CAST(array() AS array<struct<kind: string, start: int, end: int, value: string>>)"
 _ROW_HASH = "xxhash64(doc_id, text)"
 
@@ -70,26 +69,25 @@ _PLACEHOLDER = r"""CASE
 END"""
 
 
-def sanitise(
-    docs: DataFrame, generalise_at: float = GENERALISE_AT, remove_at: float = REMOVE_AT, context: int = CONTEXT
-) -> DataFrame:
+def sanitise(docs: DataFrame, generalise_at: float = GENERALISE_AT, remove_at: float = REMOVE_AT) -> DataFrame:
     """Per input row: ``doc_id``, the ``spans`` of personal data, and the ``sanitised`` text.
 
     A span has ``kind``, ``start``, ``end`` (code points, end exclusive) and ``value``. Spans are listed
-    by kind (email, ip, card, phone, term), then by start. A term counts as occurring with an
-    identifier within ``context`` code points of it. Where it discloses ``generalise_at`` or more, it
-    gives way to its class ([NAME], [NUMBER], [WORD]) throughout that document, and from ``remove_at``
-    on to [REMOVED]. Overlapping spans share the placeholder of the first, or on a tie the longest.
+    by kind (email, ip, card, phone, term), then by start. A term occurs with an identifier
+    when one text holds both, however far apart. Where it discloses ``generalise_at`` or more, it gives
+    way to its class ([NAME], [NUMBER], [WORD]) in every document with that identifier, and from
+    ``remove_at`` on to [REMOVED]. Overlapping spans share the placeholder of the first, or on a tie
+    the longest.
 
     Documents without identifiers stay as they are. Null ids are kept, and repeated rows each count
     as a document and get the same result.
     """
     rows = whole_texts(docs).selectExpr("*", "struct(doc_id) AS carried")
-    return _sanitise(rows, generalise_at, remove_at, context).select("carried.*", "spans", "sanitised")
+    return _sanitise(rows, generalise_at, remove_at).select("carried.*", "spans", "sanitised")
 
 
 def sanitise_documents(
-    docs: DataFrame, generalise_at: float = GENERALISE_AT, remove_at: float = REMOVE_AT, context: int = CONTEXT
+    docs: DataFrame, generalise_at: float = GENERALISE_AT, remove_at: float = REMOVE_AT
 ) -> DataFrame:
     """All rows and columns of ``docs``, with ``text`` as ``sanitise`` leaves it; null texts stay null."""
     rows = docs.selectExpr(
@@ -97,13 +95,13 @@ def sanitise_documents(
         "coalesce(text, '') AS text",
         "struct(text IS NULL AS missing, struct(* EXCEPT (text)) AS others) AS carried",
     )
-    masked = _sanitise(rows, generalise_at, remove_at, context)
+    masked = _sanitise(rows, generalise_at, remove_at)
     rebuilt = masked.selectExpr("carried.others.*", "if(carried.missing, NULL, sanitised) AS text")
     return rebuilt.select(*(f"`{name.replace('`', '``')}`" for name in docs.columns))
 
 
-def _sanitise(rows: DataFrame, generalise_at: float, remove_at: float, context: int) -> DataFrame:
-    revealing = _revealing_terms(rows.select("doc_id", "text"), generalise_at, context)
+def _sanitise(rows: DataFrame, generalise_at: float, remove_at: float) -> DataFrame:
+    revealing = _revealing_terms(rows.select("doc_id", "text"), generalise_at)
     joined = rows.withColumn("row_hash", F.expr(_ROW_HASH)).join(revealing, "row_hash", "left")
     terms = let(
         f"filter({_matches('blanked', 'term', _TERM)}, span -> disclosures[lower(span.value)] IS NOT NULL)",
@@ -117,42 +115,76 @@ def _sanitise(rows: DataFrame, generalise_at: float, remove_at: float, context:
 
 
 @phased
-def _revealing_terms(texts: DataFrame, threshold: float, context: int) -> DataFrame:
+def _revealing_terms(texts: DataFrame, threshold: float) -> DataFrame:
     """Per ``row_hash`` that has any: ``disclosures``, a map of its terms that reach ``threshold``."""
-    mentions = stage(_mentions(texts, context), "mentions")
-    entities = mentions.groupBy("entity").agg(*named(entity_docs="count(DISTINCT row_no)"))
-    vocabulary = let(
-        f"array_distinct(regexp_extract_all(lower({_blanked()}), {literal(_TERM)}, 0))",
-        identifiers=_identifiers(),
+    rarity = f"({texts.count()} / entity_docs)"
+    holders = stage(_holders(texts), "holders")
+    # A term in more documents than this falls short even if it is in all of the entity's.
+    limit = f"entity_docs * pow({rarity}, {1 - float(threshold)}D) AS max_term_docs"
+    mentions, measured = stage_and_measure(
+        _mentions(holders).selectExpr("*", limit), "mentions", max_term_docs="coalesce(max(max_term_docs), 0)"
     )
+    vocabulary = let(_vocabulary(), identifiers=_identifiers())
     terms = texts.selectExpr(f"explode({vocabulary}) AS term").groupBy("term").agg(*named(term_docs="count(*)"))
+    sightings = _sightings(holders, mentions, terms.where(F.col("term_docs") <= measured["max_term_docs"]))
 
-    near = mentions.selectExpr("* EXCEPT (terms)", "explode(terms) AS term")
-    pairs = near.groupBy("entity", "term").agg(*named(together="count(DISTINCT row_no)"))
-    counted = lookup(lookup(pairs, entities, ["entity"]), terms, ["term"], "inner")
-    disclosure = f"1 + try_divide(ln(together / (term_docs + 0.5D)), ln({texts.count()} / entity_docs))"
+    counted = sightings.groupBy("entity", "term", "entity_docs", "term_docs").agg(*named(together="count(*)"))
+    disclosure = f"1 + try_divide(ln(together / (term_docs + 0.5D)), ln({rarity}))"
     risky = counted.selectExpr("entity", "term", f"{disclosure} AS disclosure")
-    found = lookup(near, risky.where(F.col("disclosure") >= threshold), ["entity", "term"], "inner")
+    found = lookup(sightings, risky.where(F.col("disclosure") >= threshold), ["entity", "term"], "inner")
     worst = found.groupBy("row_hash", "term").agg(*named(disclosure="max(disclosure)"))
     return worst.groupBy("row_hash").agg(
         *named(disclosures="map_from_entries(collect_list(struct(term, disclosure)))")
     )
 
 
-def _mentions(texts: DataFrame, context: int) -> DataFrame:
-    """One row per identifier in a text: its ``entity`` and the distinct ``terms`` around it."""
-    around = _excerpt(f"greatest(span.start - {context}, 0)", f"span.end + {context} + 2")
-    mention = f"""named_struct(
-        'entity', xxhash64(span.kind, if(span.kind IN ('card', 'phone'), {_DIGITS}, lower(span.value))),
-        'terms', array_distinct(regexp_extract_all(lower({around}), {literal(_ENCLOSED_TERM)}, 0)))"""
-    each = let(
-        f"transform(identifiers, span -> {mention})", wide=f"encode(concat(' ', {_blanked()}, ' '), 'UTF-32')"
-    )
+def _holders(texts: DataFrame) -> DataFrame:
+    """One row per text that has identifiers, with all its distinct ``entities`` and ``terms``."""
+    entity = f"xxhash64(span.kind, if(span.kind IN ('card', 'phone'), {_DIGITS}, lower(span.value)))"
+    contents = f"""array(named_struct(
+        'entities', array_distinct(transform(identifiers, span -> {entity})), 'terms', {_vocabulary()}))"""
     rows = texts.selectExpr("text", "monotonically_increasing_id() AS row_no", f"{_ROW_HASH} AS row_hash")
-    found = let(f"if(size(identifiers) = 0, NULL, {each})", identifiers=_identifiers())
+    found = let(f"if(size(identifiers) = 0, NULL, {contents})", identifiers=_identifiers())
     return rows.selectExpr("row_no", "row_hash", f"inline({found})")
 
 
+def _mentions(holders: DataFrame) -> DataFrame:
+    """One row per ``row_no`` and ``entity``, with the entity's number of documents, ``entity_docs``.
+
+    Entities in the very same rows, told by a 128-bit hash, give each term the same score, so one
+    stands for them all. A directory of addresses found nowhere else thus costs as much as one address.
+    """
+    mentions = holders.selectExpr("row_no", "explode(entities) AS entity")
+    entities = mentions.groupBy("entity").agg(
+        *named(entity_docs="count(*)", low="bit_xor(xxhash64(0, row_no))", high="bit_xor(xxhash64(1, row_no))")
+    )
+    standing = entities.groupBy("entity_docs", "low", "high").agg(*named(entity="min(entity)"))
+    return lookup(mentions, standing.select("entity", "entity_docs"), ["entity"], "inner")
+
+
+def _sightings(holders: DataFrame, mentions: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each mention with every term of its text that is rare enough to disclose it.
+
+    A text of many entities is dealt over many tasks, each with some of them and all its rare terms.
+    """
+    per_row = mentions.groupBy("row_no").agg(
+        *named(row_limit="max(max_term_docs)", salts=f"ceil(count(*) / {_ENTITIES_PER_SALT})")
+    )
+    held = holders.join(per_row, "row_no").selectExpr("* EXCEPT (entities, terms)", "explode(terms) AS term")
+    rare = stage(lookup(held, terms, ["term"], "inner").where("term_docs <= row_limit"), "rare-terms")
+    copied = rare.selectExpr("* EXCEPT (row_limit, salts)", "explode(sequence(0L, salts - 1)) AS salt")
+    dealt = lookup(mentions, per_row, ["row_no"], "inner").selectExpr(*mentions.columns, "pmod(entity, salts) AS salt")
+    # Both sides are small beside their pairs; left to itself, Spark would merge them into few tasks.
+    keys, tasks = ["row_no", "salt"], int(holders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = copied.repartition(tasks, *keys).join(dealt.repartition(tasks, *keys), keys)
+    return pairs.where("term_docs <= max_term_docs")
+
+
+def _vocabulary() -> str:
+    """The distinct terms of ``text`` outside its ``identifiers``, in lower case."""
+    return f"array_distinct(regexp_extract_all(lower({_blanked()}), {literal(_TERM)}, 0))"
+
+
 def _identifiers() -> str:
     """The valid spans of all kinds in ``text``."""
     kinds = (

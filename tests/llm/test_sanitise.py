@@ -1,6 +1,9 @@
 """Finding and masking personal data. All names, addresses and numbers are made up for the test."""
 
+import math
 import random
+import re
+from collections import defaultdict
 
 from deedworks.llm.queries import personal_data
 from deedworks.llm.sanitise import IDENTIFIERS, sanitise, sanitise_documents
@@ -51,6 +54,50 @@ def test_terms_are_masked_by_how_much_they_disclose(spark):
     assert [tuple(span)[:3] for span in stricter.spans] == [("email", 34, 48), ("term", 9, 16)]
 
 
+def test_a_term_discloses_an_identifier_from_anywhere_in_the_text(spark):
+    body = "the office " * 60
+    rows = [(number, "the office") for number in range(100, 10_079)]
+    rows += [(number, f"Zelvora {body}{'the ' * number}zq@example.org") for number in range(10)]
+    rows += [(number, f"Brannock {body if number > 12 else ''}b@example.org") for number in range(10, 20)]
+    rows += [(20, f"Quimbleton {body}once@example.org")]
+    first_words = sanitise(frame(spark, rows)).where("doc_id < 100").selectExpr("doc_id", "split(sanitised, ' ')[0]")
+    # Ten sightings of ten disclose 1 + ln(10 / 10.5) / ln(10000 / 10) = 0.993, and one of one 0.956.
+    assert_rows(first_words, [*((number, "[REMOVED]") for number in range(20)), (20, "[NAME]")])
+
+
+def test_masked_terms_are_those_found_by_scoring_every_pair(spark):
+    draw = random.Random(2)
+
+    def page(people: int) -> str:
+        chosen = [int(400 * draw.random() ** 3) for _ in range(people)]
+        words = [word for n in chosen for word in (f"u{n}@example.org", f"name{n}") if draw.random() < 0.8]
+        return " ".join(draw.sample(words, len(words)) + [prose(draw.randrange(300), 8).lower()])
+
+    texts = [page(people) for people in [0] * 400 + [1, 2, 3] * 100 + [500] * 6]
+    rows = list(enumerate(texts + texts[::25]))
+    entities, terms = defaultdict(set), defaultdict(set)
+    for doc_id, text in rows:
+        for word in text.split():
+            (entities if "@" in word else terms)[word].add(doc_id)
+    worst = defaultdict(float)
+    for holders in entities.values():
+        for term, users in terms.items():
+            for doc_id in (both := holders & users):
+                disclosure = 1 + math.log(len(both) / (len(users) + 0.5)) / math.log(len(rows) / len(holders))
+                worst[doc_id, term] = max(worst[doc_id, term], disclosure)
+    for threshold in (0.6, 0.9):
+        spans = sanitise(frame(spark, rows), generalise_at=threshold).selectExpr("doc_id", "inline(spans)")
+        found = spans.where("kind = 'term'").select("doc_id", "value").distinct()
+        assert_rows(found, (key for key, disclosure in worst.items() if disclosure >= threshold))
+
+
+def test_every_name_of_a_long_directory_is_masked(spark):
+    directory = " ".join([*(f"Name{n}" for n in range(5000)), *(f"u{n}@example.org" for n in range(5000))])
+    rows = [(1, directory), (2, "the " + directory), *((number, "the office") for number in range(3, 600))]
+    expected = ((doc_id, re.sub(r"Name\d+", "[NAME]", re.sub(r"u\d+@\S+", "[EMAIL]", text))) for doc_id, text in rows)
+    assert_rows(sanitise(frame(spark, rows)).select("doc_id", "sanitised"), expected)
+
+
 def test_very_long_runs_and_very_many_identifiers(spark):
     rows = [(1, "a" * 500_000 + " @ " + "9" * 500_000), (2, " ".join(f"u{n}@example.org" for n in range(5000)))]
     expected = [rows[0], (2, " ".join(["[EMAIL]"] * 5000))]

@@ -98,6 +98,14 @@ def test_every_name_of_a_long_directory_is_masked(spark):
     assert_rows(sanitise(frame(spark, rows)).select("doc_id", "sanitised"), expected)
 
 
+def test_a_revealing_term_is_masked_where_its_only_sighting_is_far_from_the_identifier(spark):
+    body = "the office " * 20
+    rows = [(number, "the office") for number in range(10, 10_000)]
+    rows += [(number, "Zelvora zq@example.org") for number in range(9)] + [(9, f"Zelvora {body}zq@example.org")]
+    masked = sanitise_documents(frame(spark, rows)).where("doc_id < 10").select("doc_id", "text")
+    assert_rows(masked, [*((number, "[REMOVED] [EMAIL]") for number in range(9)), (9, f"[REMOVED] {body}[EMAIL]")])
+
+
 def test_very_long_runs_and_very_many_identifiers(spark):
     rows = [(1, "a" * 500_000 + " @ " + "9" * 500_000), (2, " ".join(f"u{n}@example.org" for n in range(5000)))]
     expected = [rows[0], (2, " ".join(["[EMAIL]"] * 5000))]

@@ -1,7 +1,7 @@
-"""Preparing a text corpus for language-model training: filter, deduplicate, sanitise, tokenize, pack.
+"""Preparing a text corpus for language-model training: audit, filter, deduplicate, sanitise, tokenize, pack.
 
-Every operator takes a DataFrame with the columns ``doc_id`` and ``text`` and reads no other, so
-further columns may hold anything and have any name. A null text counts as empty, texts are
+Unless it names others, an operator takes a DataFrame with the columns ``doc_id`` and ``text`` and reads
+no more, so further columns may hold anything and have any name. A null text counts as empty, texts are
 processed whole however long they are, and an empty table gives an empty result. What null ids, ties
 and repeated rows mean is stated by each operator. Inputs are read more than once, so they must give
 the same rows each time, as stored tables do.

@@ -30,6 +30,11 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(glob_escaped(f"{data_dir}/labels.parquet"))
 
 
+def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chat turns stored as ``<data_dir>/conversations.parquet``."""
+    return spark.read.parquet(glob_escaped(f"{data_dir}/conversations.parquet"))
+
+
 def whole_texts(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, with null texts made empty."""
     return docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deedworks.functions.expressions import literal
+from deedworks.llm.divergence import audit_sources
 from deedworks.llm.documents import BLANKS, ROW_KEY, read_documents, read_labels
 from deedworks.llm.exact_dedup import find_exact_duplicates
 from deedworks.llm.jaccard_join import similarity_classes
+from deedworks.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from deedworks.llm.packing import cut_documents, pack_pieces
 from deedworks.llm.passage_dedup import remove_repeated_passages
 from deedworks.llm.piece_lattice import encode_pieces
@@ -119,3 +121,16 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its class and its number of links, at a five-word Jaccard similarity of 0.8 or more."""
     return similarity_classes(read_documents(spark, data_dir)).drop("row_key")
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its lines, those that an earlier document has too, and a digest of the rest."""
+    docs = read_documents(spark, data_dir)
+    return apply_bitmaps(docs, keep_bitmaps(docs)).selectExpr(
+        "doc_id", "n_lines", "n_dropped", "sha2(kept_text, 256) AS kept_sha256"
+    )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source: the other sources ranked by divergence, and its 200 most overused terms."""
+    return audit_sources(read_documents(spark, data_dir))

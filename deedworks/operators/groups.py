@@ -66,11 +66,16 @@ class LargeGroups:
 
     def number(self, rows: DataFrame, keys: Sequence[str], position: str, name: str) -> DataFrame:
         """Number each group's rows from 1 by ``position``, an integer unique in the group."""
+        counted = self.total_before(rows, keys, position, "1", name)
+        return counted.withColumn(name, counted[name] + 1)
+
+    def total_before(self, rows: DataFrame, keys: Sequence[str], position: str, value: str, name: str) -> DataFrame:
+        """Add the sum of ``value`` over the earlier rows of each group: within a slice, and over the slices."""
         slice_keys = [*keys, "_slice"]
         rows = stage(rows.selectExpr("*", f"{position} div {self.span} AS _slice"), "large-groups")
-        before = f"coalesce(sum(count) {rows_before(keys, '_slice')}, 0) AS _before"
-        offsets = rows.groupBy(*slice_keys).count().selectExpr(*slice_keys, before)
-        within = rows.selectExpr("*", f"row_number() {window(slice_keys, position)} AS _within")
+        totals = rows.groupBy(*slice_keys).agg(*named(_total=f"sum({value})"))
+        offsets = totals.selectExpr(*slice_keys, f"sum(_total) {rows_before(keys, '_slice')} AS _before")
+        within = rows.selectExpr("*", f"sum({value}) {rows_before(slice_keys, position)} AS _within")
         return lookup(within, offsets, slice_keys).selectExpr(
-            "* EXCEPT (_slice, _before, _within)", f"_before + _within AS {name}"
+            "* EXCEPT (_slice, _before, _within)", f"coalesce(_before, 0) + coalesce(_within, 0) AS {name}"
         )

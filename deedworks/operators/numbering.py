@@ -1,14 +1,14 @@
 """Gapless row numbers without passing the rows through one task."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedworks.operators.concurrency import for_each
 from deedworks.operators.joins import lookup
-from deedworks.operators.staging import stage_and_measure
+from deedworks.operators.sizes import broadcast_if_small
+from deedworks.operators.staging import stage, stage_and_measure
 
 # monotonically_increasing_id keeps the partition above this bit and the row within it below.
 _ROW_BITS = 33
@@ -21,7 +21,7 @@ def number_rows(
 ) -> DataFrame:
     """Stage ``rows`` with a column ``name`` that counts from ``first`` in the given order.
 
-    The rows are sorted into ranges, and only one count per range is gathered to offset them. If
+    The rows are sorted into ranges, and joined to a table that says where each range starts. If
     ``order`` has no ties, the numbers depend on nothing but the rows' content.
     """
     ranged, found = stage_and_measure(
@@ -29,11 +29,13 @@ def number_rows(
         name,
         last_range=f"coalesce(max({_PARTITION}), 0)",
     )
-    earlier = range(found["last_range"])
-    sizes = dict(ranged.groupBy(F.expr(_PARTITION)).count().collect()) if earlier else {}
-    starts = accumulate((sizes.get(index, 0) for index in earlier), initial=first)
-    start = f"array({', '.join(f'{start}L' for start in starts)})[{_PARTITION}]"
-    return ranged.selectExpr("* EXCEPT (_slot)", f"{start} + {_ROW} AS {name}")
+    if not found["last_range"]:
+        return ranged.selectExpr("* EXCEPT (_slot)", f"{first}L + _slot AS {name}")
+    ranged = ranged.withColumn("_range", F.expr(_PARTITION))
+    sizes = ranged.groupBy("_range").count().coalesce(1)
+    starts = sizes.selectExpr("_range", f"{first}L + sum(count) OVER (ORDER BY _range) - count AS _start")
+    placed = ranged.join(broadcast_if_small(stage(starts, "ranges")), "_range", "left")
+    return placed.selectExpr("* EXCEPT (_range, _slot, _start)", f"_start + {_ROW} AS {name}")
 
 
 def with_dense_ids(rows: DataFrame, **keys: Sequence[str]) -> DataFrame:

@@ -12,10 +12,15 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(sources.apply(index).computeStats().sizeInBytes() for index in range(sources.size()))
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether the files of a stored or staged table are within the bound for a broadcast."""
+    return source_bytes(table) <= BROADCAST_BYTES
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a stored or staged table for broadcast if its files are small; else it is shuffled.
 
     Code lists and per-file summaries are joined on the hottest keys there are, so they should not
     depend on how the session's automatic broadcasting is set.
     """
-    return F.broadcast(table) if source_bytes(table) <= BROADCAST_BYTES else table
+    return F.broadcast(table) if is_small(table) else table

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from deedworks.functions.expressions import gcd_of, literal
+from deedworks.operators.buckets import SharedLookup
 from deedworks.operators.components import connected_components
 from deedworks.operators.concurrency import side_by_side
 from deedworks.operators.groups import LargeGroups, SmallGroups, top_rows
@@ -43,6 +44,38 @@ def test_row_numbers_are_gapless_across_ranges_whatever_the_input_order(spark):
     assert [number for _, number in first] == list(range(11, 1011))
 
 
+def test_the_plan_of_numbered_rows_does_not_grow_with_the_ranges(spark):
+    def plan_size(ranges: int) -> int:
+        settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": ranges}
+        with changed_settings(spark, settings):
+            numbered = number_rows(spark.range(400), ["id"], "no", 0)
+        assert numbered.where("no != id").isEmpty()
+        return numbered._jdf.queryExecution().analyzed().toString().count(",")
+
+    assert plan_size(2) == plan_size(20)
+
+
+def test_totals_run_on_across_slices(spark):
+    rows = spark.range(60).selectExpr("id % 2 AS key", "id AS at", "nullif(id % 7, 0) AS value")
+    totals = LargeGroups(span=8).total_before(rows, ["key"], "at", "value", "total")
+    assert rows_of(totals, "at", "total") == [(at, sum(n % 7 for n in range(at % 2, at, 2))) for at in range(60)]
+
+
+def test_a_shared_lookup_is_not_shuffled_again_and_spreads_a_hot_key(spark, monkeypatch):
+    monkeypatch.setattr("deedworks.operators.buckets.is_small", lambda table: False)
+    monkeypatch.setattr("deedworks.operators.buckets.ROWS_PER_SALT", 100)
+    parents = stage(spark.range(500).selectExpr("id div 5 AS deed", "nullif(id % 5, 0) AS clause", "id AS no"), "parents")
+    numbers = spark.range(9000).selectExpr("id", "if(id % 2 = 0, 0, id % 600) AS wanted")
+    children = stage(numbers.selectExpr("*", "wanted div 5 AS deed", "nullif(wanted % 5, 0) AS clause"), "children")
+    linked = SharedLookup(parents, ["deed", "clause"], children).attach(children, ["no"])
+    assert linked.columns == [*children.columns, "no"]
+    found = rows_of(linked, "id", "wanted", "no", "spark_partition_id()")
+    assert len(found) == 9000 and all(no == (wanted if wanted < 500 else None) for _, wanted, no, _ in found)
+    assert max(Counter(task for *_, task in found).values()) < 2250
+    plan = executed_plan(linked).split("Initial Plan")[0]
+    assert "Bucketed: true" in plan and plan.count("Exchange hashpartitioning") == 1
+
+
 def test_large_groups_give_what_windows_give(spark):
     rows = spark.range(-100, 200).selectExpr("nullif(least(abs(id) % 9, 3), 0) AS key", "id * 2 AS at")
 

@@ -17,16 +17,11 @@ from deedworks.sources.text_files import write_text_files
 
 COMMUNE_SALES = "commune_sales"
 
-PART_LINES = 1_000_000
 
-
-def write_regional_extracts(
-    deliveries: CheckedFolder, departments: Sequence[str], folder: str, part_lines: int = PART_LINES
-) -> None:
+def write_regional_extracts(deliveries: CheckedFolder, departments: Sequence[str], folder: str) -> None:
     """For each valid delivery, write its header and its lines of ``departments``, in order.
 
     Codes are compared as delivered, without padding. ``a.txt`` cut to 22 and 29 is ``a_d22-29.txt``.
-    An extract is always one file; ``part_lines`` only divides the work of writing it.
     """
     wanted = f"array_contains({literal_array(departments)}, {field_at('fields', 'code_departement')})"
     ending = literal(f"_d{'-'.join(departments)}.txt")
@@ -35,7 +30,7 @@ def write_regional_extracts(
         "no_ligne",
         f"if(no_ligne = 0, line_text, {join_fields('fields')}) AS line_text",
     )
-    write_text_files(extracts, folder, "no_ligne", part_lines, deliveries.encoded_names)
+    write_text_files(extracts, folder, "no_ligne", deliveries.encoded_names)
 
 
 def lines_of_new_deeds(staged_lines: DataFrame, stored_sales: DataFrame) -> DataFrame:

@@ -109,7 +109,7 @@ def load_lookup_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every code of the five lookups after new editions are loaded, and whether it was added."""
     folder = scratch_path(spark, "editions")
     editions = read_table(spark, data_dir, "lookup_lines")
-    write_text_files(editions, folder, position="0", part_span=1, encode_names=True)
+    write_text_files(editions, folder, position="line_text", encode_names=True)
     before = read_tables(spark, data_dir, *LOOKUPS)
     store = _new_store(spark)
     store_lookups(store, with_editions(before, folder))

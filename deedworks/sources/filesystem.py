@@ -2,13 +2,13 @@
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
-from pyarrow.fs import FileSystem, LocalFileSystem
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_HADOOP = "org.apache.hadoop.fs"
 
 
 def glob_escaped(path: str) -> str:
@@ -16,33 +16,56 @@ def glob_escaped(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def indexed_paths(rows: DataFrame) -> DataFrame:
+    """The URI of each file in the index that Spark keeps for ``rows``, as the column ``value``."""
+    spark = rows.sparkSession
+    paths = getattr(spark._jvm, "scala.Predef").genericWrapArray(rows._jdf.inputFiles()).toSeq()
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark)
+
+
 def _relative_name(status: JavaObject, pattern: str) -> str:
     return "/".join(status.getPath().toString().split("/")[-1 - pattern.count("/") :])
 
 
 class Folder:
-    """A folder on the Hadoop file system that its path selects; names are relative to it."""
+    """A folder on the Hadoop file system that its path and the session's settings select.
+
+    Names are relative to it. Without ``checksums``, local files are not followed by Hadoop's ``.crc`` files.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, checksums: bool = True):
+        self.path, self._jvm = path.rstrip("/"), spark._jvm
+        self._hadoop_path = getattr(self._jvm, f"{_HADOOP}.Path")
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._fs = self._hadoop_path(path).getFileSystem(settings)
+        if not checksums and (system := self._fs.getUri()).getScheme() == "file":
+            self._fs = getattr(self._jvm, f"{_HADOOP}.RawLocalFileSystem")()
+            self._fs.initialize(system, settings)
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    def __contains__(self, name: str) -> bool:
+        return self._fs.exists(self._at(name))
 
     @property
-    def absolute_path(self) -> str:
-        """The folder's path from the root of its file system."""
-        return self._uri().getPath()
+    def location(self) -> str:
+        """The folder's whole path, with its file system."""
+        return self._qualified("").toString()
 
-    def for_tasks(self) -> tuple[FileSystem, str]:
-        """The folder as an Arrow file system and a path in it, which Python tasks can use."""
-        uri = self._uri()
-        scheme = {"s3a": "s3", "s3n": "s3"}.get(uri.getScheme(), uri.getScheme())
-        if scheme == "file":
-            return LocalFileSystem(), uri.getPath()
-        return FileSystem.from_uri(f"{scheme}://{uri.getAuthority() or ''}{quote(uri.getPath())}")
+    @property
+    def uri_path(self) -> str:
+        """The folder's path from the root of its file system, as a URI spells it."""
+        return self._qualified("").toUri().getRawPath().rstrip("/")
+
+    def mounted(self, aliases: Mapping[str, str]) -> tuple[list[str], dict[str, str]]:
+        """Paths under which files can be read by other names, and the reader's options that make it so."""
+        targets = {alias: self._qualified(name).toUri().toString() for alias, name in aliases.items()}
+        table = f"mount{uuid.uuid5(uuid.NAMESPACE_URL, repr(targets)).hex}"
+        links = {f"fs.viewfs.mounttable.{table}.link./{alias}": target for alias, target in targets.items()}
+        options = links | {"fs.file.impl": f"{_HADOOP}.RawLocalFileSystem"}
+        return [f"viewfs://{table}/{alias}" for alias in aliases], options
 
-    def _uri(self) -> JavaObject:
-        return self._fs.makeQualified(self._hadoop_path(self.path)).toUri()
+    def _qualified(self, name: str) -> JavaObject:
+        return self._fs.makeQualified(self._at(name))
 
     def _at(self, name: str) -> JavaObject:
         return self._hadoop_path(f"{self.path}/{name}")
@@ -59,6 +82,15 @@ class Folder:
     def _matches(self, pattern: str) -> Sequence[JavaObject]:
         return self._fs.globStatus(self._hadoop_path(f"{glob_escaped(self.path)}/{pattern}")) or ()
 
+    def files_named(self, pattern: str) -> list[str]:
+        """The files right in the folder that match a glob pattern; unlike ``find``, it copes with colons."""
+        wanted = getattr(self._jvm, f"{_HADOOP}.GlobFilter")(pattern)
+        return [entry.getPath().getName() for entry in self._fs.listStatus(self._at(""), wanted) if entry.isFile()]
+
+    def size(self, name: str) -> int:
+        """The number of bytes in a file."""
+        return self._fs.getFileStatus(self._at(name)).getLen()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._at(name))

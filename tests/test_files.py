@@ -10,6 +10,7 @@ from deedworks.plans.extracts import write_regional_extracts
 from deedworks.session import changed_settings
 from deedworks.sources.deliveries import check_folder
 from deedworks.sources.dictionary import conform_to_dictionary
+from deedworks.sources.lookups import read_edition
 from deedworks.sources.store import TableStore
 from deedworks.sources.text_files import TextFiles, write_text_files
 from tests.builders import HEADER, as_text, frame, line, rows_of, staged, write_deliveries
@@ -39,7 +40,7 @@ def test_any_name_and_size_survives_writing_and_reading(spark, tmp_path):
     lines = [(name, n, f"{-n} é") for size, name in enumerate(names) for n in range(1 + 40 * size)]
     rows = spark.createDataFrame(lines, "file_name string, at bigint, line_text string").repartition(5)
     folder = str(tmp_path / "odd [folder]")
-    write_text_files(rows, folder, "at", part_span=12, encode_names=True)
+    write_text_files(rows, folder, "at", encode_names=True)
     assert rows_of(TextFiles(spark, folder, "*.txt").numbered_lines()) == sorted(lines)
 
 
@@ -71,12 +72,12 @@ def test_text_in_another_encoding_is_refused_whole(spark, tmp_path):
     assert rows_of(intake_summary(store)) == [(name, len(files[name]), *rest) for name, rest in zip(files, outcomes)]
 
 
-def test_an_extract_is_one_ordered_file_across_part_borders_and_never_replaces_another(spark, tmp_path):
+def test_an_extract_is_one_ordered_file_and_never_replaces_another(spark, tmp_path):
     wanted = [line(voie='DU "PRÉ"|BAS'), line(code_departement="29", voie="B"), line(voie="A")]
     elsewhere = line(code_departement="2")
     source = write_deliveries(tmp_path / "in", a=[wanted[0], elsewhere, *wanted[1:]], _b=[elsewhere])
     checked, target = check_folder(spark, source), tmp_path / "out"
-    write_regional_extracts(checked, ["22", "29"], str(target), part_lines=2)
+    write_regional_extracts(checked, ["22", "29"], str(target))
     assert {file.name: file.read_text("utf-8").splitlines() for file in target.glob("[!.]*")} == {
         "a_d22-29.txt": [HEADER, *map(as_text, wanted)],
         "_b_d22-29.txt": [HEADER],
@@ -85,6 +86,30 @@ def test_an_extract_is_one_ordered_file_across_part_borders_and_never_replaces_a
         write_regional_extracts(checked, ["22", "29"], str(target))
 
 
+def test_folder_jobs_work_on_a_file_system_that_only_the_session_knows(spark, tmp_path):
+    session, mount = spark.newSession(), "viewfs://registry/mounted"
+    session.conf.set("fs.viewfs.mounttable.registry.link./mounted", tmp_path.as_uri())
+    names = ["plain", "_hidden", "at 10:30"]
+    files = {name: [line(code_departement="1"), line(voie=name)] for name in names}
+    write_deliveries(tmp_path / "in box", bad=["a line deliberately cut short"], **files)
+    (tmp_path / "in box" / "empty.txt").touch()
+    (tmp_path / "in box" / ".empty.txt").touch()
+    (tmp_path / "in box" / "land_uses.csv").write_text("T|arable\n")
+
+    store = TableStore(session, f"{mount}/model")
+    import_folder(store, f"{mount}/in box")
+    verdicts = [(f"{name}.txt", "accepted", 2) for name in names]
+    verdicts += [(".empty.txt", "empty", 0), ("empty.txt", "empty", 0), ("bad.txt", "malformed", 0)]
+    assert rows_of(intake_summary(store), "file_name", "verdict", "n_staged") == sorted(verdicts)
+    assert rows_of(read_edition(session, f"{mount}/in box", "land_uses")) == [("T", "arable")]
+
+    # Hadoop can't create a name with a colon on such a mount.
+    write_deliveries(tmp_path / "again", plain=files["plain"], _hidden=files["_hidden"])
+    write_regional_extracts(check_folder(session, f"{mount}/again"), ["22"], f"{mount}/out")
+    for name in names[:2]:
+        assert (tmp_path / "out" / f"{name}_d22.txt").read_text().splitlines() == [HEADER, as_text(files[name][1])]
+
+
 def test_dictionary_order_and_notes_reach_the_parquet_files(spark, tmp_path):
     entries = [("voie", 2, "varchar(1)", "Street"), ("carrez_1", 1, "numeric", None), ("x", 0, "date", "")]
     lines = staged(spark, [line(voie="LONG", carrez_1="1,5")])

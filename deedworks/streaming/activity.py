@@ -7,41 +7,47 @@ from deedworks.functions.codes import in_departments, with_parcel_codes
 from deedworks.functions.expressions import named
 from deedworks.functions.values import read_decimal
 from deedworks.model.rollups import FLAT, HOUSE
-from deedworks.operators.joins import absent_from
-from deedworks.operators.staging import stage
 from deedworks.sources.store import TableStore
-from deedworks.streaming.history import History, department_year
 from deedworks.streaming.job import StreamJob
 from deedworks.streaming.upserts import KeyedTable
 
+_STATE_IN_ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_TRANSFER = ("idpar", "coddep", "date_mutation")
+
 
 class MonthlyActivity(StreamJob):
     """Exact monthly counts of lines and of transfers, a transfer being one parcel on one day.
 
-    Each transfer is recorded once when first seen, and once more when first seen with a dwelling.
-    The counts grow only by what a batch newly records, so repeated deliveries leave them alone.
+    Spark's state store counts each transfer's lines, and those with a dwelling, and a batch looks up only
+    its own transfers there. One is new if the batch holds all its lines so far, so repeated deliveries leave
+    the counts alone. Unlike dropping duplicates, counting collapses a hot transfer before the shuffle.
     """
 
     fields = staged_fields("date_mutation", "code_type_local", *PARCEL_FIELDS)
-    transfers = History("transfers", department_year("date_mutation"), "date_mutation")
-    histories = (transfers,)
+    output_mode = "update"
+    settings = _STATE_IN_ROCKSDB
 
-    def apply(self, batch: DataFrame, store: TableStore) -> None:
-        transfer = ["idpar", "coddep", "date_mutation"]
-        has_dwelling = f"count_if(code_type_local IN ({HOUSE}, {FLAT})) > 0"
-        transfers = with_parcel_codes(in_departments(batch)).groupBy(*transfer)
-        seen = stage(transfers.agg(*named(n_lines="count(*)", home=has_dwelling)), "transfers")
-        facts = seen.selectExpr(*transfer, "explode(array_distinct(array(false, home))) AS of_dwelling")
-        if self.transfers.name in store:
-            facts = absent_from(facts, self.transfers.near(store, seen), facts.columns)
-        new_facts = self.transfers.add(store, facts)
-
-        month = ("coddep", "trunc(date_mutation, 'MM') AS month_start")
-        counts = ("n_lines", "n_transfers", "n_dwelling_transfers")
-        gains = seen.selectExpr(*month, "n_lines", "0L AS n_transfers", "0L AS n_dwelling_transfers")
-        gains = gains.union(
-            new_facts.selectExpr(*month, "0L", "bigint(NOT of_dwelling)", "bigint(of_dwelling)")
+    def transform(self, stream: DataFrame) -> DataFrame:
+        lines = with_parcel_codes(in_departments(stream)).selectExpr(
+            *_TRANSFER, "1L AS lines", f"if(code_type_local IN ({HOUSE}, {FLAT}), 1L, 0L) AS homes"
         )
+        so_far = lines.groupBy(*_TRANSFER).agg(*named(lines_so_far="sum(lines)", homes_so_far="sum(homes)"))
+        return lines.unionByName(so_far, allowMissingColumns=True)
+
+    def apply(self, batch: DataFrame, store: TableStore) -> None:
+        counts = {
+            "n_lines": "sum(lines)",
+            "n_transfers": "bigint(sum(lines) = max(lines_so_far))",
+            "n_dwelling_transfers": "bigint(sum(homes) > 0 AND sum(homes) = max(homes_so_far))",
+        }
+        transfers = batch.groupBy(*_TRANSFER).agg(*named(**counts))
+        gains = transfers.selectExpr("coddep", "trunc(date_mutation, 'MM') AS month_start", *counts)
         if "monthly_activity" in store:
             gains = gains.union(store.read("monthly_activity"))
         totals = named(**{count: f"sum({count})" for count in counts})
@@ -62,12 +68,7 @@ class ParcelLastSale(StreamJob):
         "file_name", "no_ligne", "received_at", "date_mutation", "valeur_fonciere", *PARCEL_FIELDS
     )
     output_mode = "update"
-    settings = {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
+    settings = _STATE_IN_ROCKSDB
     parcels = KeyedTable("parcel_last_sale", ["idpar"])
 
     def transform(self, stream: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from abc import ABC, abstractmethod
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from deedworks.fields import schema_of
 from deedworks.operators.staging import scratch_scope
@@ -13,6 +13,9 @@ from deedworks.sources.filesystem import glob_escaped
 from deedworks.sources.store import TableStore
 from deedworks.streaming.history import History
 
+# Spark would otherwise skip files that were last written a week before the newest it has seen.
+_ANY_AGE = "36500d"
+
 
 class StreamJob(ABC):
     """Reads Parquet drops, each a subfolder of ``landing``, and maintains tables in ``target``.
@@ -37,6 +40,10 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, landing: str, target: str):
         self.spark, self.landing, self.target = spark, landing, target
 
+    def source(self, reader: DataStreamReader) -> DataFrame:
+        """The stream of what lands."""
+        return reader.schema(schema_of(self.fields)).parquet(f"{glob_escaped(self.landing)}/*")
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job that Spark runs incrementally, with its own state."""
         return stream
@@ -55,9 +62,8 @@ class StreamJob(ABC):
 
     def start(self, **trigger: Any) -> StreamingQuery:
         """Start, or resume, the stream with a trigger such as ``processingTime="1 minute"``."""
-        stream = self.spark.readStream.schema(schema_of(self.fields))
         writer = (
-            self.transform(stream.parquet(f"{glob_escaped(self.landing)}/*"))
+            self.transform(self.source(self.spark.readStream.option("maxFileAge", _ANY_AGE)))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.target}/_checkpoint")
             .foreachBatch(self.handle_batch)
@@ -77,9 +83,13 @@ class StreamJob(ABC):
             # Spark's own state for this batch is only committed once its rows are computed.
             batch.write.format("noop").mode("append").save()
             return
+        self.commit(batch, store, batch_id=batch_id)
+
+    def commit(self, batch: DataFrame, store: TableStore, **notes: Any) -> None:
+        """Apply a batch, and publish the tables together with ``notes``."""
         with scratch_scope(store.spark):
             self.apply(batch, store)
         for history in self.histories:
             if len(store.folders(history.name)) >= self.max_folders:
                 history.compact(store)
-        store.publish(batch_id=batch_id)
+        store.publish(**notes)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from deedworks.sources.tables import read_table
 from deedworks.streaming.activity import MonthlyActivity, ParcelLastSale
 from deedworks.streaming.intake import FileIntake, LateLines
-from deedworks.streaming.replay import in_order_of_arrival, replay, scattered
+from deedworks.streaming.raw_deliveries import RawDeliveries
+from deedworks.streaming.replay import in_order_of_arrival, replay, replay_files, scattered
 from deedworks.streaming.sales import NewBlocks, SaleUpsert
 
 
@@ -26,6 +27,12 @@ def stream_sale_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(job, _deliveries(spark, data_dir))
 
 
+def stream_raw_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sale table with each sale's first line, kept current as raw text files are dropped into a folder."""
+    job = partial(RawDeliveries, sale_natures=read_table(spark, data_dir, "sale_natures"))
+    return replay_files(job, read_table(spark, data_dir, "inbox_lines"))
+
+
 def stream_new_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed of rebuilt sales, each emitted once, when first delivered."""
     return replay(NewBlocks, _deliveries(spark, data_dir))

@@ -9,6 +9,7 @@ from deedworks.operators.numbering import number_rows
 from deedworks.operators.sizes import broadcast_if_small
 from deedworks.operators.staging import scratch_path
 from deedworks.sources.filesystem import Folder
+from deedworks.sources.text_files import write_text_files
 from deedworks.streaming.job import StreamJob
 
 DROPS = 3
@@ -46,3 +47,17 @@ def replay(make_job: Callable[[SparkSession, str, str], StreamJob], rows: DataFr
         folder.move(f"drops/drop_no={drop_no}", f"landing/drop-{drop_no}")
         job.catch_up()
     return job.current()
+
+
+def replay_files(make_job: Callable[[SparkSession, str, str], StreamJob], inbox_lines: DataFrame) -> DataFrame:
+    """Drop the text files of an archive into a job's folder in order of arrival, and return its result.
+
+    The stream is stopped after every drop and resumed from its checkpoint for the next.
+    """
+    spark, lines = inbox_lines.sparkSession, in_order_of_arrival(inbox_lines)
+    folder = scratch_path(spark, "replay")
+    job = make_job(spark, f"{folder}/landing", f"{folder}/target")
+    for drop_no in range(DROPS):
+        write_text_files(lines.where(f"drop_no = {drop_no}"), job.landing, "byte_offset", encode_names=True)
+        job.catch_up()
+    return job.current()

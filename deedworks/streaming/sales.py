@@ -18,9 +18,11 @@ from deedworks.streaming.job import StreamJob
 from deedworks.streaming.replay import file_arrivals
 from deedworks.streaming.upserts import KeyedTable
 
-# An open-data sale has one department and date. A registry deed may have any, but only one office.
-_OFFICE = key_bucket("substring_index(idmutinvar, '_', 1)")
-_SALE_SHARD = f"if({IS_OPEN_DATA_SALE}, {department_year('date_mutation')}, {_OFFICE})"
+# An open-data sale has one department and date. A registry deed may have any, but only one office and one
+# number. Numbers start with the year of registration, so even a national batch needs few of their series.
+_OFFICE = key_bucket("substring_index(idmutinvar, '_', 1)", 8)
+_SERIES = key_bucket("left(substring_index(idmutinvar, '_', -1), 4)")
+_SALE_SHARD = f"if({IS_OPEN_DATA_SALE}, {department_year('date_mutation')}, concat({_OFFICE}, '_', {_SERIES}))"
 
 
 class NewBlocks(StreamJob):
@@ -52,6 +54,7 @@ class SaleUpsert(StreamJob):
     """
 
     fields = staged_fields(*BLOCK_FIELDS, *REGISTRY_FIELDS)
+    columns = TABLES["mutation"].columns
     by_block = History("offers_by_block", department_year("date_mutation"), "date_mutation")
     by_sale = History("offers_by_sale", _SALE_SHARD, "idmutinvar")
     histories = (by_block, by_sale)
@@ -74,18 +77,17 @@ class SaleUpsert(StreamJob):
         self.by_sale.add(store, moves)
 
         first_line = f"struct(coddep, no_ligne, {', '.join(SALE_DETAILS)})"
+        standing = "if(line IS NULL, NULL, precedence)"
         decided = (
             contested.groupBy("idmutinvar", "precedence", *FINGERPRINT)
             .agg(*named(line=f"if(bool_and(stands), min({first_line}), NULL)"))
             .groupBy("idmutinvar", "precedence")
             .agg(*named(line="min(line)"))
             .groupBy("idmutinvar")
-            .agg(*named(line="max_by(line, if(line IS NULL, NULL, precedence))"))
-        )
-        changes = described_sales(decided.select("idmutinvar", "line.*"), self.sale_natures)
-        self.sales.merge(
-            store, changes.selectExpr(*TABLES["mutation"].columns), delete_if="coddep IS NULL"
+            .agg(*named(line=f"max_by(line, {standing})", file_name=f"max({standing}).file_name"))
         )
+        changes = described_sales(decided.select("idmutinvar", "file_name", "line.*"), self.sale_natures)
+        self.sales.merge(store, changes.selectExpr(*self.columns), delete_if="coddep IS NULL")
 
     def result(self, store: TableStore) -> DataFrame:
         return self.sales.read(store)

@@ -1,5 +1,6 @@
 """Streaming jobs under other batch borders, replayed batches and failures."""
 
+import os
 from datetime import UTC, date, datetime
 
 import pytest
@@ -10,10 +11,22 @@ from deedworks.sources.store import TableStore
 from deedworks.sources.tables import read_table
 from deedworks.streaming.activity import MonthlyActivity, ParcelLastSale
 from deedworks.streaming.intake import FileIntake, LateLines
+from deedworks.streaming.raw_deliveries import RawDeliveries
 from deedworks.streaming.replay import in_order_of_arrival, replay, scattered
-from deedworks.streaming.sales import SaleUpsert
+from deedworks.streaming.sales import NewBlocks, SaleUpsert
 from deedworks.streaming.upserts import KeyedTable
-from tests.builders import HEADER, as_text, code_lists, deed, executed_plan, frame, line, rows_of, staged
+from tests.builders import (
+    HEADER,
+    as_text,
+    code_lists,
+    deed,
+    executed_plan,
+    frame,
+    line,
+    rows_of,
+    staged,
+    write_deliveries,
+)
 from tests.comparison import assert_same_rows, defined_rows
 
 
@@ -105,24 +118,77 @@ def test_a_batch_reads_only_its_own_department_and_dates_of_the_history(spark, t
     def lines(departments, days):
         return staged(spark, [line(code_departement=code, date_mutation=day) for code in departments for day in days])
 
-    job, days = MonthlyActivity(spark, "", str(tmp_path)), [date(2019, 6, 1), date(2020, 5, 1), date(2020, 6, 1)]
+    job, days = NewBlocks(spark, "", str(tmp_path)), [date(2019, 6, 1), date(2020, 5, 1), date(2020, 6, 1)]
     job.handle_batch(lines(["22", "29"], days), 0)
     # All other shards are deliberately corrupted, so opening one would fail the batch.
-    for file in tmp_path.glob("transfers/*/shard=*/*.parquet"):
+    for file in tmp_path.glob("new_blocks/*/shard=*/*.parquet"):
         if file.parent.name != "shard=22-2020":
             file.write_bytes(b"not Parquet")
     batch = lines(["22"], [days[2], date(2020, 6, 2)])
     job.handle_batch(batch, 1)
-    june = job.current().where("coddep = '22' AND month_start = '2020-06-01'")
-    assert rows_of(june, "n_lines", "n_transfers") == [(3, 2)]
-    near = job.transfers.near(TableStore(spark, str(tmp_path)), batch.selectExpr("*", "'22' AS coddep"))
+    store = TableStore(spark, str(tmp_path))
+    assert rows_of(store.last_addition("new_blocks"), "datemut") == [(date(2020, 6, 2),)]
+    near = job.feed.near(store, batch.selectExpr("date_mutation AS datemut", "'22' AS coddep"))
     with changed_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        assert "GreaterThanOrEqual(date_mutation,2020-06-01)" in executed_plan(near)
+        assert "GreaterThanOrEqual(datemut,2020-06-01)" in executed_plan(near)
+
+
+def test_a_national_batch_leaves_the_registry_history_of_other_years_unopened(spark, tmp_path):
+    def year_of_deeds(year: int):
+        signed = {"reference_document": f"{year}P00001", "date_mutation": date(year, 6, 1)}
+        return staged(spark, [line(**signed, code_service_ch=code, code_departement=code) for code in ("22", "29")])
+
+    job = SaleUpsert(spark, "", str(tmp_path), code_lists(spark)["sale_natures"])
+    job.handle_batch(year_of_deeds(2019), 0)
+    # The history is deliberately corrupted, so opening it would fail the batch.
+    assert [file.write_bytes(b"not Parquet") for file in tmp_path.glob("offers_by_*/*/*/*.parquet")]
+    job.handle_batch(year_of_deeds(2020), 1)
+    assert job.current().count() == 4
+
+
+def test_dropped_text_files_become_sales_and_verdicts_across_a_failure_and_restarts(spark, tmp_path, monkeypatch):
+    landing = tmp_path / "landing"
+
+    def restarted() -> RawDeliveries:
+        job = RawDeliveries(spark, str(landing), str(tmp_path / "target"), code_lists(spark)["sale_natures"])
+        job.settings = {"spark.sql.files.maxPartitionBytes": "2000"}
+        job.catch_up()
+        return job
+
+    def sales() -> list[tuple]:
+        return rows_of(restarted().current(), "refdoc", "file_name", "no_ligne")
+
+    def fail_before_publishing(job, batch, store, **notes) -> None:
+        job.apply(batch, store)
+        raise OSError("a failure made up for the test")
+
+    unplaced = [line(code_departement=None)] * 50
+    write_deliveries(landing, **{"open 1%20": [*unplaced, line()]}, bad=[line(**deed("9")), "deliberately cut short"])
+    (landing / "empty.txt").touch()
+    assert sales() == [(None, "open 1%20.txt", 51)]
+
+    write_deliveries(landing, extract=[line(**deed("1"))])
+    os.utime(landing / "extract.txt", (0, 0))
+    with monkeypatch.context() as failing, pytest.raises(StreamingQueryException):
+        failing.setattr(RawDeliveries, "commit", fail_before_publishing)
+        restarted()
+    assert sales() == [("1", "extract.txt", 1)]
+
+    write_deliveries(landing, _hidden=[line(**deed("2"), no_plan="2")])
+    assert sales() == [("1", "extract.txt", 1), ("2", "_hidden.txt", 1)]
+    assert rows_of(restarted().verdicts(), "file_name", "verdict", "reason", "first_bad_line") == [
+        ("_hidden.txt", "accepted", None, None),
+        ("bad.txt", "malformed", "field_count", 2),
+        ("empty.txt", "empty", "empty", None),
+        ("extract.txt", "accepted", None, None),
+        ("open 1%20.txt", "accepted", None, None),
+    ]
 
 
-def test_parcel_state_is_kept_off_the_heap(spark, tmp_path):
+@pytest.mark.parametrize("job", [ParcelLastSale, MonthlyActivity])
+def test_state_is_kept_off_the_heap(spark, tmp_path, job):
     staged(spark, [line()]).write.parquet(f"{tmp_path}/landing/drop")
-    stream = ParcelLastSale(spark, f"{tmp_path}/landing", f"{tmp_path}/target").start(availableNow=True)
+    stream = job(spark, f"{tmp_path}/landing", f"{tmp_path}/target").start(availableNow=True)
     stream.awaitTermination()
     assert "rocksdbPutCount" in stream.lastProgress.stateOperators[0].customMetrics
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")

@@ -1,4 +1,4 @@
-"""The command line: build a model, merge deliveries into it, publish it, or cut regional extracts."""
+"""The command line: build a model, keep it current, publish or name it, or cut regional extracts."""
 
 import argparse
 import logging
@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedworks.plans.build import BuildError, append_deliveries, build_model
 from deedworks.plans.extracts import write_regional_extracts
+from deedworks.plans.names import ModelNames
 from deedworks.plans.publish import publish_tables
+from deedworks.plans.redraw import apply_cadastre
 from deedworks.session import tuned_session
+from deedworks.sources.cadastre import read_cadastre
 from deedworks.sources.deliveries import check_folder
 from deedworks.sources.filesystem import Folder
 from deedworks.sources.lookups import LOOKUPS, initial_lookups, with_editions
@@ -18,7 +21,7 @@ from deedworks.sources.tables import read_tables
 
 _INPUTS_HELP = (
     "folder with any of the code lists, property_types and parcel_shapes as <name>.parquet,"
-    " and new editions of code lists as <name>.csv"
+    " new editions of code lists as <name>.csv, and shapes by department in the subfolder cadastre"
 )
 
 
@@ -27,7 +30,9 @@ def read_inputs(spark: SparkSession, folder: str | None) -> dict[str, DataFrame]
     inputs = initial_lookups(spark)
     if folder is None:
         return inputs
-    present = Folder(spark, folder).find("*.parquet")
+    present = Folder(spark, folder).find("{*.parquet,cadastre}")
+    if "cadastre" in present:
+        inputs["parcel_shapes"] = read_cadastre(spark, f"{folder}/cadastre")
     names = [name for name in (*LOOKUPS, "property_types", "parcel_shapes") if f"{name}.parquet" in present]
     return with_editions(inputs | read_tables(spark, folder, *names), folder)
 
@@ -44,13 +49,21 @@ def _parser() -> argparse.ArgumentParser:
     for command in (build, append):
         command.add_argument("--inputs", help=_INPUTS_HELP)
     build.add_argument("--geometry", action="store_true", help="add the shapes of parcel_shapes")
+    build.add_argument("--dissolve", action="store_true", help="merge each sale's outlines into their true union")
     build.add_argument(
         "--keep-other-departments", action="store_true", help="replace only the delivered departments"
     )
     split.add_argument("departments", nargs="+", help="department codes, spelled as delivered")
     publish = commands.add_parser("publish", help="publish a stored model as plain Parquet tables")
     publish.add_argument("source", help="folder of a stored model")
-    publish.add_argument("target", help="folder that gets one subfolder per table")
+    publish.add_argument("target", help="folder whose subfolder current gets the tables")
+    name = commands.add_parser("name", help="switch a model's names in the catalog to its latest edition")
+    name.add_argument("source", help="folder of a stored model")
+    name.add_argument("namespace", help="namespace of the whole tables, and prefix of the others")
+    cadastre = commands.add_parser("cadastre", help="apply some departments of a cadastre edition to a stored model")
+    cadastre.add_argument("source", help="folder with one table coddep=<code> per department")
+    cadastre.add_argument("target", help="folder of a stored model")
+    cadastre.add_argument("departments", nargs="+", help="padded department codes")
     return parser
 
 
@@ -65,10 +78,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "publish":
         publish_tables(TableStore(spark, options.source), options.target)
         return
+    if options.command == "name":
+        ModelNames(spark, options.source, options.namespace).switch()
+        return
+    if options.command == "cadastre":
+        apply_cadastre(spark, options.source, options.target, options.departments)
+        return
     run = (spark, options.source, options.target, read_inputs(spark, options.inputs))
     try:
         if options.command == "build":
-            build_model(*run, options.geometry, options.keep_other_departments)
+            build_model(*run, options.geometry, options.keep_other_departments, options.dissolve)
         else:
             append_deliveries(*run)
     except BuildError as error:

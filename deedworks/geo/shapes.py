@@ -14,6 +14,9 @@ SET_ASIDE = "shapes_set_aside"
 _DEPARTMENT = department_of("idpar")
 _CONFORMS = f"(idpar IS NOT NULL AND srid <=> {projection_of(_DEPARTMENT)})"
 
+# In hexadecimal WKB: a polygon or multipolygon without members, or a point whose coordinates are NaN.
+_EMPTY = "^(010[36]0{14}|0101000000(0{12}F8[7F]F){2})$"
+
 
 def shapes_set_aside(shapes: DataFrame) -> DataFrame:
     """The rows that can't be used, with the ``reason``: no_id or wrong_projection."""
@@ -38,6 +41,19 @@ def parcel_geometries(shapes: DataFrame, wanted: DataFrame | None = None) -> Dat
     """
     if wanted is not None:
         shapes = shapes.join(wanted.select("idpar").distinct(), "idpar", "semi")
+    return decoded_shapes(shapes).drop("faults")
+
+
+def decoded_shapes(shapes: DataFrame) -> DataFrame:
+    """As ``parcel_geometries``, with the ``faults`` for which a given locator or outline became null."""
+    faults = (
+        f"""CASE
+            WHEN {shape} IS NULL OR {kind} IS NOT NULL THEN NULL
+            WHEN hex({shape}) RLIKE '{_EMPTY}' THEN 'empty_{kind}'
+            ELSE 'unreadable_{kind}'
+        END"""
+        for shape, kind in (("geomloc", "locator"), ("geompar", "outline"))
+    )
     read = chosen_shapes(shapes).select(
         "*", read_point("geomloc").alias("locator"), measure_outline("geompar").alias("outline")
     )
@@ -49,6 +65,7 @@ def parcel_geometries(shapes: DataFrame, wanted: DataFrame | None = None) -> Dat
         "locator.*",
         f"if(outline IS NULL, NULL, {as_multipolygon('geompar')}) AS geompar",
         "outline.*",
+        f"array_compact(array({', '.join(faults)})) AS faults",
     )
 
 

@@ -11,7 +11,7 @@ from deedworks.model import entities, rollups
 from deedworks.model.blocks import CHUNK_LINES
 from deedworks.model.entities import SALE, SALE_DETAILS, SALE_PARCEL, UNIT
 from deedworks.model.kept_lines import select_lines
-from deedworks.model.tables import TABLES, link_to_parents
+from deedworks.model.tables import TABLES, taken_from_parents
 from deedworks.model.typology import LAND_TYPE, with_property_type
 from deedworks.model.units import resolve_unnumbered, with_unit_ids
 from deedworks.operators.joins import lookup
@@ -174,13 +174,11 @@ class SalesModel:
 
     def table(self, name: str) -> DataFrame:
         """A base table, linked by natural keys."""
-
-        def parent_rows(parent: str) -> DataFrame:
-            return self.sales if parent == "mutation" else self.rows(parent)
-
-        table = TABLES[name]
-        linked = link_to_parents(self.rows(name), table, parent_rows, with_ids=False)
-        return linked.selectExpr(*table.columns)
+        rows = self.rows(name)
+        for parent, columns in taken_from_parents(TABLES[name], with_ids=False).items():
+            parents, key = self.sales if parent == "mutation" else self.rows(parent), TABLES[parent].key
+            rows = lookup(rows, parents.selectExpr(*key, *columns), key)
+        return rows.selectExpr(*TABLES[name].columns)
 
     def land_rollup(self) -> rollups.Rollup:
         """Each sale's land pieces and areas."""

@@ -1,12 +1,8 @@
 """The twelve base tables: their columns, keys and links."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-
 from deedworks.model.entities import DISPOSITION, SALE, SALE_PARCEL, UNIT
-from deedworks.operators.joins import lookup
 
 
 @dataclass(frozen=True)
@@ -138,10 +134,8 @@ TABLES = {
 }
 
 
-def link_to_parents(
-    rows: DataFrame, table: Table, rows_of: Callable[[str], DataFrame], with_ids: bool
-) -> DataFrame:
-    """Give a table's ``rows`` what they take from their parents, and optionally the parents' ids.
+def taken_from_parents(table: Table, with_ids: bool) -> dict[str, list[str]]:
+    """The columns that a table's rows take from each parent, optionally with the parents' ids.
 
     Where ids are wanted, a table's ``carrier`` must be linked already. It passes on what it has from
     the sale, which saves a join.
@@ -149,8 +143,4 @@ def link_to_parents(
     taken = {link.parent: [*link.takes, *[TABLES[link.parent].id] * with_ids] for link in table.links}
     if with_ids and table.carrier:
         taken[table.carrier] += taken.pop("mutation")
-    for parent, columns in taken.items():
-        if columns:
-            key = TABLES[parent].key
-            rows = lookup(rows, rows_of(parent).selectExpr(*key, *columns), key)
-    return rows
+    return {parent: columns for parent, columns in taken.items() if columns}

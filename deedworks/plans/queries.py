@@ -3,6 +3,8 @@
 Their targets are scratch folders. To keep a model, call the jobs themselves with a target.
 """
 
+import uuid
+from contextlib import suppress
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +22,11 @@ from deedworks.plans import build, extracts, resumable
 from deedworks.plans.complement import complement
 from deedworks.plans.load import FIRST_NEW_RANK, LOADED_BLOCKS, REFRESHED_DEPARTMENTS, load_lines
 from deedworks.plans.load_log import LOAD_LOG, load_log
+from deedworks.plans.names import ModelNames
 from deedworks.plans.publish import publish_tables
+from deedworks.plans.sale_links import resolve_histories
 from deedworks.plans.update import CHANGES
 from deedworks.plans.widen import widen_model
-from deedworks.quality.integrity import constraint_violations, require_none
 from deedworks.sources.deliveries import check_folder, restore_inbox
 from deedworks.sources.dictionary import conform_to_dictionary
 from deedworks.sources.filesystem import glob_escaped
@@ -69,9 +72,10 @@ def _wide_model(spark: SparkSession, data_dir: str) -> TableStore:
     return store
 
 
-def _complete_model(spark: SparkSession, data_dir: str) -> TableStore:
+def complete_model(spark: SparkSession, data_dir: str, dissolve: bool = False) -> TableStore:
+    """The wide, typed and located model of the staged lines, stored in a scratch folder."""
     store = _wide_model(spark, data_dir)
-    complement(store, *read_tables(spark, data_dir, "property_types", "parcel_shapes").values())
+    complement(store, *read_tables(spark, data_dir, "property_types", "parcel_shapes").values(), dissolve)
     store.publish()
     return store
 
@@ -151,8 +155,7 @@ def differential_import(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_base_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and check the twelve base tables; return their stored rows per department."""
     store = _new_store(spark)
-    load_lines(store, read_table(spark, data_dir, "deed_lines"), read_tables(spark, data_dir, *LOOKUPS))
-    require_none(constraint_violations(store))
+    load_lines(store, read_table(spark, data_dir, "deed_lines"), read_tables(spark, data_dir, *LOOKUPS), check=True)
     store.publish()
     rows = union_all(store.read(name).selectExpr(f"'{name}' AS table_name", "coddep") for name in TABLES)
     return rows.groupBy("table_name", "coddep").agg(*named(n_rows="count(*)"))
@@ -172,7 +175,7 @@ def derive_wide_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complement_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add geometry and property types to the stored wide model; return them per sale."""
-    store = _complete_model(spark, data_dir)
+    store = complete_model(spark, data_dir)
     shapes = ("srid", "n_points", "geomlocmut", "n_outlines", "geompar", "n_sold_outlines", "geomparmut")
     return store.read("mutation").selectExpr("idmutinvar", "coddep", "codtypbien", "libtypbien", *shapes)
 
@@ -225,7 +228,7 @@ def append_new_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def update_wide_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the new files into the finished model; return the wide rows that are new or changed, and how."""
-    first, inbox = side_by_side(spark, lambda: _complete_model(spark, data_dir), lambda: _inbox(spark, data_dir))
+    first, inbox = side_by_side(spark, lambda: complete_model(spark, data_dir), lambda: _inbox(spark, data_dir))
     shapes = read_tables(spark, data_dir, "parcel_shapes")
     return build.append_deliveries(spark, inbox, first.root, shapes).read(CHANGES)
 
@@ -244,9 +247,9 @@ def publish_current_model(spark: SparkSession, data_dir: str) -> DataFrame:
     store = build.build_from_lines(_new_store(spark), read_table(spark, data_dir, "deed_lines"), lookups)
     _, inbox = side_by_side(spark, lambda: publish_tables(store, folder), lambda: _inbox(spark, data_dir))
     refreshed = build.build_model(spark, inbox, store.root, lookups, keep_other_departments=True)
-    names = publish_tables(refreshed, folder)
+    locations = publish_tables(refreshed, folder)
 
-    found = for_each(spark, names, lambda name: spark.read.parquet(glob_escaped(f"{folder}/{name}")))
+    found = for_each(spark, locations, lambda name: spark.read.parquet(glob_escaped(locations[name])))
     articles = found["tax_articles"].selectExpr("idartcgi", "artcgi AS code")
     found["mutation_article_cgi"] = found["mutation_article_cgi"].join(articles, "idartcgi", "left")
     found["mutation"] = found["mutation"].withColumnRenamed("codtypbien", "code")
@@ -255,7 +258,41 @@ def publish_current_model(spark: SparkSession, data_dir: str) -> DataFrame:
         columns = {key: key if key in found[name].columns else "string(NULL)" for key in ("coddep", "code")}
         return found[name].select(*named(table_name=f"'{name}'", **columns))
 
-    return union_all(map(keys, names)).groupBy("table_name", "coddep", "code").agg(*named(n_rows="count(*)"))
+    return union_all(map(keys, found)).groupBy("table_name", "coddep", "code").agg(*named(n_rows="count(*)"))
+
+
+def query_model_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows under every name at three moments: of the first model, after a failed switch, and refreshed.
+
+    The switch is stopped while the whole tables are being prepared for it, and finished by another session.
+    """
+    lookups, name = read_tables(spark, data_dir, *LOOKUPS), f"sales_{uuid.uuid4().hex[:12]}"
+    root = build.build_from_lines(_new_store(spark), read_table(spark, data_dir, "deed_lines"), lookups).root
+    names = ModelNames(spark, root, name)
+    names.switch()
+
+    def counts(moment: str) -> DataFrame:
+        return names.row_counts().selectExpr(f"'{moment}' AS moment", "*")
+
+    def stop_partway(step: str) -> None:
+        if step.startswith(f"ALTER VIEW {names.qualified('local')} "):
+            raise InterruptedError(step)
+
+    first, _ = side_by_side(
+        spark,
+        lambda: counts("first"),
+        lambda: build.build_model(spark, _inbox(spark, data_dir), root, lookups, keep_other_departments=True),
+    )
+    with suppress(InterruptedError):
+        ModelNames(spark, root, name, stop_partway).switch()
+    failed = counts("failed")
+    ModelNames(spark.newSession(), root, name).switch()
+    return union_all([first, failed, counts("refreshed")])
+
+
+def link_sale_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After a refresh, the ids in each stored history, the sales that they lead to, and how many are lost."""
+    return resolve_histories(_refreshed_model(spark, data_dir))
 
 
 def resume_interrupted_build(spark: SparkSession, data_dir: str) -> DataFrame:

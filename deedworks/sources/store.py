@@ -19,23 +19,23 @@ from deedworks.functions.expressions import literal
 from deedworks.operators.concurrency import for_each
 from deedworks.sources.filesystem import Folder, glob_escaped
 
+_RELEASE = "_releases/{:012d}.json"
+
 
 class TableStore:
-    """The latest release under ``root``, plus this object's own changes until it publishes them.
+    """The latest or a given ``release`` under ``root``, plus this object's own changes until it publishes them.
 
     With ``start_empty`` it begins without tables, so publishing replaces all earlier content.
     """
 
-    def __init__(self, spark: SparkSession, root: str, start_empty: bool = False):
-        self.spark, self.root = spark, root
-        self._folder = Folder(spark, root)
-        latest = self._folder.find_last("_releases/*.json")
-        self._number = int(PurePosixPath(latest).stem) if latest else 0
-        release = {"tables": {}, "notes": {}}
-        if latest and not start_empty:
-            release = json.loads(self._folder.read_text(latest))
-        self._tables: dict[str, dict[str, Any]] = release["tables"]
-        self.notes: dict[str, Any] = release["notes"]
+    def __init__(self, spark: SparkSession, root: str, start_empty: bool = False, release: int | None = None):
+        self.spark, self.root, self._folder = spark, root, Folder(spark, root)
+        self.release = release or int(PurePosixPath(self._folder.find_last("_releases/*.json") or "0").stem)
+        content = {"tables": {}, "notes": {}}
+        if self.release and not start_empty:
+            content = json.loads(self._folder.read_text(_RELEASE.format(self.release)))
+        self._tables: dict[str, dict[str, Any]] = content["tables"]
+        self.notes: dict[str, Any] = content["notes"]
         self._scans: dict[str, DataFrame] = {}
 
     def __contains__(self, name: str) -> bool:
@@ -46,16 +46,24 @@ class TableStore:
         if name not in self:
             raise KeyError(f"{self.root} holds no table {name}")
         if name not in self._scans:
-            self._scans[name] = self._scan(name, self._tables[name])
+            self._scans[name] = self._scan(name, self.writes(name))
         return self._scans[name]
 
     def read_all(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Several tables by name, their folders listed side by side."""
         return for_each(self.spark, names, self.read)
 
+    def schema(self, name: str) -> StructType:
+        """A table's columns, known without listing its files."""
+        return StructType.fromJson({"fields": self._tables[name]["fields"]})
+
+    def writes(self, name: str) -> dict[str, list[str]]:
+        """The writes that make up a table, each with those of its departments that have been replaced."""
+        return self._tables[name]["writes"]
+
     def folders(self, name: str) -> list[str]:
         """The Parquet folders that hold a table's current rows."""
-        return [self._path(name, write) for write in self._tables[name]["writes"]]
+        return [self._path(name, write) for write in self.writes(name)]
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier releases and stopped jobs, which housekeeping may remove."""
@@ -88,8 +96,7 @@ class TableStore:
 
     def last_addition(self, name: str) -> DataFrame:
         """The rows that the latest ``append`` added to a table."""
-        table = self._tables[name]
-        return self._scan(name, {**table, "writes": dict([*table["writes"].items()][-1:])})
+        return self._scan(name, dict([*self.writes(name).items()][-1:]))
 
     def forget(self, name: str) -> None:
         """Leave a table out of the next release."""
@@ -115,9 +122,9 @@ class TableStore:
         Raises FileExistsError if another writer has published since this store was opened.
         """
         self.notes.update(notes)
-        release = json.dumps({"tables": self._tables, "notes": self.notes})
-        self._folder.create_text(f"_releases/{self._number + 1:012d}.json", release)
-        self._number += 1
+        content = json.dumps({"tables": self._tables, "notes": self.notes})
+        self._folder.create_text(_RELEASE.format(self.release + 1), content)
+        self.release += 1
 
     def _path(self, name: str, write: str) -> str:
         return f"{self._folder.path}/{name}/write={write}"
@@ -140,13 +147,13 @@ class TableStore:
         self._tables[name] = table
         self._scans.pop(name, None)
 
-    def _scan(self, name: str, table: dict[str, Any]) -> DataFrame:
-        schema = StructType.fromJson({"fields": table["fields"]})
+    def _scan(self, name: str, writes: dict[str, list[str]]) -> DataFrame:
+        schema = self.schema(name)
         columns = schema.fieldNames()
         reader = self.spark.read.schema(schema.add("write", "string"))
         reader = reader.option("basePath", f"{self._folder.path}/{name}")
-        rows = reader.parquet(*(glob_escaped(self._path(name, write)) for write in table["writes"]))
-        for write, hidden in table["writes"].items():
+        rows = reader.parquet(*(glob_escaped(self._path(name, write)) for write in writes))
+        for write, hidden in writes.items():
             if hidden:
                 codes = ", ".join(map(literal, hidden))
                 rows = rows.where(f"write != '{write}' OR coddep NOT IN ({codes})")

@@ -38,14 +38,19 @@ from tests.builders import (
 
 @pytest.fixture(scope="module")
 def merged(spark, awkward_dir, tmp_path_factory):
-    """The best-ranked file loaded first and the others merged in; and the model of all at once."""
+    """The best-ranked file loaded first and the others merged in; and the model of all at once.
+
+    The sale parcels count as too large to broadcast, so their children link to them through buckets.
+    """
     lines, root = read_table(spark, awkward_dir, "deed_lines"), str(tmp_path_factory.mktemp("merged"))
     whole = SalesModel(lines, code_lists(spark))
     is_best = lines.file_name == whole.files.where("file_rank = 1").first().file_name
     stores = []
     for part in (lines.where(is_best), lines.where(~is_best)):
         stores.append(TableStore(spark, root))
-        load_lines(stores[-1], part, code_lists(spark))
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr("deedworks.operators.buckets.is_small", lambda table: False)
+            load_lines(stores[-1], part, code_lists(spark))
         stores[-1].publish()
     return *stores, whole
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from deedworks.functions.expressions import named
 from deedworks.llm.documents import ROW_KEY, whole_texts
-from deedworks.llm.workspace import read_buckets, write_buckets
+from deedworks.operators.buckets import read_buckets, write_buckets
 from deedworks.operators.numbering import number_rows
 from deedworks.operators.staging import scratch_path
 

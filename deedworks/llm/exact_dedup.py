@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from deedworks.functions.expressions import named
 from deedworks.llm.documents import ROW_KEY, salted_lookup, whole_texts
 from deedworks.llm.fuse_filter import FuseFilter
-from deedworks.llm.workspace import phased, read_buckets, write_buckets
+from deedworks.llm.workspace import phased
+from deedworks.operators.buckets import read_buckets, write_buckets
 from deedworks.operators.joins import union_all
 from deedworks.operators.staging import scratch_path, stage
 from deedworks.sources.filesystem import Folder, glob_escaped

@@ -1,7 +1,6 @@
 """Shared storage for operators that work in several phases."""
 
 import threading
-import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -9,7 +8,6 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedworks.functions.expressions import literal
 from deedworks.operators.staging import scratch_path, scratch_scope
 from deedworks.sources.filesystem import glob_escaped
 
@@ -54,36 +52,3 @@ def _shuffles_released(spark: SparkSession) -> Iterator[None]:
             if not _running[spark]:
                 del _running[spark]
                 spark.conf.set(_SHUFFLE_CLEANUP, _own_setting.pop(spark))
-
-
-def write_buckets(rows: DataFrame, key: str, path: str) -> int:
-    """Store rows that come from an aggregation by ``key`` in buckets; return how many there are.
-
-    There is one bucket per shuffle partition, so the rows already lie where they are written.
-    """
-    spark, table = rows.sparkSession, _table_name()
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows.write.bucketBy(buckets, key).saveAsTable(table, format="parquet", path=path, compression="zstd")
-    spark.sql(f"DROP TABLE {table}")
-    return buckets
-
-
-def read_buckets(spark: SparkSession, path: str, schema: str, key: str, buckets: int) -> DataFrame:
-    """Rows stored by ``write_buckets``; a join on ``key`` shuffles only its other side.
-
-    Spark knows buckets only through its catalog. The entry is external, so dropping it once the
-    plan has been resolved leaves the files alone.
-    """
-    table = _table_name()
-    spark.sql(
-        f"CREATE TABLE {table} ({schema}) USING parquet"
-        f" CLUSTERED BY ({key}) INTO {buckets} BUCKETS LOCATION {literal(path)}"
-    )
-    try:
-        return spark.table(table).select("*")
-    finally:
-        spark.sql(f"DROP TABLE {table}")
-
-
-def _table_name() -> str:
-    return f"buckets_{uuid.uuid4().hex}"

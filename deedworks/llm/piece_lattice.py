@@ -4,9 +4,6 @@ The corpus is reduced to its distinct words. Their substrings are joined to the
 matching edges are grouped by word, and a higher-order aggregate folds Viterbi over them. The results
 return to the texts in two ways: a bounded number of the most frequent words, which would be hot join
 keys, are broadcast, and all others are joined to the documents that hold them.
-
-Two rare kinds of word are given to the SentencePiece library instead, which returns the same ids: very
-long ones, such as rules of dashes, and those in which BPE merges tie, such as runs of spaces.
 """
 
 import math
@@ -22,18 +19,19 @@ from pyspark.sql import functions as F
 
 from deedworks.functions.expressions import named
 from deedworks.llm.batches import binaries, slices
-from deedworks.llm.documents import ROW_KEY, whole_texts
+from deedworks.llm.documents import ROW_KEY, let, whole_texts
 from deedworks.llm.piece_model import PieceModel
 from deedworks.llm.workspace import phased
 from deedworks.operators.joins import lookup
 from deedworks.operators.staging import stage_and_measure
 from deedworks.session import changed_settings
 
-# The fold copies its state at each step, so its cost grows with the square of a word's length.
-MAX_WORD_BYTES = 96
 FREQUENT_WORDS = 1 << 19
 
+# Longer words are joined however frequent they are, which bounds the broadcast in bytes too.
+_BROADCAST_WORD_BYTES = 96
 _WORDS_PER_TASK = 16_384
+_BYTES_PER_TASK = 16 * _WORDS_PER_TASK
 _SLICE_BYTES = 4 << 20
 _ID_BYTES = 4
 
@@ -42,6 +40,7 @@ _ID_BITS, _START_BITS = 21, 7
 _SCORE_UNIT = 1 << (_ID_BITS + _START_BITS)
 _LAST_START = (1 << _START_BITS) - 1
 _STEPS_PER_NAT = 1 << 21
+_NO_STRETCHES = "CAST(array() AS array<array<bigint>>)"
 
 
 def encode_pieces(
@@ -62,7 +61,8 @@ def encode_pieces(
     in_memory = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(2 * _WORDS_PER_TASK)}
     with changed_settings(docs.sparkSession, in_memory):
         lexicon = _lexicon(counted, model)
-    is_frequent = F.col("uses") >= _least_uses(lexicon, frequent_words)
+    is_short = F.length("word") <= _BROADCAST_WORD_BYTES
+    is_frequent = is_short & (F.col("uses") >= _least_uses(lexicon, frequent_words))
     frequent = context.broadcast(lexicon.where(is_frequent).select("word", "ids").toArrow().combine_chunks())
     wanted = texts.select("row_hash", "text").mapInArrow(
         partial(_list_rare_words, model, frequent), "row_hash bigint, word binary"
@@ -77,8 +77,9 @@ def encode_pieces(
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     """Set the column ``text`` to what the column ``ids`` spells; null or no ids give an empty text.
 
-    Control pieces spell nothing, and bytes that aren't UTF-8 become U+FFFD. Encoding and decoding
-    returns the normalised text, except that SentencePiece's own mark U+2581 comes back as a space.
+    Control pieces spell nothing, bytes that aren't UTF-8 become U+FFFD, and an id that is null or outside
+    the vocabulary counts as the unknown piece. Encoding and decoding returns the normalised text, except
+    that SentencePiece's own mark U+2581 comes back as a space.
     """
     model = PieceModel(model_path)
 
@@ -89,23 +90,37 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     return encoded.withColumn("text", spell("ids"))
 
 
-def best_paths(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Add the ``ids`` of its best segmentation to each distinct ``word`` of 1 to ``MAX_WORD_BYTES`` bytes.
+def best_paths(words: DataFrame, model: PieceModel, tasks: int) -> DataFrame:
+    """Add the ``ids`` of its best segmentation to each distinct ``word``, of any length above 0.
 
-    Words in which BPE merges tie get no row.
+    A fold copies its state at every step. So a word is taken in stretches, each of which starts from the last
+    steps of the one before and counts its positions from there. Nearly all words are a single stretch.
     """
     # The piece table is as large as the model file, whatever the corpus.
     pieces = F.broadcast(words.sparkSession.createDataFrame(model.table()))
     longest = max(map(len, model.pieces))
+    span = _LAST_START - longest
+    if span <= longest:
+        raise ValueError(f"need a model whose pieces have at most {_LAST_START // 2} characters")
+    stretches = let(
+        f"""transform(parts, (part, at) -> struct(
+            at AS stretch, concat(right(coalesce(get(parts, at - 1), ''), {longest}), part) AS text,
+            if(at = 0, struct({", ".join(words.columns)}), NULL) AS whole))""",
+        parts=f"regexp_extract_all(word, '(?s).{{1,{span}}}', 0)",
+    )
+    # Words are dealt out before they are exploded, so their edges are grouped without a shuffle.
+    keyed = words.withColumn("key", F.expr("if(octet_length(word) < 64, word, sha2(word, 256))"))
     substrings = (
-        words.selectExpr("*", "explode(sequence(1, length(word))) AS stop")
+        keyed.repartition(tasks, "key")
+        .selectExpr("key", f"inline({stretches})")
+        .selectExpr("*", f"explode(sequence(if(stretch = 0, 0, {longest}) + 1, length(text))) AS stop")
         .selectExpr("*", f"explode(sequence(greatest(stop - {longest}, 0), stop - 1)) AS start")
-        .selectExpr("*", "substring(word, start + 1, stop - start) AS piece")
+        .selectExpr("*", "substring(text, start + 1, stop - start) AS piece")
     )
     if model.is_bpe:
-        score, total, decidable = "coalesce(score, -1)", "edge.step", "NOT array_contains(edges.back, -1)"
+        score, total, carried = "coalesce(score, -1)", "edge.step", "step"
         admitted = "best[edge.back] >= edge.low AND best[edge.back] < edge.high"
-        details = f""", if(tail = 0, -1, stop - coalesce(tail, 1)) AS back,
+        details = f"""stop - coalesce(tail, 1) AS back,
             coalesce(low, -1) * {_SCORE_UNIT}L AS low,
             (coalesce(high, {model.size}) + 1) * {_SCORE_UNIT}L AS high"""
     else:
@@ -113,42 +128,70 @@ def best_paths(words: DataFrame, model: PieceModel) -> DataFrame:
         unknown = min(score for _, score in model.pieces.values()) - 10
         score = f"bigint(coalesce(score, {unknown}D) * {_STEPS_PER_NAT})"
         total = f"(best[edge.start] & {-_SCORE_UNIT}L) + edge.step"
-        admitted, decidable, details = "true", "true", ""
+        admitted, details, carried = "true", "start", f"step - (element_at(done[0], -1) & {-_SCORE_UNIT}L)"
 
-    # A character without a piece is an edge too. Until the end, its id says where it stands.
+    # A character without a piece is an edge too. Until the end, its id holds its code point.
     edges = substrings.join(pieces, "piece", "left").where("id IS NOT NULL OR stop - start = 1")
     step = f"""{score} * {_SCORE_UNIT}L + shiftleft({_LAST_START} - start, {_ID_BITS})
-        + coalesce(id, {model.size} + start)"""
-    grouped = edges.selectExpr(*words.columns, f"struct(stop, start, {step} AS step{details}) AS edge")
-    lattices = grouped.groupBy(*words.columns).agg(*named(edges="sort_array(collect_list(edge))"))
-
-    # best[i] is the last step of the best path to position i; the path is then read backwards.
-    start = f"int(shiftright(~path[0], {_ID_BITS}) & {_LAST_START})"
-    viterbi = f"""aggregate(
-        edges,
-        array(0L),
-        (best, edge) -> CASE
+        + coalesce(id, {model.size} + ascii(piece))"""
+    edge = f"struct(shiftleft(stretch, {_START_BITS}) + stop AS place, stop, {step} AS step, {details})"
+    listed = edges.select("key", *named(edge=edge, whole="if(stop = 1, whole, NULL)"))
+    lattices = listed.groupBy("key").agg(*named(edges="sort_array(collect_list(edge))", whole="collect_list(whole)[0]"))
+
+    # best[i] is the last step of the best path to position i, and done holds it for each stretch, the latest first.
+    before = f"if(size(done) = 0, array(0L), transform(slice(done[0], {-longest - 1}, {longest + 1}), step -> {carried}))"
+    viterbi = f"""aggregate({_by_stretch("edges")}, {_NO_STRETCHES}, (done, own) -> concat(array(
+        aggregate(own, {before}, (best, edge) -> CASE
             WHEN edge.stop = size(best) THEN if({admitted}, concat(best, array({total})), best)
             WHEN {total} > best[edge.stop] AND {admitted} THEN concat(slice(best, 1, edge.stop), array({total}))
             ELSE best
-        END,
-        best -> aggregate(best, slice(best, -1, 1),
-            (path, unused) -> if({start} = 0, path, concat(array(best[{start}]), path))))"""
+        END)), done), done -> {_read_backwards("done", longest)})"""
     number = f"int(step & {(1 << _ID_BITS) - 1})"
-    as_bytes = f"""transform(regexp_extract_all(hex(substring(word, {number} - {model.size} + 1, 1)), '..', 0),
+    character = f"decode(unhex(concat('0000FEFF', lpad(hex({number} - {model.size}), 8, '0'))), 'UTF-32')"
+    as_bytes = f"""transform(regexp_extract_all(hex({character}), '..', 0),
         byte -> array({", ".join(map(str, model.byte_ids))})[int(conv(byte, 16, 10))])"""
     ids = f"flatten(transform({viterbi}, step -> if({number} < {model.size}, array({number}), {as_bytes})))"
-    return lattices.where(decidable).selectExpr(*words.columns, f"{ids} AS ids")
+    return lattices.selectExpr("whole.*", f"{ids} AS ids")
+
+
+def _by_stretch(edges: str) -> str:
+    """The sorted edges of a word as one array per stretch."""
+
+    def stretch(edge: str) -> str:
+        return f"shiftright({edge}.place, {_START_BITS})"
+
+    opens = f"at = 0 OR {stretch(f'{edges}[at]')} > {stretch(f'{edges}[at - 1]')}"
+    # Unlike slice, this doesn't copy the whole array first.
+    own = f"transform(sequence(at, coalesce(get(firsts, n + 1), size({edges})) - 1), each -> {edges}[each])"
+    divided = let(
+        f"transform(firsts, (at, n) -> {own})",
+        firsts=f"filter(sequence(0, size({edges}) - 1), at -> {opens})",
+    )
+    return f"if({stretch(f'element_at({edges}, -1)')} = 0, array({edges}), {divided})"
+
+
+def _read_backwards(done: str, overlap: int) -> str:
+    """The steps of the best path, followed from the end through the stretches ``done``."""
+
+    def start(step: str) -> str:
+        return f"int(shiftright(~{step}, {_ID_BITS}) & {_LAST_START})"
+
+    path = let(
+        f"""aggregate({done}[n], slice({done}[n], if(n = 0, 0, {start("later[0][0]")} - {overlap}) - 1, 1),
+            (path, unused) -> if({start("path[0]")} <= border, path, concat(array({done}[n][{start("path[0]")}]), path)))""",
+        border=f"if(n = size({done}) - 1, 0, {overlap})",
+    )
+    return f"flatten(aggregate(sequence(0, size({done}) - 1), {_NO_STRETCHES}, (later, n) -> concat(array({path}), later)))"
 
 
 @phased
 def _lexicon(counted: DataFrame, model: PieceModel) -> DataFrame:
     """Each ``word`` of the corpus with its ``uses`` and ``ids``."""
     distinct = counted.groupBy(F.col("word").cast("string").alias("word")).agg(*named(uses="sum(uses)"))
-    words, found = stage_and_measure(distinct, "words", words="count(*)")
-    # Words are dealt out before they are exploded, so their edges are grouped without a shuffle.
-    tasks = max(math.ceil(found["words"] / _WORDS_PER_TASK), counted.sparkSession.sparkContext.defaultParallelism)
-    return best_paths(words.repartition(tasks, "word"), model).selectExpr("binary(word) AS word", "uses", "ids")
+    load = f"ceil(greatest(count(*) / {_WORDS_PER_TASK}, sum(octet_length(word)) / {_BYTES_PER_TASK}))"
+    words, found = stage_and_measure(distinct, "words", tasks=load)
+    tasks = max(found["tasks"], counted.sparkSession.sparkContext.defaultParallelism)
+    return best_paths(words, model, tasks).selectExpr("binary(word) AS word", "uses", "ids")
 
 
 def _least_uses(lexicon: DataFrame, room: int) -> int:
@@ -166,8 +209,7 @@ def _words_by_row(wanted: DataFrame, lexicon: DataFrame) -> DataFrame:
 def _count_words(model: PieceModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, _SLICE_BYTES):
         words = model.words(batch["text"])
-        counts = pa.record_batch({"word": words.distinct, "uses": np.bincount(words.codes)})
-        yield counts.filter(pc.less_equal(pc.binary_length(words.distinct), MAX_WORD_BYTES))
+        yield pa.record_batch({"word": words.distinct, "uses": np.bincount(words.codes)})
 
 
 def _list_rare_words(
@@ -206,10 +248,8 @@ def _assemble(
         words = model.words(batch["text"])
         known = pa.concat_tables([frequent.value, pa.Table.from_struct_array(batch["rare"].flatten()).cast(schema)])
         places = _places(words.distinct, known["word"])
-        if len(others := words.distinct.filter(places < 0)):
-            places[places < 0] = len(known) + np.arange(len(others))
-            encoded = pa.table([others, model.encode_directly(others.to_pylist())], schema=schema)
-            known = pa.concat_tables([known, encoded])
+        if len(missing := words.distinct.filter(places < 0)):
+            raise LookupError(f"{len(missing)} words have no path through the lattice; did the texts change?")
         ids = known["ids"].take(places).combine_chunks()
         packed = binaries(ids.flatten().to_numpy().view(np.uint8), ids.offsets.to_numpy() * _ID_BYTES)
         data, bounds = words.substitute(packed)

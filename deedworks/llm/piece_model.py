@@ -1,6 +1,6 @@
 """A SentencePiece model as a table of scored pieces, and its rules for cutting text into words."""
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from itertools import pairwise
 from pathlib import Path
 
@@ -34,7 +34,7 @@ class PieceModel:
         self.is_bpe = training.model_type == training.BPE
         self._adds_space = normaliser.add_dummy_prefix
         self._rewrites = bool(normaliser.precompiled_charsmap) or normaliser.remove_extra_whitespaces
-        self.size = len(proto.pieces)
+        self.size, self._unknown_id = len(proto.pieces), training.unk_id
         self.pieces: dict[str, tuple[int, float]] = {}
         self.byte_ids = [0] * 256
         surfaces = []
@@ -55,9 +55,6 @@ class PieceModel:
         data, bounds = flat_bytes(pa.array(list(self.pieces)))
         inner = np.setdiff1d(np.arange(len(data)), bounds)
         self._may_cut[data[inner - 1], data[inner]] = False
-        normaliser.precompiled_charsmap = b""
-        normaliser.add_dummy_prefix = normaliser.remove_extra_whitespaces = False
-        self._serialised_bare = proto.SerializeToString()
 
     def words(self, texts: pa.Array) -> Fragments:
         """Normalise texts and cut them wherever no piece can span; the parts encode independently."""
@@ -71,16 +68,14 @@ class PieceModel:
         cut_before[1:] = self._may_cut.take((data[:-1].astype(np.uint16) << 8) | data[1:])
         return Fragments(data, bounds, cut_before)
 
-    def encode_directly(self, words: list[bytes]) -> list[list[int]]:
-        """The library's ids for normalised words."""
-        return SentencePieceProcessor(model_proto=self._serialised_bare).encode(words, num_threads=1)
-
     def spell(self, ids: pa.Array) -> pa.Array:
         """The text of each list of ids."""
         texts = []
         for start in range(0, len(ids), _ROWS_PER_DECODING):
             lists = ids[start : start + _ROWS_PER_DECODING]
-            data, bounds = flat_bytes(self._surfaces.take(lists.flatten()))
+            numbers = lists.flatten().fill_null(-1).to_numpy()
+            known = np.where((numbers >= 0) & (numbers < self.size), numbers, self._unknown_id)
+            data, bounds = flat_bytes(self._surfaces.take(known))
             lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
             for text in binaries(data, bounds[bounds_of(lengths)]).to_pylist():
                 texts.append(text.decode(errors="replace").removeprefix(" " * self._adds_space))
@@ -107,10 +102,12 @@ def _merge_table(priorities: dict[str, float]) -> pa.Table:
     a + b then have a ``score`` from ``low`` to ``high``, ``tail`` is the length of b, and of all pieces
     that form at one place the survivor has the highest score.
 
-    This needs every merge to come strictly after those of its parts. Pieces for which it doesn't, such
-    as runs of spaces with equal scores, get a ``tail`` of 0. Those that never form are left out.
+    Of merges that tie, as in runs of spaces, the one further left comes first, and so is not a later one.
+    No merge may outrank those of its parts. Pieces that never form are left out.
     """
     parts = {text: pair for text in priorities if (pair := _last_merge(text, priorities))}
+    if any(len(part) > 1 and priorities[part] < priorities[text] for text, pair in parts.items() for part in pair):
+        raise ValueError("need a BPE model in which no piece outranks its parts")
     grown = defaultdict(list)
     for text in sorted(parts, key=priorities.get):
         grown[parts[text][1]].append(text)
@@ -126,15 +123,9 @@ def _merge_table(priorities: dict[str, float]) -> pa.Table:
         if len(text) == 1:
             number(text)
     rows = [(text, first[text], 1, -1, len(first)) for text in priorities if len(text) == 1]
-    tied = Counter(priorities[text] for text in parts)
     for text, (a, b) in parts.items():
-        own = priorities[text]
-        in_turn = tied[own] == 1 and all(len(part) == 1 or priorities[part] > own for part in (a, b))
-        if in_turn and a in first and b in first:
-            high = max((last[longer] for longer in grown[a] if priorities[longer] < own), default=first[a])
-            rows.append((text, first[text], len(b), first[a], high))
-        else:
-            rows.append((text, -1, 0, 0, -1))
+        later = (last[longer] for longer in grown[a] if priorities[longer] < priorities[text])
+        rows.append((text, first[text], len(b), first[a], max(later, default=first[a])))
     schema = pa.schema({"piece": pa.string()} | dict.fromkeys(["score", "tail", "low", "high"], pa.int32()))
     return pa.table(list(zip(*rows)), schema=schema)
 

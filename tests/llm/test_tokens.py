@@ -9,11 +9,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from tokenizers import Tokenizer
 
-from deedworks.llm import queries
+from deedworks.llm import piece_lattice, queries
 from deedworks.llm.piece_lattice import best_paths, decode_pieces, encode_pieces
 from deedworks.llm.piece_model import PieceModel
 from deedworks.llm.token_counts import count_tokens
@@ -100,13 +101,22 @@ def test_viterbi_gives_the_pieces_of_a_bpe_model_and_they_decode(spark, frequent
     assert_rows(found.select("doc_id", "ids", "text"), expected)
 
 
-def test_the_lattice_itself_decides_every_word_without_a_run_of_spaces(spark):
-    draw, model = random.Random(7), PieceModel(vocabulary_path(queries.PIECE_MODEL))
-    vocabulary = [*model.pieces, "\n", "\U0001f9ff"]
-    words = {"".join(draw.choices(source, k=draw.randint(1, 6))) for source in [vocabulary, "aen ", "-=\n"] * 3000}
-    decided = sorted(word for word in words if "  " not in word)
-    found = best_paths(spark.createDataFrame(pa.table({"word": list(words)})), model)
-    assert_rows(found, zip(decided, map(tuple, model.encode_directly([word.encode() for word in decided]))))
+def test_the_lattice_itself_decides_words_of_any_length_and_with_tied_merges(spark):
+    draw, path = random.Random(7), vocabulary_path(queries.PIECE_MODEL)
+    model, bare = PieceModel(path), ModelProto.FromString(Path(path).read_bytes())
+    bare.normalizer_spec.add_dummy_prefix = False
+    sources = [[*model.pieces, "\n", "\U0001f9ff"], "aen ", "-=\n", [" ", " " * 7, "if", "\ufeff"]]
+    words = {"".join(draw.choices(source, k=draw.randint(1, 6))) for source in sources * 3000}
+    words |= {"".join(draw.choices(source, k=size)) for source in sources for size in range(100, 350, 7)}
+    words = sorted(words | {mark * size for mark in " =" for size in (110, 111, 112, 127, 222, 223, 30_000)})
+    expected = SentencePieceProcessor(model_proto=bare.SerializeToString()).encode(words)
+    assert_rows(best_paths(spark.createDataFrame(pa.table({"word": words})), model, 8), zip(words, map(tuple, expected)))
+
+
+def test_a_word_that_the_lattice_lost_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(piece_lattice, "best_paths", lambda *given: best_paths(*given).where("word != ' two'"))
+    with pytest.raises(PythonException, match="1 words have no path"):
+        encode_pieces(frame(spark, [(1, "one two")]), vocabulary_path(queries.PIECE_MODEL)).collect()
 
 
 def test_viterbi_gives_the_pieces_of_a_unigram_model(spark, tmp_path, given_dir):
@@ -119,6 +129,7 @@ def test_viterbi_gives_the_pieces_of_a_unigram_model(spark, tmp_path, given_dir)
     path = tmp_path / "unigram.model"
     path.write_bytes(model.SerializeToString())
     rows = [(1, "  Unbelievable   segmentation of 😀 words\n"), (2, None), (3, stored_rows(given_dir)[0][1][:300])]
+    rows.append((4, "".join(draw.sample([piece.piece for piece in model.pieces[300:900] if piece.piece.isalpha()], 150))))
     assert_rows(encode_pieces(frame(spark, rows), str(path)).select("doc_id", "ids"), library_pieces(str(path), rows))
 
 
@@ -128,6 +139,8 @@ def test_decoding_odd_ids_and_encoding_no_rows(spark):
     lists = [[], [1, *processor.encode("two words"), 2], [*processor.encode("a"), 0, processor["<0xFF>"]]]
     encoded = spark.createDataFrame([(None,), *zip(lists)], "ids array<int>")
     assert_rows(decode_pieces(encoded, path).select("text"), [("",), *((processor.decode(ids),) for ids in lists)])
+    strange = spark.createDataFrame([([None, -1, 32_000],)], "ids array<int>")
+    assert decode_pieces(strange, path).first().text.split() == ["⁇"] * 3
     assert encode_pieces(frame(spark, []), path).count() == 0
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from deedworks.functions.expressions import literal, named
 from deedworks.llm.documents import let, whole_texts
 from deedworks.llm.workspace import phased
+from deedworks.operators.groups import window
 from deedworks.operators.joins import lookup
 from deedworks.operators.staging import stage, stage_and_measure
 
@@ -59,10 +60,18 @@ _TERM = r"[a-z\p{L}\p{M}\p{N}]++"
 _NO_SPANS = "CAST(array() AS array<struct<kind: string, start: int, end: int, value: string>>)"
 _ROW_HASH = "xxhash64(doc_id, text)"
 
+# How much the term of ``span`` discloses, if enough. It is found by bisection, since Spark searches a map linearly.
+_DISCLOSURE = let(
+    """aggregate(strides, 0,
+        (at, stride) -> if(get(disclosures, at + stride).term <= sought, at + stride, at),
+        at -> if(disclosures[at].term = sought, disclosures[at].disclosure, NULL))""",
+    sought="lower(span.value)",
+)
+
 _PLACEHOLDER = r"""CASE
     WHEN span.start < done THEN ''
     WHEN span.kind != 'term' THEN concat('[', upper(span.kind), ']')
-    WHEN disclosures[lower(span.value)] >= {remove_at} THEN '[REMOVED]'
+    WHEN {disclosure} >= {remove_at} THEN '[REMOVED]'
     WHEN span.value RLIKE '^\\pN' THEN '[NUMBER]'
     WHEN span.value != lower(span.value) THEN '[NAME]'
     ELSE '[WORD]'
@@ -103,38 +112,42 @@ def sanitise_documents(
 def _sanitise(rows: DataFrame, generalise_at: float, remove_at: float) -> DataFrame:
     revealing = _revealing_terms(rows.select("doc_id", "text"), generalise_at)
     joined = rows.withColumn("row_hash", F.expr(_ROW_HASH)).join(revealing, "row_hash", "left")
-    terms = let(
-        f"filter({_matches('blanked', 'term', _TERM)}, span -> disclosures[lower(span.value)] IS NOT NULL)",
-        blanked=_blanked(),
-    )
+    terms = let(f"filter({_matches('blanked', 'term', _TERM)}, span -> {_DISCLOSURE} IS NOT NULL)", blanked=_blanked())
     spans = let(
         f"if(disclosures IS NULL, identifiers, concat(identifiers, {terms}))", identifiers=_identifiers()
     )
-    masked = _rewritten("spans", _PLACEHOLDER.format(remove_at=float(remove_at)))
+    masked = _rewritten("spans", _PLACEHOLDER.format(disclosure=_DISCLOSURE, remove_at=float(remove_at)))
     return joined.withColumn("spans", F.expr(spans)).selectExpr("carried", "spans", f"{masked} AS sanitised")
 
 
 @phased
 def _revealing_terms(texts: DataFrame, threshold: float) -> DataFrame:
-    """Per ``row_hash`` that has any: ``disclosures``, a map of its terms that reach ``threshold``."""
+    """Per ``row_hash`` that has any: the sorted ``disclosures`` that reach ``threshold``, and their ``strides``."""
     rarity = f"({texts.count()} / entity_docs)"
     holders = stage(_holders(texts), "holders")
     # A term in more documents than this falls short even if it is in all of the entity's.
-    limit = f"entity_docs * pow({rarity}, {1 - float(threshold)}D) AS max_term_docs"
+    limit = f"entity_docs * pow({rarity}, {1 - float(threshold)}D)"
     mentions, measured = stage_and_measure(
-        _mentions(holders).selectExpr("*", limit), "mentions", max_term_docs="coalesce(max(max_term_docs), 0)"
+        _mentions(holders, limit), "mentions", max_term_docs="coalesce(max(max_term_docs), 0)"
     )
     vocabulary = let(_vocabulary(), identifiers=_identifiers())
     terms = texts.selectExpr(f"explode({vocabulary}) AS term").groupBy("term").agg(*named(term_docs="count(*)"))
     sightings = _sightings(holders, mentions, terms.where(F.col("term_docs") <= measured["max_term_docs"]))
 
-    counted = sightings.groupBy("entity", "term", "entity_docs", "term_docs").agg(*named(together="count(*)"))
-    disclosure = f"1 + try_divide(ln(together / (term_docs + 0.5D)), ln({rarity}))"
-    risky = counted.selectExpr("entity", "term", f"{disclosure} AS disclosure")
-    found = lookup(sightings, risky.where(F.col("disclosure") >= threshold), ["entity", "term"], "inner")
-    worst = found.groupBy("row_hash", "term").agg(*named(disclosure="max(disclosure)"))
+    counted = sightings.groupBy("entity", "term", "stand_in", "entity_docs", "term_docs").agg(
+        *named(in_directories="count_if(listed)", elsewhere="count_if(NOT listed)")
+    )
+    alike = window(["stand_in", "term"])
+    counted = counted.selectExpr("*", f"elsewhere + sum(in_directories) {alike} AS together")
+    scored = counted.selectExpr("*", f"1 + try_divide(ln(together / (term_docs + 0.5D)), ln({rarity})) AS own")
+    risky = scored.selectExpr("entity", "term", "own", f"max(own) {alike} AS highest").where(F.col("highest") >= threshold)
+    found = lookup(sightings, risky, ["entity", "term"], "inner").groupBy("row_hash", "term")
+    worst = found.agg(*named(disclosure="max(if(listed, highest, own))")).where(F.col("disclosure") >= threshold)
     return worst.groupBy("row_hash").agg(
-        *named(disclosures="map_from_entries(collect_list(struct(term, disclosure)))")
+        *named(
+            disclosures="sort_array(collect_list(struct(term, disclosure)))",
+            strides="transform(sequence(length(bin(count(*))) - 1, 0), level -> shiftleft(1, level))",
+        )
     )
 
 
@@ -148,18 +161,25 @@ def _holders(texts: DataFrame) -> DataFrame:
     return rows.selectExpr("row_no", "row_hash", f"inline({found})")
 
 
-def _mentions(holders: DataFrame) -> DataFrame:
-    """One row per ``row_no`` and ``entity``, with the entity's number of documents, ``entity_docs``.
+def _mentions(holders: DataFrame, limit: str) -> DataFrame:
+    """The pairs of ``row_no`` and ``entity`` that must meet the row's terms, with the entity's ``entity_docs``.
 
-    Entities in the very same rows, told by a 128-bit hash, give each term the same score, so one
-    stands for them all. A directory of addresses found nowhere else thus costs as much as one address.
+    A text of many entities is a directory, in which they are ``listed``. Entities of the very same directories,
+    told by a 128-bit hash, meet the same terms there. So in directories the rarest of them is the ``stand_in``
+    of all: no other scores higher unless it also meets the term elsewhere, and there each is paired itself.
     """
-    mentions = holders.selectExpr("row_no", "explode(entities) AS entity")
-    entities = mentions.groupBy("entity").agg(
-        *named(entity_docs="count(*)", low="bit_xor(xxhash64(0, row_no))", high="bit_xor(xxhash64(1, row_no))")
+    mentions = holders.selectExpr(
+        "row_no", f"size(entities) > {_ENTITIES_PER_SALT} AS listed", "entities"
+    ).selectExpr("row_no", "listed", "explode(entities) AS entity")
+    half = "coalesce(bit_xor(if(listed, xxhash64({}, row_no), NULL)), entity)"
+    entities = mentions.groupBy("entity").agg(*named(entity_docs="count(*)", low=half.format(0), high=half.format(1)))
+    kinds = entities.groupBy("low", "high").agg(
+        *named(stand_in="min(struct(entity_docs, entity)).entity", shared_limit=f"max({limit})")
+    )
+    described = lookup(mentions, lookup(entities, kinds, ["low", "high"], "inner"), ["entity"], "inner")
+    return described.where("NOT listed OR entity = stand_in").selectExpr(
+        *mentions.columns, "stand_in", "entity_docs", f"if(listed, shared_limit, {limit}) AS max_term_docs"
     )
-    standing = entities.groupBy("entity_docs", "low", "high").agg(*named(entity="min(entity)"))
-    return lookup(mentions, standing.select("entity", "entity_docs"), ["entity"], "inner")
 
 
 def _sightings(holders: DataFrame, mentions: DataFrame, terms: DataFrame) -> DataFrame:
@@ -177,7 +197,7 @@ def _sightings(holders: DataFrame, mentions: DataFrame, terms: DataFrame) -> Dat
     # Both sides are small beside their pairs; left to itself, Spark would merge them into few tasks.
     keys, tasks = ["row_no", "salt"], int(holders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = copied.repartition(tasks, *keys).join(dealt.repartition(tasks, *keys), keys)
-    return pairs.where("term_docs <= max_term_docs")
+    return stage(pairs.where("term_docs <= max_term_docs").drop(*keys, "max_term_docs"), "sightings")
 
 
 def _vocabulary() -> str:

@@ -5,6 +5,7 @@ import random
 import re
 from collections import defaultdict
 
+from deedworks.llm import sanitise as sanitising
 from deedworks.llm.queries import personal_data
 from deedworks.llm.sanitise import IDENTIFIERS, sanitise, sanitise_documents
 from tests.llm import brute_force
@@ -98,6 +99,27 @@ def test_every_name_of_a_long_directory_is_masked(spark):
     assert_rows(sanitise(frame(spark, rows)).select("doc_id", "sanitised"), expected)
 
 
+def test_directories_of_people_with_pages_of_their_own_cost_few_pairs(spark, monkeypatch):
+    people, pairs, sightings = [f"Name{n} u{n}@example.org" for n in range(2000)], [], sanitising._sightings
+
+    def counting(*tables):
+        found = sightings(*tables)
+        pairs.append(found.count())
+        return found
+
+    monkeypatch.setattr(sanitising, "_sightings", counting)
+    rows = list(enumerate([*people, " ".join(people), " ".join(people[::-1])]))
+    # Three sightings of three disclose 1 + ln(3 / 3.5) / ln(2002 / 3) = 0.976; the directories alone give 0.914.
+    expected = ((doc_id, re.sub(r"Name\S+ \S+", "[REMOVED] [EMAIL]", text)) for doc_id, text in rows)
+    assert_rows(sanitise(frame(spark, rows)).select("doc_id", "sanitised"), expected)
+    assert pairs == [3 * len(people)]
+
+
+def test_a_very_long_text_of_revealing_terms(spark):
+    rows = [(0, " ".join(f"the w{n}" for n in range(40_000)) + " a@example.org"), *((n, "the") for n in range(1, 99))]
+    assert sanitise(frame(spark, rows)).where("doc_id = 0").first().sanitised == "the [WORD] " * 40_000 + "[EMAIL]"
+
+
 def test_a_revealing_term_is_masked_where_its_only_sighting_is_far_from_the_identifier(spark):
     body = "the office " * 20
     rows = [(number, "the office") for number in range(10, 10_000)]

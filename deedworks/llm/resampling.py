@@ -48,11 +48,12 @@ def resample_by_labels(docs: DataFrame, labels: DataFrame, **options) -> Resampl
 
     The share is that of good labels plus two standard errors, since losing clean text is the worse
     mistake. Labels without a quality or a document are ignored, so a corpus that has been cleaned
-    before loses nothing more. ``options`` are those of ``resample``.
+    before loses nothing more. Without a good label there is no target, and nothing is rejected.
+    ``options`` are those of ``resample``.
     """
     labels = labels.join(docs.select("doc_id").distinct(), "doc_id", "semi")
     judged, good = labels.agg(*named(judged="count(quality)", good="count_if(quality = 1)")).first()
-    share = good / judged if judged else 1.0
+    share = good / judged if good else 1.0
     margin = 2 * math.sqrt(share * (1 - share) / max(judged, 1))
     return resample(docs, labels.where("quality = 1"), min(share + margin, 1.0), **options)
 

@@ -4,7 +4,7 @@ import hashlib
 import math
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 
 from tests.llm.corpora import Rows
 
@@ -67,6 +67,34 @@ def statistics(text: str | None) -> tuple:
     )
 
 
+def _mixed(value: int) -> int:
+    """The output function of the SplitMix64 generator."""
+    value %= 2**64
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        value = (value ^ value >> shift) * factor % 2**64
+    return value
+
+
+def gram_buckets(text: str, buckets: int) -> list[int]:
+    """The bucket of each word, each pair of words and each pair of word shapes."""
+    words = [word.encode() for word in words_of(text)]
+    hashes = [
+        sum(
+            _mixed(_mixed(int.from_bytes(word[at : at + 8].rjust(8, b"\0"), "little")) + len(word) - at)
+            for at in range(0, len(word), 8)
+        )
+        for word in words
+    ]
+
+    def kind(byte: int) -> int:
+        return next((first for first, last in (b"az", b"AZ", b"09", b"\x80\xff") if first <= byte <= last), byte)
+
+    triples = runs(words, 3)
+    shapes = [512 * kind(w[0]) + 2 * kind(w[-1]) + (words[at : at + 3] in triples[:at]) for at, w in enumerate(words)]
+    pairs = [_mixed(a * 0x9E3779B97F4A7C15 + b) for items in (hashes, shapes) for a, b in pairwise(items)]
+    return [(value % 2**64 >> 32) * buckets >> 32 for value in hashes + pairs]
+
+
 def exact_groups(rows: Rows) -> list[tuple]:
     def preference(row: tuple) -> tuple:
         return -len(row[1] or ""), seniority(*row)

@@ -16,6 +16,7 @@ The result is the same as that of a full suffix array.
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +31,10 @@ from deedworks.llm.workspace import phased
 from deedworks.operators.joins import lookup, union_all
 from deedworks.operators.staging import stage, stage_and_measure
 
-# The windows of a rank with more suffixes than this are not brought to one task.
+# The windows of a rank are salted so that a task gets those of about this many suffixes.
 CROWDED = 1024
 
 _GRAM = 8
-# Only periodic text has more than eight phrases to a window, and doubling never breaks its ties.
-_MAX_DOUBLINGS = 3
 _BYTES_PER_COMPARISON = 16 << 20
 
 _SUFFIXES = "rank bigint, text_no bigint, place int, doublings int, first int, windows int"
@@ -66,13 +65,13 @@ def _repeated_ranges(docs: DataFrame, length: int, crowded: int) -> DataFrame:
     """For the first copy of each text: its ``copies``, and the ascending byte ``ranges`` that repeat."""
     corpus = DistinctTexts(docs)
     tied = _tied_suffixes(corpus.texts().mapInArrow(partial(_first_ranks, length), _SUFFIXES))
-    calm, hot = tied.where(f"ties <= {crowded}"), tied.where(f"ties > {crowded}")
-    groups = max(math.ceil((calm.selectExpr("sum(windows)").first()[0] or 0) * length / _BYTES_PER_COMPARISON), 1)
+    segments = _segments(corpus, tied.where(f"ties <= {crowded}"), length).drop("ties")
+    segments = segments.unionByName(_salted(_segments(corpus, tied.where(f"ties > {crowded}"), length), length, crowded))
+    groups = max(math.ceil((tied.selectExpr("sum(windows)").first()[0] or 0) * length / _BYTES_PER_COMPARISON), 1)
     # A set of windows is the first start that a suffix leads, and a bit for each start from there on.
     sets = [
         tied.selectExpr("text_no", "first", "shiftleft(1L, windows) - 1 AS members"),
-        stage(_unique_by_rank(_segments(corpus, calm, length), length, groups), "unique"),
-        _unique_by_window(_segments(corpus, hot, length), length),
+        stage(_unique_by_rank(segments, length, groups), "unique"),
     ]
     repeated = union_all(sets).repartition("text_no").groupBy("text_no", "first")
     repeated = repeated.agg(*named(members="bit_xor(members)")).where("members != 0")
@@ -85,11 +84,17 @@ def _repeated_ranges(docs: DataFrame, length: int, crowded: int) -> DataFrame:
 @phased
 def _tied_suffixes(suffixes: DataFrame) -> DataFrame:
     """Double prefixes; return the suffixes that lead windows and share their last ``rank`` with ``ties``."""
+    finished = (tied.where(f"doublings = {done}") for done, tied in enumerate(_doubling_rounds(suffixes)))
+    return union_all(finished).where("windows > 0").select("text_no", "first", "windows", "rank", "ties")
+
+
+def _doubling_rounds(suffixes: DataFrame) -> Iterator[DataFrame]:
+    """The suffixes that are still tied on their first 1, 2, 4 and so on phrases, for as long as any can double."""
     shared = suffixes.groupBy("rank").agg(*named(ties="count(*)")).where("ties > 1")
     active = stage(suffixes.join(stage(shared, "ranks"), "rank"), "suffixes")
-    finished = [active.where("doublings = 0")]
     in_text = "OVER (PARTITION BY text_no ORDER BY place)"
-    for done in range(_MAX_DOUBLINGS):
+    for done in count():
+        yield active
         # If a suffix within the offset has left as unique, the doubled prefix is unique as well.
         offset = 1 << done
         partner = f"if(lead(place, {offset}) {in_text} = place + {offset}, lead(rank, {offset}) {in_text}, NULL)"
@@ -98,10 +103,8 @@ def _tied_suffixes(suffixes: DataFrame) -> DataFrame:
             paired.where(f"doublings > {done} AND partner IS NOT NULL"), "pairs", pairs="count(*)"
         )
         if not found["pairs"]:
-            break
+            return
         active = stage(_reranked(pairs), "suffixes")
-        finished.append(active.where(f"doublings = {done + 1}"))
-    return union_all(finished).where("windows > 0").select("text_no", "first", "windows", "rank", "ties")
 
 
 def _reranked(pairs: DataFrame) -> DataFrame:
@@ -113,11 +116,38 @@ def _reranked(pairs: DataFrame) -> DataFrame:
 
 
 def _segments(corpus: DistinctTexts, suffixes: DataFrame, length: int) -> DataFrame:
-    """Each suffix with the ``segment`` of its text that the windows it leads cover."""
-    texts = corpus.texts(per_text(suffixes, suffixes="struct(rank, first, windows)"))
+    """Each suffix with the ``segment`` of its text that the windows it leads cover.
+
+    ``members`` has a bit for each window to be compared, counted after the ``skipped`` ones, and ``copies``
+    says how many segments the row stands for.
+    """
+    texts = corpus.texts(per_text(suffixes, suffixes="struct(rank, ties, first, windows)"))
     cut = f"""transform(suffixes, suffix -> struct(
-        suffix.rank, suffix.first, substring(bytes, suffix.first + 1, suffix.windows + {length - 1})))"""
-    return texts.selectExpr("text_no", f"inline({let(cut, bytes='binary(text)')}) AS (rank, first, segment)")
+        suffix.rank, suffix.ties, suffix.first, substring(bytes, suffix.first + 1, suffix.windows + {length - 1})))"""
+    segments = texts.selectExpr("text_no", f"inline({let(cut, bytes='binary(text)')}) AS (rank, ties, first, segment)")
+    members = f"shiftleft(1L, length(segment) - {length - 1}) - 1"
+    return segments.select("*", *named(members=members, skipped="0", copies="1L"))
+
+
+def _salted(segments: DataFrame, length: int, crowded: int) -> DataFrame:
+    """Split ranks by a hash of each window, so that equal windows stay together.
+
+    A segment goes to each part of its rank in which it has windows, trimmed to those. Equal ones collapse
+    before and after, so a window that is everywhere takes few rows.
+    """
+    holder, whole = named(text_no="min(text_no)", first="min(first)", copies="sum(copies)"), ["rank", "ties", "segment"]
+    distinct = segments.groupBy(*whole).agg(*holder)
+    windows = distinct.selectExpr("*", f"explode(sequence(0, length(segment) - {length})) AS shift")
+    salt = f"pmod(xxhash64(substring(segment, shift + 1, {length})), ceil(ties / {crowded}))"
+    parts = windows.groupBy(*distinct.columns, *named(salt=salt)).agg(
+        *named(members="bit_or(shiftleft(1L, shift))", skipped="min(shift)", last="max(shift)")
+    )
+    trimmed = named(
+        rank="xxhash64(rank, salt)",
+        segment=f"substring(segment, skipped + 1, last - skipped + {length})",
+        members="shiftright(members, skipped)",
+    )
+    return parts.groupBy(*trimmed).agg(*holder, *named(skipped="min(skipped)"))
 
 
 def _unique_by_rank(segments: DataFrame, length: int, groups: int) -> DataFrame:
@@ -126,31 +156,24 @@ def _unique_by_rank(segments: DataFrame, length: int, groups: int) -> DataFrame:
     def compare(group: pa.Table) -> pa.Table:
         return _unique_windows(group, length)
 
-    dealt = segments.selectExpr(f"pmod(xxhash64(rank), {groups}) AS ranks", "text_no", "first", "segment")
+    dealt = segments.selectExpr(f"pmod(xxhash64(rank), {groups}) AS ranks", "* EXCEPT (rank)")
     return dealt.groupBy("ranks").applyInArrow(compare, _WINDOW_SETS)
 
 
-def _unique_by_window(segments: DataFrame, length: int) -> DataFrame:
-    """The same for crowded ranks: equal segments collapse, and 128-bit hashes deal out the windows."""
-    holder = named(text_no="min(text_no)", first="min(first)")
-    distinct = segments.groupBy("segment").agg(*named(found="count(*)"), *holder)
-    windows = distinct.selectExpr("*", f"explode(sequence(0, length(segment) - {length})) AS shift")
-    window = f"substring(segment, shift + 1, {length})"
-    counted = windows.groupBy(*named(high=f"xxhash64(0, {window})", low=f"xxhash64(1, {window})"))
-    counted = counted.agg(*named(found="sum(found)", shift="min(shift)"), *holder)
-    return counted.where("found = 1").selectExpr("text_no", "first", "shiftleft(1L, shift) AS members")
-
-
 def _unique_windows(group: pa.Table, length: int) -> pa.Table:
     segments = group["segment"].combine_chunks().dictionary_encode()
-    _, holder, copies = np.unique(segments.indices.to_numpy(), return_index=True, return_counts=True)
+    _, holder = np.unique(segments.indices.to_numpy(), return_index=True)
+    copies = np.bincount(segments.indices.to_numpy(), group["copies"].to_numpy())
+    wanted, skipped = (group[name].to_numpy()[holder] for name in ("members", "skipped"))
     data, bounds = arrays.flat_bytes(segments.dictionary)
     segment, shift = arrays.expand(np.diff(bounds) - length + 1)
+    is_member = (wanted[segment] >> shift) & 1 == 1
+    segment, shift = segment[is_member], shift[is_member]
     windows = sliding_window_view(data, length)[bounds[segment] + shift]
     codes = arrays.binaries(windows.ravel(), np.arange(len(windows) + 1) * length).dictionary_encode()
     codes = codes.indices.to_numpy()
     unique = np.bincount(codes, copies[segment])[codes] == 1
-    members = np.add.reduceat(unique.astype(np.int64) << shift, np.flatnonzero(shift == 0))
+    members = np.add.reduceat(unique.astype(np.int64) << shift, np.flatnonzero(shift == 0)) << skipped
     holders = group.select(["text_no", "first"]).take(holder[members != 0])
     return holders.append_column("members", pa.array(members[members != 0]))
 
@@ -170,7 +193,7 @@ def _first_ranks(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         row = row[at]
         details = {
             "place": at - row_bounds[row],
-            "doublings": np.minimum(np.frexp(phrases[at])[1] - 1, _MAX_DOUBLINGS),
+            "doublings": np.frexp(phrases[at])[1] - 1,
             "first": first[at] - bounds[row],
             "windows": np.clip(bounds[row + 1] - length + 1 - first[at], 0, led[at]),
         }

@@ -1,9 +1,13 @@
 """Removing repeated passages by words and repeated strings by bytes."""
 
 import random
+from itertools import groupby, pairwise
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from deedworks.llm import suffix_dedup
 from deedworks.llm.definitions import REPEATED_PASSAGES
 from deedworks.llm.passage_dedup import COVERS, remove_repeated_passages
 from deedworks.llm.queries import repeated_bytes, repeated_passages
@@ -59,6 +63,28 @@ def test_repeated_bytes_equal_brute_force(spark, length, crowded):
     assert_rows(found, brute_force.without_repeated_bytes(rows, length))
 
 
+def test_each_round_of_doubling_leaves_the_ties_of_a_plain_suffix_sort(spark):
+    texts = ["".join(parts) for parts in patchwork(prose(9, 600), range(150, 300), 2, 20)] + ["z" * 400, "ab" * 200]
+    numbered = pa.record_batch({"text_no": list(range(len(texts))), "text": texts})
+    suffixes = pa.Table.from_batches(suffix_dedup._first_ranks(200, iter([numbered])))
+    phrases = []
+    for text in map(str.encode, texts):
+        cuts = suffix_dedup._minimizers(np.frombuffer(text, np.uint8), np.array([0, len(text)]), 50)[2]
+        phrases.append([text[cut : following + 8] for cut, following in pairwise(cuts)])
+
+    rounds = list(suffix_dedup._doubling_rounds(spark.createDataFrame(suffixes)))
+    assert len(rounds) == 7
+    for done, tied in enumerate(rounds):
+        starts = [(row["text_no"], row["place"]) for row in suffixes.to_pylist() if row["doublings"] >= done]
+        by_prefix = sorted((phrases[text][place : place + 2**done], text, place) for text, place in starts)
+        by_rank = sorted(map(tuple, tied.select("rank", "text_no", "place").collect()))
+        expected, found = (
+            sorted([row[1:] for row in run] for _, run in groupby(order, lambda row: row[0]))
+            for order in (by_prefix, by_rank)
+        )
+        assert found == [run for run in expected if len(run) > 1]
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_passages, remove_repeated_bytes])
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "x")]])
 def test_tables_with_nothing_to_compare(spark, remove, rows):

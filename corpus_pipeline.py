@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder of the input tables. All but the
 last return the five document columns and drop any others. A null text counts as empty, nulls in the
-other columns are passed on, and an empty table stays empty.
+other columns are passed on, and an empty table stays empty. Texts are processed whole at any length,
+and where one row of a group stays, a null id counts as the largest.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -9,7 +9,7 @@ product. Every candidate pair meets in exactly one task, and no bucket is capped
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -68,12 +68,13 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity(), c
     largest, different texts under one id are ordered by their SHA-256, and repeated rows are linked
     to each other and share one verdict.
 
-    Without ``count_links`` the classes are the same, but ``n_links`` is left out. Texts known to be
-    connected then need no comparing, so even a huge family costs only in proportion to its size.
+    Texts very close to the leader of a large family are linked without being compared with each other.
+    Without ``count_links`` the classes are the same, but ``n_links`` is left out. No texts that are known
+    to be connected then need comparing, so even a loose family costs only in proportion to its size.
     """
     corpus = DistinctTexts(docs)
     blocks = _Blocks(corpus, similarity)
-    scouted = None if count_links else blocks.connect_large_families()
+    scouted = blocks.link_cores() if count_links else blocks.connect_large_families()
     found = stage(blocks.compare(_summary, _SUMMARY), "links")
     if scouted is not None:
         found = found.union(scouted)
@@ -134,19 +135,30 @@ class _Blocks:
 
     def connect_large_families(self) -> DataFrame | None:
         """Send each large family's leader to its blocks; return the summaries, if there is such a family."""
-        large_load = _SCOUTED_BLOCKS * self._similarity.block_grams
-        if self._largest_load < large_load:
+        found = self._scout(0, _summary, _SUMMARY)
+        if found is None:
             return None
-        large = self._homes.where(f"home.load >= {large_load}")
-        residents = large.selectExpr("text_no", "home.block", "0L AS party", "true AS resident")
-        leaders = large.selectExpr("leader", "home.block", "0L", "false").distinct()
-        found = stage(self._meet(residents.union(leaders), _summary, _SUMMARY), "scouted")
         reached = found.selectExpr("text_no", "root AS leader", "-root AS connected").distinct()
-        marked = self._homes.join(reached, ["text_no", "leader"], "left")
-        self._any_connected = True
-        self._settle(marked.selectExpr("text_no", "weight", "coalesce(connected, leader) AS leader"))
+        self._set_apart(self._homes.join(reached, ["text_no", "leader"], "left"))
         return found
 
+    def link_cores(self) -> DataFrame | None:
+        """Count the links across the blocks of each large family's core, as summaries, if there is such a family.
+
+        The core is what lies within half the allowed distance of the leader. Jaccard distance is a metric,
+        so any two of its texts are linked.
+        """
+        close = self._scout(1, _close_residents, "text_no bigint, copies bigint")
+        if close is None:
+            return None
+        marked = self._homes.join(close, "text_no", "left")
+        self._set_apart(marked.selectExpr("*", "if(copies IS NULL, NULL, -leader) AS connected"))
+        core = self._homes.join(close, "text_no").select("text_no", "leader", "home.block", "copies")
+        blocks = core.groupBy("leader", "block").agg(*named(in_block="sum(copies)", first="min(text_no)"))
+        wholes = blocks.groupBy("leader").agg(*named(in_core="sum(in_block)", root="min(first)"))
+        counted = core.select("text_no", "block").join(lookup(blocks, wholes, ["leader"]), "block")
+        return counted.selectExpr("text_no", "in_core - in_block AS links", "root")
+
     def compare(self, judge: Callable[[pa.Table, Similarity], pa.Table], schema: str) -> DataFrame:
         """What ``judge`` makes of every meeting of a block with a party of its visitors."""
         visits = stage(self._visits(), "visits")
@@ -160,6 +172,21 @@ class _Blocks:
         )
         return self._meet(residents.union(visitors), judge, schema)
 
+    def _scout(self, party: int, judge: Callable[[pa.Table, Similarity], pa.Table], schema: str) -> DataFrame | None:
+        """What ``judge`` makes of each block of a large family when its leader visits, as that ``party``."""
+        large_load = _SCOUTED_BLOCKS * self._similarity.block_grams
+        if self._largest_load < large_load:
+            return None
+        large = self._homes.where(f"home.load >= {large_load}")
+        residents = large.selectExpr("text_no", "home.block", f"{party}L AS party", "true AS resident")
+        leaders = large.selectExpr("leader", "home.block", f"{party}L", "false").distinct()
+        return stage(self._meet(residents.union(leaders), judge, schema), "scouted")
+
+    def _set_apart(self, homes: DataFrame) -> None:
+        """Move the texts that have a ``connected`` leader into a family of their own."""
+        self._any_connected = True
+        self._settle(homes.selectExpr("text_no", "weight", "coalesce(connected, leader) AS leader"))
+
     def _settle(self, followers: DataFrame) -> None:
         followers = stage(followers, "followers")
         families = followers.groupBy("leader").agg(*named(load="sum(weight)"))
@@ -254,6 +281,12 @@ def _pairs(meeting: pa.Table, similarity: Similarity) -> pa.Table:
     return pa.table({"left_no": ends[0], "right_no": ends[1], "jaccard": jaccard})
 
 
+def _close_residents(meeting: pa.Table, similarity: Similarity) -> pa.Table:
+    """The residents within half the allowed distance of the only visitor."""
+    close, _, _ = _links(meeting, replace(similarity, threshold=(1 + similarity.threshold) / 2))
+    return meeting.select(["text_no", "copies"]).take(close)
+
+
 def _summary(meeting: pa.Table, similarity: Similarity) -> pa.Table:
     """Per linked text: how many rows it is linked to here, and the first text that these links reach."""
     meeting = meeting.sort_by("text_no")

@@ -36,8 +36,10 @@ def test_classes_and_links_equal_brute_force_however_families_are_split(spark, s
     assert_rows(found.drop("row_key"), brute_force.similarity_classes(rows))
 
 
-def test_classes_alone_are_the_same_without_comparing_all_of_a_large_family(spark, monkeypatch):
+@pytest.mark.parametrize("count_links", [False, True])
+def test_results_are_the_same_without_comparing_all_of_a_large_family(spark, monkeypatch, count_links):
     family = [(number, f"{prose(23, 60)} {number}") for number in range(1000, 1400)]
+    family += [(1400, family[7][1]), (1401, f"{prose(23, 60)} with eight more words at the very end")]
     rows, seats, summary = families() + family, spark.sparkContext.accumulator(0), jaccard_join._summary
 
     def counting(meeting, similarity):
@@ -45,8 +47,9 @@ def test_classes_alone_are_the_same_without_comparing_all_of_a_large_family(spar
         return summary(meeting, similarity)
 
     monkeypatch.setattr(jaccard_join, "_summary", counting)
-    found = similarity_classes(frame(spark, rows), TINY_BLOCKS, count_links=False)
-    assert_rows(found.drop("row_key"), (row[:2] + row[3:] for row in brute_force.similarity_classes(rows)))
+    found = similarity_classes(frame(spark, rows), TINY_BLOCKS, count_links)
+    expected = brute_force.similarity_classes(rows)
+    assert_rows(found.drop("row_key"), expected if count_links else (row[:2] + row[3:] for row in expected))
     # Comparing the family's fifty blocks with each other would take 20,000 seats.
     assert 0 < seats.value < 4000
 

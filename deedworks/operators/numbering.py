@@ -21,11 +21,16 @@ def number_rows(
 ) -> DataFrame:
     """Stage ``rows`` with a column ``name`` that counts from ``first`` in the given order.
 
-    The rows are sorted into ranges, and joined to a table that says where each range starts. If
-    ``order`` has no ties, the numbers depend on nothing but the rows' content.
+    The rows are sorted into ranges. If ``order`` has no ties, the numbers depend on nothing but the
+    rows' content.
     """
+    return number_in_place(rows.orderBy(*order), name, first)
+
+
+def number_in_place(rows: DataFrame, name: str, first: int = 1) -> DataFrame:
+    """Stage and number ``rows`` as they lie, by joining a table that says where each partition starts."""
     ranged, found = stage_and_measure(
-        rows.orderBy(*order).selectExpr("*", "monotonically_increasing_id() AS _slot"),
+        rows.selectExpr("*", "monotonically_increasing_id() AS _slot"),
         name,
         last_range=f"coalesce(max({_PARTITION}), 0)",
     )
@@ -34,7 +39,9 @@ def number_rows(
     ranged = ranged.withColumn("_range", F.expr(_PARTITION))
     sizes = ranged.groupBy("_range").count().coalesce(1)
     starts = sizes.selectExpr("_range", f"{first}L + sum(count) OVER (ORDER BY _range) - count AS _start")
-    placed = ranged.join(broadcast_if_small(stage(starts, "ranges")), "_range", "left")
+    # Grouping tells Spark that the key is unique, so it skips the join for readers that don't want the number.
+    starts = stage(starts, "ranges").coalesce(1).groupBy("_range").agg(F.max("_start").alias("_start"))
+    placed = ranged.join(broadcast_if_small(starts), "_range", "left")
     return placed.selectExpr("* EXCEPT (_range, _slot, _start)", f"_start + {_ROW} AS {name}")
 
 

@@ -4,7 +4,7 @@ import math
 import random
 import struct
 from datetime import date, timedelta
-from itertools import pairwise, product
+from itertools import batched, pairwise, product
 
 import pytest
 
@@ -135,6 +135,59 @@ def test_dissolving_thousands_of_parcels_in_a_north_south_line(spark):
     assert found == [(3000, 3000, 12_000), (1, 33_000, 3000 * 18 - 2999 * 6)]
 
 
+def test_dissolving_nested_touching_and_barely_crossing_figures(spark):
+    def frames(west):
+        squares = [box(west + inset, inset, 13 - 2 * inset, 13 - 2 * inset) for inset in range(6)]
+        return [polygon(shell, hole) for shell, hole in batched(squares, 2)]
+
+    def triangles(*corners):
+        return [polygon([*each, each[0]]) for each in corners]
+
+    # Three borders pass through (1/3, 1/3), which no double can hold; moving one by 2 ** -52 opens a hole there.
+    fan = [((0, 0), (1, 1), (-3, 4)), ((1, 0), (-1, 1), (-2, -4))]
+    sales = [
+        [*frames(0), *frames(13), polygon(box(6, 6))],
+        [polygon(box(0, 0, 9, 9), box(2, 2, 5, 5)), polygon(box(1, 1, 7, 7), box(4, 4))],
+        [polygon(box(3 * n, 3 * n, 3, 3), box(3 * n + 1, 3 * n + 1, 1, 1 / 2**n)) for n in range(3)],
+        [polygon([(0, 0), (1, 1), (0, 0)]), polygon([(0, 0), (2, 2), (1, 1), (0, 0)])],
+        triangles(*fan, ((0, 1), (1, -1), (5, 2))),
+        triangles(*fan, ((0, 1 + 2**-52), (1, -1), (5, 2))),
+    ]
+    found = [polygons_in(row.geompar) for row in _dissolve(spark, sales)]
+    areas = [sorted([_signed_area(ring) for ring in rings] for rings in polygons) for polygons in found]
+    assert areas[:4] == [
+        [[1], [25, -9], [25, -9], [81, -49], [81, -49], [338, -121, -121]],
+        [[81, -1]],
+        [[9, -1], [9, -0.5], [9, -0.25]],
+        [],
+    ]
+    assert [[len(rings) for rings in polygons] for polygons in found[4:]] == [[1], [2]]
+
+
+def test_dissolving_a_figure_of_many_grid_cells_agrees_with_counting_squares(spark):
+    draw = random.Random(6)
+    boxes = [(draw.randrange(70), draw.randrange(70), draw.randint(1, 4), draw.randint(1, 4)) for _ in range(700)]
+    boxes += [(5, 30, 60, 1), (20, 10, 25, 15)]
+    cells = {(x + i, y + j) for x, y, width, height in boxes for i in range(width) for j in range(height)}
+
+    def slanted(x, y):
+        return 650_000 + 2 * x + y, 6_800_000 + x + 3 * y
+
+    sales = [[polygon([place(*at) for at in box(*each)]) for each in boxes] for place in (lambda *at: at, slanted)]
+    upright, leaning = _dissolve(spark, sales)
+    assert (upright.area, leaning.area) == (len(cells), 5 * len(cells))
+    unreached, sizes = set(cells), []
+    while unreached:
+        front, size = {unreached.pop()}, 0
+        while front:
+            size += len(front)
+            front = {near for x, y in front for near in ((x + 1, y), (x - 1, y), (x, y + 1), (x, y - 1))} & unreached
+            unreached -= front
+        sizes.append(size)
+    for row, scale in ((upright, 1), (leaning, 5)):
+        assert sorted(sum(map(_signed_area, rings)) / scale for rings in polygons_in(row.geompar)) == sorted(sizes)
+
+
 def test_every_sale_with_an_outline_is_dissolved_to_no_more_than_its_parts(spark, awkward_dir):
     footprints = queries.sale_footprints(spark, awkward_dir).where("n_outlines > 0")
     gathered = dict(rows_of(footprints, "idmutinvar", "area"))

@@ -80,7 +80,8 @@ def _overlaps(geometries: DataFrame, zones: DataFrame, keys: Sequence[str], metr
         *named(west="min(grid_x)", east="max(grid_x)", south="min(grid_y) - 1", north="max(grid_y) + 1")
     )
     segments = zones.select(F.struct(*keys).alias("zone"), "srid", F.inline(outline_segments("outline")))
-    strips = _cut_into_strips(segments.hint("rebalance").join(broadcast_if_small(stage(extents, "extents")), "srid"), size)
+    extents = broadcast_if_small(stage(extents, "extents"))
+    strips = _cut_into_strips(segments.hint("rebalance").join(extents, "srid"), size)
     slabs = _border_slabs(strips, size).unionByName(_covered_squares(strips, size))
 
     square = ["srid", "grid_x", "grid_y"]
@@ -102,8 +103,9 @@ def _cut_into_strips(segments: DataFrame, size: str) -> DataFrame:
         "*", f"greatest(floor(x1 / {size}), west) AS first_x", f"least(floor(x2 / {size}), east) AS last_x"
     )
     columns = spanned.where("first_x <= last_x").selectExpr("*", "explode(sequence(first_x, last_x)) AS grid_x")
-    flagged = columns.selectExpr("*", f"grid_x > floor(x1 / {size}) AS enters", f"grid_x < floor(x2 / {size}) AS leaves")
-    cut = flagged.selectExpr("*", f"if(enters, grid_x * {size}, x1) AS xa", f"if(leaves, (grid_x + 1) * {size}, x2) AS xb")
+    flagged = columns.select("*", *named(enters=f"grid_x > floor(x1 / {size})", leaves=f"grid_x < floor(x2 / {size})"))
+    ends = named(xa=f"if(enters, grid_x * {size}, x1)", xb=f"if(leaves, (grid_x + 1) * {size}, x2)")
+    cut = flagged.select("*", *ends)
     line = ("x1", "y1", "x2", "y2")
     cut = cut.selectExpr("*", f"if(enters, {_at('xa', *line)}, y1) AS ya", f"if(leaves, {_at('xb', *line)}, y2) AS yb")
     rows = {f"row_{end}": f"least(greatest(floor(y{end} / {size}), south), north)" for end in "ab"}

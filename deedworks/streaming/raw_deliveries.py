@@ -45,7 +45,7 @@ class RawDeliveries(SaleUpsert):
     def catch_up(self) -> None:
         super().catch_up()
         folder, store = TextFiles(self.spark, self.landing, DELIVERY_FILES), TableStore(self.spark, self.target)
-        if self.sales.name not in store or (folder.hidden and folder.hidden.intersection(self._arrivals(folder, store))):
+        if self.sales.name not in store or folder.hidden and folder.hidden.intersection(self._arrivals(folder, store)):
             self.commit(folder.lines().limit(0), store)
 
     def verdicts(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import suppress
 
 import pytest
@@ -82,3 +82,10 @@ def query_results(request: pytest.FixtureRequest, spark: SparkSession) -> Iterat
             results[query, tables] = pool.submit(run, query, folder_of(tables))
     yield results
     pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def idle_spark(spark: SparkSession, query_results: dict[tuple, Future]) -> SparkSession:
+    """The session once nothing runs in the background, for tests that disturb or measure all running jobs."""
+    wait(query_results.values())
+    return spark

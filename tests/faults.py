@@ -1,23 +1,12 @@
-"""The registered corpus queries give the same rows when shuffle output keeps being lost."""
+"""Failures of a cluster, brought about in a local session."""
 
-import os
-import re
-import runpy
 import threading
-from collections import Counter
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from pathlib import Path
 
-import pytest
 from pyspark.sql import SparkSession
 
-from deedworks.operators.concurrency import for_each
-
-QUERIES = runpy.run_path(str(Path(__file__).resolve().parents[2] / "__spark_entry__.py"))["queries"]()
-CORPUS_QUERIES = [name for name in QUERIES if re.match(r"op\d+_", name)]
-
 
 @contextmanager
 def losing_shuffles(spark: SparkSession) -> Iterator[set[int]]:
@@ -45,17 +34,3 @@ def losing_shuffles(spark: SparkSession) -> Iterator[set[int]]:
         finally:
             ended.set()
     running.result()
-
-
-@pytest.mark.skipif(not CORPUS_QUERIES, reason="the corpus package is absent")
-def test_lost_shuffle_output_changes_no_result(spark):
-    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-
-    def rows_of(name: str) -> Counter:
-        return Counter(map(repr, QUERIES[name](spark, data_dir).collect()))
-
-    undisturbed = for_each(spark, CORPUS_QUERIES, rows_of)
-    with losing_shuffles(spark) as retried:
-        disturbed = for_each(spark, CORPUS_QUERIES, rows_of)
-    assert retried
-    assert [name for name in CORPUS_QUERIES if disturbed[name] != undisturbed[name]] == []

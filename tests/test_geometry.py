@@ -13,6 +13,7 @@ from deedworks.geo.comparables import ComparableSearch
 from deedworks.geo.footprints import dissolved_outlines
 from deedworks.geo.shapes import parcel_geometries, shapes_set_aside
 from tests.builders import box, frame, multipolygon, point, polygon, polygons_in, rows_of
+from tests.faults import losing_shuffles
 
 
 def _signed_area(ring):
@@ -188,6 +189,15 @@ def test_dissolving_a_figure_of_many_grid_cells_agrees_with_counting_squares(spa
         assert sorted(sum(map(_signed_area, rings)) / scale for rings in polygons_in(row.geompar)) == sorted(sizes)
 
 
+def test_dissolving_gives_the_same_bytes_when_shuffle_output_is_lost(idle_spark):
+    draw = random.Random(7)
+    sales = [[polygon(box(draw.uniform(0, 9), draw.uniform(0, 9))) for _ in range(size)] for size in (5, 40, 90)]
+    undisturbed = [row.geompar for row in _dissolve(idle_spark, sales)]
+    with losing_shuffles(idle_spark) as retried:
+        assert [row.geompar for row in _dissolve(idle_spark, sales)] == undisturbed
+    assert retried
+
+
 def test_every_sale_with_an_outline_is_dissolved_to_no_more_than_its_parts(spark, awkward_dir):
     footprints = queries.sale_footprints(spark, awkward_dir).where("n_outlines > 0")
     gathered = dict(rows_of(footprints, "idmutinvar", "area"))

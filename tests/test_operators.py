@@ -64,7 +64,8 @@ def test_totals_run_on_across_slices(spark):
 def test_a_shared_lookup_is_not_shuffled_again_and_spreads_a_hot_key(spark, monkeypatch):
     monkeypatch.setattr("deedworks.operators.buckets.is_small", lambda table: False)
     monkeypatch.setattr("deedworks.operators.buckets.ROWS_PER_SALT", 100)
-    parents = stage(spark.range(500).selectExpr("id div 5 AS deed", "nullif(id % 5, 0) AS clause", "id AS no"), "parents")
+    clauses = spark.range(500).selectExpr("id div 5 AS deed", "nullif(id % 5, 0) AS clause", "id AS no")
+    parents = stage(clauses, "parents")
     numbers = spark.range(9000).selectExpr("id", "if(id % 2 = 0, 0, id % 600) AS wanted")
     children = stage(numbers.selectExpr("*", "wanted div 5 AS deed", "nullif(wanted % 5, 0) AS clause"), "children")
     linked = SharedLookup(parents, ["deed", "clause"], children).attach(children, ["no"])

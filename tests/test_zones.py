@@ -37,7 +37,8 @@ def test_areas_equal_brute_force_for_any_zone_and_grid(spark, metres):
     spots = [(draw.randint(-22, 22), draw.randint(-22, 22)) for _ in range(25)]
     parcels = [[star(x, y, 3, 8, 7), star(x, y, 1, 2, 4)] for x, y in spots]
     parcels += [[box(x, y, draw.randint(1, 8), 4)] for x, y in spots] + [[box(-30, -30, 60, 60)]]
-    shapes = frame(spark, "parcel_shapes", [(f"22-{n}", 2154, None, polygon(*rings)) for n, rings in enumerate(parcels)])
+    outlines = [(f"22-{n}", 2154, None, polygon(*rings)) for n, rings in enumerate(parcels)]
+    shapes = frame(spark, "parcel_shapes", outlines)
     rows = [(name, 2154, multipolygon(*(polygon(*rings) for rings in pieces))) for name, pieces in zones.items()]
     # The last zone is deliberately cut short.
     rows += [("elsewhere", 2975, rows[0][2]), ("missing", 2154, None), ("unreadable", 2154, rows[0][2][:-8])]
@@ -45,7 +46,9 @@ def test_areas_equal_brute_force_for_any_zone_and_grid(spark, metres):
     overlay = areas_in_zones(stage(parcel_geometries(shapes), "parcels"), zone_table(spark, rows), ["name"], metres)
     found = {(row.name, row.idpar): row.area_inside for row in overlay.collect()}
     expected = {
-        (name, f"22-{n}"): covered_area(pieces, [rings]) for name, pieces in zones.items() for n, rings in enumerate(parcels)
+        (name, f"22-{n}"): covered_area(pieces, [rings])
+        for name, pieces in zones.items()
+        for n, rings in enumerate(parcels)
     }
     assert dict.fromkeys(expected, 0) | found == pytest.approx(expected, abs=1e-8)
     assert not [word for word in ("Cartesian", "NestedLoop") if word in executed_plan(overlay)]

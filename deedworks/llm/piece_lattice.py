@@ -139,7 +139,8 @@ def best_paths(words: DataFrame, model: PieceModel, tasks: int) -> DataFrame:
     lattices = listed.groupBy("key").agg(*named(edges="sort_array(collect_list(edge))", whole="collect_list(whole)[0]"))
 
     # best[i] is the last step of the best path to position i, and done holds it for each stretch, the latest first.
-    before = f"if(size(done) = 0, array(0L), transform(slice(done[0], {-longest - 1}, {longest + 1}), step -> {carried}))"
+    last_steps = f"slice(done[0], {-longest - 1}, {longest + 1})"
+    before = f"if(size(done) = 0, array(0L), transform({last_steps}, step -> {carried}))"
     viterbi = f"""aggregate({_by_stretch("edges")}, {_NO_STRETCHES}, (done, own) -> concat(array(
         aggregate(own, {before}, (best, edge) -> CASE
             WHEN edge.stop = size(best) THEN if({admitted}, concat(best, array({total})), best)
@@ -176,12 +177,14 @@ def _read_backwards(done: str, overlap: int) -> str:
     def start(step: str) -> str:
         return f"int(shiftright(~{step}, {_ID_BITS}) & {_LAST_START})"
 
+    reached = start("path[0]")
     path = let(
         f"""aggregate({done}[n], slice({done}[n], if(n = 0, 0, {start("later[0][0]")} - {overlap}) - 1, 1),
-            (path, unused) -> if({start("path[0]")} <= border, path, concat(array({done}[n][{start("path[0]")}]), path)))""",
+            (path, unused) -> if({reached} <= border, path, concat(array({done}[n][{reached}]), path)))""",
         border=f"if(n = size({done}) - 1, 0, {overlap})",
     )
-    return f"flatten(aggregate(sequence(0, size({done}) - 1), {_NO_STRETCHES}, (later, n) -> concat(array({path}), later)))"
+    stretches = f"sequence(0, size({done}) - 1)"
+    return f"flatten(aggregate({stretches}, {_NO_STRETCHES}, (later, n) -> concat(array({path}), later)))"
 
 
 @phased

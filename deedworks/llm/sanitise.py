@@ -140,7 +140,8 @@ def _revealing_terms(texts: DataFrame, threshold: float) -> DataFrame:
     alike = window(["stand_in", "term"])
     counted = counted.selectExpr("*", f"elsewhere + sum(in_directories) {alike} AS together")
     scored = counted.selectExpr("*", f"1 + try_divide(ln(together / (term_docs + 0.5D)), ln({rarity})) AS own")
-    risky = scored.selectExpr("entity", "term", "own", f"max(own) {alike} AS highest").where(F.col("highest") >= threshold)
+    ranked = scored.selectExpr("entity", "term", "own", f"max(own) {alike} AS highest")
+    risky = ranked.where(F.col("highest") >= threshold)
     found = lookup(sightings, risky, ["entity", "term"], "inner").groupBy("row_hash", "term")
     worst = found.agg(*named(disclosure="max(if(listed, highest, own))")).where(F.col("disclosure") >= threshold)
     return worst.groupBy("row_hash").agg(

@@ -65,8 +65,8 @@ def _repeated_ranges(docs: DataFrame, length: int, crowded: int) -> DataFrame:
     """For the first copy of each text: its ``copies``, and the ascending byte ``ranges`` that repeat."""
     corpus = DistinctTexts(docs)
     tied = _tied_suffixes(corpus.texts().mapInArrow(partial(_first_ranks, length), _SUFFIXES))
-    segments = _segments(corpus, tied.where(f"ties <= {crowded}"), length).drop("ties")
-    segments = segments.unionByName(_salted(_segments(corpus, tied.where(f"ties > {crowded}"), length), length, crowded))
+    few, many = (_segments(corpus, tied.where(f"ties {test} {crowded}"), length) for test in ("<=", ">"))
+    segments = few.drop("ties").unionByName(_salted(many, length, crowded))
     groups = max(math.ceil((tied.selectExpr("sum(windows)").first()[0] or 0) * length / _BYTES_PER_COMPARISON), 1)
     # A set of windows is the first start that a suffix leads, and a bit for each start from there on.
     sets = [

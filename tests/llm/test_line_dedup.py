@@ -39,7 +39,8 @@ def without_repeated_lines(rows, shortest_key=10) -> list[tuple]:
 @pytest.mark.parametrize("shortest_key", [10, 0])
 def test_kept_lines_equal_brute_force(spark, shortest_key):
     draw = random.Random(1)
-    alike = [FOOTER, FOOTER.upper(), f" \t{FOOTER}\v\f\r", f"\xa0{FOOTER}", f"{FOOTER}\x00", "ÉTÉ À PARIS", "été à paris"]
+    alike = [FOOTER, FOOTER.upper(), f" \t{FOOTER}\v\f\r", f"\xa0{FOOTER}", f"{FOOTER}\x00"]
+    alike += ["ÉTÉ À PARIS", "été à paris"]
     alike += ["ÉtÉ À paris", "123456789", " 123456789 ", "1234567890", "😀" * 9, "😀" * 10, "", "\r"]
     pool = alike + [f"line number {n}" for n in range(2000)]
     texts = ["\n".join(draw.choices(pool, k=size)) for size in [1, 2, 5, 62, 63, 64, 126, 127] * 6]

@@ -110,7 +110,8 @@ def test_the_lattice_itself_decides_words_of_any_length_and_with_tied_merges(spa
     words |= {"".join(draw.choices(source, k=size)) for source in sources for size in range(100, 350, 7)}
     words = sorted(words | {mark * size for mark in " =" for size in (110, 111, 112, 127, 222, 223, 30_000)})
     expected = SentencePieceProcessor(model_proto=bare.SerializeToString()).encode(words)
-    assert_rows(best_paths(spark.createDataFrame(pa.table({"word": words})), model, 8), zip(words, map(tuple, expected)))
+    paths = best_paths(spark.createDataFrame(pa.table({"word": words})), model, 8)
+    assert_rows(paths, zip(words, map(tuple, expected)))
 
 
 def test_a_word_that_the_lattice_lost_is_an_error(spark, monkeypatch):
@@ -129,7 +130,8 @@ def test_viterbi_gives_the_pieces_of_a_unigram_model(spark, tmp_path, given_dir)
     path = tmp_path / "unigram.model"
     path.write_bytes(model.SerializeToString())
     rows = [(1, "  Unbelievable   segmentation of 😀 words\n"), (2, None), (3, stored_rows(given_dir)[0][1][:300])]
-    rows.append((4, "".join(draw.sample([piece.piece for piece in model.pieces[300:900] if piece.piece.isalpha()], 150))))
+    syllables = [piece.piece for piece in model.pieces[300:900] if piece.piece.isalpha()]
+    rows.append((4, "".join(draw.sample(syllables, 150))))
     assert_rows(encode_pieces(frame(spark, rows), str(path)).select("doc_id", "ids"), library_pieces(str(path), rows))
 
 

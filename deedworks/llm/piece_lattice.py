@@ -106,7 +106,7 @@ def best_paths(words: DataFrame, model: PieceModel, tasks: int) -> DataFrame:
         f"""transform(parts, (part, at) -> struct(
             at AS stretch, concat(right(coalesce(get(parts, at - 1), ''), {longest}), part) AS text,
             if(at = 0, struct({", ".join(words.columns)}), NULL) AS whole))""",
-        parts=f"regexp_extract_all(word, '(?s).{{1,{span}}}', 0)",
+        parts=f"if(length(word) <= {span}, array(word), regexp_extract_all(word, '(?s).{{1,{span}}}', 0))",
     )
     # Words are dealt out before they are exploded, so their edges are grouped without a shuffle.
     keyed = words.withColumn("key", F.expr("if(octet_length(word) < 64, word, sha2(word, 256))"))
@@ -118,8 +118,10 @@ def best_paths(words: DataFrame, model: PieceModel, tasks: int) -> DataFrame:
         .selectExpr("*", "substring(text, start + 1, stop - start) AS piece")
     )
     if model.is_bpe:
-        score, total, carried = "coalesce(score, -1)", "edge.step", "step"
+        score, carried = "coalesce(score, -1)", "step"
         admitted = "best[edge.back] >= edge.low AND best[edge.back] < edge.high"
+        # Of the edges that end together the highest comes first, so the first one admitted is the best.
+        advanced = f"if(edge.stop = size(best) AND {admitted}, concat(best, array(edge.step)), best)"
         details = f"""stop - coalesce(tail, 1) AS back,
             coalesce(low, -1) * {_SCORE_UNIT}L AS low,
             (coalesce(high, {model.size}) + 1) * {_SCORE_UNIT}L AS high"""
@@ -128,25 +130,28 @@ def best_paths(words: DataFrame, model: PieceModel, tasks: int) -> DataFrame:
         unknown = min(score for _, score in model.pieces.values()) - 10
         score = f"bigint(coalesce(score, {unknown}D) * {_STEPS_PER_NAT})"
         total = f"(best[edge.start] & {-_SCORE_UNIT}L) + edge.step"
-        admitted, details, carried = "true", "start", f"step - (element_at(done[0], -1) & {-_SCORE_UNIT}L)"
+        advanced = f"""CASE
+            WHEN edge.stop = size(best) THEN concat(best, array({total}))
+            WHEN {total} > best[edge.stop] THEN concat(slice(best, 1, edge.stop), array({total}))
+            ELSE best
+        END"""
+        details, carried = "start", f"step - (element_at(done[0], -1) & {-_SCORE_UNIT}L)"
 
     # A character without a piece is an edge too. Until the end, its id holds its code point.
     edges = substrings.join(pieces, "piece", "left").where("id IS NOT NULL OR stop - start = 1")
     step = f"""{score} * {_SCORE_UNIT}L + shiftleft({_LAST_START} - start, {_ID_BITS})
         + coalesce(id, {model.size} + ascii(piece))"""
-    edge = f"struct(shiftleft(stretch, {_START_BITS}) + stop AS place, stop, {step} AS step, {details})"
+    edge = f"struct(-shiftleft(stretch, {_START_BITS}) - stop AS earliness, {step} AS step, stop, {details})"
     listed = edges.select("key", *named(edge=edge, whole="if(stop = 1, whole, NULL)"))
-    lattices = listed.groupBy("key").agg(*named(edges="sort_array(collect_list(edge))", whole="collect_list(whole)[0]"))
+    lattices = listed.groupBy("key").agg(
+        *named(edges="sort_array(collect_list(edge), false)", whole="collect_list(whole)[0]")
+    )
 
     # best[i] is the last step of the best path to position i, and done holds it for each stretch, the latest first.
     last_steps = f"slice(done[0], {-longest - 1}, {longest + 1})"
     before = f"if(size(done) = 0, array(0L), transform({last_steps}, step -> {carried}))"
     viterbi = f"""aggregate({_by_stretch("edges")}, {_NO_STRETCHES}, (done, own) -> concat(array(
-        aggregate(own, {before}, (best, edge) -> CASE
-            WHEN edge.stop = size(best) THEN if({admitted}, concat(best, array({total})), best)
-            WHEN {total} > best[edge.stop] AND {admitted} THEN concat(slice(best, 1, edge.stop), array({total}))
-            ELSE best
-        END)), done), done -> {_read_backwards("done", longest)})"""
+        aggregate(own, {before}, (best, edge) -> {advanced})), done), done -> {_read_backwards("done", longest)})"""
     number = f"int(step & {(1 << _ID_BITS) - 1})"
     character = f"decode(unhex(concat('0000FEFF', lpad(hex({number} - {model.size}), 8, '0'))), 'UTF-32')"
     as_bytes = f"""transform(regexp_extract_all(hex({character}), '..', 0),
@@ -159,7 +164,7 @@ def _by_stretch(edges: str) -> str:
     """The sorted edges of a word as one array per stretch."""
 
     def stretch(edge: str) -> str:
-        return f"shiftright({edge}.place, {_START_BITS})"
+        return f"shiftright(-{edge}.earliness, {_START_BITS})"
 
     opens = f"at = 0 OR {stretch(f'{edges}[at]')} > {stretch(f'{edges}[at - 1]')}"
     # Unlike slice, this doesn't copy the whole array first.

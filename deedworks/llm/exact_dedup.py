@@ -10,6 +10,7 @@ A text's *content* is what remains after deleting ASCII white space.
 
 import json
 import math
+import uuid
 from collections.abc import Sequence
 
 import numpy as np
@@ -35,6 +36,7 @@ _MANIFEST = "snapshot.json"
 
 # Of equal contents the least of these stays: most code points, then smallest id, null ids last.
 _PREFERENCE = f"struct(-length(text) AS rank, doc_id IS NULL AS no_id, doc_id, {ROW_KEY} AS row_key)"
+_VERDICT = ("doc_id", "best.doc_id AS keep_id", "group_size", "row_key = best.row_key AS kept", "digest", "row_key")
 
 
 def _with_content(docs: DataFrame) -> DataFrame:
@@ -125,9 +127,42 @@ def find_exact_duplicates(docs: DataFrame, batches: int = 2, history: Sequence[S
     ]
     rows = _with_content(docs).selectExpr("doc_id", f"{ROW_KEY} AS row_key", f"{batch_of} AS snapshot", "digest")
     grouped = salted_lookup(stage(rows, "digests"), duplicate_groups(snapshots), ["snapshot", "digest"], "row_key")
-    return grouped.selectExpr(
-        "doc_id", "best.doc_id AS keep_id", "group_size", "row_key = best.row_key AS kept", "digest", "row_key"
-    )
+    return grouped.selectExpr(*_VERDICT)
+
+
+@phased
+def take_in_batch(batch: DataFrame, archive: str, number: int) -> DataFrame:
+    """Judge ``batch`` against those of a lower ``number`` in ``archive``, and keep its snapshot there.
+
+    Rows and odd cases are as in ``find_exact_duplicates``, with ``seen_before`` added: whether an earlier
+    batch holds the content. What a batch adds to the corpus is thus ``kept AND NOT seen_before``.
+    Each earlier snapshot is screened once, and never against another.
+
+    A number, from 0, must always name the same rows, as a streaming batch's id does. Taken in again, a
+    batch reuses its snapshot and gets the same verdicts. A snapshot whose writing was stopped is ignored.
+    """
+    if number < 0:
+        raise ValueError(f"batches are numbered from 0, not {number}")
+    spark = batch.sparkSession
+    stored = _archived(spark, archive)
+    if number in stored:
+        own = Snapshot(spark, stored[number])
+    else:
+        own = Snapshot.write(batch, f"{archive}/batch-{number}-{uuid.uuid4().hex}")
+    sightings = [own.entries.selectExpr("digest", "copies", "best", "false AS seen_before")]
+    for earlier in (Snapshot(spark, path) for place, path in stored.items() if place < number):
+        held = earlier.entries.join(earlier.holds(own), "digest", "semi")
+        sightings.append(held.selectExpr("digest", "copies", "best", "true AS seen_before"))
+    totals = named(best="min(best)", group_size="sum(copies)", seen_before="bool_or(seen_before)")
+    groups = stage(union_all(sightings).groupBy("digest").agg(*totals), "groups")
+    rows = stage(_with_content(batch).selectExpr("doc_id", f"{ROW_KEY} AS row_key", "digest"), "digests")
+    return salted_lookup(rows, groups, ["digest"], "row_key").selectExpr(*_VERDICT, "seen_before")
+
+
+def _archived(spark: SparkSession, archive: str) -> dict[int, str]:
+    """By batch number, the path of each complete snapshot."""
+    names = (manifest.split("/")[0] for manifest in Folder(spark, archive).find(f"batch-*/{_MANIFEST}"))
+    return {int(name.split("-")[1]): f"{archive}/{name}" for name in names}
 
 
 def _sharded(entries: DataFrame, shards: int) -> DataFrame:

@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 
 from deedworks.llm.definitions import EXACT_DUPLICATES
-from deedworks.llm.exact_dedup import Snapshot, find_exact_duplicates
+from deedworks.llm.exact_dedup import Snapshot, find_exact_duplicates, take_in_batch
 from deedworks.llm.fuse_filter import FuseFilter
 from deedworks.llm.queries import exact_duplicates
+from deedworks.sources.filesystem import Folder
 from tests.llm import brute_force
 from tests.llm.corpora import assert_rows, frame, odd_rows
 
@@ -57,5 +58,32 @@ def test_a_batch_is_judged_against_a_stored_snapshot_that_stays_as_it_is(spark,
     assert Snapshot(spark, path).entries.count() == 2
 
 
+def test_each_archived_batch_is_judged_as_in_one_table_of_all_rows_so_far(spark, tmp_path):
+    batches = [odd_rows()[::2] + [(20, "ab c")], [], odd_rows() + [(21, "a b c"), (22, "only here")]]
+    so_far = []
+    for number, rows in enumerate(batches):
+        found = take_in_batch(frame(spark, rows), f"{tmp_path}/archive", number)
+        assert_rows(found.select(*VERDICT), brute_force.exact_groups(so_far + rows)[len(so_far) :])
+        so_far += rows
+    assert_rows(found.where("doc_id IN (21, 22)").select("doc_id", "seen_before"), [(21, True), (22, False)])
+
+
+def test_a_stopped_or_repeated_batch_counts_once(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise OSError("stopped before the manifest")
+
+    def verdicts(rows, number):
+        return take_in_batch(frame(spark, rows), str(tmp_path), number).select(*VERDICT, "seen_before")
+
+    stopping = type("StoppingFolder", (Folder,), {"create_text": stop})
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr("deedworks.llm.exact_dedup.Folder", stopping)
+        verdicts([(1, "old news")], 9)
+    assert_rows(verdicts([(1, "old news")], 9), [(1, 1, 1, True, False)])
+    assert_rows(verdicts([(2, "oldnews")], 10), [(2, 1, 2, False, True)])
+    assert_rows(verdicts([(1, "old news")], 9), [(1, 1, 1, True, False)])
+    assert len(list(tmp_path.glob("*/snapshot.json"))) == 2
+
+
 def test_the_query_equals_its_definition(spark, larger_dir, defined_rows):
     assert_rows(exact_duplicates(spark, larger_dir), defined_rows(EXACT_DUPLICATES))

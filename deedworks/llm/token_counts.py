@@ -32,9 +32,10 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_dir: str) -> DataFr
     """Per input row: ``doc_id``, ``n_bytes``, ``n_tokens``, and whether the count was already ``cached``.
 
     Counts are the ``tokenizers`` library's for the whole text, without added special tokens. Texts
-    that ``cache_dir`` lacks are encoded, one copy of each, and appended to it; the others are neither
-    shuffled nor encoded. The only normalisation is that null becomes empty, with no tokens, since any
-    other could change a count. Null ids are kept, and repeated rows each get their count.
+    that ``cache_dir`` lacks are encoded, one copy of each, and appended to it. The others are never
+    encoded, but are shuffled once if the misses are too many for Spark to broadcast. The only
+    normalisation is that null becomes empty, with no tokens, since any other could change a count.
+    Null ids are kept, and repeated rows each get their count.
     """
     spark = docs.sparkSession
     definition = Path(tokenizer_path).read_text(encoding="utf-8")

@@ -35,6 +35,9 @@ _BYTES_PER_TASK = 16 * _WORDS_PER_TASK
 _SLICE_BYTES = 4 << 20
 _ID_BYTES = 4
 
+# So many characters before a position tell how long a piece that ends there can be.
+_ENDING = 3
+
 # A step of a path is one integer: from the top, the path's score, the inverted start, and the id.
 _ID_BITS, _START_BITS = 21, 7
 _SCORE_UNIT = 1 << (_ID_BITS + _START_BITS)
@@ -96,8 +99,9 @@ def best_paths(words: DataFrame, model: PieceModel, tasks: int) -> DataFrame:
     A fold copies its state at every step. So a word is taken in stretches, each of which starts from the last
     steps of the one before and counts its positions from there. Nearly all words are a single stretch.
     """
-    # The piece table is as large as the model file, whatever the corpus.
+    # Neither table is larger than the model file, whatever the corpus.
     pieces = F.broadcast(words.sparkSession.createDataFrame(model.table()))
+    endings = F.broadcast(words.sparkSession.createDataFrame(model.endings(_ENDING)))
     longest = max(map(len, model.pieces))
     span = _LAST_START - longest
     if span <= longest:
@@ -114,14 +118,16 @@ def best_paths(words: DataFrame, model: PieceModel, tasks: int) -> DataFrame:
         keyed.repartition(tasks, "key")
         .selectExpr("key", f"inline({stretches})")
         .selectExpr("*", f"explode(sequence(if(stretch = 0, 0, {longest}) + 1, length(text))) AS stop")
-        .selectExpr("*", f"explode(sequence(greatest(stop - {longest}, 0), stop - 1)) AS start")
+        .selectExpr("*", f"if(stop < {_ENDING}, NULL, substring(text, stop - {_ENDING - 1}, {_ENDING})) AS ending")
+        .join(endings, "ending", "left")
+        .selectExpr("*", f"explode(sequence(greatest(stop - coalesce(reach, {_ENDING - 1}), 0), stop - 1)) AS start")
         .selectExpr("*", "substring(text, start + 1, stop - start) AS piece")
     )
     if model.is_bpe:
         score, carried = "coalesce(score, -1)", "step"
         admitted = "best[edge.back] >= edge.low AND best[edge.back] < edge.high"
         # Of the edges that end together the highest comes first, so the first one admitted is the best.
-        advanced = f"if(edge.stop = size(best) AND {admitted}, concat(best, array(edge.step)), best)"
+        advanced = f"if(edge.stop = size(best) AND {admitted}, array_append(best, edge.step), best)"
         details = f"""stop - coalesce(tail, 1) AS back,
             coalesce(low, -1) * {_SCORE_UNIT}L AS low,
             (coalesce(high, {model.size}) + 1) * {_SCORE_UNIT}L AS high"""
@@ -131,8 +137,8 @@ def best_paths(words: DataFrame, model: PieceModel, tasks: int) -> DataFrame:
         score = f"bigint(coalesce(score, {unknown}D) * {_STEPS_PER_NAT})"
         total = f"(best[edge.start] & {-_SCORE_UNIT}L) + edge.step"
         advanced = f"""CASE
-            WHEN edge.stop = size(best) THEN concat(best, array({total}))
-            WHEN {total} > best[edge.stop] THEN concat(slice(best, 1, edge.stop), array({total}))
+            WHEN edge.stop = size(best) THEN array_append(best, {total})
+            WHEN {total} > best[edge.stop] THEN array_append(slice(best, 1, edge.stop), {total})
             ELSE best
         END"""
         details, carried = "start", f"step - (element_at(done[0], -1) & {-_SCORE_UNIT}L)"
@@ -150,8 +156,8 @@ def best_paths(words: DataFrame, model: PieceModel, tasks: int) -> DataFrame:
     # best[i] is the last step of the best path to position i, and done holds it for each stretch, the latest first.
     last_steps = f"slice(done[0], {-longest - 1}, {longest + 1})"
     before = f"if(size(done) = 0, array(0L), transform({last_steps}, step -> {carried}))"
-    viterbi = f"""aggregate({_by_stretch("edges")}, {_NO_STRETCHES}, (done, own) -> concat(array(
-        aggregate(own, {before}, (best, edge) -> {advanced})), done), done -> {_read_backwards("done", longest)})"""
+    viterbi = f"""aggregate({_by_stretch("edges")}, {_NO_STRETCHES}, (done, own) -> array_prepend(done,
+        aggregate(own, {before}, (best, edge) -> {advanced})), done -> {_read_backwards("done", longest)})"""
     number = f"int(step & {(1 << _ID_BITS) - 1})"
     character = f"decode(unhex(concat('0000FEFF', lpad(hex({number} - {model.size}), 8, '0'))), 'UTF-32')"
     as_bytes = f"""transform(regexp_extract_all(hex({character}), '..', 0),
@@ -185,11 +191,11 @@ def _read_backwards(done: str, overlap: int) -> str:
     reached = start("path[0]")
     path = let(
         f"""aggregate({done}[n], slice({done}[n], if(n = 0, 0, {start("later[0][0]")} - {overlap}) - 1, 1),
-            (path, unused) -> if({reached} <= border, path, concat(array({done}[n][{reached}]), path)))""",
+            (path, unused) -> if({reached} <= border, path, array_prepend(path, {done}[n][{reached}])))""",
         border=f"if(n = size({done}) - 1, 0, {overlap})",
     )
     stretches = f"sequence(0, size({done}) - 1)"
-    return f"flatten(aggregate({stretches}, {_NO_STRETCHES}, (later, n) -> concat(array({path}), later)))"
+    return f"flatten(aggregate({stretches}, {_NO_STRETCHES}, (later, n) -> array_prepend(later, {path})))"
 
 
 @phased

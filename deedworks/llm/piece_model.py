@@ -91,6 +91,12 @@ class PieceModel:
         ids = [self.pieces[text][0] for text in table["piece"].to_pylist()]
         return table.append_column("id", pa.array(ids, pa.int32()))
 
+    def endings(self, width: int) -> pa.Table:
+        """Each ``ending`` of ``width`` characters, with the length of the longest piece that has it as ``reach``."""
+        reach = {text[-width:]: len(text) for text in sorted(self.pieces, key=len) if len(text) >= width}
+        schema = pa.schema({"ending": pa.string(), "reach": pa.int32()})
+        return pa.table([list(reach), list(reach.values())], schema=schema)
+
 
 def _merge_table(priorities: dict[str, float]) -> pa.Table:
     """BPE pieces, scored so that a forward pass over a lattice finds the pieces that merging would.

@@ -40,6 +40,16 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: str, count: int) -> Da
     return placed.where(f"place <= {count}")
 
 
+def dealt_in_turn(rows: DataFrame, number: str, groups: int) -> DataFrame:
+    """Partition ``groups`` of like size, told by the int column ``number`` from 0, so that all tasks get as many.
+
+    Hashing about as many groups as there are tasks would leave a third of the tasks idle and give others
+    several times their share. Grouping by ``number`` afterwards needs no further shuffle.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(min(groups, tasks), number)
+
+
 class SmallGroups:
     """Window functions, for groups known to fit comfortably in one task."""
 

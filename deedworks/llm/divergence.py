@@ -6,6 +6,7 @@ and a shard knows everything about its own terms. The chi-square divergence is a
 merged shard computes its share of it. All arithmetic is on integers, and no result depends on the shards.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import pairwise
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from deedworks.functions.expressions import named
 from deedworks.llm.batches import bounds_of, flat_bytes, hash_ranges, slices
 from deedworks.llm.workspace import phased
-from deedworks.operators.groups import top_rows, window
+from deedworks.operators.groups import dealt_in_turn, top_rows, window
 from deedworks.operators.staging import stage
 
 MIN_DOCS, TOP_TERMS = 3, 200
@@ -57,14 +58,17 @@ def audit_sources(
     # Every shard gets each denominator of its language, as the count of a row without a term.
     everywhere = f"explode(sequence(0, {shards - 1})) AS shard"
     denominators = _denominators(docs, counts).selectExpr("*", everywhere, "string(NULL) AS term")
-    grouped = counts.unionByName(denominators).repartition(shards, "shard", "lang").groupBy("shard", "lang")
+    grouped = dealt_in_turn(counts.unionByName(denominators), "shard", shards).groupBy("shard", "lang")
     shares = stage(
         grouped.applyInArrow(compare, "lang string, source string, part string, item string, value bigint"), "shares"
     )
     listing, order = ["lang", "source", "part"], "value DESC, item"
     pairs = shares.where("part = 'pair'").groupBy(*listing, "item").agg(*named(value="sum(value)"))
     pairs = pairs.selectExpr("*", f"row_number() {window(listing, order)} AS rank")
-    return pairs.union(top_rows(shares.where("part = 'term'"), listing, order, top_terms))
+    # Every shard offers its best terms. They compete in heats first, so that no task ranks all of a source's.
+    offers = shares.where("part = 'term'").selectExpr("*", f"pmod(xxhash64(item), {math.isqrt(shards)}) AS heat")
+    finalists = top_rows(offers, [*listing, "heat"], order, top_terms).select(*shares.columns)
+    return pairs.union(top_rows(finalists, listing, order, top_terms))
 
 
 @phased
@@ -83,8 +87,7 @@ def count_terms(docs: DataFrame, min_docs: int, shards: int) -> DataFrame:
     partial_counts = _documents(docs).mapInArrow(
         partial(_count_partition, shards), "shard int, lang string, counts binary"
     )
-    # The counts are tightly packed, so Spark would take many shards for one task's worth.
-    grouped = partial_counts.repartition(shards, "shard", "lang").groupBy("shard", "lang")
+    grouped = dealt_in_turn(partial_counts, "shard", shards).groupBy("shard", "lang")
     return grouped.applyInArrow(merge, "shard int, lang string, source string, term string, count bigint")
 
 

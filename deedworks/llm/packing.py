@@ -15,11 +15,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from deedworks.functions.expressions import named
 from deedworks.llm.batches import binaries, bounds_of, slices
 from deedworks.llm.documents import whole_texts
 from deedworks.llm.tokenizing import ID, Encoder
+from deedworks.operators.groups import dealt_in_turn
 from deedworks.operators.staging import stage_and_measure
 
 # Pieces of this class and beyond are too small to need slots; they fill the gaps of the rest.
@@ -57,17 +59,14 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, pieces_per_lane: int =
     if (found["longest"] or 0) > capacity:
         raise ValueError(f"a piece of {found['longest']} tokens exceeds the capacity of {capacity}")
     lanes = max(math.ceil(found["pieces"] / pieces_per_lane), 1)
-    dealt = staged.selectExpr(
-        "*",
-        f"shiftleft(pmod(xxhash64(doc_id, start, length), {lanes}), {_LANE_SHIFT}) AS sequence_id",
-        "0L AS offset",
-        "0L AS size_class",
-    )
+    unplaced = staged.selectExpr("*", "0L AS sequence_id", "0L AS offset", "0L AS size_class")
+    # Until a piece is placed, it has its lane's number in place of a sequence's.
+    in_lanes = unplaced.withColumn("sequence_id", F.expr(f"int(pmod(xxhash64(doc_id, start, length), {lanes}))"))
 
     def pack(lane: pa.Table) -> pa.Table:
         return _pack_lane(lane, capacity)
 
-    return dealt.groupBy("sequence_id").applyInArrow(pack, dealt.schema)
+    return dealt_in_turn(in_lanes, "sequence_id", lanes).groupBy("sequence_id").applyInArrow(pack, unplaced.schema)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -137,5 +136,6 @@ def _pack_lane(lane: pa.Table, capacity: int) -> pa.Table:
         chosen = np.argmax(filled <= capacity - lengths[piece])
         sequence[piece], offset[piece] = opened + chosen, filled[chosen]
         filled[chosen] += lengths[piece]
-    placed = {"sequence_id": lane["sequence_id"].to_numpy() + sequence, "offset": offset, "size_class": size_class}
+    first_id = lane["sequence_id"][0].as_py() << _LANE_SHIFT
+    placed = {"sequence_id": first_id + sequence, "offset": offset, "size_class": size_class}
     return pa.table({name: placed.get(name, lane[name]) for name in lane.column_names})

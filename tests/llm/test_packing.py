@@ -72,6 +72,14 @@ def test_odd_rows_in_many_lanes_assemble_and_ignore_partitioning(spark):
         pack_pieces(cut, 255)
 
 
+def test_every_task_packs_as_many_lanes(spark):
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pieces = spark.range(2 * tasks * 50).selectExpr("id AS doc_id", "0L AS start", "1 + id % 200 AS length")
+    packed = pack_pieces(pieces, 256, pieces_per_lane=50)
+    lanes = set(packed.selectExpr("spark_partition_id()", "shiftright(sequence_id, 32)").collect())
+    assert Counter(task for task, _ in lanes) == dict.fromkeys(range(tasks), 2)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_tables_without_tokens(spark, rows):
     packed = pack_pieces(cut_documents(frame(spark, rows), vocabulary_path(PACKING_VOCABULARY), END_ID))

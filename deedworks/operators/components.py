@@ -7,7 +7,9 @@ component analysis", 2020). A pass is an aggregation and two joins, so a hub is
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from deedworks.functions.expressions import named
@@ -26,6 +28,31 @@ def connected_components(edges: DataFrame, finishing_edges: int | None = None) -
     return _contract(edges, FINISHING_EDGES if finishing_edges is None else finishing_edges, seed=0)
 
 
+def cycles(steps: DataFrame) -> DataFrame:
+    """For integers of which each ``id`` leads to a ``next`` one: its ``cycle``, named by one of that cycle's ids.
+
+    Each batch of rows first joins its own steps into chains, and only the chains that it leaves open are
+    contracted. So the rows of a cycle had best lie together, but the cycles are the same wherever they lie.
+    """
+    chained = steps.select("id", "next").mapInArrow(_chained, "id bigint, chain bigint, exit bigint")
+    chains = stage(chained, "chains")
+    exits = chains.where("exit IS NOT NULL").selectExpr("exit AS id", "string(chain) AS a")
+    joined = connected_components(exits.join(chains.selectExpr("id", "string(chain) AS b"), "id"))
+    labels = joined.selectExpr("bigint(node) AS chain", "bigint(component) AS cycle")
+    return chains.join(labels, "chain", "left").selectExpr("id", "coalesce(cycle, chain) AS cycle")
+
+
+def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """By pointer jumping, name a closed chain by its least id and an open one by its last, which has the ``exit``."""
+    for batch in batches:
+        places = pc.index_in(batch["next"], batch["id"])
+        least, onward = batch["id"].to_numpy(), pc.coalesce(places, np.arange(len(batch))).to_numpy()
+        for _ in range(len(batch).bit_length()):
+            least, onward = np.minimum(least, least[onward]), onward[onward]
+        exits = pc.if_else(places.is_null(), batch["next"], None)
+        yield pa.record_batch({"id": batch["id"], "chain": least[onward], "exit": exits})
+
+
 def _contract(edges: DataFrame, finishing_edges: int, seed: int) -> DataFrame:
     undirected = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
     edges, found = stage_and_measure(undirected.distinct(), "edges", edges="count(*)")

@@ -10,9 +10,9 @@ import pytest
 
 from deedworks.functions.expressions import gcd_of, literal
 from deedworks.operators.buckets import SharedLookup
-from deedworks.operators.components import connected_components
+from deedworks.operators.components import connected_components, cycles
 from deedworks.operators.concurrency import side_by_side
-from deedworks.operators.groups import LargeGroups, SmallGroups, top_rows
+from deedworks.operators.groups import LargeGroups, SmallGroups, dealt_in_turn, top_rows
 from deedworks.operators.joins import absent_from, lookup
 from deedworks.operators.medians import exact_medians
 from deedworks.operators.numbering import number_rows
@@ -166,3 +166,27 @@ def test_a_scope_frees_only_what_was_staged_inside_it(spark):
         assert scope.exists()
     assert not scope.exists()
     assert outside.count() == 3
+
+
+@pytest.mark.parametrize("scattered", [False, True])
+def test_cycles_are_found_wherever_their_steps_lie(spark, scattered):
+    draw = random.Random(7)
+    ids = iter(draw.sample(range(-(10**12), 10**12), 1000))
+    rings = [[next(ids) for _ in range(size)] for size in (1, 2, 3, 64, 65, 500, *[4] * 30)]
+    steps = [step for ring in rings for step in zip(ring, ring[1:] + ring[:1])]
+    if scattered:
+        draw.shuffle(steps)
+    found = defaultdict(list)
+    for row in cycles(spark.createDataFrame(steps, "id bigint, next bigint").coalesce(3)).collect():
+        found[row.cycle].append(row.id)
+    assert sorted(map(sorted, found.values())) == sorted(map(sorted, rings))
+    assert all(name in members for name, members in found.items())
+
+
+def test_groups_dealt_in_turn_fill_all_tasks_alike_with_one_shuffle(spark):
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = spark.range(30 * tasks).selectExpr(f"int(id % {3 * tasks}) AS number")
+    sizes = dealt_in_turn(rows, "number", 3 * tasks).groupBy("number").count()
+    placed = sizes.selectExpr("spark_partition_id()", "count")
+    assert rows_of(placed) == sorted([(task, 10) for task in range(tasks)] * 3)
+    assert "hashpartitioning" not in executed_plan(placed)

@@ -1,4 +1,4 @@
-"""The command line: build a model, keep it current, publish or name it, or cut regional extracts."""
+"""The command line: check, split or watch deliveries; build a model, keep it current, publish or name it."""
 
 import argparse
 import logging
@@ -18,6 +18,7 @@ from deedworks.sources.filesystem import Folder
 from deedworks.sources.lookups import LOOKUPS, initial_lookups, with_editions
 from deedworks.sources.store import TableStore
 from deedworks.sources.tables import read_tables
+from deedworks.streaming.raw_deliveries import RawDeliveries
 
 _INPUTS_HELP = (
     "folder with any of the code lists, property_types and parcel_shapes as <name>.parquet,"
@@ -43,10 +44,12 @@ def _parser() -> argparse.ArgumentParser:
     build = commands.add_parser("build", help="build the model of a folder of deliveries")
     append = commands.add_parser("append", help="merge a folder of deliveries into a stored model")
     split = commands.add_parser("split", help="cut the lines of some departments out of each delivery")
-    for command in (build, append, split):
+    check = commands.add_parser("check", help="write a verdict on each delivery, and fail if any is rejected")
+    watch = commands.add_parser("watch", help="keep a sale table current with the deliveries dropped into a folder")
+    for command in (build, append, split, check, watch):
         command.add_argument("source", help="folder of pipe-delimited .txt deliveries")
         command.add_argument("target", help="folder to write to")
-    for command in (build, append):
+    for command in (build, append, watch):
         command.add_argument("--inputs", help=_INPUTS_HELP)
     build.add_argument("--geometry", action="store_true", help="add the shapes of parcel_shapes")
     build.add_argument("--dissolve", action="store_true", help="merge each sale's outlines into their true union")
@@ -54,6 +57,7 @@ def _parser() -> argparse.ArgumentParser:
         "--keep-other-departments", action="store_true", help="replace only the delivered departments"
     )
     split.add_argument("departments", nargs="+", help="department codes, spelled as delivered")
+    watch.add_argument("--every", help="keep watching, at an interval such as '5 minutes'; by default, catch up once")
     publish = commands.add_parser("publish", help="publish a stored model as plain Parquet tables")
     publish.add_argument("source", help="folder of a stored model")
     publish.add_argument("target", help="folder whose subfolder current gets the tables")
@@ -67,6 +71,20 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _check(spark: SparkSession, source: str, target: str) -> None:
+    report = check_folder(spark, source).report
+    report.write.parquet(target)
+    if rejected := report.where("NOT valid").count():
+        raise SystemExit(f"{rejected} of {report.count()} files rejected; the verdicts are in {target}")
+
+
+def _watch(job: RawDeliveries, interval: str | None) -> None:
+    # A running stream wakes only for plain files with content, so what has landed already is taken in first.
+    job.catch_up()
+    if interval:
+        job.start(processingTime=interval).awaitTermination()
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command; a failed phase ends the process with its name."""
     options = _parser().parse_args(arguments)
@@ -75,6 +93,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "split":
         write_regional_extracts(check_folder(spark, options.source), options.departments, options.target)
         return
+    if options.command == "check":
+        _check(spark, options.source, options.target)
+        return
+    if options.command == "watch":
+        sale_natures = read_inputs(spark, options.inputs)["sale_natures"]
+        _watch(RawDeliveries(spark, options.source, options.target, sale_natures), options.every)
+        return
     if options.command == "publish":
         publish_tables(TableStore(spark, options.source), options.target)
         return

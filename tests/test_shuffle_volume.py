@@ -8,6 +8,7 @@ from deedworks.operators.concurrency import for_each, side_by_side
 from deedworks.operators.shards import Shards
 from deedworks.plans.complement import complement
 from deedworks.plans.load import load_lines
+from deedworks.plans.sale_links import resolve_histories
 from deedworks.plans.widen import widen_model
 from deedworks.sources.store import TableStore
 from deedworks.sources.tables import read_table
@@ -90,3 +91,14 @@ def test_jobs_side_by_side_keep_their_spark_properties_to_themselves(spark):
         return found
 
     assert side_by_side(spark, *[claim] * 40) == [None] * 40
+
+
+def test_a_history_of_one_sale_is_resolved_by_one_join(spark, built):
+    store = TableStore(spark, built[0])
+    lists = "array(idmutation + 1) AS l_idmutation_sui"
+    store.replace("local", store.read("local").selectExpr("* EXCEPT (l_idmutation_sui)", lists))
+    with shuffled(spark) as cost:
+        found = rows_of(resolve_histories(store), "ids", "linked", "n_lost")
+    sales = rows_of(store.read("mutation"), "array(idmutation)", "array('22/' || idmutinvar)", "0")
+    assert found == [*sales[1:], ([SALES + 1], [], 1)]
+    assert cost["rows"] <= 3 * SALES

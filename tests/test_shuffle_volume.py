@@ -10,6 +10,7 @@ from deedworks.plans.complement import complement
 from deedworks.plans.load import load_lines
 from deedworks.plans.sale_links import resolve_histories
 from deedworks.plans.widen import widen_model
+from deedworks.quality.integrity import constraint_report
 from deedworks.sources.store import TableStore
 from deedworks.sources.tables import read_table
 from tests.builders import code_lists, numbered, piece, rows_of, sale, unit, write_tables
@@ -102,3 +103,17 @@ def test_a_history_of_one_sale_is_resolved_by_one_join(spark, built):
     sales = rows_of(store.read("mutation"), "array(idmutation)", "array('22/' || idmutinvar)", "0")
     assert found == [*sales[1:], ([SALES + 1], [], 1)]
     assert cost["rows"] <= 3 * SALES
+
+
+def test_a_report_shuffles_in_full_only_the_rows_near_a_fault(spark, built, monkeypatch):
+    monkeypatch.setattr("deedworks.operators.sizes.BROADCAST_BYTES", 0)
+    store = TableStore(spark, built[0])
+    store.replace("mutation", store.read("mutation").where("refdoc != '7'"))
+    moved = "if(idmutinvar = 'OFFICE_8', '29', coddep) AS coddep"
+    store.replace("suf", store.read("suf").selectExpr("* EXCEPT (coddep)", moved))
+    with shuffled(spark) as cost:
+        found = rows_of(constraint_report(store), "rule", "table_name", "parent", "owner")
+    orphans = ("adresse_dispoparc", "adresse_local", "disposition", "disposition_parcelle", "local", "lot", "suf")
+    broken = [("broken_link", name, "mutation", "OFFICE_7") for name in orphans]
+    assert found == [*broken, ("misplaced", "suf", None, "OFFICE_8")]
+    assert cost["rows"] < 24 * SALES

@@ -8,6 +8,7 @@ from deedworks.operators.concurrency import for_each, side_by_side
 from deedworks.operators.shards import Shards
 from deedworks.plans.complement import complement
 from deedworks.plans.load import load_lines
+from deedworks.plans.publish import publish_tables
 from deedworks.plans.sale_links import resolve_histories
 from deedworks.plans.widen import widen_model
 from deedworks.quality.integrity import constraint_report
@@ -117,3 +118,9 @@ def test_a_report_shuffles_in_full_only_the_rows_near_a_fault(spark, built, monk
     broken = [("broken_link", name, "mutation", "OFFICE_7") for name in orphans]
     assert found == [*broken, ("misplaced", "suf", None, "OFFICE_8")]
     assert cost["rows"] < 24 * SALES
+
+
+def test_publishing_shuffles_nothing(spark, built, tmp_path):
+    with shuffled(spark) as cost:
+        locations = publish_tables(TableStore(spark, built[0]), str(tmp_path))
+    assert (spark.read.parquet(locations["local"]).count(), cost["rows"]) == (SALES, 0)

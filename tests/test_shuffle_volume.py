@@ -124,3 +124,10 @@ def test_publishing_shuffles_nothing(spark, built, tmp_path):
     with shuffled(spark) as cost:
         locations = publish_tables(TableStore(spark, built[0]), str(tmp_path))
     assert (spark.read.parquet(locations["local"]).count(), cost["rows"]) == (SALES, 0)
+
+
+def test_typing_stored_sales_shuffles_nothing(spark, built):
+    store = TableStore(spark, built[0])
+    with shuffled(spark) as cost:
+        complement(store)
+    assert (rows_of(store.read("mutation"), "codtypbien"), cost["rows"]) == ([("111",)] * SALES, 0)

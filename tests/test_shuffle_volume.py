@@ -11,7 +11,7 @@ from deedworks.plans.load import load_lines
 from deedworks.plans.publish import publish_tables
 from deedworks.plans.sale_links import resolve_histories
 from deedworks.plans.widen import widen_model
-from deedworks.quality.integrity import constraint_report
+from deedworks.quality.integrity import constraint_report, constraint_violations
 from deedworks.sources.store import TableStore
 from deedworks.sources.tables import read_table
 from tests.builders import code_lists, numbered, piece, rows_of, sale, unit, write_tables
@@ -131,3 +131,9 @@ def test_typing_stored_sales_shuffles_nothing(spark, built):
     with shuffled(spark) as cost:
         complement(store)
     assert (rows_of(store.read("mutation"), "codtypbien"), cost["rows"]) == ([("111",)] * SALES, 0)
+
+
+def test_checking_a_sound_model_shuffles_only_short_marks(spark, built):
+    with shuffled(spark) as cost:
+        assert rows_of(constraint_violations(TableStore(spark, built[0]))) == []
+    assert cost["bytes"] < 20 * cost["rows"] < 20 * 11 * SALES

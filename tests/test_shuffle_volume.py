@@ -2,6 +2,9 @@
 
 import pytest
 
+from deedworks.geo.footprints import dissolved_outlines
+from deedworks.geo.shapes import parcel_geometries
+from deedworks.geo.union import union_polygons
 from deedworks.model.sales_model import SalesModel
 from deedworks.model.tables import TABLES
 from deedworks.operators.concurrency import for_each, side_by_side
@@ -14,7 +17,7 @@ from deedworks.plans.widen import widen_model
 from deedworks.quality.integrity import constraint_report, constraint_violations
 from deedworks.sources.store import TableStore
 from deedworks.sources.tables import read_table
-from tests.builders import code_lists, numbered, piece, rows_of, sale, unit, write_tables
+from tests.builders import box, code_lists, frame, numbered, parcel, piece, polygon, rows_of, sale, unit, write_tables
 from tests.comparison import assert_same_rows, defined_rows
 from tests.costs import shuffled
 
@@ -137,3 +140,24 @@ def test_checking_a_sound_model_shuffles_only_short_marks(spark, built):
     with shuffled(spark) as cost:
         assert rows_of(constraint_violations(TableStore(spark, built[0]))) == []
     assert cost["bytes"] < 20 * cost["rows"] < 20 * 11 * SALES
+
+
+def test_only_pieces_that_do_not_fit_corner_to_corner_are_overlaid(spark, monkeypatch):
+    frame_of_eight = [box(x, y) for x in range(3) for y in range(3) if (x, y) != (1, 1)]
+    hook = [(0, 0), (3, 0), (3, 3), (2, 3), (2, 1), (1, 1), (0, 1), (0, 0)]
+    crossing_its_neighbour = [(0, 1), (1, 1), (4, 2), (0, 2), (0, 1)]
+    sales = [[box(0, 0), box(1, 0), box(1, 1)[::-1]], [box(0, 0), box(1, 1)], [box(0, 0), box(0, 0)]]
+    sales += [[box(0, 0, 2, 2), box(1, 1, 2, 2)], frame_of_eight, [hook, crossing_its_neighbour]]
+    parcels = [(n, parcel(10 * n + k), ring) for n, rings in enumerate(sales) for k, ring in enumerate(rings)]
+    shapes = frame(spark, "parcel_shapes", [(name, 2154, None, polygon(ring)) for _, name, ring in parcels])
+    links = spark.createDataFrame([row[:2] for row in parcels], ["idmutinvar", "idpar"])
+    heads, overlaid = spark.range(len(sales)).selectExpr("id AS idmutinvar", "'22' AS coddep"), set()
+
+    def recording(figures):
+        overlaid.update(number for (number,) in rows_of(figures, "figure.idmutinvar"))
+        return union_polygons(figures)
+
+    monkeypatch.setattr("deedworks.geo.footprints.union_polygons", recording)
+    merged = rows_of(dissolved_outlines(heads, links, parcel_geometries(shapes)), "idmutinvar", "n_polygons", "area")
+    assert merged == [(0, 1, 3), (1, 2, 2), (2, 1, 1), (3, 1, 7), (4, 1, 8), (5, 1, pytest.approx(7))]
+    assert overlaid & set(range(len(sales))) == {1, 2, 3, 4, 5}

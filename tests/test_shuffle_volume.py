@@ -7,12 +7,14 @@ from deedworks.geo.shapes import parcel_geometries
 from deedworks.geo.union import union_polygons
 from deedworks.model.sales_model import SalesModel
 from deedworks.model.tables import TABLES
+from deedworks.operators.bitsets import KeySet
 from deedworks.operators.concurrency import for_each, side_by_side
 from deedworks.operators.shards import Shards
 from deedworks.plans.complement import complement
 from deedworks.plans.load import load_lines
 from deedworks.plans.publish import publish_tables
 from deedworks.plans.sale_links import resolve_histories
+from deedworks.plans.update import put_rows
 from deedworks.plans.widen import widen_model
 from deedworks.quality.integrity import constraint_report, constraint_violations
 from deedworks.sources.store import TableStore
@@ -161,3 +163,13 @@ def test_only_pieces_that_do_not_fit_corner_to_corner_are_overlaid(spark, monkey
     merged = rows_of(dissolved_outlines(heads, links, parcel_geometries(shapes)), "idmutinvar", "n_polygons", "area")
     assert merged == [(0, 1, 3), (1, 2, 2), (2, 1, 1), (3, 1, 7), (4, 1, 8), (5, 1, pytest.approx(7))]
     assert overlaid & set(range(len(sales))) == {1, 2, 3, 4, 5}
+
+
+def test_rows_that_an_update_leaves_alone_are_not_shuffled(spark, built, monkeypatch):
+    monkeypatch.setattr("deedworks.operators.sizes.BROADCAST_BYTES", 0)
+    store = TableStore(spark, built[0])
+    with shuffled(spark) as cost:
+        touched = KeySet(spark.sql("SELECT 'OFFICE_7' AS idmutinvar"), "idmutinvar").members(store.read("local"))
+        put_rows(store, "local", touched.selectExpr("* EXCEPT (sbati)", "51L AS sbati"))
+    assert rows_of(store.read("local"), "sbati", "idmutinvar = 'OFFICE_7'") == [(50, False)] * (SALES - 1) + [(51, True)]
+    assert cost["rows"] < 10

@@ -19,7 +19,7 @@ from deedworks.plans.widen import widen_model
 from deedworks.quality.integrity import constraint_report, constraint_violations
 from deedworks.sources.store import TableStore
 from deedworks.sources.tables import read_table
-from tests.builders import box, code_lists, frame, numbered, parcel, piece, polygon, rows_of, sale, unit, write_tables
+from tests.builders import box, code_lists, frame, numbered, parcel, piece, polygon, rows_of, sale, staged, unit, write_tables
 from tests.comparison import assert_same_rows, defined_rows
 from tests.costs import shuffled
 
@@ -173,3 +173,12 @@ def test_rows_that_an_update_leaves_alone_are_not_shuffled(spark, built, monkeyp
         put_rows(store, "local", touched.selectExpr("* EXCEPT (sbati)", "51L AS sbati"))
     assert rows_of(store.read("local"), "sbati", "idmutinvar = 'OFFICE_7'") == [(50, False)] * (SALES - 1) + [(51, True)]
     assert cost["rows"] < 10
+
+
+def test_a_merge_leaves_the_stored_tables_unshuffled(spark, built, monkeypatch):
+    monkeypatch.setattr("deedworks.operators.bitsets.is_small", lambda keys: False)
+    store = TableStore(spark, built[0])
+    with shuffled(spark) as cost:
+        load_lines(store, staged(spark, [sale(7, no_disposition=2), sale(SALES, 5)]), code_lists(spark))
+    assert (store.read("mutation").count(), store.read("disposition").count()) == (SALES + 1, SALES + 2)
+    assert cost["rows"] < SALES

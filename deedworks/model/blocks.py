@@ -22,7 +22,7 @@ from deedworks.functions.codes import in_departments, with_parcel_codes
 from deedworks.functions.expressions import named
 from deedworks.functions.values import ADDRESS_KEY, LAND_KEY, PRICE, UNIT_KEY
 from deedworks.operators.groups import rows_so_far, window
-from deedworks.operators.staging import stage, stage_and_measure
+from deedworks.operators.staging import COMPACT, stage, stage_and_measure
 
 CHUNK_LINES = 1 << 14
 
@@ -91,6 +91,7 @@ def rebuild_blocks(lines: DataFrame, fingerprints: bool = True, chunk_lines: int
     pieces, found = stage_and_measure(
         _cut_into_pieces(_chunked(in_departments(lines), chunk_lines), fingerprints),
         "pieces",
+        COMPACT,
         one_chunk="min(chunk) <=> max(chunk)",
         longest="coalesce(max(n_lines), 0)",
     )

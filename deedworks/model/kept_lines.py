@@ -65,10 +65,13 @@ def select_lines(
         loaded_blocks = KeySet(blocks.pieces, "idopendata").members(loaded_blocks)
     pieces = blocks.pieces.join(broadcast_if_small(files.select("file_name", "file_rank")), "file_name")
     offered = pieces if loaded_blocks is None else absent_from(pieces, loaded_blocks, FINGERPRINT)
-    best = offered.groupBy(*FINGERPRINT).agg(*named(best_rank="min(file_rank)"))
+    best = offered.groupBy(*FINGERPRINT).agg(*named(best_rank="min(file_rank)", worst_rank="max(file_rank)"))
+    if loaded_blocks is None:
+        # A block that only one file delivers is kept, so only the others are joined back.
+        best = best.where("best_rank < worst_rank")
     labelled = replace(blocks, pieces=lookup(pieces, best, FINGERPRINT)).label(
         with_codes(in_departments(lines)),
-        "file_rank <=> best_rank AS kept",
+        f"coalesce(file_rank = best_rank, {loaded_blocks is None}) AS kept",
         "file_rank",
         "block_start",
         "n_lines AS block_lines",

@@ -182,3 +182,10 @@ def test_a_merge_leaves_the_stored_tables_unshuffled(spark, built, monkeypatch):
         load_lines(store, staged(spark, [sale(7, no_disposition=2), sale(SALES, 5)]), code_lists(spark))
     assert (store.read("mutation").count(), store.read("disposition").count()) == (SALES + 1, SALES + 2)
     assert cost["rows"] < SALES
+
+
+def test_blocks_that_one_file_delivers_are_not_joined_back(spark, houses):
+    with shuffled(spark) as cost:
+        model = SalesModel(read_table(spark, houses, "deed_lines"))
+    assert model.lines.count() == SALES
+    assert cost["rows"] < 5.5 * SALES

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from deedworks.functions.expressions import literal, named
 from deedworks.model.descriptions import described
+from deedworks.model.linked_lines import SaleShards
 from deedworks.model.sales_model import Detail, SalesModel
 from deedworks.operators.concurrency import for_each
 from deedworks.operators.staging import scratch_scope
@@ -44,7 +45,7 @@ def build_in_groups(
             if not may_write():
                 return False
             rows = store.read(f"prepared_{name}").where(f"coddep IN ({', '.join(map(literal, group))})")
-            store.append(name, rows, divide_by="coddep")
+            store.append(name, rows, divide_by="coddep", gathered=True)
             if not later:
                 store.forget(f"prepared_{name}")
         store.publish(pending=later, finished=store.notes["finished"] + group)
@@ -54,7 +55,7 @@ def build_in_groups(
 def _prepare(store: TableStore, staged_lines: DataFrame, sale_natures: DataFrame, groups: int) -> None:
     detail = Detail.NATURES | Detail.PRICES | Detail.LOTS | Detail.UNITS
     with scratch_scope(store.spark):
-        model = SalesModel(staged_lines, {"sale_natures": sale_natures}, detail)
+        model = SaleShards(SalesModel(staged_lines, {"sale_natures": sale_natures}, detail)).gathered()
         departments = departments_in(model.files, "explode(departments)")
         prefix = "prepared_" if departments else ""
         for_each(

@@ -13,6 +13,7 @@ from deedworks.operators.shards import Shards
 from deedworks.plans.complement import complement
 from deedworks.plans.load import load_lines
 from deedworks.plans.publish import publish_tables
+from deedworks.plans.resumable import build_in_groups
 from deedworks.plans.sale_links import resolve_histories
 from deedworks.plans.update import put_rows
 from deedworks.plans.widen import widen_model
@@ -189,3 +190,11 @@ def test_blocks_that_one_file_delivers_are_not_joined_back(spark, houses):
         model = SalesModel(read_table(spark, houses, "deed_lines"))
     assert model.lines.count() == SALES
     assert cost["rows"] < 5.5 * SALES
+
+
+def test_prepared_groups_are_written_without_a_shuffle(spark, houses, tmp_path):
+    run = read_table(spark, houses, "deed_lines"), code_lists(spark)["sale_natures"], str(tmp_path)
+    assert not build_in_groups(*run, may_write=lambda: False)
+    with shuffled(spark) as cost:
+        assert build_in_groups(*run)
+    assert (TableStore(spark, str(tmp_path)).read("local").count(), cost["rows"]) == (SALES, 0)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from deedworks.operators.concurrency import for_each
 from deedworks.operators.joins import lookup
 from deedworks.operators.sizes import broadcast_if_small
-from deedworks.operators.staging import stage, stage_and_measure
+from deedworks.operators.staging import COMPACT, stage, stage_and_measure
 
 # monotonically_increasing_id keeps the partition above this bit and the row within it below.
 _ROW_BITS = 33
@@ -49,12 +49,18 @@ def number_in_place(rows: DataFrame, name: str, first: int = 1, codec: str | Non
 def with_dense_ids(rows: DataFrame, **keys: Sequence[str]) -> DataFrame:
     """Add one column per keyword that numbers the distinct values of its key from 1.
 
-    Only distinct keys are sorted, so a key shared by many rows weighs no more than any other.
+    Only distinct keys are sorted, so a key shared by many rows weighs no more than any other. The ids
+    of a key that is part of a longer one reach the rows through that one's, so that the rows are joined fewer times.
     """
 
     def number(name: str) -> DataFrame:
-        return number_rows(rows.select(*keys[name]).distinct(), keys[name], name)
+        return number_in_place(rows.select(*keys[name]).distinct().orderBy(*keys[name]), name, codec=COMPACT)
 
-    for name, ids in for_each(rows.sparkSession, keys, number).items():
-        rows = lookup(rows, ids, keys[name])
-    return rows
+    columns, ids = [*rows.columns, *keys], for_each(rows.sparkSession, keys, number)
+    by_length = sorted(keys, key=lambda name: len(keys[name]))
+    for name in by_length:
+        if longer := next((other for other in by_length if set(keys[name]) < set(keys[other])), None):
+            ids[longer] = lookup(ids[longer], ids[name], keys[name])
+        else:
+            rows = lookup(rows, ids[name], keys[name])
+    return rows.select(*columns)

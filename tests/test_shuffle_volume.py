@@ -9,6 +9,7 @@ from deedworks.model.sales_model import SalesModel
 from deedworks.model.tables import TABLES
 from deedworks.operators.bitsets import KeySet
 from deedworks.operators.concurrency import for_each, side_by_side
+from deedworks.operators.numbering import with_dense_ids
 from deedworks.operators.shards import Shards
 from deedworks.plans.complement import complement
 from deedworks.plans.load import load_lines
@@ -198,3 +199,11 @@ def test_prepared_groups_are_written_without_a_shuffle(spark, houses, tmp_path):
     with shuffled(spark) as cost:
         assert build_in_groups(*run)
     assert (TableStore(spark, str(tmp_path)).read("local").count(), cost["rows"]) == (SALES, 0)
+
+
+def test_nested_ids_reach_their_rows_in_one_join(spark):
+    rows = spark.range(5000).selectExpr("id % 2 AS a", "nullif(id % 3, 0) AS b")
+    with shuffled(spark) as cost:
+        found = rows_of(with_dense_ids(rows, of_a=["a"], of_both=["a", "b"], of_b=["b"]))
+    assert set(found) == {(a, b or None, a + 1, 3 * a + b + 1, b + 1) for a in range(2) for b in range(3)}
+    assert len(found) == 5000 and cost["rows"] < 6000

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deedworks.fields import STAGED_LINE_FIELDS
-from deedworks.functions.codes import in_departments, with_codes, with_department, with_parcel_codes
+from deedworks.functions.codes import department_of, in_departments, with_codes, with_department, with_parcel_codes
 from deedworks.functions.expressions import named
 from deedworks.functions.values import with_values
 from deedworks.model import entities, rollups
@@ -17,9 +17,11 @@ from deedworks.model.tables import TABLES
 from deedworks.model.typology import BUILT_TYPE, IS_BUILT, flatten_hierarchy
 from deedworks.model.units import duplicate_risks
 from deedworks.model.wide import wide_sale_parcels, wide_units
+from deedworks.operators.concurrency import for_each
 from deedworks.operators.numbering import with_dense_ids
+from deedworks.operators.shards import SHARD, Shards
 from deedworks.operators.sizes import broadcast_if_small
-from deedworks.operators.staging import stage
+from deedworks.operators.staging import COMPACT, stage
 from deedworks.sources.lookups import with_delivered_natures
 from deedworks.sources.tables import read_table
 
@@ -207,7 +209,12 @@ def sale_unit_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def wide_sale_parcel_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sale parcel table with land areas and sale history, without storing a model first."""
     model = SalesModel.from_folder(spark, data_dir, Detail.LAND)
-    return wide_sale_parcels(lambda name: stage(model.table(name), name))
+    # Land is only summed by sale parcel, so it needs nothing from its sale.
+    base = {"disposition_parcelle": model.table("disposition_parcelle"), "suf": model.rows("suf")}
+    base["suf"] = base["suf"].select(*SALE_PARCEL, "nodcnt", "nbsufidt", "sterr")
+    staged = for_each(spark, base, lambda name: stage(base[name], name, COMPACT))
+    shards = Shards.by_department(staged["disposition_parcelle"], department_of("idpar"), "idpar")
+    return wide_sale_parcels(lambda name: shards.deal(staged[name])).drop(SHARD)
 
 
 def wide_unit_table(spark: SparkSession, data_dir: str) -> DataFrame:

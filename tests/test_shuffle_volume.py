@@ -5,6 +5,7 @@ import pytest
 from deedworks.geo.footprints import dissolved_outlines
 from deedworks.geo.shapes import parcel_geometries
 from deedworks.geo.union import union_polygons
+from deedworks.model import queries
 from deedworks.model.sales_model import SalesModel
 from deedworks.model.tables import TABLES
 from deedworks.operators.bitsets import KeySet
@@ -207,3 +208,9 @@ def test_nested_ids_reach_their_rows_in_one_join(spark):
         found = rows_of(with_dense_ids(rows, of_a=["a"], of_both=["a", "b"], of_b=["b"]))
     assert set(found) == {(a, b or None, a + 1, 3 * a + b + 1, b + 1) for a in range(2) for b in range(3)}
     assert len(found) == 5000 and cost["rows"] < 6000
+
+
+def test_wide_sale_parcels_get_their_history_in_shards(spark, houses):
+    with shuffled(spark) as cost:
+        assert queries.wide_sale_parcel_table(spark, houses).toArrow()["nbmutjour"].to_pylist() == [1] * SALES
+    assert cost["rows"] < 19 * SALES

@@ -11,6 +11,7 @@ from deedworks.model.blocks import rebuild_blocks
 from deedworks.model.entities import DISPOSITION, SALE, SALE_PARCEL
 from deedworks.model.history import with_sale_history
 from deedworks.model.kept_lines import select_lines
+from deedworks.model.linked_lines import SaleShards
 from deedworks.model.precedence import rank_files
 from deedworks.model.sales_model import Detail, SalesModel
 from deedworks.model.tables import TABLES
@@ -138,7 +139,7 @@ def lot_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def address_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sale parcels and the units found at each address."""
-    model = SalesModel.from_folder(spark, data_dir, Detail.ADDRESSES | Detail.UNITS)
+    model = SaleShards(SalesModel.from_folder(spark, data_dir, Detail.ADDRESSES | Detail.UNITS)).gathered()
     of_units = model.table("adresse_local").selectExpr("'unit' AS kind", "* EXCEPT (idloc)")
     of_parcels = model.table("adresse_dispoparc").selectExpr("'parcel' AS kind", "*")
     return of_units.unionByName(of_parcels, allowMissingColumns=True)

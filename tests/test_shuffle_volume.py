@@ -214,3 +214,9 @@ def test_wide_sale_parcels_get_their_history_in_shards(spark, houses):
     with shuffled(spark) as cost:
         assert queries.wide_sale_parcel_table(spark, houses).toArrow()["nbmutjour"].to_pylist() == [1] * SALES
     assert cost["rows"] < 19 * SALES
+
+
+def test_address_links_take_their_sale_and_unit_from_the_lines(spark, houses):
+    with shuffled(spark) as cost:
+        assert len(rows_of(queries.address_links(spark, houses))) == 2 * SALES
+    assert cost["rows"] < 10 * SALES

@@ -7,13 +7,16 @@ twins; deeds tend to list them in the same order, so the n-th twin is matched wi
 
 from pyspark.sql import DataFrame
 
+from deedworks.functions.codes import department_of
 from deedworks.functions.expressions import named
 from deedworks.model.blocks import CHUNK_LINES
+from deedworks.model.linked_lines import SaleShards
 from deedworks.model.rollups import FLAT, HOUSE
 from deedworks.model.sales_model import SalesModel
-from deedworks.operators.groups import LargeGroups, window
+from deedworks.operators.groups import LargeGroups, SmallGroups, window
 from deedworks.operators.joins import lookup
-from deedworks.operators.staging import stage
+from deedworks.operators.shards import SHARD, Shards, in_shard
+from deedworks.operators.staging import COMPACT, stage
 from deedworks.sources.store import TableStore
 
 SCORES = "dwelling_trace_scores"
@@ -21,6 +24,7 @@ SCORES = "dwelling_trace_scores"
 
 def traced_dwellings(model: SalesModel) -> DataFrame:
     """Each house or flat sold, with its ``dwelling`` id, that dwelling's sales, and its previous date."""
+    model = SaleShards(model).gathered()
     units = model.table("local").where(f"codtyploc IN ({HOUSE}, {FLAT})")
     line = ["file_name", "no_ligne"]
     mark = "coalesce('lot ' || nullif(trim(LEADING '0 ' FROM lot_1), ''), 'area ' || sbati, 'rooms ' || nbpprinc)"
@@ -28,16 +32,20 @@ def traced_dwellings(model: SalesModel) -> DataFrame:
         *line, "idmutinvar", "no_disposition", "idpar", "codtyploc", "idloc_reel", "datemut", f"{mark} AS mark"
     )
     alike = ["idmutinvar", "file_name", "no_disposition", "idpar", "codtyploc", "mark"]
-    twins = LargeGroups(CHUNK_LINES).number(marked, alike, "no_ligne", "twin")
-    traced = stage(twins.selectExpr("*", "concat_ws('/', idpar, codtyploc, mark, twin) AS dwelling"), "dwellings")
+    groups = SmallGroups() if SHARD in model.lines.columns else LargeGroups(CHUNK_LINES)
+    twins = groups.number(marked, alike, "no_ligne", "twin")
+    traced = twins.selectExpr("*", "concat_ws('/', idpar, codtyploc, mark, twin) AS dwelling")
+    traced = stage(traced, "dwellings", COMPACT)
+    traced = Shards.by_department(traced, department_of("dwelling"), "dwelling").deal(traced)
+    dwelling = in_shard(traced, ["dwelling"])
 
     # A sale has one date, so a dwelling's sales add up over its days, which the calendar bounds.
-    days = traced.groupBy("dwelling", "datemut").agg(*named(sales="count(DISTINCT idmutinvar)"))
+    days = traced.groupBy(*dwelling, "datemut").agg(*named(sales="count(DISTINCT idmutinvar)"))
     history = days.selectExpr(
-        "dwelling",
+        *dwelling,
         "datemut",
-        f"sum(sales) {window(['dwelling'])} AS n_sales",
-        f"lag(datemut) {window(['dwelling'], 'datemut')} AS previous_date",
+        f"sum(sales) {window(dwelling)} AS n_sales",
+        f"lag(datemut) {window(dwelling, 'datemut')} AS previous_date",
     )
     return lookup(traced, history, ["dwelling", "datemut"]).select(
         *line, "idmutinvar", "idpar", "codtyploc", "idloc_reel", "dwelling", "n_sales", "previous_date"

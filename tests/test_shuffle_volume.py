@@ -5,6 +5,7 @@ import pytest
 from deedworks.geo.footprints import dissolved_outlines
 from deedworks.geo.shapes import parcel_geometries
 from deedworks.geo.union import union_polygons
+from deedworks.market.tracing import traced_dwellings
 from deedworks.model import queries
 from deedworks.model.sales_model import SalesModel
 from deedworks.model.tables import TABLES
@@ -220,3 +221,11 @@ def test_address_links_take_their_sale_and_unit_from_the_lines(spark, houses):
     with shuffled(spark) as cost:
         assert len(rows_of(queries.address_links(spark, houses))) == 2 * SALES
     assert cost["rows"] < 10 * SALES
+
+
+def test_dwellings_are_traced_with_few_shuffles(spark, houses):
+    model = SalesModel(read_table(spark, houses, "deed_lines"))
+    with shuffled(spark) as cost:
+        traced = traced_dwellings(model).toArrow()
+    assert sorted(traced["dwelling"].to_pylist()) == [f"{parcel(n)}/1/lot 1/1" for n in range(SALES)]
+    assert cost["rows"] < 9 * SALES

@@ -40,7 +40,7 @@ BLOCK_FIELDS = (
 
 _RUN = ("file_name", "coddep")
 _BLOCK = ["block_start", "file_name"]
-_PIECE_COLUMNS = (*_RUN, "piece_start", "block_start", "datemut", "n_lines", "idopendata")
+_PIECE_COLUMNS = (*_RUN, "piece_start", "gapless_to", "block_start", "datemut", "n_lines", "idopendata")
 
 # The hash leads only because Spark sorts far faster on a number than on similar file names.
 _CHUNK = ("chunk_hash", *_RUN, "chunk")
@@ -49,9 +49,10 @@ _TERMS = """struct(
     date_mutation AS day, nature_mutation AS nature, no_disposition AS clause,
     coalesce(price, 0) AS price)"""
 
-_LINE_HASH = f"""md5(concat(
+# Hashes are shuffled as bytes, which take half the room of their digits.
+_LINE_HASH = f"""unhex(md5(concat(
     idpar, string(date_mutation), if(price IS NULL, '0', replace(valeur_fonciere, ',', '.')),
-    string(coalesce(no_disposition, 0)), {ADDRESS_KEY}, {UNIT_KEY}, {LAND_KEY}))"""
+    string(coalesce(no_disposition, 0)), {ADDRESS_KEY}, {UNIT_KEY}, {LAND_KEY})))"""
 
 
 @dataclass(frozen=True)
@@ -60,7 +61,8 @@ class Blocks:
 
     ``pieces`` has a row for each chunk that a block reaches into, with the line at which it enters
     (``piece_start``) and the whole block's ``block_start``, ``datemut``, ``n_lines`` and fingerprint
-    ``idopendata``. ``longest`` is the number of lines of the longest block.
+    ``idopendata``. A piece whose line numbers have no gap gives its last one in ``gapless_to``.
+    ``longest`` is the number of lines of the longest block.
     """
 
     pieces: DataFrame
@@ -69,7 +71,7 @@ class Blocks:
 
     def table(self) -> DataFrame:
         """One row per block."""
-        return self.pieces.where("piece_start = block_start").drop("piece_start")
+        return self.pieces.where("piece_start = block_start").drop("piece_start", "gapless_to")
 
     def label(self, lines: DataFrame, *columns: str) -> DataFrame:
         """Add ``columns`` of its piece to each of the blocks' ``lines``, which have their ``coddep``.
@@ -124,16 +126,18 @@ def _cut_into_pieces(chunks: DataFrame, fingerprints: bool) -> DataFrame:
     """The blocks as each chunk sees them; those on its borders keep what stitching needs."""
     priced = with_parcel_codes(chunks).selectExpr("*", f"{PRICE} AS price")
     in_order = window(_CHUNK, "no_ligne")
+    neighbours = {"before": "lag(terms)", "last_line": "lag(no_ligne)", "next_line": "lead(no_ligne)"}
     marked = (
         priced.selectExpr(*_CHUNK, "no_ligne", f"{_TERMS} AS terms", f"{_LINE_HASH} AS line_hash")
-        .selectExpr("*", f"lag(terms) {in_order} AS before", f"lead(no_ligne) {in_order} AS next_line")
+        .selectExpr("*", *(f"{sql} {in_order} AS {name}" for name, sql in neighbours.items()))
         .selectExpr("*", f"{_start_of_run('before', 'terms', 'no_ligne', _CHUNK)} AS piece_start")
     )
-    hashes = "listagg(line_hash, ',') WITHIN GROUP (ORDER BY no_ligne)"
+    hashes = "lower(listagg(hex(line_hash), ',') WITHIN GROUP (ORDER BY no_ligne))"
     pieces = marked.groupBy(*_CHUNK, "piece_start").agg(
         *named(
             datemut="min(terms.day)",
             n_lines="count(*)",
+            gapless_to="if(bool_and(no_ligne = piece_start OR no_ligne - 1 <= last_line), max(no_ligne), NULL)",
             hashes=hashes if fingerprints else "string(NULL)",
             chunk_head="max(if(before IS NULL, terms, NULL))",
             chunk_tail="max(if(next_line IS NULL, terms, NULL))",
@@ -159,6 +163,7 @@ def _stitch(on_borders: DataFrame) -> DataFrame:
     return compared.selectExpr("*", f"{block_start} AS block_start").selectExpr(
         *_RUN,
         "piece_start",
+        "gapless_to",
         "block_start",
         "datemut",
         "idopendata",

@@ -8,13 +8,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from deedworks.functions.codes import DEED_ID, in_departments, with_codes
 from deedworks.functions.expressions import named
 from deedworks.functions.values import with_values
-from deedworks.model.blocks import CHUNK_LINES, rebuild_blocks
+from deedworks.model.blocks import CHUNK_LINES, Blocks, rebuild_blocks
 from deedworks.model.precedence import rank_files
-from deedworks.operators.bitsets import KeySet
+from deedworks.operators.bitsets import KeySet, PositionSet
 from deedworks.operators.concurrency import side_by_side
 from deedworks.operators.joins import absent_from, lookup
 from deedworks.operators.sizes import broadcast_if_small
@@ -32,18 +33,34 @@ MAY_SPAN_DEPARTMENTS = f"idmutinvar IS NULL OR NOT ({IS_OPEN_DATA_SALE}) OR star
 class Selection:
     """Which staged lines are loaded, and as part of which sale.
 
-    ``lines`` holds every line that has a department, with its codes and values and with ``kept``,
-    ``file_rank``, ``block_start``, ``block_lines``, ``idopendata`` and its sale ``idmutinvar``.
-    ``files`` holds the ranked file profiles.
+    ``files`` holds the ranked file profiles, and the pieces of ``blocks`` know their ``file_rank`` and whether they
+    are ``kept``. Of the other pieces, ``superseded`` holds all lines, or just the first where their numbers have gaps.
     """
 
-    lines: DataFrame
+    staged: DataFrame
     files: DataFrame
-    longest_block: int
+    blocks: Blocks
+    superseded: PositionSet
+
+    @property
+    def longest_block(self) -> int:
+        """The number of lines of the longest block."""
+        return self.blocks.longest
+
+    @property
+    def lines(self) -> DataFrame:
+        """Every line that has a department, with its codes and values.
+
+        Each also has ``kept``, ``file_rank``, ``block_start``, ``block_lines``, ``idopendata`` and its sale
+        ``idmutinvar``.
+        """
+        return _identified(self.staged, self.blocks)
 
     def kept(self, columns: Sequence[str]) -> DataFrame:
-        """The given columns of the lines that are loaded."""
-        return self.lines.where("kept").selectExpr(*columns)
+        """The given columns of the ``lines`` that are loaded; most others are dropped where they are read."""
+        lines = self.superseded.flag_others(self.staged, "no_ligne", "_wanted").where("_wanted").drop("_wanted")
+        blocks = replace(self.blocks, pieces=self.blocks.pieces.where("kept OR gapless_to IS NULL"))
+        return _identified(lines, blocks).where("kept").selectExpr(*columns)
 
 
 def select_lines(
@@ -64,18 +81,27 @@ def select_lines(
     if loaded_blocks is not None:
         loaded_blocks = KeySet(blocks.pieces, "idopendata").members(loaded_blocks)
     pieces = blocks.pieces.join(broadcast_if_small(files.select("file_name", "file_rank")), "file_name")
-    offered = pieces if loaded_blocks is None else absent_from(pieces, loaded_blocks, FINGERPRINT)
+    positions = "explode(sequence(piece_start, coalesce(gapless_to, piece_start))) AS no_ligne"
+    outranked = _outranked(pieces, loaded_blocks).selectExpr("file_name", positions)
+    superseded = PositionSet(outranked, "file_name", "no_ligne")
+    judged = replace(blocks, pieces=superseded.flag_others(pieces, "piece_start", "kept"))
+    return Selection(lines, files, judged, superseded)
+
+
+def _outranked(pieces: DataFrame, loaded_blocks: DataFrame | None) -> DataFrame:
+    """The pieces whose block a better file delivers, or has been loaded before."""
+    as_bytes = {"idopendata": F.unhex("idopendata")}
+    pieces = offered = pieces.withColumns(as_bytes)
+    if loaded_blocks is not None:
+        offered = absent_from(pieces, loaded_blocks.withColumns(as_bytes), FINGERPRINT)
     best = offered.groupBy(*FINGERPRINT).agg(*named(best_rank="min(file_rank)", worst_rank="max(file_rank)"))
-    if loaded_blocks is None:
-        # A block that only one file delivers is kept, so only the others are joined back.
-        best = best.where("best_rank < worst_rank")
-    labelled = replace(blocks, pieces=lookup(pieces, best, FINGERPRINT)).label(
-        with_codes(in_departments(lines)),
-        f"coalesce(file_rank = best_rank, {loaded_blocks is None}) AS kept",
-        "file_rank",
-        "block_start",
-        "n_lines AS block_lines",
-        "idopendata",
-    )
-    identified = with_values(labelled).selectExpr("*", f"coalesce({DEED_ID}, idopendata) AS idmutinvar")
-    return Selection(identified, files, blocks.longest)
+    if loaded_blocks is not None:
+        return lookup(pieces, best, FINGERPRINT).where("NOT file_rank <=> best_rank")
+    # A block that only one file delivers is kept, so only the others are joined back.
+    return lookup(pieces, best.where("best_rank < worst_rank"), FINGERPRINT, "inner").where("file_rank > best_rank")
+
+
+def _identified(lines: DataFrame, blocks: Blocks) -> DataFrame:
+    of_block = ("kept", "file_rank", "block_start", "n_lines AS block_lines", "idopendata")
+    labelled = blocks.label(with_codes(in_departments(lines)), *of_block)
+    return with_values(labelled).selectExpr("*", f"coalesce({DEED_ID}, idopendata) AS idmutinvar")

@@ -13,6 +13,9 @@ SLOT_BITS = 25
 
 _BROADCAST_WORDS = 1 << 20
 
+# A page is 64 words in one row, so these take 64 MB and cover over 500 million positions.
+_BROADCAST_PAGES = 1 << 17
+
 
 def block_of(number: str) -> str:
     """Which run of 64 integers ``number`` lies in."""
@@ -48,6 +51,26 @@ class BitSet:
         return rows.join(self._words, self._holds, "anti")
 
 
+class PositionSet:
+    """The integer ``position`` of some ``rows`` within their ``group``, such as lines of files, at a bit each."""
+
+    def __init__(self, rows: DataFrame, group: str, position: str):
+        blocks = rows.groupBy(*named(_group=group, _block=block_of(position)))
+        words = blocks.agg(*named(_word=f"bit_or({bit_of(position)})"))
+        pages = words.groupBy("_group", *named(_page=block_of("_block")))
+        pages = pages.agg(*named(_words="map_from_entries(collect_list((_block & 63, _word)))"))
+        dense = F.expr("transform(sequence(0L, 63L), n -> coalesce(try_element_at(_words, n), 0L))")
+        pages, found = stage_and_measure(pages.withColumn("_words", dense), "positions", pages="count(*)")
+        self._group, self._pages = group, F.broadcast(pages) if found["pages"] <= _BROADCAST_PAGES else pages
+
+    def flag_others(self, rows: DataFrame, position: str, name: str) -> DataFrame:
+        """Add the column ``name``: whether a row's ``position`` in its group is not in the set."""
+        block = block_of(position)
+        paged = rows.join(self._pages, F.expr(f"{self._group} = _group AND {block_of(block)} = _page"), "left")
+        word = f"coalesce(get(_words, int({block} & 63)), 0L)"
+        return paged.selectExpr("* EXCEPT (_group, _page, _words)", f"({word} & {bit_of(position)}) = 0 AS {name}")
+
+
 class KeySet:
     """The distinct values of the column ``key`` in some ``rows``, staged as ``keys`` to filter several tables."""
 

@@ -4,8 +4,27 @@ from datetime import date, timedelta
 
 import pytest
 
+from deedworks.geo.footprints import dissolved_outlines
+from deedworks.geo.shapes import parcel_geometries
+from deedworks.geo.union import union_polygons
 from deedworks.model.kept_lines import select_lines
-from tests.builders import box, line, numbered, parcel, piece, point, polygon, rows_of, sale, staged, unit, write_tables
+from tests.builders import (
+    box,
+    frame,
+    line,
+    multipolygon,
+    numbered,
+    parcel,
+    piece,
+    point,
+    polygon,
+    polygons_in,
+    rows_of,
+    sale,
+    staged,
+    unit,
+    write_tables,
+)
 from tests.costs import shuffled
 
 SALES = 2000
@@ -34,3 +53,30 @@ def test_a_superseded_block_leaves_the_lines_in_its_gaps_alone(spark):
     kept = [("a.txt", 64), ("b.txt", 1), ("b.txt", 2), ("b.txt", 3)]
     assert rows_of(selection.kept(["file_name", "no_ligne"])) == kept
     assert rows_of(selection.lines.where("NOT kept"), "no_ligne") == [(-1,), (63,), (4097,)]
+
+
+def test_outlines_with_holes_or_separate_parts_need_no_overlay(spark, monkeypatch):
+    court, overlaid = polygon(box(0, 0, 9, 9), box(1, 1, 3, 3), box(5, 5)), set()
+    corner = polygon([(0, 0), (5, 0), (5, 1), (1, 1), (1, 5), (0, 5), (0, 0)])
+    fitting = [[court], [court, polygon(box(9, 0, 9, 9))], [multipolygon(corner, polygon(box(2, 2, 3, 3), box(3, 3)))]]
+    nested = [[court, polygon(box(2, 2))], [court, polygon(box(7, 7))], [court, polygon(box(1, 2))]]
+    drawn = [(n, parcel(10 * n + k), shape) for n, own in enumerate(fitting + nested) for k, shape in enumerate(own)]
+    shapes = parcel_geometries(frame(spark, "parcel_shapes", [(name, 2154, None, shape) for _, name, shape in drawn]))
+    links = spark.createDataFrame([row[:2] for row in drawn], ["idmutinvar", "idpar"])
+
+    def recording(figures):
+        overlaid.update(rows_of(figures, "figure.idmutinvar"))
+        return union_polygons(figures)
+
+    monkeypatch.setattr("deedworks.geo.footprints.union_polygons", recording)
+    merged = dissolved_outlines(spark.range(6).selectExpr("id AS idmutinvar", "'22' AS coddep"), links, shapes)
+    found = rows_of(merged, "idmutinvar", "area", "perimeter", "geompar")
+    assert [(area, length, sorted(map(len, polygons_in(shape)))) for _, area, length, shape in found] == [
+        (71, 52, [3]),
+        (152, 70, [3]),
+        (17, 36, [1, 2]),
+        (72, 56, [1, 3]),
+        (71, 52, [3]),
+        (72, 54, [3]),
+    ]
+    assert [n for n in range(6) if (n,) in overlaid] == [3, 4, 5]

@@ -1,5 +1,8 @@
 """The nearest earlier sales of the same kind of dwelling: an exact search on a grid.
 
+Most cells hold few sales. Sales with only such cells around them are shuffled once, by tiles of cells, and are
+compared with their neighbours there.
+
 Two reductions keep busy places from pairing every sale with every other. Sales at one site on one
 day ask the same question, so it is asked once. And a sale stops being on offer as soon as enough
 later sales at its own site outrank it, so each site answers a question with only a handful of rows.
@@ -11,16 +14,24 @@ divided into smaller ones, which are judged in the same way.
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from deedworks.functions.expressions import named
 from deedworks.operators.groups import rows_so_far, top_rows, window
 from deedworks.operators.joins import lookup, sharing_keys, union_all
-from deedworks.operators.staging import stage, stage_and_measure
+from deedworks.operators.sizes import broadcast_if_small
+from deedworks.operators.staging import COMPACT, stage, stage_and_measure
 
 _SITE = ("x", "y", "kind", "srid")
 _QUESTION = (*_SITE, "day")
 _CELL = ["cell_x", "cell_y", "kind", "srid"]
+_TILE = ["tile_x", "tile_y", "kind", "srid"]
+
+_TILE_CELLS = 8
+_SALES_PER_SITE = 8
+_QUESTIONS_AT_ONCE = 64
 
 _DIVISIONS = 4
 _SMALLEST_SIDE = 0.01
@@ -34,8 +45,8 @@ _MARGIN = 1e-4
 class ComparableSearch:
     """Up to ``count`` sales within ``metres`` and the ``days`` before.
 
-    A grid cell with more than ``crowded_sites`` sites is divided; that changes the work done, never
-    the result.
+    A grid cell with more than ``crowded_sites`` sites is divided, unless it has at most eight times as many
+    sales; that changes the work done, never the result.
     """
 
     count: int = 5
@@ -46,10 +57,42 @@ class ComparableSearch:
     def run(self, located_sales: DataFrame) -> DataFrame:
         """Comparables by distance, then later date, then id, for sales with ``srid``, ``x``, ``y``."""
         sales = located_sales.selectExpr("idmutinvar", "price_m2", *_SITE, "unix_date(datemut) AS day")
-        sales = stage(sales, "located-sales").where("x IS NOT NULL")
-        within_reach = self._descend(sales.select(*_QUESTION).distinct(), self._offers(sales))
+        sales = _in_cells(stage(sales, "located-sales", COMPACT).dropna(subset=list(_QUESTION)), self._side)
+        around, found = stage_and_measure(self._around_busy_cells(sales), "busy-cells", cells="count(*)")
+        if not found["cells"]:
+            return self._in_tiles(sales.selectExpr("*", "true AS asks"))
+        sales = sales.join(broadcast_if_small(around), _CELL, "left")
+        quiet = sales.where("NOT steps <=> 0").selectExpr("*", "NOT steps <=> 1 AS asks")
+        asking, offered = (sales.where(f"steps <= {n}").drop("cell_x", "cell_y", "steps") for n in (1, 2))
+        return self._in_tiles(quiet).union(self._in_busy_places(asking, offered))
+
+    @property
+    def _side(self) -> float:
+        """The side of the largest cells, at which all sales in reach lie in the same cell or the next."""
+        return self.metres * 1.001
+
+    def _around_busy_cells(self, sales: DataFrame) -> DataFrame:
+        """The cells up to two ``steps`` from the nearest one with too many sales to compare them all."""
+        cells = sales.groupBy(*_CELL).count().where(f"count > {self.crowded_sites * _SALES_PER_SITE}")
+        around = _spread(cells.selectExpr("*", "cell_x AS x", "cell_y AS y"), "sequence({cell} - 2, {cell} + 2)")
+        return around.groupBy(*_CELL).agg(*named(steps="min(greatest(abs(cell_x - x), abs(cell_y - y)))"))
+
+    def _in_tiles(self, sales: DataFrame) -> DataFrame:
+        """The comparables of each sale that ``asks``. A tile gets the sales of its cells and of those around it."""
+        for axis in "xy":
+            first, own, last = (f"floor((cell_{axis} + {step}) / {_TILE_CELLS})" for step in (-1, 0, 1))
+            sales = sales.selectExpr("*", f"explode(sequence({first}, {last})) AS tile_{axis}")
+            sales = sales.selectExpr("* EXCEPT (asks)", f"asks AND tile_{axis} = {own} AS asks")
+        answers = sales.selectExpr("idmutinvar", "0 AS place", "idmutinvar AS comparable", "0D AS distance", "price_m2")
+        tiles = sales.select(*_TILE, "idmutinvar", "price_m2", "x", "y", "day", "asks").groupBy(*_TILE)
+        limits = self.count, self.metres, self.days
+        return tiles.applyInArrow(lambda tile: _nearest(tile, *limits), answers.schema)
+
+    def _in_busy_places(self, asking: DataFrame, offered: DataFrame) -> DataFrame:
+        """The comparables of the ``asking`` sales among the ``offered`` ones, however densely these lie."""
+        within_reach = self._descend(asking.select(*_QUESTION).distinct(), self._offers(offered))
         answers = top_rows(within_reach, _QUESTION, "distance, first_day DESC, comparable", self.count)
-        return lookup(sales.drop("price_m2"), answers, _QUESTION, "inner").select(
+        return lookup(asking.drop("price_m2"), answers, _QUESTION, "inner").select(
             "idmutinvar", "place", "comparable", "distance", "price_m2"
         )
 
@@ -68,7 +111,7 @@ class ComparableSearch:
 
     def _descend(self, questions: DataFrame, offers: DataFrame) -> DataFrame:
         """Each question with the offers in reach that may be among its best, from ever finer grids."""
-        side, found = self.metres * 1.001, []
+        side, found = self._side, []
         asked = _spread(_in_cells(questions, side), "sequence({cell} - 1, {cell} + 1)")
         while True:
             offers = stage(_in_cells(offers.drop("cell_x", "cell_y"), side), "offers")
@@ -108,6 +151,36 @@ class ComparableSearch:
         )
 
 
+def _nearest(tile: pa.Table, count: int, metres: float, days: int) -> pa.Table:
+    """Answer a tile's questions, a few neighbouring ones at a time. Of equally near sales, the first row wins."""
+    tile = tile.sort_by([("day", "descending"), ("idmutinvar", "ascending")])
+    x, y, day = (tile[column].to_numpy() for column in ("x", "y", "day"))
+    asking, side = np.flatnonzero(tile["asks"].to_numpy()), metres + _MARGIN
+    asking = asking[np.lexsort((y[asking] // side, x[asking] // side))]
+    chosen, distances = np.zeros((len(asking), count), int), np.full((len(asking), count), np.inf)
+    for start in range(0, len(asking), _QUESTIONS_AT_ONCE):
+        some = asking[start : start + _QUESTIONS_AT_ONCE, None]
+        bounds = ((x, side, side), (y, side, side), (day, days, 0))
+        inside = [(v >= v[some].min() - below) & (v <= v[some].max() + above) for v, below, above in bounds]
+        near, rows = np.flatnonzero(np.all(inside, axis=0)), np.arange(len(some))
+        far, age = np.sqrt((x[some] - x[near]) ** 2 + (y[some] - y[near]) ** 2), day[some] - day[near]
+        far[(far > metres) | (age < 1) | (age > days)] = np.inf
+        for place in range(count):
+            best = far.argmin(axis=1)
+            chosen[start + rows, place], distances[start + rows, place] = near[best], far[rows, best]
+            far[rows, best] = np.inf
+    question, place = np.nonzero(np.isfinite(distances))
+    return pa.table(
+        {
+            "idmutinvar": tile["idmutinvar"].take(asking[question]),
+            "place": pa.array(place + 1, pa.int32()),
+            "comparable": tile["idmutinvar"].take(chosen[question, place]),
+            "distance": distances[question, place],
+            "price_m2": tile["price_m2"].take(chosen[question, place]),
+        }
+    )
+
+
 def _stock(asked: DataFrame, offers: DataFrame) -> DataFrame:
     """For each cell and day asked about that has offers: how many, and the cell's number of ``sites``.
 

@@ -4,6 +4,7 @@ from datetime import date, timedelta
 
 import pytest
 
+from deedworks.geo.comparables import ComparableSearch
 from deedworks.geo.footprints import dissolved_outlines
 from deedworks.geo.shapes import parcel_geometries
 from deedworks.geo.union import union_polygons
@@ -80,3 +81,24 @@ def test_outlines_with_holes_or_separate_parts_need_no_overlay(spark, monkeypatc
         (72, 54, [3]),
     ]
     assert [n for n in range(6) if (n,) in overlaid] == [3, 4, 5]
+
+
+def _scattered_sales(spark, x: str):
+    days = "date_add(DATE '2020-01-01', int(id * 7 % 900)) AS datemut"
+    site = f"double({x}) AS x", "double(id * 11 % 9 * 100) AS y", "'house' AS kind", "2154 AS srid"
+    return spark.range(SALES).selectExpr("string(id) AS idmutinvar", "double(id) AS price_m2", days, *site)
+
+
+def test_sales_in_quiet_places_are_shuffled_about_once_to_be_compared(spark):
+    with shuffled(spark) as cost:
+        assert len(rows_of(ComparableSearch().run(_scattered_sales(spark, "id % 101 * 50")))) > 4 * SALES
+    assert cost["rows"] < 3 * SALES
+
+
+def test_comparables_cross_the_borders_of_tiles_and_of_busy_cells(spark):
+    sales = _scattered_sales(spark, "if(id % 2 = 0, id % 5 * 100, id % 101 * 50 - 2500)")
+    rows, expected = rows_of(sales, "idmutinvar", "x", "y", "unix_date(datemut)"), []
+    for name, x, y, day in rows:
+        earlier = [((x - u) ** 2 + (y - v) ** 2, -then, other) for other, u, v, then in rows if 1 <= day - then <= 730]
+        expected += [(name, n, other) for n, (far, _, other) in enumerate(sorted(earlier)[:5], 1) if far <= 500**2]
+    assert rows_of(ComparableSearch(crowded_sites=64).run(sales), "idmutinvar", "place", "comparable") == expected

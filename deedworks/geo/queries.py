@@ -10,6 +10,7 @@ from deedworks.geo.neighbours import adjacent_parcels, assembled_stretches
 from deedworks.market.dwellings import read_dwellings
 from deedworks.model.entities import SALE_PARCEL
 from deedworks.model.sales_model import Detail, SalesModel
+from deedworks.operators.shards import Shards
 from deedworks.operators.staging import scratch_path, stage
 from deedworks.sources.store import TableStore
 from deedworks.sources.tables import read_table
@@ -98,7 +99,10 @@ def land_assemblies(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_sales_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each sale's outline as GeoJSON in degrees; return its properties and extent as read back."""
     model = SalesModel.from_folder(spark, data_dir, Detail.TYPES | Detail.PRICES)
+    geometries, model = _geometries(model.lines, data_dir), model.bucketed()
     sales = model.with_price(model.typed_sales())
+    parcels = model.parcels_of_sales.join(model.sales.select("idmutinvar", "coddep"), "idmutinvar")
+    by_sale = Shards.by_department(model.lines, "coddep", "idmutinvar")
     folder = scratch_path(spark, "map")
-    sales_map.write_features(with_footprints(sales, model.parcels_of_sales, _geometries(model.lines, data_dir)), folder)
+    sales_map.write_features(with_footprints(sales, parcels, geometries, by_sale), folder, by_sale)
     return sales_map.read_extents(spark, folder)

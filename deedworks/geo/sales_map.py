@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deedworks.functions.wkb import geojson_coordinates
+from deedworks.operators.shards import Shards
 from deedworks.sources.filesystem import glob_escaped
 
 _PROPERTIES = {
@@ -14,14 +15,17 @@ _PROPERTIES = {
 }
 
 
-def write_features(sales: DataFrame, folder: str) -> None:
-    """Write one feature per line for each sale with an outline ``geompar``, in a subfolder per department."""
+def write_features(sales: DataFrame, folder: str, shards: Shards = Shards()) -> None:
+    """Write one feature per line for each sale with an outline ``geompar``, in a subfolder per department.
+
+    Sales that lie in the given ``shards`` are written without a shuffle.
+    """
     properties = f"to_json(struct({', '.join(_PROPERTIES)}), map('ignoreNullFields', 'false'))"
     feature = f"""concat(
         '{{"type":"Feature","properties":', {properties},
         ',"geometry":{{"type":"MultiPolygon","coordinates":', coordinates, '}}}}')"""
     # Outlines are shuffled before they grow into text.
-    drawn = sales.where("geompar IS NOT NULL").select(*_PROPERTIES, "srid", "geompar").hint("rebalance", "coddep")
+    drawn = shards.gathered(sales.where("geompar IS NOT NULL").select(*_PROPERTIES, "srid", "geompar"))
     converted = drawn.withColumn("coordinates", geojson_coordinates("geompar", "srid"))
     converted.selectExpr(feature, "coddep").write.partitionBy("coddep").text(folder)
 

@@ -124,13 +124,17 @@ def land_rollup(sale_parcels: DataFrame, land: DataFrame, reweight: bool = True)
     first_clauses = sale_parcels.groupBy(*in_shard(sale_parcels, SALE), "idpar").agg(
         F.min("no_disposition").alias("no_disposition")
     )
+    return land_totals(lookup(land, first_clauses, SALE_PARCEL, "semi"), reweight)
+
+
+def land_totals(counted: DataFrame, reweight: bool = True) -> Rollup:
+    """As ``land_rollup``, for land rows that all belong to the first clause of their parcel."""
     by_class = (_land_area(f"nodcnt = {number}", reweight) for number in LAND_CLASSES.values())
     measures = {
         "nbsuf": "count(*)",
         "sterr": _land_area("true", reweight),
         "l_dcnt": f"array({', '.join(by_class)})",
     }
-    counted = lookup(land, first_clauses, SALE_PARCEL, "semi")
     return _per_sale(counted, measures, l_dcnt=f"array_repeat(0L, {len(LAND_CLASSES)})")
 
 

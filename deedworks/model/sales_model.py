@@ -15,8 +15,10 @@ from deedworks.model.kept_lines import select_lines
 from deedworks.model.tables import TABLES, taken_from_parents
 from deedworks.model.typology import LAND_TYPE, with_property_type
 from deedworks.model.units import resolve_unnumbered, with_unit_ids
+from deedworks.operators.buckets import stage_buckets
+from deedworks.operators.groups import SmallGroups
 from deedworks.operators.joins import lookup
-from deedworks.operators.shards import SHARD
+from deedworks.operators.shards import SHARD, Shards
 from deedworks.operators.sizes import broadcast_if_small
 from deedworks.operators.staging import COMPACT, stage
 from deedworks.sources.tables import read_table, read_tables
@@ -105,7 +107,7 @@ class SalesModel:
         wanted = (column for part in detail for column in _COLUMNS[part])
         lines = selection.kept(list(dict.fromkeys([*_ALWAYS, *wanted])))
         self.lines = lines if read_once else stage(lines, "kept-lines", COMPACT)
-        self._undealt = self.lines
+        self._undealt, self._in_buckets = self.lines, None
         self.files = selection.files
         self.lookups = lookups or {}
         self._longest_block = selection.longest_block
@@ -128,6 +130,19 @@ class SalesModel:
         model.lines, model._undealt = lines, self._undealt if SHARD in lines.columns else lines
         return model
 
+    def bucketed(self) -> "SalesModel":
+        """This model over lines stored in buckets by sale, whose measures are summed and joined without a shuffle.
+
+        It needs ``Detail.UNITS``. If a sale is too large for one task, the lines stay as they are.
+        """
+        buckets = Shards.by_key(self.lines, "idmutinvar").count
+        if not buckets:
+            return self
+        lines = self.identified_lines.drop("block_start", "block_lines", "unit_key", "unit_line")
+        model = self.over(stage_buckets(lines.repartition(buckets, "idmutinvar"), "idmutinvar", buckets))
+        model._in_buckets = model.lines
+        return model
+
     @cached_property
     def unnumbered_unit_lines(self) -> DataFrame:
         """The lines whose unit has no registry number, with how its identity was resolved."""
@@ -197,7 +212,10 @@ class SalesModel:
 
     def land_rollup(self) -> rollups.Rollup:
         """Each sale's land pieces and areas."""
-        return rollups.land_rollup(self.lines, self.rows("suf"))
+        if self.lines is not self._in_buckets:
+            return rollups.land_rollup(self.lines, self.rows("suf"))
+        lines = SmallGroups().attach(self.lines, [*SALE, "idpar"], first_clause="min(no_disposition)")
+        return rollups.land_totals(entities.land(lines.where("no_disposition <=> first_clause")))
 
     def unit_rollup(self, measures: dict[str, str] = rollups.UNIT_TOTALS) -> rollups.Rollup:
         """Measures of each sale's units; by default their numbers by type and their built area."""

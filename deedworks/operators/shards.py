@@ -60,6 +60,11 @@ class Shards:
         total = sum(sizes.values())
         return cls._cut(rows, total * weight, f"{start} + pmod({spread}, {size})", total)
 
+    @classmethod
+    def by_key(cls, rows: DataFrame, key: str) -> "Shards":
+        """As ``by_department``, for rows that are not bound for a table divided by department."""
+        return cls.by_department(rows, "''", key)
+
     @classmethod
     def by_range(cls, rows: DataFrame, key: str) -> "Shards":
         """Shards for the integer id ``key`` of ``rows``, which were numbered department by department.

@@ -6,9 +6,11 @@ import pytest
 
 from deedworks.geo.comparables import ComparableSearch
 from deedworks.geo.footprints import dissolved_outlines
+from deedworks.geo.queries import export_sales_map
 from deedworks.geo.shapes import parcel_geometries
 from deedworks.geo.union import union_polygons
 from deedworks.model.kept_lines import select_lines
+from deedworks.model.sales_model import Detail, SalesModel
 from tests.builders import (
     box,
     frame,
@@ -102,3 +104,14 @@ def test_comparables_cross_the_borders_of_tiles_and_of_busy_cells(spark):
         earlier = [((x - u) ** 2 + (y - v) ** 2, -then, other) for other, u, v, then in rows if 1 <= day - then <= 730]
         expected += [(name, n, other) for n, (far, _, other) in enumerate(sorted(earlier)[:5], 1) if far <= 500**2]
     assert rows_of(ComparableSearch(crowded_sites=64).run(sales), "idmutinvar", "place", "comparable") == expected
+
+
+def test_a_map_gathers_the_lines_of_each_sale_once(spark, street):
+    with shuffled(spark) as cost:
+        assert rows_of(export_sales_map(spark, street), "codtypbien", "valeurfonc") == [("111", 1000)] * SALES
+    assert cost["rows"] < 16 * SALES
+
+
+def test_bucketed_lines_give_the_same_measures_and_types(spark, awkward_dir):
+    model = SalesModel.from_folder(spark, awkward_dir, Detail.TYPES)
+    assert rows_of(model.bucketed().typed_sales()) == rows_of(model.typed_sales())

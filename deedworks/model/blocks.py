@@ -9,7 +9,7 @@ each chunk are compared afterwards to stitch the blocks that a chunk border divi
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -88,24 +88,30 @@ class Blocks:
         return labelled.selectExpr("* EXCEPT (chunk, chunk_hash, _marker, _label)", "_label.*")
 
 
-def rebuild_blocks(lines: DataFrame, fingerprints: bool = True, chunk_lines: int = CHUNK_LINES) -> Blocks:
-    """Find the blocks of staged lines. Without ``fingerprints``, ``idopendata`` is left null."""
+def rebuild_blocks(
+    lines: DataFrame, fingerprints: bool = True, chunk_lines: int = CHUNK_LINES, watched: Sequence[str] = ()
+) -> Blocks:
+    """Find the blocks of staged lines. Without ``fingerprints``, ``idopendata`` is left null.
+
+    Given ``watched`` fields, each piece lists as ``changes`` their values on its first line and wherever they change.
+    """
+    columns = (*_PIECE_COLUMNS, "changes") if watched else _PIECE_COLUMNS
     pieces, found = stage_and_measure(
-        _cut_into_pieces(_chunked(in_departments(lines), chunk_lines), fingerprints),
+        _cut_into_pieces(_chunked(in_departments(lines), chunk_lines), fingerprints, watched),
         "pieces",
         COMPACT,
         one_chunk="min(chunk) <=> max(chunk)",
         longest="coalesce(max(n_lines), 0)",
     )
     if found["one_chunk"]:
-        return Blocks(pieces.selectExpr(*_PIECE_COLUMNS), found["longest"], chunk_lines)
+        return Blocks(pieces.selectExpr(*columns), found["longest"], chunk_lines)
 
     on_borders = pieces.where("on_border")
     stitched, joined = stage_and_measure(_stitch(on_borders), "stitched", longest="max(n_lines)")
     if fingerprints:
         stitched = _fingerprint_divided(stitched, on_borders, joined["longest"], chunk_lines)
     inner = pieces.where("NOT on_border")
-    pieces = inner.selectExpr(*_PIECE_COLUMNS).union(stitched.selectExpr(*_PIECE_COLUMNS))
+    pieces = inner.selectExpr(*columns).union(stitched.selectExpr(*columns))
     return Blocks(pieces, max(found["longest"], joined["longest"]), chunk_lines)
 
 
@@ -122,13 +128,19 @@ def _start_of_run(before: str, line: str, position: str, keys: tuple[str, ...])
     return f"max(if({continues}, NULL, {position})) {rows_so_far(keys, position)}"
 
 
-def _cut_into_pieces(chunks: DataFrame, fingerprints: bool) -> DataFrame:
+def _cut_into_pieces(chunks: DataFrame, fingerprints: bool, watched: Sequence[str]) -> DataFrame:
     """The blocks as each chunk sees them; those on its borders keep what stitching needs."""
     priced = with_parcel_codes(chunks).selectExpr("*", f"{PRICE} AS price")
     in_order = window(_CHUNK, "no_ligne")
     neighbours = {"before": "lag(terms)", "last_line": "lag(no_ligne)", "next_line": "lead(no_ligne)"}
+    listed = {}
+    if watched:
+        fields = ", ".join(watched)
+        neighbours["last_values"] = f"lag(struct({fields}))"
+        is_new = f"no_ligne = piece_start OR struct({fields}) != last_values"
+        listed["changes"] = f"collect_list(if({is_new}, struct(no_ligne, {fields}), NULL))"
     marked = (
-        priced.selectExpr(*_CHUNK, "no_ligne", f"{_TERMS} AS terms", f"{_LINE_HASH} AS line_hash")
+        priced.selectExpr(*_CHUNK, "no_ligne", *watched, f"{_TERMS} AS terms", f"{_LINE_HASH} AS line_hash")
         .selectExpr("*", *(f"{sql} {in_order} AS {name}" for name, sql in neighbours.items()))
         .selectExpr("*", f"{_start_of_run('before', 'terms', 'no_ligne', _CHUNK)} AS piece_start")
     )
@@ -141,6 +153,7 @@ def _cut_into_pieces(chunks: DataFrame, fingerprints: bool) -> DataFrame:
             hashes=hashes if fingerprints else "string(NULL)",
             chunk_head="max(if(before IS NULL, terms, NULL))",
             chunk_tail="max(if(next_line IS NULL, terms, NULL))",
+            **listed,
         )
     )
     on_border = "chunk_head IS NOT NULL OR chunk_tail IS NOT NULL"
@@ -161,12 +174,7 @@ def _stitch(on_borders: DataFrame) -> DataFrame:
     block_start = _start_of_run("before", "chunk_head", "piece_start", _RUN)
     block = window([*_RUN, "block_start"])
     return compared.selectExpr("*", f"{block_start} AS block_start").selectExpr(
-        *_RUN,
-        "piece_start",
-        "gapless_to",
-        "block_start",
-        "datemut",
-        "idopendata",
+        "* EXCEPT (chunk, chunk_head, chunk_tail, on_border, hashes, before, n_lines)",
         f"sum(n_lines) {block} AS n_lines",
         f"count(*) {block} > 1 AS divided",
     )

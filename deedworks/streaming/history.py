@@ -38,10 +38,10 @@ class History:
         stored = store.read(self.name)
         return stored.where(stored.shard.isin(shards) & stored[self.order].between(low, high)).drop("shard")
 
-    def add(self, store: TableStore, rows: DataFrame) -> DataFrame:
-        """Append ``rows`` and return them as stored."""
+    def add(self, store: TableStore, rows: DataFrame, gathered: bool = False) -> DataFrame:
+        """Append ``rows`` and return them as stored. Those already ``gathered`` by shard are written as they lie."""
         sharded = rows.selectExpr("*", f"{self.shard} AS shard")
-        store.append(self.name, sharded, divide_by="shard")
+        store.append(self.name, sharded, divide_by="shard", gathered=gathered)
         return store.last_addition(self.name).drop("shard")
 
     def compact(self, store: TableStore) -> None:

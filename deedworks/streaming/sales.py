@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deedworks.fields import REGISTRY_FIELDS, staged_fields
-from deedworks.functions.codes import DEED_ID, in_departments
+from deedworks.functions.codes import DEED_ID
 from deedworks.functions.expressions import named
-from deedworks.model.blocks import BLOCK_FIELDS, rebuild_blocks
+from deedworks.model.blocks import BLOCK_FIELDS, CHUNK_LINES, rebuild_blocks
 from deedworks.model.entities import SALE_DETAILS, described_sales
 from deedworks.model.kept_lines import FINGERPRINT, IS_OPEN_DATA_SALE
 from deedworks.model.precedence import PRECEDENCE, profile_files
 from deedworks.model.tables import TABLES
+from deedworks.operators.concurrency import side_by_side
+from deedworks.operators.groups import LargeGroups, SmallGroups
 from deedworks.operators.joins import absent_from, lookup, sharing_keys
+from deedworks.operators.shards import SHARD, Shards, in_shard
+from deedworks.operators.sizes import broadcast_if_small
 from deedworks.operators.staging import stage
 from deedworks.sources.store import TableStore
 from deedworks.streaming.history import History, department_year, key_bucket
@@ -47,8 +51,8 @@ class NewBlocks(StreamJob):
 class SaleUpsert(StreamJob):
     """The sale table of all files seen so far, whatever the order in which they came.
 
-    Each file's first line per block fingerprint and sale is an offer, which stands until a better file
-    has that fingerprint. Only the sales with an offer that rises or falls in a batch are decided again:
+    Each line with which a sale enters a piece of a block is an offer, which stands until a better file
+    has its fingerprint. Only the sales with an offer that rises or falls in a batch are decided again:
     they take their best standing offer, or are deleted if none is left. Offers are remembered twice,
     by block and by sale, so that each lookup reads a few shards of its table once.
     """
@@ -68,22 +72,32 @@ class SaleUpsert(StreamJob):
         offered = stage(_offers(batch), "offers")
         earlier = sharing_keys(self.by_block.near(store, offered), offered, FINGERPRINT)
         rivals = offered.selectExpr("*", "true AS stands").union(stage(earlier, "rivals").selectExpr("*", "false"))
-        best_files = rivals.groupBy(*FINGERPRINT).agg(*named(best="max(precedence)"))
+        shards = Shards.by_department(rivals, "coddep", "idopendata")
+        rivals, groups = shards.deal(rivals), SmallGroups() if shards.count else LargeGroups(CHUNK_LINES)
+        ranked = groups.attach(rivals, in_shard(rivals, FINGERPRINT), best="max(precedence)")
         # What changes are the new offers that win and the earlier ones that lose.
-        moves = lookup(rivals, best_files, FINGERPRINT).where("stands = (precedence = best)")
-        moves = stage(moves.drop("best"), "moves")
-        contested = sharing_keys(self.by_sale.near(store, moves), moves, ["idmutinvar"]).union(moves)
-        self.by_block.add(store, moves.where("stands").drop("stands"))
-        self.by_sale.add(store, moves)
+        moves = stage(ranked.where("stands = (precedence = best)").drop("best", SHARD), "moves")
+        remembered = self.by_sale.near(store, moves)
+        side_by_side(
+            store.spark,
+            lambda: self.by_block.add(store, moves.where("stands").drop("stands"), gathered=bool(shards.count)),
+            lambda: self.by_sale.add(store, moves),
+            lambda: self._decide(store, moves, remembered),
+        )
 
+    def _decide(self, store: TableStore, moves: DataFrame, remembered: DataFrame) -> None:
+        """Give each sale that has ``moves`` its best standing offer, or delete it."""
+        shards = Shards.by_key(remembered.union(moves), "idmutinvar")
+        contested = shards.deal(sharing_keys(remembered, moves, ["idmutinvar"]).union(moves))
+        sale = in_shard(contested, ["idmutinvar"])
         first_line = f"struct(coddep, no_ligne, {', '.join(SALE_DETAILS)})"
         standing = "if(line IS NULL, NULL, precedence)"
         decided = (
-            contested.groupBy("idmutinvar", "precedence", *FINGERPRINT)
+            contested.groupBy(*sale, "precedence", *FINGERPRINT)
             .agg(*named(line=f"if(bool_and(stands), min({first_line}), NULL)"))
-            .groupBy("idmutinvar", "precedence")
+            .groupBy(*sale, "precedence")
             .agg(*named(line="min(line)"))
-            .groupBy("idmutinvar")
+            .groupBy(*sale)
             .agg(*named(line=f"max_by(line, {standing})", file_name=f"max({standing}).file_name"))
         )
         changes = described_sales(decided.select("idmutinvar", "file_name", "line.*"), self.sale_natures)
@@ -94,10 +108,12 @@ class SaleUpsert(StreamJob):
 
 
 def _offers(files: DataFrame) -> DataFrame:
-    lines = rebuild_blocks(files).label(in_departments(files), "idopendata")
-    lines = lines.selectExpr("*", f"coalesce({DEED_ID}, idopendata) AS idmutinvar")
-    firsts = lines.groupBy("idmutinvar", "file_name", *FINGERPRINT).agg(
-        *named(line=f"min(struct(no_ligne, {', '.join(SALE_DETAILS)}))")
+    watched = [field for field in SALE_DETAILS if field != "idopendata"]
+    profiles = profile_files(files).selectExpr("file_name", f"struct({', '.join(PRECEDENCE)}) AS precedence")
+    blocks, standing = side_by_side(
+        files.sparkSession, lambda: rebuild_blocks(files, watched=watched), lambda: stage(profiles, "files")
+    )
+    firsts = blocks.pieces.selectExpr("file_name", *FINGERPRINT, "inline(changes)")
+    return lookup(firsts, broadcast_if_small(standing), ["file_name"]).selectExpr(
+        f"coalesce({DEED_ID}, idopendata) AS idmutinvar", "coddep", "no_ligne", *SALE_DETAILS, "precedence"
     )
-    standing = profile_files(files).selectExpr("file_name", f"struct({', '.join(PRECEDENCE)}) AS precedence")
-    return lookup(firsts, standing, ["file_name"]).select("idmutinvar", "coddep", "line.*", "precedence")

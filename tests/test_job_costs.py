@@ -11,8 +11,11 @@ from deedworks.geo.shapes import parcel_geometries
 from deedworks.geo.union import union_polygons
 from deedworks.model.kept_lines import select_lines
 from deedworks.model.sales_model import Detail, SalesModel
+from deedworks.sources.tables import read_table
+from deedworks.streaming.sales import SaleUpsert
 from tests.builders import (
     box,
+    code_lists,
     frame,
     line,
     multipolygon,
@@ -115,3 +118,19 @@ def test_a_map_gathers_the_lines_of_each_sale_once(spark, street):
 def test_bucketed_lines_give_the_same_measures_and_types(spark, awkward_dir):
     model = SalesModel.from_folder(spark, awkward_dir, Detail.TYPES)
     assert rows_of(model.bucketed().typed_sales()) == rows_of(model.typed_sales())
+
+
+def test_a_batch_finds_its_sales_in_the_pass_that_rebuilds_its_blocks(spark, street, tmp_path):
+    job = SaleUpsert(spark, "", str(tmp_path), code_lists(spark)["sale_natures"])
+    with shuffled(spark) as cost:
+        job.handle_batch(read_table(spark, street, "deed_lines"), 0)
+    assert job.current().count() == SALES
+    assert cost["rows"] < 6 * SALES
+
+
+def test_sales_that_take_turns_within_one_block_are_all_stored_once(spark, tmp_path):
+    job = SaleUpsert(spark, "", str(tmp_path), code_lists(spark)["sale_natures"])
+    turns = [sale(1), sale(1), line(), sale(2), sale(1), line(), sale(3, no_ligne=20_000), line(no_ligne=20_001)]
+    job.handle_batch(staged(spark, turns), 0)
+    assert rows_of(job.current(), "refdoc") == [(None,), ("1",), ("2",), ("3",)]
+    assert len(set(rows_of(job.current(), "idopendata"))) == 1

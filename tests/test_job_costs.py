@@ -11,6 +11,8 @@ from deedworks.geo.shapes import parcel_geometries
 from deedworks.geo.union import union_polygons
 from deedworks.model.kept_lines import select_lines
 from deedworks.model.sales_model import Detail, SalesModel
+from deedworks.plans.load import LOADED_BLOCKS, load_lines
+from deedworks.sources.store import TableStore
 from deedworks.sources.tables import read_table
 from deedworks.streaming.sales import SaleUpsert
 from tests.builders import (
@@ -134,3 +136,12 @@ def test_sales_that_take_turns_within_one_block_are_all_stored_once(spark, tmp_p
     job.handle_batch(staged(spark, turns), 0)
     assert rows_of(job.current(), "refdoc") == [(None,), ("1",), ("2",), ("3",)]
     assert len(set(rows_of(job.current(), "idopendata"))) == 1
+
+
+def test_a_first_load_writes_clauses_and_records_blocks_where_the_lines_lie(spark, street, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    with shuffled(spark) as cost:
+        load_lines(store, read_table(spark, street, "deed_lines"), code_lists(spark))
+    assert rows_of(store.read("disposition"), "nblot") == [(1,)] * SALES
+    assert store.read(LOADED_BLOCKS).count() == SALES
+    assert cost["rows"] < 21 * SALES

@@ -46,6 +46,16 @@ _SALE_DATES = (
     "month(date_mutation) AS moismut",
 )
 
+# A step as one number in the same order: the file's rank, then a byte for each character of the department.
+_STEP_NO = """shiftleft(bigint(file_rank), 24)
+    + shiftleft(ascii(coddep), 16) + shiftleft(ascii(substr(coddep, 2)), 8) + ascii(substr(coddep, 3))"""
+_FIRST_NUMBERED_STEP = """struct(
+    int(shiftright(min(step_no), 24)) AS file_rank,
+    concat(
+        chr(shiftright(min(step_no), 16) & 255), chr(shiftright(min(step_no), 8) & 255),
+        if((min(step_no) & 255) = 0, '', chr(min(step_no) & 255))
+    ) AS coddep)"""
+
 # The order of a sale's clauses and parcels; a clause without a number comes last.
 _PLACE = "no_disposition IS NULL, no_disposition, idpar"
 
@@ -72,14 +82,36 @@ def first_line(lines: DataFrame, keys: Sequence[str], *columns: str, **aggregate
     return groups.selectExpr(*("line.*" if column == "line" else column for column in groups.columns))
 
 
+def with_step_numbers(lines: DataFrame, departments: Sequence[str]) -> DataFrame:
+    """Add ``step_no``, unless one of the lines' ``departments`` is oddly spelled.
+
+    Spark finds the least number by hashing, but sorts all rows twice for the least struct. The steps are the same.
+    """
+    if all(code.isascii() and code.isprintable() for code in departments):
+        return lines.selectExpr("*", f"{_STEP_NO} AS step_no")
+    return lines
+
+
+def _first_step(lines: DataFrame) -> str:
+    """The aggregate for the earliest step among some lines."""
+    return _FIRST_NUMBERED_STEP if "step_no" in lines.columns else f"min({_STEP})"
+
+
+def _first_loaded(lines: DataFrame, keys: Sequence[str], *columns: str, **aggregates: str) -> DataFrame:
+    """As ``first_line``, with that line's ``load_step``."""
+    if "step_no" in lines.columns:
+        return first_line(lines, keys, *columns, **aggregates, load_step=_first_step(lines))
+    return first_line(lines, keys, *columns, **aggregates).selectExpr("*", _LOAD_STEP)
+
+
 def distinct_rows(lines: DataFrame, *columns: str) -> DataFrame:
     """The distinct values of ``columns``, each with the step at which it first appears."""
-    return _grouped(lines, columns, load_step=f"min({_STEP})")
+    return _grouped(lines, columns, load_step=_first_step(lines))
 
 
 def sales(lines: DataFrame) -> DataFrame:
     """One row per sale with its department and date."""
-    return first_line(lines, SALE, "date_mutation").selectExpr(*SALE, "coddep", *_SALE_DATES, _LOAD_STEP)
+    return _first_loaded(lines, SALE, "date_mutation").selectExpr(*SALE, "coddep", *_SALE_DATES, "load_step")
 
 
 def placed_with_sale(rows: DataFrame) -> DataFrame:
@@ -132,9 +164,12 @@ def articles(cited: DataFrame, tax_articles: DataFrame) -> DataFrame:
 
 def dispositions(lines: DataFrame) -> DataFrame:
     """One row per priced clause, with the number of lots in its first batch."""
-    priced = first_line(lines, DISPOSITION, "price AS valeurfonc").selectExpr("*", _LOAD_STEP)
-    counted = lookup(priced, _lot_counts(lines), [*DISPOSITION, "file_rank", "coddep"])
-    return counted.selectExpr("* EXCEPT (nblot)", "coalesce(nblot, 0) AS nblot")
+    priced = _first_loaded(lines, DISPOSITION, "price AS valeurfonc")
+    # Unlike a join, this costs nothing for readers that don't select the number.
+    both = priced.unionByName(_lot_counts(lines), allowMissingColumns=True)
+    batch = window(in_shard(both, [*DISPOSITION, "file_rank", "coddep"]))
+    counted = both.selectExpr("* EXCEPT (nblot)", f"coalesce(max(nblot) {batch}, 0) AS nblot")
+    return counted.where("load_step IS NOT NULL")
 
 
 def _lot_counts(lines: DataFrame) -> DataFrame:
@@ -190,8 +225,7 @@ def addresses(lines: DataFrame) -> DataFrame:
         "codepostal",
         "commune",
     )
-    heads = first_line(lines, ["address_key"], *parts)
-    return heads.selectExpr("*", "address_key AS idadrinvar", _LOAD_STEP)
+    return _first_loaded(lines, ["address_key"], *parts).selectExpr("*", "address_key AS idadrinvar")
 
 
 def address_links(lines: DataFrame, owner: Sequence[str]) -> DataFrame:
@@ -202,8 +236,8 @@ def address_links(lines: DataFrame, owner: Sequence[str]) -> DataFrame:
 def units(unit_lines: DataFrame) -> DataFrame:
     """One row per unit of each sale parcel; each trait is the first one given in its first batch."""
     named_by = ("file_name", "identifiant_local AS identloc")
-    heads = first_line(unit_lines, [*UNIT, "idloc_reel"], *named_by, **_first_given_traits())
-    return heads.selectExpr("* EXCEPT (file_rank, coddep)", _LOAD_STEP)
+    heads = _first_loaded(unit_lines, [*UNIT, "idloc_reel"], *named_by, **_first_given_traits())
+    return heads.drop("file_rank", "coddep")
 
 
 def units_of_sales(units: DataFrame) -> DataFrame:

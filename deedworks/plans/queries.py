@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedworks.functions.delimited import split_fields
 from deedworks.functions.expressions import literal_array, named
-from deedworks.model.entities import total_price
+from deedworks.model.entities import total_price, with_step_numbers
 from deedworks.model.kept_lines import select_lines
 from deedworks.model.sales_model import Detail, SalesModel
 from deedworks.model.tables import TABLES
@@ -21,7 +21,7 @@ from deedworks.operators.staging import scratch_path
 from deedworks.plans import build, extracts, resumable
 from deedworks.plans.complement import complement
 from deedworks.plans.load import FIRST_NEW_RANK, LOADED_BLOCKS, REFRESHED_DEPARTMENTS, load_lines
-from deedworks.plans.load_log import LOAD_LOG, load_log
+from deedworks.plans.load_log import LOAD_LOG, departments_in, load_log
 from deedworks.plans.names import ModelNames
 from deedworks.plans.publish import publish_tables
 from deedworks.plans.sale_links import resolve_histories
@@ -164,6 +164,8 @@ def load_base_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows before, inserted and after, for every table, file and department of a first load."""
     model = SalesModel.from_folder(spark, data_dir, Detail.ALL & ~Detail.NATURES)
+    model = model.over(with_step_numbers(model.lines, departments_in(model.files, "explode(departments)")))
+    model.resolve_units_once()
     inserted = for_each(spark, TABLES, lambda name: model.sales if name == "mutation" else model.rows(name))
     return _written(LOAD_LOG, load_log(model.files, inserted))
 

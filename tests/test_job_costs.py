@@ -9,15 +9,19 @@ from deedworks.geo.footprints import dissolved_outlines
 from deedworks.geo.queries import export_sales_map
 from deedworks.geo.shapes import parcel_geometries
 from deedworks.geo.union import union_polygons
+from deedworks.model.entities import distinct_rows, with_step_numbers
 from deedworks.model.kept_lines import select_lines
 from deedworks.model.sales_model import Detail, SalesModel
+from deedworks.model.tables import TABLES
 from deedworks.plans.load import LOADED_BLOCKS, load_lines
+from deedworks.plans.queries import load_audit
 from deedworks.sources.store import TableStore
 from deedworks.sources.tables import read_table
 from deedworks.streaming.sales import SaleUpsert
 from tests.builders import (
     box,
     code_lists,
+    executed_plan,
     frame,
     line,
     multipolygon,
@@ -145,3 +149,19 @@ def test_a_first_load_writes_clauses_and_records_blocks_where_the_lines_lie(spar
     assert rows_of(store.read("disposition"), "nblot") == [(1,)] * SALES
     assert store.read(LOADED_BLOCKS).count() == SALES
     assert cost["rows"] < 21 * SALES
+
+
+def test_an_audit_resolves_units_once_and_counts_no_lots_of_clauses(spark, street):
+    with shuffled(spark) as cost:
+        log = dict(rows_of(load_audit(spark, street), "table_name", "n_after"))
+    assert log == dict.fromkeys(TABLES, SALES) | {"volume": 0, "mutation_article_cgi": 0}
+    assert cost["rows"] < 21 * SALES
+
+
+@pytest.mark.parametrize("codes", [["971", "97", "2A", "06", "98"], ["é1", "97€", "22"]])
+def test_numbered_steps_keep_the_order_and_spelling_of_departments(spark, codes):
+    rows = [(f"{a}/{b}", rank, code) for a in codes for b in codes for rank, code in ((300, a), (300, b), (301, "00"))]
+    lines = spark.createDataFrame(rows, "key string, file_rank int, coddep string")
+    found = distinct_rows(with_step_numbers(lines, codes), "key")
+    assert rows_of(found, "key", "load_step.*") == sorted((f"{a}/{b}", 300, min(a, b)) for a in codes for b in codes)
+    assert ("SortAggregate" in executed_plan(found)) == ("é1" in codes)

@@ -11,7 +11,7 @@ from deedworks.fields import ARTICLE_FIELDS, LAND_FIELDS, LOT_FIELDS, SLOTS, UNI
 from deedworks.model import entities, rollups
 from deedworks.model.blocks import CHUNK_LINES
 from deedworks.model.entities import SALE, SALE_DETAILS, SALE_PARCEL, UNIT
-from deedworks.model.kept_lines import select_lines
+from deedworks.model.kept_lines import IS_OPEN_DATA_SALE, select_lines
 from deedworks.model.tables import TABLES, taken_from_parents
 from deedworks.model.typology import LAND_TYPE, with_property_type
 from deedworks.model.units import resolve_unnumbered, with_unit_ids
@@ -253,6 +253,16 @@ class SalesModel:
         """Add ``columns`` of ``sales`` to rows that each belong to a sale."""
         return lookup(rows, self.sales.select(*SALE, *columns), SALE)
 
+    def dated_lines(self) -> DataFrame:
+        """The kept lines with their sale's ``datemut``. Only the deeds with several dates are joined for it."""
+        deeds = self.lines.where(f"({IS_OPEN_DATA_SALE}) IS NOT TRUE")
+        one_date = "count(date_mutation) = count(*) AND min(date_mutation) = max(date_mutation)"
+        redated = entities.first_line(deeds, SALE, "date_mutation AS datemut", one_date=one_date).where("NOT one_date")
+        redated = stage(redated.select(*SALE, "datemut", "one_date"), "redated-sales", COMPACT)
+        return lookup(self.lines, broadcast_if_small(redated), SALE).selectExpr(
+            *self.lines.columns, "if(one_date IS NULL, date_mutation, datemut) AS datemut"
+        )
+
     def with_price(self, sales: DataFrame) -> DataFrame:
         """Add ``valeurfonc`` to rows that each stand for one sale."""
         return sales.join(self.priced_sales.select("idmutinvar", "valeurfonc"), "idmutinvar", "left")

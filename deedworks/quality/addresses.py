@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from deedworks.functions.expressions import named
 from deedworks.model.entities import first_line
 from deedworks.model.sales_model import SalesModel
+from deedworks.operators.concurrency import side_by_side
 from deedworks.operators.joins import lookup
 from deedworks.operators.staging import stage
 
@@ -59,11 +60,8 @@ def places_of_addresses(lines: DataFrame) -> DataFrame:
         ),
     )
     spellings = stage(spellings.replace(_STREET_KINDS, subset="kind"), "spellings")
-    spellings = _borrowed(spellings, "kind", ["codinsee", "code"])
-    spellings = _borrowed(spellings, "kind", ["codinsee", "street"])
-    spellings = _borrowed(spellings, "code", ["codinsee", "kind", "street"])
     street_id = "coalesce(code, concat('name:', street), concat('key:', address_key)) AS street_id"
-    doors = spellings.selectExpr("*", street_id)
+    doors = stage(_completed(spellings).selectExpr("* EXCEPT (code)", street_id), "doors")
 
     usual = doors.groupBy(*_DOOR).agg(*named(usual="min_by(street, preference)"))
     named_doors = lookup(doors, usual, _DOOR).selectExpr(
@@ -79,6 +77,16 @@ def places_of_addresses(lines: DataFrame) -> DataFrame:
     )
 
 
+def _completed(spellings: DataFrame) -> DataFrame:
+    """Spellings with the kind and code that they can borrow, which is worked out once for all doors of a street."""
+    spellings = spellings.selectExpr("*", "struct(codinsee, code, kind, street) AS given")
+    streets = stage(spellings.select("given").distinct().select("given", "given.*"), "streets")
+    streets = _borrowed(streets, "kind", ["codinsee", "code"])
+    streets = _borrowed(streets, "kind", ["codinsee", "street"])
+    streets = _borrowed(streets, "code", ["codinsee", "kind", "street"])
+    return spellings.drop("code", "kind").join(streets.select("given", "code", "kind"), "given").drop("given")
+
+
 def _borrowed(spellings: DataFrame, part: str, keys: list[str]) -> DataFrame:
     """Fill in a missing ``part`` where all spellings with the same ``keys``, the last one given, agree on it."""
     agreed = named(agreed=f"if(min({part}) = max({part}), min({part}), NULL)")
@@ -89,8 +97,9 @@ def _borrowed(spellings: DataFrame, part: str, keys: list[str]) -> DataFrame:
 
 def sales_by_place(model: SalesModel) -> DataFrame:
     """Each spelling with its place, and that place's number of sales and first and last date."""
-    places = stage(places_of_addresses(model.lines), "addresses")
-    visits = model.with_sale(model.lines.select("address_key", "idmutinvar").distinct(), "datemut")
+    places, visits = side_by_side(
+        model.lines.sparkSession, lambda: stage(places_of_addresses(model.lines), "addresses"), model.dated_lines
+    )
     activity = visits.join(places.select("address_key", "place_id"), "address_key").groupBy("place_id")
     activity = activity.agg(
         *named(

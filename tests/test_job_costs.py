@@ -15,6 +15,7 @@ from deedworks.model.sales_model import Detail, SalesModel
 from deedworks.model.tables import TABLES
 from deedworks.plans.load import LOADED_BLOCKS, load_lines
 from deedworks.plans.queries import load_audit
+from deedworks.quality.addresses import places_of_addresses
 from deedworks.sources.store import TableStore
 from deedworks.sources.tables import read_table
 from deedworks.streaming.sales import SaleUpsert
@@ -165,3 +166,10 @@ def test_numbered_steps_keep_the_order_and_spelling_of_departments(spark, codes)
     found = distinct_rows(with_step_numbers(lines, codes), "key")
     assert rows_of(found, "key", "load_step.*") == sorted((f"{a}/{b}", 300, min(a, b)) for a in codes for b in codes)
     assert ("SortAggregate" in executed_plan(found)) == ("é1" in codes)
+
+
+def test_missing_parts_of_addresses_are_borrowed_once_per_street(spark, street):
+    lines = SalesModel.from_folder(spark, street, Detail.ADDRESSES).lines
+    with shuffled(spark) as cost:
+        assert rows_of(places_of_addresses(lines), "street", "n_variants") == [("DU LAC", 1)] * SALES
+    assert cost["rows"] < 9 * SALES
